@@ -1,0 +1,303 @@
+"""The jobs as functions of paths and plain values, ready for a command line or a scheduler."""
+
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import date
+from importlib import import_module
+from pathlib import Path
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill import plans
+from tallymill.operators.terms import CLOUD_SIZE, Gap
+from tallymill.operators.tokens import StopList
+from tallymill.plans.gdp import api, etl, history
+from tallymill.plans.gdp.store import GdpStore
+from tallymill.plans.profiles.csv_files import profile_csv
+from tallymill.plans.reviews import vocabulary as review_vocabulary
+from tallymill.plans.trade.database import TABLES, describe_database, load_database
+from tallymill.plans.trips import jobs as trip_jobs
+from tallymill.plans.trips.files import read_trip_files
+from tallymill.plans.trips.summaries import MonthlySummaries
+from tallymill.plans.trips.validation import CHECKED_COLUMNS
+from tallymill.plans.tweets import model as tweet_model
+from tallymill.plans.tweets import vocabulary as tweet_vocabulary
+from tallymill.plans.tweets.export import load_typed, read_export
+from tallymill.plans.words import counting
+from tallymill.sources.catalog import create_database, run_script
+from tallymill.sources.files import list_names
+from tallymill.sources.tables import local_table, read_as, read_table
+from tallymill.sources.text_files import read_lines
+from tallymill.streaming import jobs as streams
+from tallymill.streaming.feed import Feed
+
+COMMANDS: list[Callable[..., DataFrame]] = []
+
+
+def _command(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    COMMANDS.append(function)
+    return function
+
+
+@_command
+def trip_metrics(spark: SparkSession, trips: str, output: str, *, year: int) -> DataFrame:
+    """Write a year's totals (JSON) and daily trips and fare (CSV) from monthly trip files."""
+    return trip_jobs.write_year_metrics(spark, trips, output, year)
+
+
+@_command
+def trip_validate(spark: SparkSession, trips: str, output: str, *, year: int) -> DataFrame:
+    """Count each monthly file's valid and invalid trips, and quarantine the invalid ones."""
+    return trip_jobs.quarantine_invalid(read_trip_files(spark, trips), output, year)
+
+
+@_command
+def trip_clean(
+    spark: SparkSession,
+    trips: str,
+    output: str,
+    *,
+    year: int,
+    checked: Sequence[str] = CHECKED_COLUMNS,
+) -> DataFrame:
+    """Store, by pickup day, the trips with no missing or negative value in the checked columns."""
+    return trip_jobs.store_clean_by_day(read_trip_files(spark, trips), output, year, checked)
+
+
+@_command
+def trip_merge(spark: SparkSession, trips: str, store: str, *, year: int) -> DataFrame:
+    """Summarise the monthly trip files that are new or changed, and merge all summaries."""
+    summaries = MonthlySummaries(spark, store, year)
+    summaries.add_new_files(trips)
+    return summaries.daily()
+
+
+@_command
+def gdp_import(spark: SparkSession, data: str, store: str) -> DataFrame:
+    """Fill a GDP store with the current, past, region and log tables of a data folder."""
+    tables = "gdp_current", "gdp_past", "region_members", "run_log"
+    return GdpStore(spark, store).import_tables(data, *tables).current.read()
+
+
+@_command
+def gdp_etl(spark: SparkSession, files: str, store: str, *, from_stage: bool = False) -> DataFrame:
+    """Extract, transform and load the newest saved GDP and region pages.
+
+    With --from-stage, the transform starts again from the rows that the last run staged.
+    """
+    return etl.run(GdpStore(spark, store), _saved_files(spark, files), from_stage)
+
+
+@_command
+def gdp_archive(spark: SparkSession, store: str, *, as_of: date) -> DataFrame:
+    """Copy the stale datasets' values into the history. Run this before gdp-refresh."""
+    tables = GdpStore(spark, store)
+    return history.archive_stale(tables.history, tables.current.read(), tables.log.read(), as_of)
+
+
+@_command
+def gdp_refresh(spark: SparkSession, files: str, store: str, *, as_of: date) -> DataFrame:
+    """Reload the datasets whose last load is more than five months old."""
+    return etl.refresh(GdpStore(spark, store), _saved_files(spark, files), as_of)
+
+
+@_command
+def gdp_period(spark: SparkSession, files: str, store: str, *, period: str = "") -> DataFrame:
+    """Serve GDP for yyyy, yyyy-1, yyyy-2 or now; a missing year is loaded from API responses."""
+    tables, saved = GdpStore(spark, store), _saved_files(spark, files)
+    return history.serve_period(tables.history, tables.current.read(), saved, period)
+
+
+@_command
+def gdp_report(spark: SparkSession, files: str) -> DataFrame:
+    """Rank the large economies and the regions, straight from the newest saved pages."""
+    return etl.report_from_pages(_saved_files(spark, files))
+
+
+@_command
+def gdp_api_report(spark: SparkSession, files: str, *, year: int) -> DataFrame:
+    """Report each country's GDP in a year from saved API responses."""
+    return api.year_report(_saved_files(spark, files), year)
+
+
+@_command
+def tweet_load(
+    spark: SparkSession, export: str, table: str, *, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Load a tweet export (CSV without a header) into a typed table."""
+    return load_typed(read_export(spark, export, encoding=encoding), table)
+
+
+@_command
+def tweet_terms(
+    spark: SparkSession,
+    export: str,
+    stop_words: str,
+    *,
+    deviations: float = tweet_vocabulary.DEVIATIONS,
+    size: int = CLOUD_SIZE,
+    gap: Gap = "weight",
+    multiline: bool = True,
+) -> DataFrame:
+    """Find the most frequent terms that set positive and negative tweets apart.
+
+    STOP_WORDS is a text file with one lower-case word on each line. Use --no-multiline for large
+    exports in which no tweet holds a line break, so that Spark can split them.
+    """
+    tweets = read_export(spark, export, multiLine=multiline)
+    stop_list = _tweet_stop_list(spark, stop_words)
+    return tweet_vocabulary.distinctive_top_terms(tweets, stop_list, deviations, size, gap)
+
+
+@_command
+def tweet_exclusive_terms(
+    spark: SparkSession, export: str, stop_words: str, *, size: int = CLOUD_SIZE
+) -> DataFrame:
+    """Find the terms that are among one sentiment's most frequent but not among the other's."""
+    stop_list = _tweet_stop_list(spark, stop_words)
+    return tweet_vocabulary.exclusive_top_terms(read_export(spark, export), stop_list, size)
+
+
+@_command
+def tweet_cloud(
+    spark: SparkSession, export: str, stop_words: str, *, size: int = CLOUD_SIZE
+) -> DataFrame:
+    """Weigh the words and two-word phrases of each sentiment's word cloud."""
+    stop_list = _tweet_stop_list(spark, stop_words)
+    return tweet_vocabulary.cloud_entries(read_export(spark, export), stop_list, size)
+
+
+@_command
+def tweet_train(spark: SparkSession, export: str, model: str) -> DataFrame:
+    """Train and save a sentiment model, and score the fifth of the tweets that was held out."""
+    return tweet_model.train_and_test(read_export(spark, export), model)
+
+
+@_command
+def tweet_score(spark: SparkSession, export: str, model: str) -> DataFrame:
+    """Score tweets with a saved sentiment model."""
+    return tweet_model.predict(read_export(spark, export), model)
+
+
+@_command
+def review_terms(
+    spark: SparkSession,
+    reviews: str,
+    stop_words: str,
+    *,
+    brand: Sequence[str] = (),
+    deviations: float = review_vocabulary.DEVIATIONS,
+    size: int = CLOUD_SIZE,
+    nouns_only: bool = False,
+) -> DataFrame:
+    """Find the terms that set each app's positive, neutral and negative reviews apart.
+
+    STOP_WORDS is a text file with one entry on each line; --brand adds the apps' own names.
+    """
+    brand_terms = local_table(spark, zip(brand), "word string")
+    stop_list = review_vocabulary.read_stop_list(stop_words, brand_terms)
+    rated = read_as(spark, reviews, "app_reviews")
+    return review_vocabulary.distinctive_terms(rated, stop_list, deviations, size, nouns_only)
+
+
+@_command
+def word_count(spark: SparkSession, texts: str, output: str) -> DataFrame:
+    """Count the words in a folder of text files, and write the counts sorted by word."""
+    return counting.count_folder(spark, texts, output)
+
+
+@_command
+def merge_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Add up files of tab-separated word counts."""
+    return counting.merge_partial_counts(spark, counts)
+
+
+@_command
+def csv_profile(
+    spark: SparkSession, path: str, *, first_column: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Summarise every column of a CSV file or folder that has a header.
+
+    --first-column names a first column whose header is blank. Use --no-multiline for large files
+    in which no field holds a line break, so that Spark can split them.
+    """
+    return profile_csv(spark, path, first_column, multiline)
+
+
+@_command
+def trade_load(spark: SparkSession, data: str, database: str, location: str) -> DataFrame:
+    """Create the customer, supplier and order tables afresh in a database, and load them."""
+    create_database(spark, database, location)
+    load_database(spark, database, {name: read_table(spark, data, name) for name in TABLES})
+    return describe_database(spark, database)
+
+
+@_command
+def sql(spark: SparkSession, data: str, script: Path, *, bind: Sequence[str] = ()) -> DataFrame:
+    """Run a SQL script over the tables of a data folder. --bind takes name=value pairs."""
+    for name in list_names(spark, data, "*.parquet"):
+        spark.read.parquet(f"{data}/{name}").createOrReplaceTempView(name.removesuffix(".parquet"))
+    values = dict(pair.split("=", 1) for pair in bind)
+    return run_script(spark, script.read_text(encoding="utf-8"), values)
+
+
+@_command
+def follow_trips(
+    spark: SparkSession, arrivals: str, output: str, *, year: int, interval: str | None = None
+) -> DataFrame:
+    """Update the daily trip table from new files; with --interval, keep watching for more."""
+    return streams.follow_trips(Feed(spark, arrivals, output, interval=interval), year).wait()
+
+
+@_command
+def follow_tweets(
+    spark: SparkSession, arrivals: str, output: str, stop_words: str, *, interval: str | None = None
+) -> DataFrame:
+    """Update the term counts from new tweets; with --interval, keep watching for more."""
+    feed = Feed(spark, arrivals, output, interval=interval)
+    return streams.follow_tweets(feed, _tweet_stop_list(spark, stop_words)).wait()
+
+
+@_command
+def follow_run_log(
+    spark: SparkSession, arrivals: str, output: str, *, interval: str | None = None
+) -> DataFrame:
+    """Update each dataset's last load from new log rows; with --interval, keep watching."""
+    return streams.follow_run_log(Feed(spark, arrivals, output, interval=interval)).wait()
+
+
+@_command
+def follow_gdp(
+    spark: SparkSession, arrivals: str, output: str, *, interval: str | None = None
+) -> DataFrame:
+    """Upsert new staged GDP extracts into one table; with --interval, keep watching for more."""
+    return streams.follow_gdp_extracts(Feed(spark, arrivals, output, interval=interval)).wait()
+
+
+@_command
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
+    """Run one of the ready-made queries, such as trip_totals, over a data folder."""
+    known = ready_made_queries()
+    if name not in known:
+        raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(sorted(known))}")
+    return known[name](spark, data)
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every subject's ``queries`` module, by name."""
+    subjects = (subject.name for subject in iter_modules(plans.__path__, f"{plans.__name__}."))
+    return {
+        name: function
+        for module in (import_module(f"{subject}.queries") for subject in subjects)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _saved_files(spark: SparkSession, path: str) -> DataFrame:
+    return read_as(spark, path, "gdp_source_files")
+
+
+def _tweet_stop_list(spark: SparkSession, path: str) -> StopList:
+    return StopList(read_lines(spark, path, "word"), fold_case=True)

@@ -1,8 +1,11 @@
 """Lists and counts of customers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import like_ignoring_ascii_case
 from tallymill.operators.joins import with_group_stats
 from tallymill.operators.ranking import number_rows, rank_in_group
 
@@ -19,6 +22,34 @@ def define_city_view(customers: DataFrame, city: str, view: str) -> DataFrame:
     return customers.sparkSession.table(view)
 
 
+def named_like(customers: DataFrame, pattern: str) -> DataFrame:
+    """The customers whose own name or whose contact's name matches a ``LIKE`` pattern."""
+    own, contact = (
+        like_ignoring_ascii_case(F.col(name), pattern) for name in ("customer_name", "contact_name")
+    )
+    return customers.where(own | contact)
+
+
+def business_partners(customers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Customers and suppliers in one list. A company that is both appears in each ``role``."""
+
+    def listed(companies: DataFrame, role: str) -> DataFrame:
+        return companies.select(
+            F.lit(role).alias("role"),
+            F.col(f"{role}_id").alias("partner_id"),
+            F.col(f"{role}_name").alias("partner_name"),
+            "city",
+            "country",
+        )
+
+    return listed(customers, "customer").union(listed(suppliers, "supplier"))
+
+
+def places_in(partners: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """Each city and country of the business partners in some countries, once."""
+    return partners.where(F.col("country").isin(*countries)).select("city", "country").distinct()
+
+
 def mailing_list(customers: DataFrame) -> DataFrame:
     """All customers, numbered by city or else by country. An incomplete address is null."""
     entries = customers.select(

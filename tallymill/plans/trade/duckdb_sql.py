@@ -54,6 +54,21 @@ SELECT customer_id, customer_name, address, city, country FROM trade_customers
 WHERE regexp_matches(customer_name, '^[LRWlrw]') AND city <> 'Lunmere' AND address IS NOT NULL
   AND country IN ('Veldoria', 'Ostrevia', 'Quelmark')"""
 
+CUSTOMERS_NAMED_LIKE = """
+SELECT * FROM trade_customers
+WHERE regexp_matches(customer_name, '(?s)^[bB].[lL]')
+   OR regexp_matches(contact_name, '(?s)^[bB].[lL]')"""
+
+BUSINESS_PARTNERS = """
+SELECT 'customer' AS role, customer_id AS partner_id, customer_name AS partner_name, city, country
+FROM trade_customers
+UNION ALL SELECT 'supplier', supplier_id, supplier_name, city, country FROM trade_suppliers"""
+
+HOME_MARKET_PLACES = """
+SELECT city, country FROM trade_customers WHERE country = 'Veldoria' OR country = 'Ostrevia'
+UNION
+SELECT city, country FROM trade_suppliers WHERE country = 'Veldoria' OR country = 'Ostrevia'"""
+
 LUNMERE_CUSTOMERS = "SELECT * FROM trade_customers WHERE city = 'Lunmere'"
 
 VELDORIA_CUSTOMERS = "SELECT * FROM trade_customers WHERE country = 'Veldoria'"
@@ -79,11 +94,22 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, country NULLS FIRST)::INT AS r
        count(*) AS customers
 FROM trade_customers GROUP BY country HAVING count(*) > 5"""
 
-CUSTOMERS_AND_ORDERS = """
+_JOINED = """
 SELECT coalesce(o.customer_id, c.customer_id) AS customer_id, order_id, customer_name, order_date,
        CASE WHEN c.customer_id IS NULL THEN 'order_only'
             WHEN order_id IS NULL THEN 'customer_only' ELSE 'both' END AS match_kind
-FROM trade_customers c FULL JOIN trade_orders o ON c.customer_id = o.customer_id"""
+FROM trade_customers c {} JOIN trade_orders o ON c.customer_id = o.customer_id"""
+
+CUSTOMERS_AND_ORDERS = _JOINED.format("FULL")
+ORDERS_OF_KNOWN_CUSTOMERS = _JOINED.format("INNER")
+CUSTOMERS_WITH_ANY_ORDERS = _JOINED.format("LEFT")
+ORDERS_WITH_ANY_CUSTOMER = _JOINED.format("RIGHT")
+
+ORDERS_BY_MONTH_AND_SHIPPER = """
+SELECT strftime(order_date, '%Y-%m') AS order_month, year(order_date)::INT AS order_year,
+       month(order_date)::INT AS month_no, shipper_id, count(*) AS n_orders,
+       count(employee_id) AS with_employee
+FROM trade_orders GROUP BY 1, 2, 3, 4"""
 
 CUSTOMERS_WITHOUT_ORDERS = """
 SELECT customer_id, customer_name,
@@ -106,6 +132,12 @@ SELECT count(*) AS products, min(price) AS min_price, max(price) AS max_price,
         WHERE isfinite(l_quantity) AND l_partkey IN (SELECT p_partkey FROM sized)) AS total_quantity
 FROM sized"""
 
+PRICE_LIST = """
+SELECT p_brand, p_partkey, p_name, p_retailprice,
+       row_number() OVER (ORDER BY p_brand NULLS FIRST, p_retailprice DESC NULLS LAST, p_partkey)
+           AS list_no
+FROM part"""
+
 SUPPLIERS_OF_CHEAP_PRODUCTS = """
 SELECT s_suppkey, s_name FROM supplier
 WHERE EXISTS (SELECT 1 FROM lineitem JOIN part ON l_partkey = p_partkey

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import month_key, month_start
 from tallymill.operators.joins import JoinKind, join_children, without_match
 
 
@@ -34,6 +35,21 @@ def never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return idle.select("customer_id", "customer_name", (unassigned == 0).alias("is_certain"))
 
 
+def orders_by_month_and_shipper(orders: DataFrame) -> DataFrame:
+    """Each shipper's orders in each month, and how many of them name their employee."""
+    counts = orders.groupBy(month_start(F.col("order_date")).alias("month"), "shipper_id").agg(
+        F.count("*").alias("n_orders"), F.count("employee_id").alias("with_employee")
+    )
+    return counts.select(
+        month_key(F.col("month")).alias("order_month"),
+        F.year("month").alias("order_year"),
+        F.month("month").alias("month_no"),
+        "shipper_id",
+        "n_orders",
+        "with_employee",
+    )
+
+
 def orders_by_name(customers: DataFrame, orders: DataFrame, more_than: int) -> DataFrame:
     """The customer names with more than so many orders; unknown customers count as null."""
     return (

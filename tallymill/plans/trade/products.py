@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import finite
 from tallymill.operators.joins import broadcast_if_small, compare_with_values, with_match
+from tallymill.operators.ranking import number_rows
 
 
 def price_summary(parts: DataFrame, lines: DataFrame, min_size: int, max_size: int) -> DataFrame:
@@ -26,6 +27,13 @@ def price_summary(parts: DataFrame, lines: DataFrame, min_size: int, max_size: i
     )
 
 
+def price_list(parts: DataFrame) -> DataFrame:
+    """All products, numbered by brand and then from the dearest down, unpriced ones last."""
+    entries = parts.select("p_brand", "p_partkey", "p_name", "p_retailprice")
+    order = [F.asc_nulls_first("p_brand"), F.desc_nulls_last("p_retailprice"), "p_partkey"]
+    return number_rows(entries, order, "list_no")
+
+
 def suppliers_below(
     suppliers: DataFrame, lines: DataFrame, parts: DataFrame, price_limit: float
 ) -> DataFrame:

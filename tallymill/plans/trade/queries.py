@@ -64,6 +64,21 @@ def customer_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_script(spark, CUSTOMER_SEARCH)
 
 
+def customers_named_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose name or contact has B as its first letter and L as its third."""
+    return customers.named_like(_customers(spark, data_dir), "b_l%")
+
+
+def business_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers and suppliers in one list."""
+    return customers.business_partners(_customers(spark, data_dir), _suppliers(spark, data_dir))
+
+
+def home_market_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place in Veldoria or Ostrevia that has a customer or a supplier."""
+    return customers.places_in(business_partners(spark, data_dir), ["Veldoria", "Ostrevia"])
+
+
 def customer_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers in Lunmere, read through the view ``lunmere_customers``."""
     return customers.define_city_view(_customers(spark, data_dir), "Lunmere", "lunmere_customers")
@@ -100,6 +115,26 @@ def customer_orders_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_orders(*_customers_and_orders(spark, data_dir), "full")
 
 
+def customer_orders_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of known customers, with the customer's name."""
+    return orders.customer_orders(*_customers_and_orders(spark, data_dir), "inner")
+
+
+def customer_orders_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customers, with their orders if they have any."""
+    return orders.customer_orders(*_customers_and_orders(spark, data_dir), "left")
+
+
+def customer_orders_right(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders, with their customer if that is known."""
+    return orders.customer_orders(*_customers_and_orders(spark, data_dir), "right")
+
+
+def orders_per_month_and_shipper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders each shipper carried in each month."""
+    return orders.orders_by_month_and_shipper(read_table(spark, data_dir, "trade_orders"))
+
+
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers who never ordered."""
     return orders.never_ordered(*_customers_and_orders(spark, data_dir))
@@ -115,6 +150,11 @@ def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_summary(_parts(spark, data_dir), _lines(spark, data_dir), 10, 20)
 
 
+def product_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A numbered price list of all products."""
+    return products.price_list(_parts(spark, data_dir))
+
+
 def suppliers_with_cheap_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers of at least one product priced below 900.05."""
     suppliers, parts = read_table(spark, data_dir, "supplier"), _parts(spark, data_dir)

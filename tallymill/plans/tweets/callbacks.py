@@ -5,12 +5,14 @@ from collections.abc import Iterator
 
 from tallymill.operators.custom import Record
 
+MENTION_SCHEMA = "tweet_id bigint, mention_no int, user_name string"
 HASHTAG_SCHEMA = """
     hashtag string, uses bigint, positive_uses bigint, first_tweet_id bigint,
     last_tweet_id bigint"""
 
 _STRETCHED = re.compile(r"(.)\1{2,}", re.DOTALL)
 _HASHTAG = re.compile("#[A-Za-z0-9_]+")
+_MENTION = re.compile(r"@(\w+)")
 
 Usage = tuple[int, int, int, int]
 
@@ -25,6 +27,12 @@ def shorten_runs_in_chunk(texts: list[str]) -> list[str]:
     return [shorten_runs(text) for text in texts]
 
 
+def mentions(tweet: Record) -> Iterator[tuple[int, int, str]]:
+    """One row for every user whom a tweet mentions, numbered in order of appearance."""
+    for number, user_name in enumerate(_MENTION.findall(tweet["tweet_text"] or ""), start=1):
+        yield tweet["tweet_id"], number, user_name
+
+
 def hashtag_uses(tweet: Record) -> Iterator[tuple[str, Usage]]:
     """Mapper: one use for every hashtag in a tweet."""
     is_positive = int(tweet["polarity"] == 4)

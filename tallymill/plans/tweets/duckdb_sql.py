@@ -90,6 +90,22 @@ SELECT *,
            AS over_weight_limit
 FROM shared"""
 
+
+def distinctive_top_terms(gap: str) -> str:
+    """The top terms that remain when shared ones are judged by ``weight`` or by ``count``."""
+    return f"""
+SELECT *, {_RANK} AS rank_no FROM ({TERM_COUNTS})
+WHERE length(term) > 1
+  AND term NOT IN (SELECT term FROM ({TERM_CONTRAST}) WHERE NOT over_{gap}_limit)
+QUALIFY rank_no <= 200"""
+
+
+TOP_TERMS_BY_COUNT_GAP = distinctive_top_terms("count")
+
+MENTIONS = r"""
+SELECT tweet_id, generate_subscripts(found, 1)::INT AS mention_no, unnest(found) AS user_name
+FROM (SELECT tweet_id, regexp_extract_all(tweet_text, '@([\pL\pN_]+)', 1) AS found FROM tweets)"""
+
 HASHTAG_STATISTICS = """
 SELECT lower(tag) AS hashtag, count(*) AS uses, count(*) FILTER (polarity = 4) AS positive_uses,
        min(tweet_id) AS first_tweet_id, max(tweet_id) AS last_tweet_id

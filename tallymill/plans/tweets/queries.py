@@ -55,6 +55,12 @@ def tweet_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.term_contrast(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def tweet_terms_by_count_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sentiment's 200 most frequent terms, without those whose raw counts are alike."""
+    tweets, stop_list = _tweets(spark, data_dir), _stop_list(spark, data_dir)
+    return vocabulary.distinctive_top_terms(tweets, stop_list, gap="count")
+
+
 def tweet_exclusive_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms among one sentiment's 200 most frequent but not among the other's."""
     return vocabulary.exclusive_top_terms(_tweets(spark, data_dir), _stop_list(spark, data_dir))
@@ -85,6 +91,11 @@ def custom_text_function(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tweet_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom each tweet mentions, found by a Python function that yields rows."""
+    return custom.flat_map(_texts(spark, data_dir), callbacks.mentions, callbacks.MENTION_SCHEMA)
+
+
 def custom_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag statistics, gathered by a Python mapper and reducer."""
     mapper, reducer = callbacks.hashtag_uses, callbacks.merge_uses

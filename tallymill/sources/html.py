@@ -157,13 +157,21 @@ def _tags(html: str) -> Iterator[_Tag]:
     """The tags of a page. Comments, scripts and styles come as tags without a name."""
     parts = _MARKUP.split(html)
     names = (name.lower() if name else "" for name in parts[1::3])
-    return zip(names, parts[2::3], map(unescape, parts[3::3]))
+    return zip(names, parts[2::3], map(_decode, parts[3::3]))
+
+
+def _decode(text: str) -> str:
+    try:
+        return unescape(text) if "&" in text else text
+    except ValueError:
+        # A character number with more digits than Python will convert.
+        return text
 
 
 def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return unescape("".join(spellings))
+            return _decode("".join(spellings))
     return ""
 
 

@@ -56,8 +56,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the input tables from a data folder."""
+    return read_as(spark, table_path(data_dir, name), name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet from any path with the declared schema of one of the input tables."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

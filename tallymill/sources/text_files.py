@@ -15,6 +15,7 @@ from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete
 _CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -46,8 +47,8 @@ def read_csv_headerless(
 ) -> DataFrame:
     """Read CSV without a header, naming and typing its columns by position.
 
-    ``options`` go to Spark's reader: ``encoding``, say, or ``multiLine=False`` to split large
-    files in which no field holds a line break.
+    ``options`` go to Spark's reader: an ``encoding`` or ``lineSep``, or ``multiLine=False`` to
+    split large files in which no field holds a line break.
     """
     defaults = {**_CSV_DIALECT, "multiLine": True, "lineSep": "\n"}
     return spark.read.schema(schema).options(**{**defaults, **options}).csv(path)
