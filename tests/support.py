@@ -1,12 +1,13 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.tables import SCHEMAS, local_table, table_path
 
@@ -21,6 +22,14 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return local_table(spark, ([row.get(c) for c in columns] for row in rows), SCHEMAS[name])
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, data_type="string"
+) -> list:
+    """What a column function makes of each value."""
+    df = local_table(spark, enumerate(values), f"place int, value {data_type}")
+    return [result for _, result in sorted(df.select("place", function(F.col("value"))).collect())]
+
+
 def records(data_dir: str, name: str) -> list[dict]:
     """An input table as plain Python rows."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()
