@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         _add_parameters(subcommand, command)
         subcommand.add_argument("--save", metavar="PATH", help="write the result to a new folder")
-        subcommand.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+        subcommand.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
     return parser
 
 

@@ -76,8 +76,7 @@ def trip_merge(spark: SparkSession, trips: str, store: str, *, year: int) -> Dat
 @_command
 def gdp_import(spark: SparkSession, data: str, store: str) -> DataFrame:
     """Fill a GDP store with the current, past, region and log tables of a data folder."""
-    tables = "gdp_current", "gdp_past", "region_members", "run_log"
-    return GdpStore(spark, store).import_tables(data, *tables).current.read()
+    return GdpStore(spark, store).import_tables(data).current.read()
 
 
 @_command

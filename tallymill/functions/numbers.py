@@ -32,14 +32,10 @@ def all_non_negative(columns: Iterable[str]) -> Column:
     return reduce(operator.and_, checks, F.lit(True))
 
 
-def parse_integer(text: Column, max_digits: int = 19) -> Column:
-    """An optional sign and ASCII digits as a bigint; null for any other text."""
-    return F.when(text.rlike(rf"\A[+-]?[0-9]{{1,{max_digits}}}\z"), text.try_cast("bigint"))
-
-
 def parse_grouped_integer(text: Column) -> Column:
-    """An integer like ``1,234,567``, of at most the 15 digits that a double holds exactly."""
-    return parse_integer(F.replace(text, F.lit(","), F.lit("")), max_digits=15)
+    """An integer like ``1,234,567``, of at most the 15 digits that a double holds; else null."""
+    digits = F.replace(text, F.lit(","), F.lit(""))
+    return F.when(digits.rlike(r"\A[+-]?[0-9]{1,15}\z"), digits.try_cast("bigint"))
 
 
 def round_hundredths(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import WHITE_SPACE, matches
+from tallymill.functions.text import WHITE_SPACE, matches, words
 
 # What the cleaning recognises, in the order in which it is applied.
 EMOTICON = r"[:;=8][-~]?[)D(\[\]pP]|\^{2,}|~_~|T_T|xD|<3|:-?[oO]"
@@ -13,10 +13,14 @@ PUNCTUATION = r""".,!?;:'"()\[\]{}\-—…"""
 HTML_ENTITY = r"&amp|&quot|&gt|&lt"
 ZERO_WIDTH = r"[\x{200B}-\x{200D}\x{FEFF}]"
 
+# Java tries every alternative at every position. Testing the first character halves the work.
+_FIND_EMOTICON = f"(?=[:;=8^~Tx<])(?:{EMOTICON})"
+_FIND_MARKUP = rf"(?![\w ])(?:{MENTION}|{HTML_ENTITY}|{ZERO_WIDTH})"
+
 
 def emoticons(text: Column) -> Column:
     """The text emoticons in order of appearance, also those inside words and links."""
-    return matches(text, EMOTICON)
+    return matches(text, _FIND_EMOTICON)
 
 
 def clean_tokens(text: Column) -> Column:
@@ -26,12 +30,22 @@ def clean_tokens(text: Column) -> Column:
     entities and zero-width characters are then deleted, and punctuation separates words as
     white space does. Case, hashtags and emoji stay.
     """
-    plain = F.regexp_replace(text, EMOTICON, " ")
+    plain = F.regexp_replace(text, _FIND_EMOTICON, " ")
     plain = F.regexp_replace(plain, LINK, "")
-    plain = F.regexp_replace(plain, f"{MENTION}|{HTML_ENTITY}|{ZERO_WIDTH}", "")
+    plain = F.regexp_replace(plain, _FIND_MARKUP, "")
     return F.concat(matches(plain, f"[^{PUNCTUATION}{WHITE_SPACE}]+"), emoticons(text))
 
 
 def clean_text(text: Column) -> Column:
     """``clean_tokens`` joined by single spaces."""
     return F.array_join(clean_tokens(text), " ")
+
+
+def separable_pieces(text: Column) -> Column:
+    """Pieces of a post that give the same tokens whether they are cleaned apart or together.
+
+    These are its words, unless one ends in ``www``: a link may then run on into the next word,
+    so the post stays whole.
+    """
+    runs_on = text.contains("www") & text.rlike(f"www[{WHITE_SPACE}]")
+    return F.when(runs_on, F.array(text)).otherwise(words(text))

@@ -62,7 +62,8 @@ def check_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
         else:
             reports.append(_check_key(tables, rule))
     for table, table_rules in not_null.items():
-        lines = [_line(rule, F.count("*"), F.count_if(F.isnull(rule.column))) for rule in table_rules]
+        n_rows = F.count("*")
+        lines = [_line(rule, n_rows, n_rows - F.count(rule.column)) for rule in table_rules]
         reports.append(tables[table].agg(F.array(*lines).alias("lines")))
     return reduce(DataFrame.union, reports).select(F.inline("lines"))
 

@@ -19,7 +19,7 @@ COLLINEAR_TOLERANCE = 1e-12
 
 _MOMENTS = pa.schema(
     [("pair", pa.int32()), ("n", pa.int64())]
-    + [(name, pa.float64()) for name in "mean_x mean_y xx yy xy min_x max_x min_y max_y".split()]
+    + [(name, pa.float64()) for name in ("mean_x", "mean_y", "xx", "yy", "xy")]
 )
 
 
@@ -31,7 +31,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = list(combinations_with_replacement(columns, 2))
     cells = {(a, b, i) for i, pair in enumerate(pairs) for a, b in (pair, pair[::-1])}
-    matrix = local_table(df.sparkSession, sorted(cells), "column_a string, column_b string, pair int")
+    schema = "column_a string, column_b string, pair int"
+    matrix = local_table(df.sparkSession, sorted(cells), schema)
 
     numbers = df.select(*(column_named(name).cast("double") for name in columns))
     batches = materialize(numbers.mapInArrow(_batch_moments, from_arrow_schema(_MOMENTS)))
@@ -44,9 +45,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         shift_a, shift_b = (F.col(f"mean_{axis}") - F.col(f"centre_{axis}") for axis in (a, b))
         return F.sum(F.col(a + b) + n * shift_a * shift_b)
 
-    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    def varies(axis: str) -> Column:
+        return (F.max(axis + axis) > 0) | (F.min(f"mean_{axis}") < F.max(f"mean_{axis}"))
+
     scale = F.sqrt(centred_sum("x", "x") * centred_sum("y", "y"))
-    r = F.when(both_vary, finite(F.try_divide(centred_sum("x", "y"), scale)))
+    r = F.when(varies("x") & varies("y"), finite(F.try_divide(centred_sum("x", "y"), scale)))
     # Both broadcasts have one row for each pair of columns.
     merged = (
         batches.join(F.broadcast(centres), "pair")
@@ -63,16 +66,21 @@ def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = []
         for pair, (i, j) in enumerate(combinations_with_replacement(range(len(values)), 2)):
             both = usable[i] & usable[j]
-            x, y = values[i][both], values[j][both]
-            if x.size:
-                means = x.mean(), y.mean()
-                dx, dy = x - means[0], y - means[1]
-                sums = (dx * dx).sum(), (dy * dy).sum(), (dx * dy).sum()
-                moments = pair, x.size, *means, *sums, x.min(), x.max(), y.min(), y.max()
+            if both.any():
+                (mean_x, x), (mean_y, y) = _centred(values[i][both]), _centred(values[j][both])
+                moments = pair, x.size, mean_x, mean_y, x @ x, y @ y, x @ y
                 rows.append(dict(zip(_MOMENTS.names, moments)))
         yield pa.RecordBatch.from_pylist(rows, _MOMENTS)
 
 
+def _centred(values: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean and the deviations from it. Equal values give their value and exact zeros."""
+    deviations = values - values[0]
+    offset = deviations.sum() / values.size
+    deviations -= offset
+    return values[0] + offset, deviations
+
+
 def fit_plane(df: DataFrame, target: str, first: str, second: str) -> DataFrame:
     """The least-squares fit of ``target`` to two predictors, from one pass over finite values.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.text import lower_words
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.tokens import summarize_tokens
+from tallymill.sources.stored import StoredTable
 
 # The row whose word is null counts the training texts themselves.
 MODEL_SCHEMA = "word string, n_positive bigint, n_negative bigint"
@@ -30,12 +31,15 @@ def train(examples: DataFrame, text: str, is_positive: Column, model_path: str)
             F.count_if(~F.col("is_positive")).alias("n_negative"),
         )
     )
-    counts.write.mode("overwrite").parquet(model_path)
+    StoredTable(examples.sparkSession, model_path, MODEL_SCHEMA).replace(counts)
 
 
 def score(df: DataFrame, text: str, model_path: str) -> DataFrame:
     """Add ``p_positive`` from a saved model. Words that training never saw are ignored."""
-    model = df.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
+    saved = StoredTable(df.sparkSession, model_path, MODEL_SCHEMA)
+    if not saved.exists():
+        raise FileNotFoundError(f"There is no model in {model_path}")
+    model = saved.read()
     is_word = F.col("word").isNotNull()
     totals = model.agg(
         F.count("word"),

@@ -11,14 +11,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores before heavy work on each row.
 
     A compressed file with one row group is read by one task, however much work its rows cause.
-    An input large enough to keep every core busy is returned as it is, without a shuffle.
+    An input with enough bytes or files to keep the cores busy is returned without a shuffle.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return df.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else df
+    if size < cores * _BYTES_PER_CORE and max(1, len(df.inputFiles())) < tasks:
+        return df.repartition(tasks)
+    return df
 
 
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:

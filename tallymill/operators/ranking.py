@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import materialize
-from tallymill.sources.tables import local_table
 
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 1_000_000
@@ -19,25 +18,22 @@ _SALT_BUCKETS = 256
 
 
 def top_n_per_group(
-    df: DataFrame, group: Sequence[str], order: Order, n: int, salt: Column | None = None
+    df: DataFrame, group: Sequence[str], order: Order, n: int, salted: bool = False
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``rank_no``.
 
     Spark cuts each group to ``n`` rows in every input task before the shuffle. If ``n`` times
-    the number of tasks is still too much, give a ``salt`` that varies within a group: the group
-    is then cut in separate buckets first. That is also done where ``n`` is so large that Spark
-    would not cut at all.
+    the number of tasks is still too much for one task, ``salted`` merges these rows in separate
+    buckets first. That is always done where ``n`` is so large that Spark would not cut at all.
     """
 
-    def cut(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    def cut(rows: DataFrame, *keys: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
-    if salt is None and n > int(df.sparkSession.conf.get(_LOCAL_LIMIT_SETTING)):
-        salt = F.struct("*")
-    if salt is not None:
-        salted = df.withColumn("_bucket", F.pmod(F.xxhash64(salt), F.lit(_SALT_BUCKETS)))
-        df = cut(salted, *group, "_bucket").drop("_bucket", "rank_no")
+    if salted or n > int(df.sparkSession.conf.get(_LOCAL_LIMIT_SETTING)):
+        bucketed = df.withColumn("_bucket", F.spark_partition_id() % _SALT_BUCKETS)
+        df = cut(bucketed, *group, "_bucket").drop("_bucket", "rank_no")
     return cut(df, *group)
 
 
@@ -46,17 +42,16 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
 
     Each task numbers its own slice of the sorted rows and adds the sizes of the slices before
     it. The slices are written to the shared folder first, so a retried task cannot renumber
-    them. Only one count for each slice is collected.
+    them. Only one row for each slice is collected.
     """
     ordered = df.orderBy(*order) if order else df
     placed = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     sliced = materialize(ordered.withColumns(placed))
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = [(number, start - first) for (number, first, _), start in zip(slices, starts)]
-    shift_table = local_table(df.sparkSession, shifts, "_slice int, _shift bigint")
-    numbered = sliced.join(F.broadcast(shift_table), "_slice")
-    return numbered.withColumn(name, F.col("_place") + F.col("_shift")).drop(*placed, "_shift")
+    shifts = {number: start - first for (number, first, _), start in zip(slices, starts)}
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return sliced.withColumn(name, F.expr(f"_place + array({listed})[_slice]")).drop(*placed)
 
 
 def running_total(
@@ -89,8 +84,8 @@ def running_total(
         .agg(F.sum(amount).alias("_amount"))
         .select(*keys, (so_far - F.col("_amount")).alias("_before"))
     )
-    totals = sliced.join(starts, list(keys)).withColumn(name, F.col("_before") + total_within(*keys))
-    return totals.drop(*keys, "_before")
+    total = F.col("_before") + total_within(*keys)
+    return sliced.join(starts, list(keys)).withColumn(name, total).drop(*keys, "_before")
 
 
 def rank_in_group(
@@ -113,18 +108,19 @@ def with_next(
     stretch. Only the first and the last row of each stretch meet those of other stretches.
     """
     stretch = Window.partitionBy(*group, "_stretch").orderBy(sequence)
-    linked = df.withColumn("_stretch", F.floor(F.col(sequence) / span)).withColumns(
+    linked = df.withColumns({"_stretch": F.floor(F.col(sequence) / span), "_value": value})
+    linked = linked.withColumns(
         {
-            name: F.lead(value).over(stretch),
+            name: F.lead("_value").over(stretch),
             "_is_first": F.lag(sequence).over(stretch).isNull(),
             "_is_last": F.lead(sequence).over(stretch).isNull(),
         }
     )
     ends = linked.where(F.col("_is_first") | F.col("_is_last"))
-    across = F.lead(value).over(Window.partitionBy(*group).orderBy(sequence))
+    across = F.lead("_value").over(Window.partitionBy(*group).orderBy(sequence))
     last_rows = ends.withColumn(name, across).where("_is_last")
     rows = linked.where(~F.col("_is_last")).unionByName(last_rows)
-    return rows.drop("_stretch", "_is_first", "_is_last")
+    return rows.drop("_stretch", "_value", "_is_first", "_is_last")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

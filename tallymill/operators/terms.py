@@ -14,6 +14,7 @@ from tallymill.functions.numbers import sigma_limit
 from tallymill.functions.sentiment import NEGATIVE, POSITIVE
 from tallymill.operators.joins import with_group_stats
 from tallymill.operators.ranking import top_n_per_group
+from tallymill.sources.scratch import materialize
 
 # How many terms a word cloud shows.
 CLOUD_SIZE = 200
@@ -21,11 +22,17 @@ CLOUD_SIZE = 200
 Gap = Literal["weight", "count"]
 
 
-def count_terms(df: DataFrame, tokens: Column, scope: Sequence[str] = ()) -> DataFrame:
-    """The term table of an array of tokens, which are lower-cased. Works on streams too."""
-    exploded = df.select(*scope, "sentiment", F.explode(tokens).alias("token"))
+def count_terms(
+    df: DataFrame, tokens: Column, scope: Sequence[str] = (), copies: Column | int = 1
+) -> DataFrame:
+    """The term table of an array of tokens, which are lower-cased. Works on streams too.
+
+    ``copies`` is the number of times that a row counts.
+    """
+    occurrences = F.lit(copies).alias("n"), F.explode(tokens).alias("token")
+    exploded = df.select(*scope, "sentiment", *occurrences)
     term = F.lower("token").alias("term")
-    return exploded.groupBy(*scope, "sentiment", term).agg(F.count("*").alias("n"))
+    return exploded.groupBy(*scope, "sentiment", term).agg(F.sum("n").alias("n"))
 
 
 def weigh_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -44,37 +51,19 @@ def top_terms(terms: DataFrame, size: int = CLOUD_SIZE, scope: Sequence[str] = (
     return top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy(*group)))
 
 
-def shared_terms(weighted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The terms that both positive and negative texts use, and how differently they do.
-
-    ``count_gap`` and ``weight_gap`` are the absolute differences of ``n`` and of ``weight``.
-    """
-
-    def of(sentiment: str, column: str) -> Column:
-        return F.max(F.when(F.col("sentiment") == sentiment, F.col(column)))
-
-    sides = weighted.groupBy(*scope, "term").agg(
-        of(POSITIVE, "n").alias("n_positive"),
-        of(NEGATIVE, "n").alias("n_negative"),
-        F.abs(of(POSITIVE, "n") - of(NEGATIVE, "n")).alias("count_gap"),
-        F.abs(of(POSITIVE, "weight") - of(NEGATIVE, "weight")).alias("weight_gap"),
-    )
-    return sides.where(F.isnotnull("count_gap"))
-
-
 def contrast_terms(
     weighted: DataFrame, deviations: float, tolerance: float, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """``shared_terms`` with ``over_count_limit`` and ``over_weight_limit``.
+    """One row for each term that both positive and negative texts use: how differently they do.
 
-    A gap's limit is the mean of all gaps plus so many population standard deviations. The
-    ``tolerance`` keeps a gap that equals its limit from passing by a rounding error.
+    ``count_gap`` and ``weight_gap`` are the absolute differences of ``n`` and of ``weight``.
+    ``over_count_limit`` and ``over_weight_limit`` say whether a gap exceeds the mean of all gaps
+    plus so many population standard deviations. The ``tolerance`` keeps a gap that equals its
+    limit from passing by a rounding error.
     """
-    gaps = {kind: F.col(f"{kind}_gap") for kind in ("count", "weight")}
-    limits = {f"_{kind}": sigma_limit(gap, deviations) + tolerance for kind, gap in gaps.items()}
-    flags = {f"over_{kind}_limit": gap > F.col(f"_{kind}") for kind, gap in gaps.items()}
-    shared = with_group_stats(shared_terms(weighted, scope), scope, **limits)
-    return shared.withColumns(flags).drop(*limits)
+    judged = _judge_gaps(weighted, deviations, tolerance, scope)
+    shared = judged.where((F.col("sentiment") == POSITIVE) & F.isnotnull("count_gap"))
+    return shared.drop("sentiment", "n", "weight")
 
 
 def distinctive_terms(
@@ -86,14 +75,43 @@ def distinctive_terms(
 ) -> DataFrame:
     """Remove from every sentiment the terms that positive and negative texts use alike.
 
-    A shared term whose gap is over its limit stays on both sides, and unshared terms stay.
+    A shared term whose gap is over the limit of ``contrast_terms`` stays on both sides, and
+    unshared terms stay.
     """
-    contrast = contrast_terms(weighted, deviations, tolerance, scope)
-    alike = contrast.where(~F.col(f"over_{gap}_limit"))
-    return weighted.join(alike, [*scope, "term"], "left_anti").select(*weighted.columns)
+    judged = _judge_gaps(weighted, deviations, tolerance, scope)
+    stays = F.isnull("count_gap") | F.col(f"over_{gap}_limit")
+    return judged.where(stays).select(*weighted.columns)
 
 
 def exclusive_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The rows of a term table whose term is listed under one sentiment only."""
     lists = F.count("*").over(Window.partitionBy(*scope, "term"))
     return terms.withColumn("_lists", lists).where(F.col("_lists") == 1).drop("_lists")
+
+
+def _judge_gaps(
+    weighted: DataFrame, deviations: float, tolerance: float, scope: Sequence[str]
+) -> DataFrame:
+    """Give every row its term's gaps and flags, which are null if the term is not shared."""
+    same_term = Window.partitionBy(*scope, "term")
+
+    def of(sentiment: str, column: str) -> Column:
+        return F.when(F.col("sentiment") == sentiment, F.col(column))
+
+    def side(sentiment: str, column: str) -> Column:
+        return F.max(of(sentiment, column)).over(same_term)
+
+    sides = {"n_positive": side(POSITIVE, "n"), "n_negative": side(NEGATIVE, "n")}
+    gaps = {
+        "count_gap": F.abs(side(POSITIVE, "n") - side(NEGATIVE, "n")),
+        "weight_gap": F.abs(side(POSITIVE, "weight") - side(NEGATIVE, "weight")),
+    }
+    # Taking each gap from the positive row counts a shared term once.
+    limits = {f"_{gap}": sigma_limit(of(POSITIVE, gap), deviations) + tolerance for gap in gaps}
+    limited = with_group_stats(materialize(weighted.withColumns(sides | gaps)), scope, **limits)
+    return limited.withColumns(
+        {
+            "over_count_limit": F.col("count_gap") > F.col("_count_gap"),
+            "over_weight_limit": F.col("weight_gap") > F.col("_weight_gap"),
+        }
+    ).drop(*limits)

@@ -32,7 +32,8 @@ def summarize_tokens(
     texts = df.select(text).distinct().select(key, text)
     tokens = texts.select("_text", F.posexplode(tokenize(F.col(text))).alias("position", "token"))
     spelling = F.lower("token") if fold_case else F.col("token")
-    summaries = tokens.join(lexicon, spelling == F.col("word"), "left").groupBy("_text").agg(summary)
+    looked_up = tokens.join(lexicon, spelling == F.col("word"), "left")
+    summaries = looked_up.groupBy("_text").agg(summary)
     return df.select("*", key).join(summaries, "_text", "left").drop("_text")
 
 
@@ -64,25 +65,27 @@ class StopList:
         self._inline = sorted({row.word for row in first}) if len(first) <= max_inline else None
 
     def remove_from(self, df: DataFrame, text: str, tokenize: Tokenizer, name: str) -> DataFrame:
-        """Add ``name``: the text's other tokens, unchanged and in order; null for null text."""
+        """Add ``name``, the text's other tokens, unchanged and in order, and ``n_removed``.
+
+        Null text gives null and 0.
+        """
         if self._inline is not None:
-            return df.withColumn(name, F.filter(tokenize(F.col(text)), self._is_kept))
-        if df.isStreaming:
+            kept = F.filter("_tokens", self._is_kept)
+        elif df.isStreaming:
             raise ValueError("A stream needs the stop list inline; raise max_inline to its length")
-        lexicon = broadcast_if_small(self._words.distinct())
-        kept = in_text_order(F.when(F.isnull("word"), F.col("token"))).alias("_kept")
-        rows = summarize_tokens(df, text, tokenize, lexicon, kept, self._fold_case)
-        return rows.withColumn(name, empty_unless_null(F.col("_kept"), F.col(text))).drop("_kept")
+        else:
+            lexicon = broadcast_if_small(self._words.distinct())
+            unlisted = in_text_order(F.when(F.isnull("word"), F.col("token"))).alias("_kept")
+            df = summarize_tokens(df, text, tokenize, lexicon, unlisted, self._fold_case)
+            kept = empty_unless_null(F.col("_kept"), F.col(text))
+        removed = F.coalesce(F.array_size("_tokens") - F.array_size(name), F.lit(0))
+        rows = df.withColumn("_tokens", tokenize(F.col(text))).withColumn(name, kept)
+        return rows.withColumn("n_removed", removed).drop("_tokens", "_kept")
 
     def filter_text(self, df: DataFrame, text: str, tokenize: Tokenizer) -> DataFrame:
-        """Add ``kept_text``, the other tokens joined by spaces, and the count ``n_removed``."""
-        removed = F.array_size(tokenize(F.col(text))) - F.array_size("_tokens")
-        return (
-            self.remove_from(df, text, tokenize, "_tokens")
-            .withColumn("kept_text", F.array_join("_tokens", " "))
-            .withColumn("n_removed", F.coalesce(removed, F.lit(0)))
-            .drop("_tokens")
-        )
+        """Add ``kept_text``, the other tokens joined by single spaces, and ``n_removed``."""
+        rows = self.remove_from(df, text, tokenize, "kept_text")
+        return rows.withColumn("kept_text", F.array_join("kept_text", " "))
 
     def _is_kept(self, token: Column) -> Column:
         return ~(F.lower(token) if self._fold_case else token).isin(self._inline)

@@ -29,7 +29,8 @@ def labelled_series(files: DataFrame, indicator: str = GDP_INDICATOR) -> DataFra
 
 def yearly_values(files: DataFrame) -> DataFrame:
     """One row for each labelled code and listed year."""
-    entries = F.explode("by_year").alias("year_key", "gdp_usd_billion")
+    # For a plain explode, Spark would build the map twice more to test that it is not empty.
+    entries = F.explode_outer("by_year").alias("year_key", "gdp_usd_billion")
     return (
         labelled_series(files)
         .select("dataset_id", "code", "country", entries)

@@ -1,11 +1,12 @@
 """From the raw text of a GDP table to names and billions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import strip_footnotes
 from tallymill.functions.numbers import millions_to_billions, parse_grouped_integer
 from tallymill.operators.partitioning import compute_once
+from tallymill.sources.stored import StoredTable
 
 # What the tables print where a source has no figure.
 NO_FIGURE = "—"
@@ -42,12 +43,13 @@ def accepted(cleaned: DataFrame) -> DataFrame:
 
 
 def rejected(cleaned: DataFrame) -> DataFrame:
-    """The other rows, with what someone needs to find and mend them."""
-    return cleaned.where(F.isnotnull("reject_reason")).select(
-        "dataset_id", "file_id", "row_idx", "raw_country", "raw_forecast", "reject_reason"
-    )
+    """The rows that belong in quarantine."""
+    return cleaned.where(F.isnotnull("reject_reason"))
 
 
-def quarantine(cleaned: DataFrame, path: str) -> None:
-    """Write the rejected rows in place of any earlier ones at ``path``."""
-    rejected(cleaned).write.mode("overwrite").parquet(path)
+def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
+    """A table for rejected rows, with what someone needs to find and mend them."""
+    schema = """
+        dataset_id bigint, file_id bigint, row_idx int, raw_country string, raw_forecast string,
+        reject_reason string"""
+    return StoredTable(spark, folder, schema, key=["file_id"])

@@ -10,25 +10,22 @@ from tallymill.plans.gdp import cleaning, pages, reports
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, newest_downloads
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.analysis import freshness
-from tallymill.plans.runlog.lines import EXTRACT, FINISHED, LOAD, STARTED, TRANSFORM
+from tallymill.plans.runlog.lines import EXTRACT, LOAD, TRANSFORM
 from tallymill.plans.runlog.writer import RunLogger
 from tallymill.sources.scratch import materialize
-from tallymill.sources.text_files import read_json_lines, write_json_lines
-
-_STAGE_SCHEMA = "dataset_id bigint, file_id bigint, row_idx int, " + ", ".join(
-    f"{name} string" for name in pages.PAGE_COLUMNS
-)
 
 
 def extract(store: GdpStore, files: DataFrame) -> None:
     """Stage the uncleaned table of each dataset's newest GDP page as JSON Lines."""
-    write_json_lines(pages.gdp_table_rows(newest_downloads(files, GDP_PAGE)), store.stage_path)
+    store.stage.replace(pages.gdp_table_rows(newest_downloads(files, GDP_PAGE)))
 
 
 def transform(store: GdpStore) -> DataFrame:
     """Clean the stage, quarantine the rejected rows and return the others. Reads no page."""
-    cleaned = cleaning.clean_rows(_staged(store))
-    cleaning.quarantine(cleaned, store.quarantine_path)
+    if not store.stage.exists():
+        raise FileNotFoundError(f"Nothing has been staged in {store.stage.folder}")
+    cleaned = cleaning.clean_rows(store.stage.read())
+    store.quarantine.replace(cleaning.rejected(cleaned))
     return cleaning.accepted(cleaned)
 
 
@@ -43,12 +40,16 @@ def run(store: GdpStore, files: DataFrame, from_stage: bool = False) -> DataFram
 
     ``from_stage`` skips the extraction, to go on after a stop or after a change to the cleaning.
     """
-    logger = RunLogger(store.log, _staged(store) if from_stage else _with_page(files))
+    logger = RunLogger(store.log, store.stage.read() if from_stage else _with_page(files))
     if not from_stage:
-        _logged_extract(store, files, logger)
-    loaded = store.current.replace(_logged_transform(store, logger))
+        logger.begin(EXTRACT)
+        extract(store, files)
+    logger.begin(TRANSFORM)
+    rows = transform(store)
+    logger.begin(LOAD)
+    loaded = store.current.replace(rows)
     load_missing_regions(store, files)
-    logger.record((FINISHED, LOAD), only=loaded)
+    logger.finish(succeeded=loaded)
     return loaded
 
 
@@ -62,9 +63,13 @@ def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     fresh = materialize(freshness(store.log.read(), as_of).where("is_fresh").select("dataset_id"))
     stale_files = files.join(fresh, "dataset_id", "left_anti")
     logger = RunLogger(store.log, _with_page(stale_files), as_of)
-    _logged_extract(store, stale_files, logger)
-    loaded = store.current.upsert(_logged_transform(store, logger))
-    logger.record((FINISHED, LOAD), only=loaded)
+    logger.begin(EXTRACT)
+    extract(store, stale_files)
+    logger.begin(TRANSFORM)
+    rows = transform(store)
+    logger.begin(LOAD)
+    loaded = store.current.upsert(rows)
+    logger.finish(succeeded=loaded)
 
     origins = fresh.withColumn("origin", F.lit("fresh")).union(
         loaded.select("dataset_id", F.lit("reloaded")).distinct()
@@ -82,22 +87,5 @@ def report_from_pages(files: DataFrame) -> DataFrame:
     return reports.both_reports(economies, members)
 
 
-def _logged_extract(store: GdpStore, files: DataFrame, logger: RunLogger) -> None:
-    logger.record((STARTED, EXTRACT))
-    extract(store, files)
-    logger.record((FINISHED, EXTRACT))
-
-
-def _logged_transform(store: GdpStore, logger: RunLogger) -> DataFrame:
-    logger.record((STARTED, TRANSFORM))
-    rows = transform(store)
-    logger.record((FINISHED, TRANSFORM), (STARTED, LOAD))
-    return rows
-
-
-def _staged(store: GdpStore) -> DataFrame:
-    return read_json_lines(store.spark, store.stage_path, _STAGE_SCHEMA)
-
-
 def _with_page(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_kind") == GDP_PAGE).select("dataset_id")

@@ -6,7 +6,7 @@ Jobs that change tables work on copies of them in a new store, so the folder sta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.partitioning import spread
-from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports
+from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports, wide
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, downloads
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.queries import AS_OF
@@ -41,7 +41,8 @@ def gdp_staged_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def gdp_transform_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the staged extracts, and quarantine the rows that cannot be loaded."""
     cleaned = materialize(extracts.clean_extracts(_files(spark, data_dir)))
-    cleaning.quarantine(cleaned, scratch_folder(spark, "gdp_quarantine"))
+    quarantine = cleaning.quarantine_table(spark, scratch_folder(spark, "gdp_quarantine"))
+    quarantine.replace(cleaning.rejected(cleaned))
     return cleaned.select("file_id", "row_idx", "country", reports.GDP, "reject_reason")
 
 
@@ -89,11 +90,14 @@ def gdp_history_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with a column for each period, open up to release 2024-2."""
+    """Store the history with a column for each period, and widen it up to release 2024-2."""
+    past = read_table(spark, data_dir, "gdp_past")
     table = f"{scratch_database(spark, 'gdp')}.history_wide"
-    history.store_wide(read_table(spark, data_dir, "gdp_past"), table, WIDE_PERIODS)
-    history.open_period(spark, table, WIDE_PERIODS[-1])
-    return spark.table(table)
+    wide.store_wide(past, table, wide.periods_with_rows(past, WIDE_PERIODS))
+    for period in WIDE_PERIODS:
+        wide.open_period(spark, table, period)
+    columns = map(wide.period_column, WIDE_PERIODS)
+    return spark.table(table).select("dataset_id", "country", *columns)
 
 
 def gdp_period_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

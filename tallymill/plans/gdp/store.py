@@ -1,37 +1,41 @@
-"""The tables and working folders of the GDP jobs."""
+"""The tables of the GDP jobs."""
+
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+from tallymill.plans.gdp.cleaning import quarantine_table
+from tallymill.plans.gdp.pages import PAGE_COLUMNS
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import SCHEMAS, read_table
 
 HISTORY_KEY = ["dataset_id", "country", "period_key"]
 
-# ``file_id`` is the page that a row was loaded from; it is null for imported rows.
-_CURRENT_SCHEMA = """
-    dataset_id bigint, row_idx int, file_id bigint, country string, gdp_usd_billion double"""
+# ``file_id`` is the page that a row came from; it is null for imported rows.
+_ORIGIN = "dataset_id bigint, row_idx int, file_id bigint"
+_STAGE_SCHEMA = ", ".join([_ORIGIN, *(f"{name} string" for name in PAGE_COLUMNS)])
+_CURRENT_SCHEMA = f"{_ORIGIN}, country string, gdp_usd_billion double"
 
 
 class GdpStore:
     """Everything that the GDP jobs keep, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.stage_path = f"{folder}/stage"
-        self.quarantine_path = f"{folder}/quarantine"
-        self._tables = {
-            name: StoredTable(spark, f"{folder}/{name}", schema, key)
-            for name, schema, key in (
-                ("gdp_current", _CURRENT_SCHEMA, ["dataset_id"]),
-                ("gdp_past", SCHEMAS["gdp_past"], HISTORY_KEY),
-                ("region_members", SCHEMAS["region_members"], []),
-                ("run_log", SCHEMAS["run_log"], []),
-            )
+        self.stage = StoredTable(spark, f"{folder}/stage", _STAGE_SCHEMA, file_format="json")
+        self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.current = StoredTable(spark, f"{folder}/current", _CURRENT_SCHEMA, ["dataset_id"])
+        self.history = StoredTable(spark, f"{folder}/history", SCHEMAS["gdp_past"], HISTORY_KEY)
+        self.regions = StoredTable(spark, f"{folder}/regions", SCHEMAS["region_members"])
+        self.log = StoredTable(spark, f"{folder}/log", SCHEMAS["run_log"])
+
+    def import_tables(self, data_dir: str, *names: str) -> Self:
+        """Start from copies of the named tables of a data folder, or of all four of them."""
+        targets = {
+            "gdp_current": self.current,
+            "gdp_past": self.history,
+            "region_members": self.regions,
+            "run_log": self.log,
         }
-        self.current, self.history, self.regions, self.log = self._tables.values()
-
-    def import_tables(self, data_dir: str, *names: str) -> "GdpStore":
-        """Start from copies of some tables of a data folder, which itself is never written to."""
-        for name in names:
-            self._tables[name].replace(read_table(self.spark, data_dir, name))
+        for name in names or targets:
+            targets[name].replace(read_table(self.log.spark, data_dir, name))
         return self

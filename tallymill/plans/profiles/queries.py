@@ -72,7 +72,8 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in cells of half a mile by two dollars: a scatter plot of any number of rows."""
-    cells = profiling.grid_density(_trips(spark, data_dir), {"trip_distance": 0.5, "fare_amount": 2})
+    cell_sizes = {"trip_distance": 0.5, "fare_amount": 2}
+    cells = profiling.grid_density(_trips(spark, data_dir), cell_sizes)
     return cells.toDF("distance_cell", "fare_cell", "n")
 
 

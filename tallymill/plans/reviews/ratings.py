@@ -15,7 +15,7 @@ QUOTAS = {5: 400, 4: 200, 3: 200, 2: 200, 1: 200}
 def quota_sample(reviews: DataFrame, quotas: Mapping[int, int] = QUOTAS) -> DataFrame:
     """Each app's newest reviews up to a quota for each score, with ``rank_no`` and ``sentiment``.
 
-    One app may own most reviews, so its newest are first found in separate buckets of ids.
+    One app may own most reviews, so its newest are first found in separate buckets.
     """
     score = F.col("score")
     newest = top_n_per_group(
@@ -23,7 +23,7 @@ def quota_sample(reviews: DataFrame, quotas: Mapping[int, int] = QUOTAS) -> Data
         ["app_id", "score"],
         [F.desc("reviewed_at"), F.desc("review_id")],
         max(quotas.values()),
-        salt=F.col("review_id"),
+        salted=True,
     )
     quota = F.coalesce(*(F.when(score == stars, n) for stars, n in quotas.items()))
     return newest.where(F.col("rank_no") <= quota).withColumn("sentiment", star_sentiment(score))

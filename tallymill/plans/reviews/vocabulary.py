@@ -41,5 +41,5 @@ def distinctive_terms(
     tokens = stop_list.remove_from(sample, "review", letter_runs, "tokens")
     per_app = ["app_id"]
     counts = terms.count_terms(tokens, F.col("tokens"), per_app)
-    lists = materialize(terms.top_terms(counts, size, per_app).drop("rank_no"))
+    lists = terms.top_terms(counts, size, per_app).drop("rank_no")
     return terms.distinctive_terms(lists, deviations, _TOLERANCE, per_app)

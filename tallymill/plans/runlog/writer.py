@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import format_log_time
 from tallymill.operators.joins import with_match
 from tallymill.operators.ranking import number_rows
+from tallymill.plans.runlog.lines import FINISHED, STARTED
 from tallymill.sources.stored import StoredTable
 
 
 class RunLogger:
-    """Logs each event of a run once for every dataset that the run covers.
+    """Logs the steps of a run, with one line for every dataset that the run covers.
 
     A run ``as_of`` another day is logged under that day, so that a later freshness check for
     the same day sees its loads as new.
@@ -20,21 +21,29 @@ class RunLogger:
 
     def __init__(self, log: StoredTable, datasets: DataFrame, as_of: date | None = None):
         self._log = log
+        self._step = None
         self._clock_shift = as_of - date.today() if as_of else timedelta()
         self._datasets = number_rows(datasets.select("dataset_id").distinct(), [], "place")
         last_line = log.read().agg(F.max("line_id")).scalar()
         sizes = self._datasets.agg(F.count("*")).select("*", F.coalesce(last_line, F.lit(0)))
         self._dataset_count, self._last_line_id = sizes.first()
 
-    def record(self, *events: tuple[str, str], only: DataFrame | None = None) -> None:
-        """Append ``(status, step)`` events in one write, for all datasets or ``only`` some."""
+    def begin(self, step: str) -> None:
+        """Log the start of a step, and with it the end of the step before."""
+        ended = [(FINISHED, self._step)] if self._step else []
+        self._append([*ended, (STARTED, step)], self._datasets)
+        self._step = step
+
+    def finish(self, succeeded: DataFrame) -> None:
+        """Log the end of the last step, for the datasets that have rows in ``succeeded``."""
+        datasets = with_match(self._datasets, succeeded, ["dataset_id"])
+        self._append([(FINISHED, self._step)], datasets)
+
+    def _append(self, events: list[tuple[str, str]], datasets: DataFrame) -> None:
         if not self._dataset_count:
             return
         time = format_log_time(datetime.now() + self._clock_shift)
         texts = F.lit([f"{time}, {status}, {step}" for status, step in events])
-        datasets = self._datasets
-        if only is not None:
-            datasets = with_match(datasets, only, ["dataset_id"])
         lines = datasets.select("*", F.posexplode(texts).alias("event", "log_line"))
         offset = F.col("event").cast("bigint") * self._dataset_count + F.col("place")
         self._log.append(lines.withColumn("line_id", self._last_line_id + offset))

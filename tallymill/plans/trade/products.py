@@ -38,8 +38,9 @@ def suppliers_below(
     suppliers: DataFrame, lines: DataFrame, parts: DataFrame, price_limit: float
 ) -> DataFrame:
     """The suppliers that have delivered at least one product priced below a limit."""
-    cheap = broadcast_if_small(parts.where(F.col("p_retailprice") < price_limit).select("p_partkey"))
-    deliveries = lines.join(cheap, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+    cheap = parts.where(F.col("p_retailprice") < price_limit)
+    cheap_keys = broadcast_if_small(cheap.select(F.col("p_partkey").alias("l_partkey")))
+    deliveries = lines.join(cheap_keys, "l_partkey", "left_semi")
     by_supplier = deliveries.withColumnRenamed("l_suppkey", "s_suppkey")
     return with_match(suppliers, by_supplier, ["s_suppkey"]).select("s_suppkey", "s_name")
 

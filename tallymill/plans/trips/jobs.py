@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.trips import metrics, validation
 from tallymill.plans.trips.files import read_trip_files
+from tallymill.sources.files import writer_to
 from tallymill.sources.scratch import materialize
-from tallymill.sources.text_files import read_csv_headerless, write_csv_report, write_json_lines
+from tallymill.sources.stored import StoredTable
+from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.text_files import read_csv_headerless, write_csv_report, write_json_report
 
 DAILY_SCHEMA = "pickup_date date, trips bigint, total_fare double"
 
@@ -30,16 +33,22 @@ def write_year_metrics(
     trips = validation.valid_trips(read_trip_files(spark, input_folder), year)
     daily = materialize(metrics.daily_sums(trips))
     totals = metrics.totals(daily).withColumnsRenamed(TOTALS_KEYS)
-    write_json_lines(totals, f"{output_folder}/totals")
+    write_json_report(totals, f"{output_folder}/totals")
     write_csv_report(daily.drop("total_distance"), f"{output_folder}/daily", ["pickup_date"])
     return read_csv_headerless(spark, f"{output_folder}/daily", DAILY_SCHEMA)
 
 
+def quarantine_table(spark: SparkSession, output_folder: str) -> StoredTable:
+    """The table of the invalid trips, whole and with their outcome."""
+    schema = f"{SCHEMAS['taxi_trips']}, outcome string"
+    return StoredTable(spark, f"{output_folder}/quarantine", schema)
+
+
 def quarantine_invalid(trips: DataFrame, output_folder: str, year: int) -> DataFrame:
     """Write the invalid trips to ``quarantine``; return the count of each file's outcomes."""
     judged = validation.with_outcome(trips, year)
     invalid = judged.where(F.col("outcome") != "valid")
-    invalid.write.mode("overwrite").parquet(f"{output_folder}/quarantine")
+    quarantine_table(trips.sparkSession, output_folder).replace(invalid)
     return validation.count_outcomes(judged)
 
 
@@ -55,8 +64,8 @@ def store_clean_by_day(
     """
     path = f"{output_folder}/trips"
     clean = validation.strictly_clean_trips(trips, year, checked).select("*", metrics.pickup_date())
-    writer = clean.hint("rebalance", "pickup_date").write.partitionBy("pickup_date")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    writer = writer_to(clean.hint("rebalance", "pickup_date"), path, replace=True)
+    writer.save(format="parquet", partitionBy="pickup_date", partitionOverwriteMode="static")
     stored = trips.sparkSession.read.schema(clean.schema).parquet(path)
     return stored.groupBy("pickup_date").agg(
         F.count("*").alias("trips"),

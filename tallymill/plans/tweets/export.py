@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.functions.sentiment import polarity_sentiment
 from tallymill.functions.times import parse_post_time
@@ -15,8 +16,8 @@ TYPED_SCHEMA = """
 
 
 def write_export(tweets: DataFrame, path: str) -> None:
-    """Write tweets as an export. Every field is quoted, so that any text survives."""
-    write_csv(tweets, path, quote_all=True)
+    """Write tweets as an export, to a new folder."""
+    write_csv(tweets.to(StructType.fromDDL(SCHEMAS["tweets"])), path)
 
 
 def read_export(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:

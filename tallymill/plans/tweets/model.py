@@ -13,12 +13,12 @@ def train(tweets: DataFrame, model_folder: str) -> None:
     """Learn from the positive and the negative tweets, and save the model."""
     examples = spread(polarised(tweets).select("polarity", "tweet_text"))
     is_positive = F.col("polarity") == POLARITY[POSITIVE]
-    naive_bayes.train(examples, "tweet_text", is_positive, f"{model_folder}/word_counts")
+    naive_bayes.train(examples, "tweet_text", is_positive, model_folder)
 
 
 def predict(tweets: DataFrame, model_folder: str) -> DataFrame:
     """Score tweets with a saved model: ``p_positive`` and the ``predicted`` polarity."""
-    scored = naive_bayes.score(tweets, "tweet_text", f"{model_folder}/word_counts")
+    scored = naive_bayes.score(tweets, "tweet_text", model_folder)
     is_likely = F.col("p_positive") >= 0.5
     predicted = F.when(is_likely, POLARITY[POSITIVE]).otherwise(POLARITY[NEGATIVE])
     return scored.select("tweet_id", "polarity", "p_positive", predicted.alias("predicted"))

@@ -1,10 +1,10 @@
 """What positive and negative tweets say, and how they differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sentiment import NEGATIVE, POLARITY, POSITIVE, polarity_sentiment
-from tallymill.functions.social import clean_text, clean_tokens
+from tallymill.functions.social import clean_text, clean_tokens, separable_pieces
 from tallymill.functions.text import lower_words, matches, words
 from tallymill.operators import terms
 from tallymill.operators.partitioning import spread
@@ -17,9 +17,6 @@ from tallymill.sources.scratch import materialize
 DEVIATIONS = 2.0
 _TOLERANCE = 1e-12
 
-# A cloud word has two or more letters, digits or underscores, and is not a plain number.
-_CLOUD_WORD = r"(?U)\b(?!\d+\b)\w{2,}"
-
 
 def english_stop_list(stop_words: DataFrame) -> StopList:
     """The list ``en`` of a stop-word table, which matches tokens in any case."""
@@ -31,8 +28,16 @@ def term_counts(tweets: DataFrame, stop_list: StopList) -> DataFrame:
 
     Stop words go before the text is cleaned, while ``don't`` is still one token. A stop word
     that touches punctuation therefore stays.
+
+    Cleaning costs far more than counting, so the raw words are counted first and each distinct
+    one is cleaned once. A stream can aggregate only once, and cleans every tweet.
     """
-    return terms.count_terms(_opinions(tweets, stop_list), clean_tokens(F.col("kept_text")))
+    texts, copies = _opinions(tweets), 1
+    if not texts.isStreaming:
+        pieces = texts.withColumn("text", F.explode(separable_pieces(F.col("text"))))
+        texts, copies = pieces.groupBy("sentiment", "text").count(), F.col("count")
+    filtered = stop_list.filter_text(texts, "text", words)
+    return terms.count_terms(filtered, clean_tokens(F.col("kept_text")), copies=copies)
 
 
 def term_weights(tweets: DataFrame, stop_list: StopList) -> DataFrame:
@@ -78,8 +83,9 @@ def cloud_entries(
 
     Cleaning uncovers stop words that touched punctuation, so the list is applied again.
     """
-    cleaned = _opinions(tweets, stop_list).withColumn("clean", clean_text(F.col("kept_text")))
-    worded = stop_list.remove_from(cleaned, "clean", lambda text: matches(text, _CLOUD_WORD), "words")
+    filtered = stop_list.filter_text(_opinions(tweets), "text", words)
+    cleaned = filtered.select("sentiment", clean_text(F.col("kept_text")).alias("text"))
+    worded = stop_list.remove_from(cleaned, "text", _cloud_words, "words")
     return terms.top_terms(count_entries(worded, "words"), size)
 
 
@@ -116,7 +122,11 @@ def polarised(tweets: DataFrame) -> DataFrame:
     return tweets.where(F.col("polarity").isin(POLARITY[POSITIVE], POLARITY[NEGATIVE]))
 
 
-def _opinions(tweets: DataFrame, stop_list: StopList) -> DataFrame:
-    texts = spread(polarised(tweets).select("polarity", "tweet_text"))
-    filtered = stop_list.filter_text(texts, "tweet_text", words)
-    return filtered.select(polarity_sentiment(F.col("polarity")).alias("sentiment"), "kept_text")
+def _opinions(tweets: DataFrame) -> DataFrame:
+    sentiment = polarity_sentiment(F.col("polarity"))
+    return spread(polarised(tweets).select(sentiment, "tweet_text").toDF("sentiment", "text"))
+
+
+def _cloud_words(text: Column) -> Column:
+    """Runs of two or more letters, digits or underscores, other than plain numbers."""
+    return matches(text, r"(?U)(?!\d++(?!\w))\w{2,}")

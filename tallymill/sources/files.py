@@ -1,6 +1,6 @@
-"""Listing folders through Hadoop, so that a path works on any file system Spark can reach."""
+"""Folders, through Hadoop, so that a path works on any file system Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Writer options that make Spark leave its marker file, whatever the cluster's default is.
 MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -22,6 +22,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def writer_to(df: DataFrame, path: str, replace: bool = False) -> DataFrameWriter:
+    """A writer to a new path or, with ``replace``, over the output of an earlier run.
+
+    A file, or a folder that holds anything but Spark's part files, is never written over.
+    """
+    if replace:
+        file_system, target = _locate(df.sparkSession, path)
+        partitions = tuple(f"{column}=" for column in df.columns)
+        names = list_names(df.sparkSession, path)
+        is_output = all(name.startswith(("part-", *partitions)) for name in names)
+        if file_system.isFile(target) or not is_output:
+            raise FileExistsError(f"{path} is not the output of an earlier run")
+    return df.write.mode("overwrite" if replace else "errorifexists").option("path", path)
+
+
 def fingerprint(spark: SparkSession, location: str) -> str:
     """Text that changes when a file or folder is written again: its size and time."""
     file_system, path = _locate(spark, location)

@@ -24,6 +24,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
 
 # Elements that never hold a table: those without content, and the paragraph.
 _LEAF_TAGS = frozenset("area base br col embed hr img input link meta p source track wbr".split())
@@ -84,10 +85,10 @@ def _table_rows(html: str, table_class: str, width: int) -> list[list[str | None
         for cell in cells:
             while position < width and taken_until[position] > row_no:
                 position += 1
-            text = cell.text().strip() or None
-            start, position = position, position + _span(cell, "colspan")
-            for spanned in range(start, min(position, width)):
-                texts[spanned], taken_until[spanned] = text, row_no + _span(cell, "rowspan")
+            text, (across, down) = cell.text().strip() or None, _spans(cell.attributes)
+            for spanned in range(position, min(position + across, width)):
+                texts[spanned], taken_until[spanned] = text, row_no + down
+            position += across
         if any(cell.name == "td" for cell in cells):
             data_rows.append([t if end > row_no else None for t, end in zip(texts, taken_until)])
     return data_rows
@@ -155,14 +156,16 @@ def _paragraphs(cell: _Cell) -> list[str]:
 
 def _tags(html: str) -> Iterator[_Tag]:
     """The tags of a page. Comments, scripts and styles come as tags without a name."""
-    parts = _MARKUP.split(html)
-    names = (name.lower() if name else "" for name in parts[1::3])
-    return zip(names, parts[2::3], map(_decode, parts[3::3]))
+    # A cell ends where the next begins anyway, and such end tags are a quarter of a table's tags.
+    parts = _MARKUP.split(html.replace("</td><td>", "<td>"))
+    names = [name.lower() if name else "" for name in parts[1::3]]
+    texts = [_decode(text) if "&" in text else text for text in parts[3::3]]
+    return zip(names, parts[2::3], texts)
 
 
 def _decode(text: str) -> str:
     try:
-        return unescape(text) if "&" in text else text
+        return unescape(text)
     except ValueError:
         # A character number with more digits than Python will convert.
         return text
@@ -179,6 +182,9 @@ def _has_class(attributes: str, wanted: str) -> bool:
     return wanted in _attribute(attributes, "class").split()
 
 
-def _span(cell: _Cell, attribute: str) -> int:
-    digits = cell.attributes and re.match(r"\s*([0-9]{1,9})", _attribute(cell.attributes, attribute))
-    return max(1, int(digits[1])) if digits else 1
+def _spans(attributes: str) -> tuple[int, ...]:
+    """The columns and the rows that a cell covers."""
+    if not attributes:
+        return 1, 1
+    found = (_SPAN.match(_attribute(attributes, name)) for name in ("colspan", "rowspan"))
+    return tuple(int(digits[1]) if digits else 1 for digits in found)

@@ -1,4 +1,4 @@
-"""Parquet tables that jobs change, and that stay readable if a job stops halfway."""
+"""Tables that jobs change, and that stay readable if a job stops halfway."""
 
 import re
 from collections.abc import Sequence
@@ -20,15 +20,16 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table kept as numbered Parquet folders, one for each write.
+    """A table kept as numbered folders of files, one for each write.
 
-    Plain Parquet cannot be overwritten while it is read, and an overwrite that stops loses the
+    A plain folder cannot be overwritten while it is read, and an overwrite that stops loses the
     table. Here every change goes to a new folder, which counts once Spark has marked it
     complete. A change writes only its own rows, and a frame from ``read`` is not affected by
     later changes. Nothing is ever deleted. There must be one writer at a time.
 
     The first write creates the table. Each write takes the declared columns by name, with null
-    for those that the rows lack, and returns the rows as it stored them.
+    for those that the rows lack, and returns the rows as it stored them. More than
+    ``compact_after`` writes in a row are folded into one replacement.
     """
 
     def __init__(
@@ -37,12 +38,14 @@ class StoredTable:
         folder: str,
         schema: str,
         key: Sequence[str] = (),
+        file_format: str = "parquet",
         compact_after: int = 32,
     ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.file_format = file_format
         self.compact_after = compact_after
 
     def exists(self) -> bool:
@@ -80,10 +83,10 @@ class StoredTable:
         number = max((write.number for write in self._all_writes()), default=0) + 1
         conformed = rows.to(StructType.fromDDL(self.schema))
         path = f"{self.folder}/write={number:08d}-{kind}"
-        conformed.write.options(**MARK_WHEN_COMPLETE).parquet(path)
+        conformed.write.options(**MARK_WHEN_COMPLETE).save(path, self.file_format)
         if kind != "replace" and len(self._live_writes()) > self.compact_after:
             self.replace(self.read())
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.load(path, self.file_format, self.schema)
 
     def _all_writes(self) -> list[_Write]:
         found = map(_WRITE_FOLDER.fullmatch, list_names(self.spark, self.folder))
@@ -100,6 +103,6 @@ class StoredTable:
         return live
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, write string")
-        rows = reader.option("basePath", self.folder).parquet(*(write.path for write in writes))
+        paths, schema = [write.path for write in writes], f"{self.schema}, write string"
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.folder)
         return rows.withColumn("_write", F.substring("write", 1, 8).cast("int")).drop("write")

@@ -1,15 +1,11 @@
-"""CSV, JSON Lines and plain text files.
-
-Writers replace earlier output at their path, so that a job can be run again.
-"""
+"""CSV, JSON Lines and plain text files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import parse_integer
-from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete
+from tallymill.sources.files import writer_to
 
 # RFC 4180: a quote inside a field is doubled, backslashes are ordinary, and spaces are data.
 _CSV_DIALECT = {
@@ -23,6 +19,10 @@ _CSV_DIALECT = {
 # The name that Spark gives a first column whose header cell is blank.
 _UNNAMED_FIRST_COLUMN = "_c0"
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_IDS_PER_PARTITION = 2**33
+_COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]{1,18} *\z"
+
 
 def read_csv_inferred(
     spark: SparkSession, path: str, first_column: str | None = None, multiline: bool = True
@@ -54,28 +54,21 @@ def read_csv_headerless(
     return spark.read.schema(schema).options(**{**defaults, **options}).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, quote_all: bool = False) -> None:
-    """Write CSV, one file for each partition."""
-    writer = df.write.mode("overwrite").options(**_CSV_DIALECT)
-    writer.csv(path, header=header, quoteAll=quote_all, lineSep="\n")
+def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
+    """Write a table to a new folder. Every field is quoted, so that any text survives."""
+    options = {**_CSV_DIALECT, "header": header, "quoteAll": True, "lineSep": "\n"}
+    writer_to(df, path).save(format="csv", **options)
 
 
 def write_csv_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Write a small aggregate as one sorted file without a header."""
-    write_csv(report.repartition(1).sortWithinPartitions(*order), path)
-
+    """Write a small aggregate as one sorted file without a header, over any earlier one."""
+    one_file = report.repartition(1).sortWithinPartitions(*order)
+    writer_to(one_file, path, replace=True).save(format="csv", **_CSV_DIALECT)
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write one JSON object for each row, in UTF-8 and with nulls spelt out."""
-    writer = df.write.mode("overwrite").options(**MARK_WHEN_COMPLETE)
-    writer.json(path, ignoreNullFields=False)
 
-
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``write_json_lines`` wrote, and refuse output that it did not finish."""
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"{path} holds no complete output")
-    return spark.read.schema(schema).json(path, mode="FAILFAST")
+def write_json_report(report: DataFrame, path: str) -> None:
+    """Write a small aggregate as one file with an object for each row, over any earlier one."""
+    writer_to(report.repartition(1), path, replace=True).save(format="json")
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
@@ -83,16 +76,30 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
     return spark.read.text(path).toDF(column)
 
 
+def write_lines(df: DataFrame, line: Column, path: str, replace: bool = False) -> None:
+    """Write a text for each row, so that ``read_lines`` gives its lines back unchanged.
+
+    Readers take a U+FEFF at the start of a file for a byte-order mark. If a file's first line
+    really starts with that character, a mark is written before it.
+    """
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    mark = F.when(opens_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    marked = df.select(line.alias("line")).select(F.concat_ws("", mark, "line"))
+    writer_to(marked, path, replace).save(format="text")
+
+
 def write_counts(counts: DataFrame, path: str) -> None:
-    """Write ``word`` and ``n`` as tab-separated lines, sorted by word across the part files."""
-    lines = counts.orderBy("word").select(F.concat_ws("\t", "word", "n"))
-    lines.write.mode("overwrite").text(path)
+    """Write ``word`` and ``n`` as tab-separated lines, over any earlier ones.
+
+    The lines are sorted by word across the part files.
+    """
+    write_lines(counts.orderBy("word"), F.concat_ws("\t", "word", "n"), path, replace=True)
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read lines of a word, a tab and an integer as ``word`` and ``n``; skip other lines."""
-    fields = read_lines(spark, path).select(F.split("line", "\t", 2).alias("fields"))
-    counts = fields.select(
-        F.get("fields", 0).alias("word"), parse_integer(F.trim(F.get("fields", 1))).alias("n")
+    lines = read_lines(spark, path).where(F.col("line").rlike(_COUNT_LINE))
+    return lines.select(
+        F.substring_index("line", "\t", 1).alias("word"),
+        F.substring_index("line", "\t", -1).cast("bigint").alias("n"),
     )
-    return counts.where(F.col("n").isNotNull())

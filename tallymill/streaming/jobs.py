@@ -24,9 +24,12 @@ _GDP_SCHEMA = """
 
 
 def follow_trips(feed: Feed, year: int) -> LiveTable:
-    """Keep the trips and fare of each day of a year. The state is one row for each day."""
+    """Keep the trips and fare of each day of a year.
+
+    The state is one row for each day, so it needs few partitions however many trips arrive.
+    """
     daily = daily_sums(valid_trips(feed.read("taxi_trips"), year)).drop("total_distance")
-    return feed.keep_aggregate(daily, "pickup_date")
+    return feed.keep_aggregate(daily, "pickup_date", settings={"spark.sql.shuffle.partitions": "4"})
 
 
 def follow_run_log(feed: Feed) -> LiveTable:
@@ -54,12 +57,13 @@ def follow_gdp_extracts(feed: Feed) -> LiveTable:
     """
     key = ["dataset_id", "country"]
     table = feed.table(_GDP_SCHEMA, *key)
+    quarantine = cleaning.quarantine_table(feed.spark, f"{feed.output_folder}/quarantine")
     version = F.struct("saved_at", "file_id")
 
-    def merge(files: DataFrame, batch_id: int) -> None:
+    def merge(files: DataFrame, _batch_id: int) -> None:
         cleaned = clean_extracts(files).persist()
         try:
-            cleaning.quarantine(cleaned, f"{feed.output_folder}/quarantine/batch={batch_id}")
+            quarantine.upsert(cleaning.rejected(cleaned))
             rows = cleaning.accepted(cleaned)
             newest = latest_per_key(rows, key, ["saved_at", "file_id", "row_idx"])
             stored = table.read().select(*key, version.alias("stored"))

@@ -9,6 +9,7 @@ from xml.etree.ElementTree import Element, SubElement
 NBSP = "\N{NO-BREAK SPACE}"
 _EMOTICON = re.compile(r"[:;=8][-~]?[)D(\[\]pP]|\^{2,}|~_~|T_T|xD|<3|:-?[oO]")
 _INVISIBLE = dict.fromkeys([0x200B, 0x200C, 0x200D, 0xFEFF])
+_IMPLIED_ENDS = {"td": ["td", "th"], "th": ["td", "th"], "tr": ["tr"], "p": ["p"]}
 
 
 def clean_text(text: str | None) -> str | None:
@@ -28,7 +29,7 @@ class _TreeBuilder(HTMLParser):
         self.path = [Element("document")]
 
     def handle_starttag(self, tag, attrs):
-        for implied in {"td": ["td", "th"], "th": ["td", "th"], "tr": ["tr"], "p": ["p"]}.get(tag, []):
+        for implied in _IMPLIED_ENDS.get(tag, []):
             self.handle_endtag(implied)
         element = SubElement(self.path[-1], tag, {name: value or "" for name, value in attrs})
         if tag != "br":
@@ -71,7 +72,8 @@ def page_rows(html: str) -> list[list[str | None]]:
 def page_members(html: str) -> list[tuple[str, int, str]]:
     tables = [table for div in _with_class(html, "div", "fancy") for table in div.findall("table")]
     rows = [row for table in tables for row in table.iter("tr")]
-    headings = [re.sub(f"[\r\n{NBSP}]", "", _text(th)) for row in rows for th in row.findall("th")[:1]]
+    first_headers = (th for row in rows for th in row.findall("th")[:1])
+    headings = [re.sub(f"[\r\n{NBSP}]", "", _text(th)) for th in first_headers]
     lists = ["\n".join(map(_text, row.iter("p"))) for row in rows if row.findall(".//p")]
     return [
         (heading, number, name)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallymill.session import build_session
+from tests.damage import write_damaged_copy
 
 
 @pytest.fixture(scope="session")
@@ -22,9 +23,11 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """The sample tables, and then their copy with extra nulls and repeats, if it is there."""
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "damaged"])
+def data_dir(request, small_data_dir, tmp_path_factory):
+    """The sample tables, their copy with extra nulls and repeats, and a damaged small copy."""
+    if request.param == "damaged":
+        return write_damaged_copy(small_data_dir, str(tmp_path_factory.mktemp("damaged")))
     folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("The copy with nulls and repeats is not installed")

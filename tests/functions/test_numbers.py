@@ -34,10 +34,6 @@ def test_grouped_integers(spark):
     assert results == [*readable.values(), *[None] * len(unreadable)]
 
 
-def test_integer_too_large_for_a_bigint_is_null(spark):
-    assert evaluate(spark, numbers.parse_integer, [str(2**63 - 1), str(2**63)]) == [2**63 - 1, None]
-
-
 def test_billions_are_rounded_as_numpy_does(spark):
     millions = list(range(5, 30_000, 10))
     results = evaluate(spark, numbers.millions_to_billions, millions, "bigint")

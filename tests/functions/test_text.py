@@ -81,8 +81,8 @@ def test_cleaning_keeps_emoticons_hashtags_and_case(spark):
 
 def test_cleaning_matches_brute_force_on_random_fragments(spark):
     fragments = [
-        *"http www www. @ & amp &amp &lt &quot; gt :) :- 8 p D x T_ T ^ ~_~ < 3 o _ é ² 😀 —".split(),
-        *". ; ' [ ] # 한 a".split(),
+        *"http www www. @ & amp &amp &lt &quot; gt :) :- 8 p D x T_ T ^ ~_~ < 3 o _".split(),
+        *". ; ' [ ] # 한 a é ² 😀 —".split(),
         *map(chr, [0x20, 0x20, 0x0A, 0x0D, 0x1C, 0x85, 0xA0, 0x301, 0x200B, 0x2028, 0xFEFF]),
     ]
     rng = random.Random(1)

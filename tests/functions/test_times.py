@@ -56,7 +56,8 @@ def test_seconds_between_ignores_daylight_saving(spark):
 
 
 def test_year_includes_its_first_instant_and_not_the_next_years(spark):
-    edges = [datetime(2024, 1, 1), datetime(2024, 12, 31, 23, 59, 59, 999_999), datetime(2025, 1, 1)]
+    last_instant = datetime(2024, 12, 31, 23, 59, 59, 999_999)
+    edges = [datetime(2024, 1, 1), last_instant, datetime(2025, 1, 1)]
     results = evaluate(spark, lambda time: times.in_year(time, 2024), edges, "timestamp_ntz")
     assert results == [True, True, False]
 

@@ -25,7 +25,8 @@ def test_each_pair_uses_its_own_finite_rows(spark):
     for a, b in product(columns, repeat=2):
         pairs = [p for p in zip(columns[a], columns[b]) if None not in p and np.isfinite(p).all()]
         both_vary = pairs and all(len(set(side)) > 1 for side in zip(*pairs))
-        expected.append((a, b, len(pairs), statistics.correlation(*zip(*pairs)) if both_vary else None))
+        r = statistics.correlation(*zip(*pairs)) if both_vary else None
+        expected.append((a, b, len(pairs), r))
     matrix = correlation_matrix(df, df.columns).collect()
     assert_rows(matrix, expected)
     assert {row.r for row in matrix if row.column_a == row.column_b} == {1.0, None}

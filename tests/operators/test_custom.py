@@ -30,7 +30,10 @@ def test_chunk_function_must_return_one_result_for_each_text(spark):
 
 
 def test_flat_map_emits_any_number_of_rows(spark):
-    rows = custom.flat_map(spark.range(3), lambda row: [(row["id"], None)] * row["id"], "n int, s string")
+    def repeat(row):
+        return [(row["id"], None)] * row["id"]
+
+    rows = custom.flat_map(spark.range(3), repeat, "n int, s string")
     assert_rows(rows, [(1, None), (2, None), (2, None)])
 
 
@@ -44,7 +47,6 @@ def test_map_reduce_folds_across_tasks_and_batches(spark, max_open_keys):
     for number in range(30_000):
         for key, (value,) in mapper({"id": number}):
             expected[key] += value
-    folded = custom.map_reduce(
-        spark.range(30_000), mapper, lambda a, b: (a[0] + b[0],), "k string, n bigint", max_open_keys
-    )
+    numbers, schema = spark.range(30_000), "k string, n bigint"
+    folded = custom.map_reduce(numbers, mapper, lambda a, b: (a[0] + b[0],), schema, max_open_keys)
     assert_rows(folded, expected.items())

@@ -37,7 +37,7 @@ def by_value(row):
 
 @pytest.mark.parametrize("n, salted", [(3, False), (3, True), (1200, False)])
 def test_top_n_per_group(df, n, salted):
-    top = ranking.top_n_per_group(df, ["g"], [F.desc("v"), "id"], n, df.id if salted else None)
+    top = ranking.top_n_per_group(df, ["g"], [F.desc("v"), "id"], n, salted)
     expected = [(*row, rank) for rows in groups(by_value) for rank, row in enumerate(rows[:n], 1)]
     assert_rows(top, expected)
 

@@ -13,8 +13,9 @@ from tests.support import assert_rows, table_of
 
 AS_OF = date(2031, 1, 15)
 
+DIRTY_PAGE = gdp_page(("Île[1]", "1,015"), ("Bad", "~5"), ("", "7"), ("Gap", "—"))
 FILES = [
-    saved(1, 1, "gdp_page", gdp_page(("Île[1]", "1,015"), ("Bad", "~5"), ("", "7"), ("Gap", "—")), 5),
+    saved(1, 1, "gdp_page", DIRTY_PAGE, day=5),
     saved(2, 1, "gdp_page", gdp_page(("Older", "1")), day=4),
     saved(3, 1, "gdp_page", gdp_page(("Failed", "1")), day=6, status=503),
     saved(4, 1, "gdp_page", None, day=7),
@@ -64,7 +65,7 @@ def test_a_second_run_stores_the_same_tables(spark, store, files):
         assert_rows(store.current.read(), LOADED)
         assert_rows(store.regions.read(), [(1, "North", "Île"), (2, "Stored", "Two")])
         assert_rows(
-            spark.read.parquet(store.quarantine_path),
+            store.quarantine.read(),
             [(1, 1, 2, "Bad", "~5", "bad_number"), (1, 1, 3, None, "7", "no_country")],
         )
 
@@ -80,15 +81,25 @@ def test_a_stopped_run_goes_on_from_the_stage_alone(store, files):
     with patch.object(etl, "transform", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             etl.run(store, files)
-    assert {row.resume_task for row in restart_points(store.log.read()).collect()} == {"do_Transform"}
+    resume = restart_points(store.log.read()).select("resume_task")
+    assert_rows(resume.distinct(), [("do_Transform",)])
     assert_rows(etl.run(store, files.limit(0), from_stage=True), LOADED)
     resume = restart_points(store.log.read()).select("dataset_id", "resume_task")
     assert_rows(resume.where("dataset_id < 3"), [(1, None), (2, None)])
 
 
-def test_refresh_reloads_stale_datasets_once(spark, filled_store, files):
+def test_the_stage_is_uncleaned_json_with_readable_text(store, files, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        etl.run(store, files, from_stage=True)
+    etl.extract(store, files)
+    parts = (tmp_path / "stage").glob("*/part-*.json")
+    staged = "".join(part.read_text(encoding="utf-8") for part in parts)
+    assert '"country":"Île[1]","imf_forecast":"1,015"' in staged
+
+
+def test_refresh_reloads_stale_datasets_once(filled_store, files):
     assert_rows(etl.refresh(filled_store, files, AS_OF), REFRESHED)
-    assert_rows(spark.read.json(filled_store.stage_path).select("dataset_id").distinct(), [(1,)])
+    assert_rows(filled_store.stage.read().select("dataset_id").distinct(), [(1,)])
     again = [(*row, origin.replace("reloaded", "fresh")) for *row, origin in REFRESHED]
     assert_rows(etl.refresh(filled_store, files, AS_OF), again)
 

@@ -3,7 +3,7 @@ from datetime import date
 
 import pytest
 
-from tallymill.plans.gdp import history
+from tallymill.plans.gdp import history, wide
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import SCHEMAS, local_table
@@ -93,8 +93,8 @@ def test_an_empty_request_is_the_current_table_and_others_are_refused(table, cur
 
 def test_the_wide_table_gains_a_column_once(spark, table):
     name = f"{scratch_database(spark, 'test')}.wide"
-    history.store_wide(table.read(), name, ["2024-1"])
-    assert [history.open_period(spark, name, "2024-2") for _ in range(2)] == [True, False]
+    wide.store_wide(table.read(), name, ["2024-1"])
+    assert [wide.open_period(spark, name, "2024-2") for _ in range(2)] == [True, False]
     assert spark.table(name).columns == ["dataset_id", "country", "gdp_2024_1", "gdp_2024_2"]
     expected = [(1, "A", 1.0, None), (1, "Gone", 2.0, None), (2, "A", None, None)]
     assert_rows(spark.table(name), expected)

@@ -49,7 +49,7 @@ def test_member_lists_repeat_every_pair_in_order(spark):
 
 
 def test_staged_rows_are_cleaned_or_given_their_first_fault(spark):
-    rows = [("A [1] ", " 125[n 2]"), (None, None), ("B", None), ("", "1.5"), ("C", " — "), (None, "5")]
+    rows = zip(["A [1] ", None, "B", "", "C", None], [" 125[n 2]", None, None, "1.5", " — ", "5"])
     files = [saved(1, 1, "staged_json", staged_extract(*rows), status=None)]
     cleaned = extracts.clean_extracts(table_of(spark, "gdp_source_files", files))
     assert_rows(
@@ -68,7 +68,8 @@ def test_staged_rows_are_cleaned_or_given_their_first_fault(spark):
 def test_only_plain_row_numbers_make_staged_rows(spark):
     body = """{"('Country', '')": {"7": "A", "07": "B", "-1": "C", "1000000000": "D", "x": "E"}}"""
     files = table_of(spark, "gdp_source_files", [saved(1, 1, "staged_json", body)])
-    assert_rows(extracts.nested_rows(files).select("row_idx", "country", "UN"), [(7, "A", (None, None))])
+    rows = extracts.nested_rows(files).select("row_idx", "country", "UN")
+    assert_rows(rows, [(7, "A", (None, None))])
 
 
 def test_api_reports_drop_unlabelled_codes_and_have_no_fallback(spark):

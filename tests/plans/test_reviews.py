@@ -78,6 +78,7 @@ def test_nouns_shrink_the_vocabulary_and_keep_every_review(spark, data_dir):
 
 
 def test_noun_terms_hold_no_stop_word(spark, small_data_dir):
-    stop_words = {r["word"] for r in records(small_data_dir, "stop_words") if r["list_name"] != "en"}
+    entries = records(small_data_dir, "stop_words")
+    stop_words = {entry["word"] for entry in entries if entry["list_name"] != "en"}
     found = {row.term for row in queries.review_noun_terms(spark, small_data_dir).collect()}
     assert found and not found & stop_words

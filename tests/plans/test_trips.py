@@ -79,7 +79,7 @@ def test_invalid_trips_are_quarantined_whole_with_their_first_fault(spark, tmp_p
     report = jobs.quarantine_invalid(trips, str(tmp_path), 2024)
     faults = ["fare_missing", "fare_not_positive", "pickup_missing", "pickup_outside_year"]
     assert_rows(report.drop("file_month"), [("valid", 2, 1), *zip(faults, [1] * 4, [0, 0, 0, 1])])
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = jobs.quarantine_table(spark, str(tmp_path)).read()
     assert quarantined.columns == [*trips.columns, "outcome"]
     assert_rows(quarantined.select("vendorid", "outcome"), enumerate(faults, start=1))
 

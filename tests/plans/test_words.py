@@ -30,7 +30,8 @@ def test_partial_counts_are_added_up_across_files(spark, tmp_path):
 
 
 def test_frequent_words_keep_their_error_bounds(spark, data_dir):
-    exact = Counter(w for row in records(data_dir, "documents") for w in (row["text"] or "").split())
+    texts = (row["text"] or "" for row in records(data_dir, "documents"))
+    exact = Counter(word for text in texts for word in text.split())
     total = exact.total()
     rows = queries.approx_frequent_words(spark, data_dir).collect()
     assert {word for word, n in exact.items() if n >= 0.002 * total} <= {row.word for row in rows}

@@ -8,7 +8,9 @@ from tests.support import evaluate
 TABLE = "<table class=wanted>"
 
 TABLE_CASES = {
-    f"{TABLE}<tr><th>h</th></tr><tr><th>a<td> b&amp;<i>c</i>&nbsp;<td></table>": [["a", "b&c", None]],
+    f"{TABLE}<tr><th>h</th></tr><tr><th>a<td> b&amp;<i>c</i>&nbsp;<td></table>": [
+        ["a", "b&c", None]
+    ],
     "<TABLE ID=x CLASS='big wanted'><TR><TD>a<TD>b<TD>c<TD>d<TR><TD>e": [
         ["a", "b", "c"],
         ["e", None, None],
@@ -63,7 +65,8 @@ def test_headed_lists(spark):
 
 
 def test_no_damage_makes_a_page_fail(spark):
-    pieces = [TABLE, BOX, *"< > </ <td <td> </td> <tr> </table> </div> <p> <th> ' \" = &# x".split()]
+    pieces = [TABLE, BOX, *"< > </ <td <td> </td> <tr> </table> </div> <p> <th>".split()]
+    pieces += ["'", '"', "=", "&#", "x"]
     pieces += [" rowspan=", " colspan=0", "<!--", "<script>", "&#99999999999;", "&#xD800;"]
     rng = random.Random(3)
     pages = ["".join(rng.choices(pieces, k=30)) for _ in range(3000)]

@@ -13,7 +13,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(6000)]
     schema = "id bigint, a string, b string"
     rows = [*zip(range(3000), texts[::2], texts[1::2]), (3000, None, "x" * 100_000)]
-    text_files.write_csv(local_table(spark, rows, schema), str(tmp_path / "csv"), quote_all=True)
+    text_files.write_csv(local_table(spark, rows, schema), str(tmp_path / "csv"))
     assert_rows(text_files.read_csv_headerless(spark, str(tmp_path / "csv"), schema), rows)
 
 
@@ -25,18 +25,19 @@ def test_csv_types_are_inferred_and_a_blank_first_header_is_named(spark, tmp_pat
     assert_rows(df, [('Ant "GT", 2\ndoors', 21.5, 6), ("Bee", float("nan"), None)])
 
 
-def test_json_lines_keep_non_ascii_text_readable(spark, tmp_path):
-    rows, schema, path = [("Île 한", None)], "name string, n int", tmp_path / "stage"
-    text_files.write_json_lines(local_table(spark, rows, schema), str(path))
-    written = "".join(part.read_text(encoding="utf-8") for part in path.glob("part-*"))
-    assert written == '{"name":"Île 한","n":null}\n'
-    assert_rows(text_files.read_json_lines(spark, str(path), schema), rows)
+@pytest.mark.parametrize("target", ["notes.txt", "."])
+def test_a_report_never_replaces_files_that_spark_did_not_write(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        text_files.write_json_report(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_unfinished_json_lines_are_refused(spark, tmp_path):
-    (tmp_path / "part-0.json").write_text('{"n": 1}\n')
-    with pytest.raises(FileNotFoundError):
-        text_files.read_json_lines(spark, str(tmp_path), "n int")
+def test_a_line_that_looks_like_a_byte_order_mark_survives(spark, tmp_path):
+    lines = [(f"{chr(0xFEFF)}{number}",) for number in range(40)]
+    df = local_table(spark, lines, "text string")
+    text_files.write_lines(df.repartition(3), df.text, str(tmp_path / "lines"))
+    assert_rows(text_files.read_lines(spark, str(tmp_path / "lines")), lines)
 
 
 def test_count_lines_without_an_integer_are_skipped(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallymill.operators.tokens import StopList
+from tallymill.plans.gdp.cleaning import quarantine_table
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import local_table
 from tallymill.streaming import jobs
@@ -91,7 +92,8 @@ def test_the_last_load_goes_by_line_id_whatever_arrives_later(feed):
 
 def test_a_late_older_extract_never_overwrites_a_newer_one(spark, feed):
     def extract(file_id, day, *rows):
-        deliver(feed, "gdp_source_files", saved(file_id, 1, "staged_json", staged_extract(*rows), day))
+        body = staged_extract(*rows)
+        deliver(feed, "gdp_source_files", saved(file_id, 1, "staged_json", body, day))
 
     extract(1, 5, ("A", "1,000"), ("A", "2,000"), ("B", "3,000"), ("Bad", "?"))
     stop_after_storing(lambda: jobs.follow_gdp_extracts(feed))
@@ -101,5 +103,6 @@ def test_a_late_older_extract_never_overwrites_a_newer_one(spark, feed):
         jobs.follow_gdp_extracts(feed).wait().select("country", "gdp_usd_billion", "file_id"),
         [("A", 2.0, 1), ("B", None, 3), ("C", 4.0, 2)],
     )
-    quarantined = spark.read.parquet(f"{feed.output_folder}/quarantine")
-    assert_rows(quarantined.select("file_id", "reject_reason"), [(1, "bad_number"), (3, "no_value")])
+    quarantined = quarantine_table(spark, f"{feed.output_folder}/quarantine").read()
+    reasons = quarantined.select("file_id", "reject_reason")
+    assert_rows(reasons, [(1, "bad_number"), (3, "no_value")])
