@@ -34,6 +34,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return stored.hint("broadcast" if size <= max_bytes else "shuffle_merge")
 
 
+def look_up(df: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that has one row for each key. Null keys match each other.
+
+    Adaptive execution splits a hot key only if it shuffles both sides itself. An aggregate comes
+    already partitioned by its key, which would leave all rows of a hot key to one task. Joining
+    on the key packed into a struct gives the smaller side a shuffle of its own.
+    """
+    packed = F.struct(*key).alias("_key")
+    entries = table.select(packed, *(name for name in table.columns if name not in key))
+    return df.select("*", packed).join(entries, "_key", how).drop("_key")
+
+
 def with_group_stats(df: DataFrame, group: Sequence[str], **stats: Column) -> DataFrame:
     """Give every row aggregates of its group, or of the whole frame if ``group`` is empty.
 
@@ -44,9 +56,7 @@ def with_group_stats(df: DataFrame, group: Sequence[str], **stats: Column) -> Da
     if not group:
         totals = df.agg(F.struct(*aggregates)).scalar()
         return df.withColumn("_stats", totals).select("*", "_stats.*").drop("_stats")
-    key = F.struct(*group).alias("_group")
-    per_group = broadcast_if_small(df.groupBy(*group).agg(*aggregates).select(key, *stats))
-    return df.select("*", key).join(per_group, "_group").drop("_group")
+    return look_up(df, broadcast_if_small(df.groupBy(*group).agg(*aggregates)), group)
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str, how: JoinKind) -> DataFrame:
@@ -70,12 +80,12 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, how: JoinKi
 
 def with_match(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """``EXISTS``: the rows whose key occurs in ``other``, which is reduced to its keys first."""
-    return df.join(other.select(*key).distinct(), list(key), "left_semi")
+    return look_up(df, _distinct_keys(other, key), key, "left_semi")
 
 
 def without_match(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """``NOT EXISTS``: the rows whose key does not occur in ``other``. Null matches nothing."""
-    return df.join(other.select(*key).distinct(), list(key), "left_anti")
+    return look_up(df, _distinct_keys(other, key), key, "left_anti")
 
 
 def compare_with_values(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -95,3 +105,9 @@ def compare_with_values(df: DataFrame, column: str, values: DataFrame) -> DataFr
         .withColumn("equals_all", ~F.coalesce(differs, F.lit(False)))
         .drop("_value", "_bounds")
     )
+
+
+def _distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    for name in key:
+        df = df.where(F.isnotnull(name))
+    return df.select(*key).distinct()

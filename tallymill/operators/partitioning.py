@@ -1,5 +1,8 @@
-"""Placing costly row-by-row work."""
+"""Steering where, and how often, Spark does costly row-by-row work."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def thin_copies(df: DataFrame) -> DataFrame:
+    """Drop the repeated rows within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task, having no partial step
+    as it has in a batch. This takes the place of that step.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return df.mapInArrow(thin, df.schema)
+
+
 def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that a later filter will test.
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import look_up
 from tallymill.operators.ranking import MAX_GROUP_ROWS, running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -22,8 +23,7 @@ def exact_quantiles(
     several times. A quantile lies at position share × (n − 1) of the sorted values, counted
     from 0, and is interpolated linearly between its two neighbours.
     """
-    key = F.struct(*group).alias("_key")
-    sizes = counts.groupBy(key).agg(F.sum("count").alias("_size"))
+    sizes = counts.groupBy(*group).agg(F.sum("count").alias("_size"))
     placed = running_total(counts, group, ["value"], F.col("count"), "_end", max_group_rows)
 
     def value_at(position: Column) -> Column:
@@ -34,9 +34,5 @@ def exact_quantiles(
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return (
-        placed.select("*", key)
-        .join(sizes, "_key")
-        .groupBy(*group)
-        .agg(*(quantile(share).alias(name) for name, share in shares.items()))
-    )
+    quantiles = (quantile(share).alias(name) for name, share in shares.items())
+    return look_up(placed, sizes, group).groupBy(*group).agg(*quantiles)

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.text import digest
 from tallymill.operators.joins import broadcast_if_small
+from tallymill.sources.scratch import materialize
 
 Tokenizer = Callable[[Column], Column]
 
@@ -26,15 +26,14 @@ def summarize_tokens(
 
     The aggregate sees ``position`` and ``token``, and the columns of the one lexicon row whose
     ``word`` equals the token; these are null for unknown tokens. A text without tokens gets
-    null. Each distinct text is worked on once, however many rows hold it.
+    null. Tokens find their row again by an id of its own, so copies of a text are not gathered
+    in one task. The ids are stored first, so that a retried task cannot change them.
     """
-    key = digest(F.col(text)).alias("_text")
-    texts = df.select(text).distinct().select(key, text)
-    tokens = texts.select("_text", F.posexplode(tokenize(F.col(text))).alias("position", "token"))
+    rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+    tokens = rows.select("_row", F.posexplode(tokenize(F.col(text))).alias("position", "token"))
     spelling = F.lower("token") if fold_case else F.col("token")
-    looked_up = tokens.join(lexicon, spelling == F.col("word"), "left")
-    summaries = looked_up.groupBy("_text").agg(summary)
-    return df.select("*", key).join(summaries, "_text", "left").drop("_text")
+    summaries = tokens.join(lexicon, spelling == F.col("word"), "left").groupBy("_row").agg(summary)
+    return rows.join(summaries, "_row", "left").drop("_row")
 
 
 def in_text_order(value: Column) -> Column:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import without_match
+from tallymill.operators.joins import look_up, without_match
 from tallymill.plans.gdp import cleaning, pages, reports
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, newest_downloads
 from tallymill.plans.gdp.store import GdpStore
@@ -61,10 +61,9 @@ def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     whatever is still missing.
     """
     fresh = materialize(freshness(store.log.read(), as_of).where("is_fresh").select("dataset_id"))
-    stale_files = files.join(fresh, "dataset_id", "left_anti")
-    logger = RunLogger(store.log, _with_page(stale_files), as_of)
+    logger = RunLogger(store.log, without_match(_with_page(files), fresh, ["dataset_id"]), as_of)
     logger.begin(EXTRACT)
-    extract(store, stale_files)
+    extract(store, without_match(files, fresh, ["dataset_id"]))
     logger.begin(TRANSFORM)
     rows = transform(store)
     logger.begin(LOAD)
@@ -74,7 +73,7 @@ def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     origins = fresh.withColumn("origin", F.lit("fresh")).union(
         loaded.select("dataset_id", F.lit("reloaded")).distinct()
     )
-    served = store.current.read().drop("file_id").join(origins, "dataset_id", "left")
+    served = look_up(store.current.read().drop("file_id"), origins, ["dataset_id"], "left")
     return served.fillna({"origin": "stale_kept"})
 
 
@@ -88,4 +87,4 @@ def report_from_pages(files: DataFrame) -> DataFrame:
 
 
 def _with_page(files: DataFrame) -> DataFrame:
-    return files.where(F.col("file_kind") == GDP_PAGE).select("dataset_id")
+    return files.where(F.col("file_kind") == GDP_PAGE).select("dataset_id").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions import periods
 from tallymill.functions.numbers import finite, round_hundredths
-from tallymill.operators.joins import with_match, without_match
+from tallymill.operators.joins import broadcast_if_small, look_up, with_match, without_match
 from tallymill.operators.mutations import missing_keys, update_from, upsert
 from tallymill.plans.gdp.api import yearly_values
 from tallymill.plans.gdp.reports import GDP
@@ -32,7 +32,7 @@ def archive_stale(
         .where(~F.col("is_fresh") & F.isnotnull("loaded_at"))
         .select("dataset_id", F.col("release_period").alias("period_key"))
     )
-    archived = _one_value_per_country(current).join(releases, "dataset_id")
+    archived = look_up(_one_value_per_country(current), releases, _DATASET)
     earlier = history.read()
     return upsert(earlier, history.upsert(archived), HISTORY_KEY)
 
@@ -101,25 +101,20 @@ def period_catalog(history: DataFrame) -> DataFrame:
 
 def release_changes(current: DataFrame, history: DataFrame) -> DataFrame:
     """Compare each dataset's current rows with its latest archived release, country by country."""
-    latest = (
-        history.select("dataset_id", "period_key")
-        .distinct()
-        .groupBy("dataset_id")
-        .agg(F.max(F.when(periods.is_release_key(F.col("period_key")), F.col("period_key"))))
-        .toDF("dataset_id", "period_key")
-        .dropna()
-    )
-    latest = with_match(latest, current, _DATASET)
+    releases = history.where(periods.is_release_key(F.col("period_key")))
+    latest = releases.groupBy("dataset_id").agg(F.max("period_key").alias("period_key"))
+    latest = broadcast_if_small(with_match(latest, current, _DATASET))
+    old = look_up(history, latest, ["dataset_id", "period_key"])
+    new = look_up(_one_value_per_country(current), latest, _DATASET)
     side = F.struct(finite(F.col(GDP)).alias("gdp"))
-    old = history.join(latest, ["dataset_id", "period_key"]).select(*HISTORY_KEY, side.alias("old"))
-    new = _one_value_per_country(current).join(latest, "dataset_id")
+    both = old.withColumn("old", side).join(new.withColumn("new", side), HISTORY_KEY, "full")
     outcome = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")
         .when(F.equal_null("old.gdp", "new.gdp"), "same")
         .otherwise("changed")
     )
-    return old.join(new.select(*HISTORY_KEY, side.alias("new")), HISTORY_KEY, "full").select(
+    return both.select(
         *HISTORY_KEY,
         F.col("old.gdp").alias("old_gdp"),
         F.col("new.gdp").alias("new_gdp"),

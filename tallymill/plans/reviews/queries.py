@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import letter_runs
 from tallymill.operators.nouns import extract_nouns
+from tallymill.operators.partitioning import spread
 from tallymill.operators.tokens import StopList
 from tallymill.plans.reviews import ratings, vocabulary
 from tallymill.sources.tables import read_table
@@ -25,13 +26,13 @@ def review_sentiment_by_version(spark: SparkSession, data_dir: str) -> DataFrame
 def review_filter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's words without stop words and brand terms, and how many those were."""
     stop_list = _stop_list(spark, data_dir)
-    filtered = stop_list.filter_text(_reviews(spark, data_dir), "review", letter_runs)
+    filtered = stop_list.filter_text(_texts(spark, data_dir), "review", letter_runs)
     return filtered.select("review_id", "reviewed_at", "kept_text", "n_removed")
 
 
 def review_noun_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's Korean nouns in order, without their endings."""
-    return extract_nouns(_reviews(spark, data_dir), "review").select(
+    return extract_nouns(_texts(spark, data_dir), "review").select(
         "review_id",
         "reviewed_at",
         F.array_join("nouns", " ").alias("nouns"),
@@ -49,6 +50,10 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_reviews")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_reviews(spark, data_dir).select("review_id", "reviewed_at", "review"))
+
+
 def _stop_list(spark: SparkSession, data_dir: str) -> StopList:
     stop_words = read_table(spark, data_dir, "stop_words")
     return StopList(stop_words.where(F.col("list_name").isin("ko", "brand")))

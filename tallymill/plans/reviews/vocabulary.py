@@ -8,7 +8,6 @@ from tallymill.operators import terms
 from tallymill.operators.nouns import extract_nouns, learn_nouns
 from tallymill.operators.tokens import StopList
 from tallymill.plans.reviews.ratings import quota_sample
-from tallymill.sources.scratch import materialize
 from tallymill.sources.text_files import read_lines
 
 # A shared term sets the sentiments apart if its gap is this many deviations above the mean gap.
@@ -36,7 +35,7 @@ def distinctive_terms(
     """
     sample = quota_sample(reviews).select("app_id", "sentiment", "review")
     if nouns_only:
-        sample = extract_nouns(materialize(sample), "review", learn_nouns(reviews, "review"))
+        sample = extract_nouns(sample, "review", learn_nouns(reviews, "review"))
         sample = sample.withColumn("review", F.array_join("nouns", " "))
     tokens = stop_list.remove_from(sample, "review", letter_runs, "tokens")
     per_app = ["app_id"]

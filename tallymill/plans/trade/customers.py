@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import like_ignoring_ascii_case
-from tallymill.operators.joins import with_group_stats
+from tallymill.operators.joins import look_up
 from tallymill.operators.ranking import number_rows, rank_in_group
 
 
@@ -83,9 +83,10 @@ def city_peers(customers: DataFrame) -> DataFrame:
     would grow with the square of the largest city; ``peers_of`` gives those of one customer.
     """
     located = customers.where(F.isnotnull("city")).select("city", "customer_id", "customer_name")
-    sized = with_group_stats(located, ["city"], n_peers=F.count("*") - 1)
-    ranked = rank_in_group(sized.where(F.col("n_peers") > 0), ["city"], ["customer_id"])
-    return ranked.withColumnRenamed("rank_no", "place_in_city")
+    ranked = rank_in_group(located, ["city"], ["customer_id"])
+    sizes = located.groupBy("city").agg((F.count("*") - 1).alias("n_peers"))
+    peers = look_up(ranked, sizes.where(F.col("n_peers") > 0), ["city"])
+    return peers.select(*located.columns, "n_peers", F.col("rank_no").alias("place_in_city"))
 
 
 def peers_of(customers: DataFrame, customer_id: int) -> DataFrame:

@@ -40,7 +40,8 @@ def suppliers_below(
     """The suppliers that have delivered at least one product priced below a limit."""
     cheap = parts.where(F.col("p_retailprice") < price_limit)
     cheap_keys = broadcast_if_small(cheap.select(F.col("p_partkey").alias("l_partkey")))
-    deliveries = lines.join(cheap_keys, "l_partkey", "left_semi")
+    deliveries = lines.select("l_partkey", "l_suppkey").distinct()
+    deliveries = deliveries.join(cheap_keys, "l_partkey", "left_semi")
     by_supplier = deliveries.withColumnRenamed("l_suppkey", "s_suppkey")
     return with_match(suppliers, by_supplier, ["s_suppkey"]).select("s_suppkey", "s_name")
 

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +16,12 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may go without the setting. It gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tallymill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _local_folder()
 
 
 def unique_name(label: str) -> str:
@@ -37,5 +36,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, for steps that read it several times."""
-    shared_folder(df.sparkSession)
+    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if f"{urlsplit(folder).path}/" not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallymill-")

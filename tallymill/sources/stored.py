@@ -59,9 +59,10 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan(writes)
         if upserts := [write for write in writes[1:] if write.kind == "upsert"]:
+            latest = self._scan(upserts).groupBy(*self.key).agg(F.max("_write").alias("_since"))
+            # Packed into a struct, null keys match, and adaptive execution can split a hot key.
             key = F.struct(*self.key).alias("_key")
-            latest = self._scan(upserts).groupBy(key).agg(F.max("_write").alias("_since"))
-            rows = rows.select("*", key).join(latest, "_key", "left")
+            rows = rows.select("*", key).join(latest.select(key, "_since"), "_key", "left")
             rows = rows.where(F.col("_write") >= F.coalesce("_since", F.lit(0)))
         return rows.drop("_key", "_since", "_write")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import digest
+from tallymill.operators.partitioning import thin_copies
 from tallymill.operators.ranking import latest_per_key
 from tallymill.operators.tokens import StopList
 from tallymill.plans.gdp import cleaning
@@ -44,7 +45,7 @@ def follow_tweets(feed: Feed, stop_list: StopList) -> LiveTable:
     A repeat may come at any time, so every tweet is remembered, by its id, label and digest.
     """
     tweets = polarised(feed.read("tweets")).select("tweet_id", "polarity", "tweet_text")
-    keyed = tweets.withColumn("digest", digest(F.col("tweet_text")))
+    keyed = thin_copies(tweets).withColumn("digest", digest(F.col("tweet_text")))
     counts = term_counts(keyed.dropDuplicates(["tweet_id", "polarity", "digest"]), stop_list)
     return feed.keep_aggregate(counts, "sentiment", "term", settings=STATE_ON_DISK)
 

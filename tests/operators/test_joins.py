@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.support import assert_rows, plan_of
 # Thresholds under which a small test table behaves like one too large to broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -42,15 +45,34 @@ def test_join_children_equals_the_plain_join(spark, how):
         assert (row.has_parent, row.has_child) == (row.k in (1, 2, 3), row.v is not None)
 
 
-def test_a_hot_key_is_split_in_a_full_join(spark):
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third have one key, in a session that treats them as large."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("k")
-    children = spark.range(90_000, numPartitions=8).select("id", key)
     with session_settings(spark, AS_IF_LARGE):
-        joined = joins.join_children(spark.range(6000).toDF("k"), children, "k", "full")
-        assert len(joined.collect()) == 91_000
+        yield spark.range(90_000, numPartitions=8).select("id", key)
+
+
+def test_a_hot_key_is_split_in_a_full_join(spark, skewed):
+    joined = joins.join_children(spark.range(6000).toDF("k"), skewed, "k", "full")
+    assert len(joined.collect()) == 91_000
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(skewed):
+    joined = joins.look_up(skewed, skewed.groupBy("k").count(), ["k"])
+    tasks = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
+    assert tasks.total() == 90_000
+    assert max(tasks.values()) < 9000
+
+
+def test_null_matches_nothing_in_exists_and_not_exists(spark):
+    df = local_table(spark, [(1,), (2,), (None,)], "k int")
+    other = local_table(spark, [(1,), (1,), (None,)], "k bigint")
+    assert_rows(joins.with_match(df, other, ["k"]), [(1,)])
+    assert_rows(joins.without_match(df, other, ["k"]), [(2,), (None,)])
+
+
 @pytest.mark.parametrize(
     "values, any_of, all_of",
     [([], [], [1, 2]), ([1, 1], [1], [1]), ([1, 2], [1, 2], []), ([1, None], [1], [1])],

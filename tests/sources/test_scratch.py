@@ -6,7 +6,8 @@ import pytest
 from tallymill.sources import scratch
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "elsewhere"))
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
     first, second = (scratch.scratch_folder(spark, "job") for _ in range(2))
     assert first != second and first.startswith(configured)
@@ -19,8 +20,7 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
 def test_only_a_local_session_falls_back_to_a_temporary_folder(master):
-    session = Mock(**{"conf.get.return_value": None})
-    session.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     if master == "local[2]":
         assert Path(scratch.shared_folder(session)).is_dir()
     else:
