@@ -7,15 +7,19 @@ from importlib import import_module
 from pathlib import Path
 from pkgutil import iter_modules
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import plans
 from tallymill.operators.terms import CLOUD_SIZE, Gap
 from tallymill.operators.tokens import StopList
 from tallymill.plans.gdp import api, etl, history
+from tallymill.plans.gdp.saved_files import gather_files
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.profiles.csv_files import profile_csv
 from tallymill.plans.reviews import vocabulary as review_vocabulary
+from tallymill.plans.runlog.analysis import freshness, restart_points
+from tallymill.plans.runlog.lines import read_log_files
 from tallymill.plans.trade.database import TABLES, describe_database, load_database
 from tallymill.plans.trips import jobs as trip_jobs
 from tallymill.plans.trips.files import read_trip_files
@@ -73,6 +77,12 @@ def trip_merge(spark: SparkSession, trips: str, store: str, *, year: int) -> Dat
     return summaries.daily()
 
 
+@_command
+def gdp_gather(spark: SparkSession, downloads: str) -> DataFrame:
+    """Make the table of saved files from a folder laid out as <dataset id>/<kind>/<name>."""
+    return gather_files(spark, downloads)
+
+
 @_command
 def gdp_import(spark: SparkSession, data: str, store: str) -> DataFrame:
     """Fill a GDP store with the current, past, region and log tables of a data folder."""
@@ -120,6 +130,13 @@ def gdp_api_report(spark: SparkSession, files: str, *, year: int) -> DataFrame:
     return api.year_report(_saved_files(spark, files), year)
 
 
+@_command
+def log_status(spark: SparkSession, logs: str, *, as_of: date) -> DataFrame:
+    """Tell from log files, named like 17.log, which datasets are fresh and where runs resume."""
+    log = read_log_files(spark, logs)
+    return freshness(log, as_of).join(restart_points(log), "dataset_id")
+
+
 @_command
 def tweet_load(
     spark: SparkSession, export: str, table: str, *, encoding: str = "UTF-8"
@@ -132,8 +149,8 @@ def tweet_load(
 def tweet_terms(
     spark: SparkSession,
     export: str,
-    stop_words: str,
     *,
+    stop_words: str | None = None,
     deviations: float = tweet_vocabulary.DEVIATIONS,
     size: int = CLOUD_SIZE,
     gap: Gap = "weight",
@@ -141,8 +158,9 @@ def tweet_terms(
 ) -> DataFrame:
     """Find the most frequent terms that set positive and negative tweets apart.
 
-    STOP_WORDS is a text file with one lower-case word on each line. Use --no-multiline for large
-    exports in which no tweet holds a line break, so that Spark can split them.
+    --stop-words is a text file with one lower-case word on each line, in place of Spark's English
+    list. Use --no-multiline for large exports in which no tweet holds a line break, so that Spark
+    can split them.
     """
     tweets = read_export(spark, export, multiLine=multiline)
     stop_list = _tweet_stop_list(spark, stop_words)
@@ -151,7 +169,7 @@ def tweet_terms(
 
 @_command
 def tweet_exclusive_terms(
-    spark: SparkSession, export: str, stop_words: str, *, size: int = CLOUD_SIZE
+    spark: SparkSession, export: str, *, stop_words: str | None = None, size: int = CLOUD_SIZE
 ) -> DataFrame:
     """Find the terms that are among one sentiment's most frequent but not among the other's."""
     stop_list = _tweet_stop_list(spark, stop_words)
@@ -160,7 +178,7 @@ def tweet_exclusive_terms(
 
 @_command
 def tweet_cloud(
-    spark: SparkSession, export: str, stop_words: str, *, size: int = CLOUD_SIZE
+    spark: SparkSession, export: str, *, stop_words: str | None = None, size: int = CLOUD_SIZE
 ) -> DataFrame:
     """Weigh the words and two-word phrases of each sentiment's word cloud."""
     stop_list = _tweet_stop_list(spark, stop_words)
@@ -251,7 +269,12 @@ def follow_trips(
 
 @_command
 def follow_tweets(
-    spark: SparkSession, arrivals: str, output: str, stop_words: str, *, interval: str | None = None
+    spark: SparkSession,
+    arrivals: str,
+    output: str,
+    *,
+    stop_words: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Update the term counts from new tweets; with --interval, keep watching for more."""
     feed = Feed(spark, arrivals, output, interval=interval)
@@ -298,5 +321,8 @@ def _saved_files(spark: SparkSession, path: str) -> DataFrame:
     return read_as(spark, path, "gdp_source_files")
 
 
-def _tweet_stop_list(spark: SparkSession, path: str) -> StopList:
-    return StopList(read_lines(spark, path, "word"), fold_case=True)
+def _tweet_stop_list(spark: SparkSession, path: str | None) -> StopList:
+    if path:
+        return StopList(read_lines(spark, path, "word"), fold_case=True)
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return StopList(local_table(spark, zip(english), "word string"), fold_case=True)

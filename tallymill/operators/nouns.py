@@ -29,43 +29,37 @@ AMBIGUOUS_ENDINGS = "이 가 은 의 에 로 와 과".split()
 PREDICATE_ENDINGS = "니다 어요 아요 네요 세요 지요 는데 지만 어서 아서 으면 었다 았다 겠다".split()
 
 
-def hangul_words(text: Column) -> Column:
-    """The maximal runs of Hangul syllables. Lone letters such as ㅠㅠ are not words."""
-    return matches(text, "[가-힣]+")
+def korean_words(text: Column) -> Column:
+    """Runs of Hangul syllables, which may follow a Latin stem as in ``GPS가``, and Latin words.
+
+    Lone Hangul letters such as ㅠㅠ are not words.
+    """
+    return matches(text, "[A-Za-z]+[가-힣]*|[가-힣]+")
 
 
 def learn_nouns(df: DataFrame, text: str) -> DataFrame:
-    """Map each ``word`` of the texts to its ``noun``. Verbs and adjectives get no row.
+    """Map each ``word`` of the texts to its ``noun``. Other kinds of words get no row.
 
     Of the ways to read a word as a stem and an ending, the one whose stem is seen in the most
-    forms wins. Without such evidence, a clear ending is cut from a stem of two or more
-    syllables, and a word that ends like a verb is dropped.
+    forms wins. Without such evidence, a clear ending is cut from a stem of two or more letters,
+    a word that ends like a verb is dropped, and so is a Latin word.
     """
     word, stem, ending = F.col("word"), F.col("stem"), F.col("ending")
-    vocabulary = df.select(F.explode(hangul_words(F.col(text))).alias("word")).distinct()
-    longest = F.least(F.length(word) - 1, F.lit(max(map(len, NOUN_ENDINGS))))
-    readings = (
-        vocabulary.select(word, F.explode(F.sequence(F.lit(0), longest)).alias("cut"))
-        .withColumn("ending", F.right(word, F.col("cut")))
-        .where(ending.isin("", *NOUN_ENDINGS))
-        .withColumn("stem", F.left(word, F.length(word) - F.col("cut")))
-    )
-    # A stem has at most one reading for each ending, which bounds these lists.
-    by_stem = readings.groupBy(stem).agg(F.collect_list(ending).alias("endings"))
-    evidence = by_stem.select(
-        stem, F.size("endings").alias("forms"), F.explode("endings").alias("ending")
-    )
-
-    is_clear_cut = ~ending.isin("", *AMBIGUOUS_ENDINGS) & (F.length(stem) >= 2)
-    is_guess = (F.col("forms") == 1) & is_clear_cut
-    # A guess cuts the longest clear ending; otherwise a tie keeps more of the word.
-    reach = F.when(is_guess, F.length(ending)).otherwise(-F.length(ending))
-    best = evidence.groupBy(F.concat(stem, ending).alias("word")).agg(
-        F.max(F.struct("forms", reach.alias("reach"), stem)).alias("best")
+    lacks_evidence = F.col("forms") == 1
+    is_guess = lacks_evidence & ~ending.isin("", *AMBIGUOUS_ENDINGS) & (F.length(stem) >= 2)
+    # A guess cuts the longest clear ending; any other tie keeps more of the word.
+    preference = F.when(is_guess, F.length(ending)).otherwise(-F.length(ending))
+    best = (
+        _readings(df.select(F.explode(korean_words(F.col(text))).alias("word")).distinct())
+        .groupBy(F.concat(stem, ending).alias("word"))
+        .agg(F.max(F.struct("forms", preference.alias("preference"), stem)).alias("best"))
+        .select(word, "best.*")
     )
-    looks_conjugated = word.rlike(rf"(?:{'|'.join(PREDICATE_ENDINGS)})\z")
-    is_predicate = looks_conjugated & (F.col("best.forms") == 1) & (F.col("best.reach") < 2)
-    return best.where(~is_predicate).select(word, F.col("best.stem").alias("noun"))
+    # A long noun ending, as in 불편합니다, outranks the verb ending that it contains.
+    is_conjugated = word.rlike(rf"(?:{'|'.join(PREDICATE_ENDINGS)})\z") & (F.col("preference") < 2)
+    is_foreign = word.rlike(r"[A-Za-z]\z")
+    nouns = best.where(~(lacks_evidence & (is_conjugated | is_foreign)))
+    return nouns.select(word, stem.alias("noun"))
 
 
 def extract_nouns(df: DataFrame, text: str, lexicon: DataFrame | None = None) -> DataFrame:
@@ -75,5 +69,20 @@ def extract_nouns(df: DataFrame, text: str, lexicon: DataFrame | None = None) ->
     """
     lexicon = broadcast_if_small(learn_nouns(df, text) if lexicon is None else lexicon)
     nouns = in_text_order(F.col("noun")).alias("nouns")
-    rows = summarize_tokens(df, text, hangul_words, lexicon, nouns)
+    rows = summarize_tokens(df, text, korean_words, lexicon, nouns)
     return rows.withColumn("nouns", empty_unless_null(F.col("nouns"), F.col(text)))
+
+
+def _readings(vocabulary: DataFrame) -> DataFrame:
+    """Each word as every possible ``stem`` and ``ending``, with the stem's number of ``forms``."""
+    word, cut = F.col("word"), F.col("cut")
+    longest = F.least(F.length(word) - 1, F.lit(max(map(len, NOUN_ENDINGS))))
+    # A stem has at most one reading for each ending, which bounds the collected lists.
+    return (
+        vocabulary.select(word, F.explode(F.sequence(F.lit(0), longest)).alias("cut"))
+        .withColumn("ending", F.right(word, cut))
+        .where(F.col("ending").isin("", *NOUN_ENDINGS))
+        .groupBy(F.left(word, F.length(word) - cut).alias("stem"))
+        .agg(F.collect_list("ending").alias("endings"))
+        .select("stem", F.size("endings").alias("forms"), F.explode("endings").alias("ending"))
+    )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import look_up
+from tallymill.operators.joins import broadcast_if_small, look_up
 from tallymill.operators.ranking import MAX_GROUP_ROWS, running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -23,7 +23,7 @@ def exact_quantiles(
     several times. A quantile lies at position share × (n − 1) of the sorted values, counted
     from 0, and is interpolated linearly between its two neighbours.
     """
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("_size"))
+    sizes = broadcast_if_small(counts.groupBy(*group).agg(F.sum("count").alias("_size")))
     placed = running_total(counts, group, ["value"], F.col("count"), "_end", max_group_rows)
 
     def value_at(position: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Choosing among saved downloads."""
+"""Saved pages, API responses and extracts: gathering them, and choosing among them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.partitioning import spread
@@ -11,6 +11,22 @@ API_VALUES, API_COUNTRIES = "api_values", "api_countries"
 STAGED_JSON = "staged_json"
 
 
+def gather_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved-files table of a folder laid out as ``<dataset id>/<kind>/<any name>``.
+
+    A file's time is when it was last written, and its id is a hash of its path.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.split_part("path", F.lit("/"), F.lit(-3)).cast("bigint").alias("dataset_id"),
+        F.split_part("path", F.lit("/"), F.lit(-2)).alias("file_kind"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("saved_at"),
+        F.lit(200).alias("http_status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def downloads(files: DataFrame, kind: str) -> DataFrame:
     """The files of a kind that were fetched successfully."""
     succeeded = (F.col("http_status") == 200) & F.isnotnull("body")

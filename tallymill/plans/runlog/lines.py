@@ -1,15 +1,31 @@
-"""The fields of a log line."""
+"""Log lines and their fields."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import parse_log_time
+from tallymill.operators.ranking import number_rows
 
 # The statuses and steps as the log spells them.
 STARTED, FINISHED = "Started", "Finished"
 EXTRACT, TRANSFORM, LOAD = STEPS = ("do_Extract", "do_Transform", "do_Load")
 
 
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The log table of a folder with one text file for each dataset, named like ``17.log``.
+
+    A long file is read by several tasks, so its lines are ordered by where each task began.
+    """
+    lines = spark.read.text(folder).select(
+        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("dataset_id"),
+        F.col("value").alias("log_line"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = number_rows(lines, ["dataset_id", "block", "place"], "line_id")
+    return numbered.select("line_id", "dataset_id", "log_line")
+
+
 def parse_lines(log: DataFrame) -> DataFrame:
     """Split every line into ``logged_at``, ``status`` and ``task``. Works on streams too.
 

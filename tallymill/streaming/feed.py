@@ -39,6 +39,9 @@ class Feed:
 
     Without an ``interval`` such as ``"1 minute"``, the job ends once it has caught up. Started
     again on the same ``output_folder``, it goes on where it ended or was stopped.
+
+    ``state_partitions`` is fixed at a job's first start, and each costs time in every batch;
+    one for each core is a good choice. By default it is the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class Feed:
     output_folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table_name: str) -> DataFrame:
         """The arriving rows, in the declared schema of one of the input tables."""
@@ -67,7 +71,10 @@ class Feed:
         """Hand each batch to ``handle``, which gets the last one again after a stop."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle)
-        with session_settings(self.spark, settings or {}):
+        settings = dict(settings or {})
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.output_folder}/progress")
 
     def keep_aggregate(

@@ -4,6 +4,8 @@ None of them has a watermark: a row counts however late it comes, and a wrong da
 future cannot close a day.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def follow_trips(feed: Feed, year: int) -> LiveTable:
     The state is one row for each day, so it needs few partitions however many trips arrive.
     """
     daily = daily_sums(valid_trips(feed.read("taxi_trips"), year)).drop("total_distance")
-    return feed.keep_aggregate(daily, "pickup_date", settings={"spark.sql.shuffle.partitions": "4"})
+    feed = replace(feed, state_partitions=feed.state_partitions or 4)
+    return feed.keep_aggregate(daily, "pickup_date")
 
 
 def follow_run_log(feed: Feed) -> LiveTable:

@@ -1,9 +1,11 @@
-from datetime import date
+import os
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
 
 from tallymill.plans.gdp import etl
+from tallymill.plans.gdp.saved_files import gather_files
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.analysis import restart_points
 from tallymill.plans.runlog.lines import parse_lines
@@ -88,6 +90,23 @@ def test_a_stopped_run_goes_on_from_the_stage_alone(store, files):
     assert_rows(resume.where("dataset_id < 3"), [(1, None), (2, None)])
 
 
+def test_a_folder_of_downloads_feeds_the_reports(spark, tmp_path):
+    downloads = {
+        "5/gdp_page/z.html": gdp_page(("Île", "100,000")),
+        "5/gdp_page/a.html": gdp_page(("Île", "200,000")),
+        "5/region_page/a.html": region_page("North", "Île"),
+    }
+    for second, (name, body) in enumerate(downloads.items(), start=1):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        # The last byte is not valid UTF-8, on purpose.
+        (tmp_path / name).write_bytes(body.encode() + b"\xff")
+        os.utime(tmp_path / name, (second, second))
+    files = gather_files(spark, str(tmp_path))
+    assert min(row.saved_at for row in files.collect()) == datetime(1970, 1, 1, 0, 0, 1)
+    expected = [(5, "over_100", 1, "Île", 200.0), (5, "region_top5", 1, "North", 200.0)]
+    assert_rows(etl.report_from_pages(files), expected)
+
+
 def test_the_stage_is_uncleaned_json_with_readable_text(store, files, tmp_path):
     with pytest.raises(FileNotFoundError):
         etl.run(store, files, from_stage=True)

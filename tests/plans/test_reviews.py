@@ -76,6 +76,11 @@ def test_nouns_shrink_the_vocabulary_and_keep_every_review(spark, data_dir):
     assert 0.98 * len(words) <= len(nouns) == sum(row.n_nouns for row in rows)
     assert len(set(nouns)) < 0.85 * len(set(words))
 
+    def inflected(tokens):
+        return sum(token.endswith(("요", "도", "는", "만")) for token in tokens)
+
+    assert inflected(nouns) < 0.1 * inflected(words)
+
 
 def test_noun_terms_hold_no_stop_word(spark, small_data_dir):
     entries = records(small_data_dir, "stop_words")

@@ -3,7 +3,8 @@ from datetime import date, datetime
 import pytest
 
 from tallymill.plans.runlog import analysis
-from tallymill.plans.runlog.lines import parse_lines
+from tallymill.plans.runlog.lines import parse_lines, read_log_files
+from tallymill.session import session_settings
 from tallymill.sources.tables import SCHEMAS, local_table
 from tests.support import assert_rows
 
@@ -26,6 +27,15 @@ def log(spark):
     return local_table(spark, LINES, SCHEMAS["run_log"])
 
 
+def test_line_ids_follow_the_file_even_if_many_tasks_read_it(spark, tmp_path):
+    files = {7: [f"line {number}" for number in range(3000)], 12: ["first", "", "last"]}
+    for dataset, lines in files.items():
+        (tmp_path / f"{dataset}.log").write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = sorted(read_log_files(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in rows] == [(d, line) for d, lines in files.items() for line in lines]
+
+
 def test_malformed_lines_are_flagged_and_empty_fields_are_not(log):
     assert_rows(
         parse_lines(log).where("dataset_id = 2 OR problem IS NOT NULL"),

@@ -17,6 +17,8 @@ SESSIONS = {
         "trip-merge {given}/months {out} --year 2024",
     ],
     "gdp": [
+        "gdp-gather {given}/downloads",
+        "log-status {given}/logs --as-of 2025-01-15",
         "gdp-import {data} {out}",
         "gdp-archive {out} --as-of 2025-01-15",
         "gdp-refresh {files} {out} --as-of 2025-01-15",
@@ -27,9 +29,9 @@ SESSIONS = {
     ],
     "tweets": [
         "tweet-load {given}/export {out}/table",
-        "tweet-terms {given}/export {given}/stop.txt --size 10 --gap count --deviations 1.5",
-        "tweet-exclusive-terms {given}/export {given}/stop.txt",
-        "tweet-cloud {given}/export {given}/stop.txt",
+        "tweet-terms {given}/export --size 10 --gap count --deviations 1.5",
+        "tweet-exclusive-terms {given}/export --stop-words {given}/stop.txt",
+        "tweet-cloud {given}/export",
         "tweet-train {given}/export {out}/model",
         "tweet-score {given}/export {out}/model",
     ],
@@ -46,7 +48,7 @@ SESSIONS = {
     ],
     "streams": [
         "follow-trips {given}/taxi_trips {out}/trips --year 2024",
-        "follow-tweets {given}/tweets {out}/tweets {given}/stop.txt",
+        "follow-tweets {given}/tweets {out}/tweets --stop-words {given}/stop.txt",
         "follow-run-log {given}/run_log {out}/log",
         "follow-gdp {given}/gdp_source_files {out}/gdp",
     ],
@@ -67,6 +69,9 @@ def given(spark, small_data_dir, tmp_path_factory):
     for table in ("taxi_trips", "tweets", "run_log", "gdp_source_files"):
         (folder / table).mkdir()
         shutil.copyfile(table_path(small_data_dir, table), folder / table / "first.parquet")
+    for name in ("downloads/1/gdp_page/list.html", "logs/1.log"):
+        (folder / name).parent.mkdir(parents=True)
+        (folder / name).write_text("text")
     (folder / "stop.txt").write_text("the\nand\n")
     (folder / "cars.csv").write_text('"",mpg\nAnt,21.5\n')
     (folder / "script.sql").write_text("SELECT * FROM trade_customers WHERE country = :country;")
