@@ -37,7 +37,7 @@ def month_key(time: Column) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Wall-clock seconds from one time to another, as an exact decimal."""
-    return (end - start).cast("decimal(20,6)")
+    return (end - start).try_cast("decimal(18,6)")
 
 
 def calendar_months_between(start: Column, end: Column) -> Column:

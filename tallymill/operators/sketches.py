@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.quantiles import QUARTILES
 
-# Each input task's sketch goes to one of this many mergers, so none has to merge them all.
 _MERGERS = 64
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14
 
 
+def merger() -> Column:
+    """A grouping key that shares the input tasks' sketches out, so no task merges them all."""
+    return (F.spark_partition_id() % _MERGERS).alias("merger")
+
+
 def approx_quantiles(
     df: DataFrame,
     group: Sequence[str],
@@ -51,7 +55,7 @@ def frequent_items(df: DataFrame, item: str, min_share: float) -> DataFrame:
     tracked = F.lit(math.ceil(16 / min_share))
     partial = (
         df.where(F.isnotnull(item))
-        .groupBy((F.spark_partition_id() % _MERGERS).alias("merger"))
+        .groupBy(merger())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch"),
             F.count("*").alias("total"),

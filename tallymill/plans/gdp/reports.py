@@ -73,9 +73,9 @@ def both_reports(economies: DataFrame, members: DataFrame) -> DataFrame:
         "dataset_id", F.lit("over_100").alias("report"), "country", GDP, "row_idx"
     )
     regions = (
-        region_leaders(economies, members)
+        region_leaders(economies.fillna({GDP: 0.0}), members)
         .groupBy(*_REGION)
-        .agg(decimal_mean(F.coalesce(GDP, F.lit(0.0)), F.bround).alias(GDP))
+        .agg(decimal_mean(F.col(GDP), F.bround).alias(GDP))
         .select("dataset_id", F.lit("region_top5"), "region_name", GDP, F.lit(0))
     )
     entries = materialize(countries.withColumnRenamed("country", "entry_name").union(regions))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import finite
 from tallymill.functions.times import month_key, month_start, seconds_between
 from tallymill.operators.correlation import fit_plane
+from tallymill.operators.partitioning import compute_once
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.operators.sketches import approx_quantiles
 from tallymill.plans.trips.validation import DROPOFF, PICKUP
@@ -36,7 +37,9 @@ def trip_sums() -> list[Column]:
 
 def daily_sums(trips: DataFrame) -> DataFrame:
     """``trip_sums`` for each pickup day. Works on streams too."""
-    return trips.groupBy(pickup_date()).agg(*trip_sums())
+    # A window's start is plain arithmetic, and much cheaper for each row than a cast to a date.
+    days = trips.groupBy(F.window(PICKUP, "1 day").start.alias("pickup_date")).agg(*trip_sums())
+    return days.withColumn("pickup_date", F.col("pickup_date").cast("date"))
 
 
 def totals(sums: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def fare_model(trips: DataFrame, max_miles: float = 100, max_minutes: float = 18
     """The fare as a base price plus rates per mile and per minute, fitted to plausible trips."""
     miles, minutes = F.col("trip_distance"), F.col("minutes")
     seconds = seconds_between(F.col(PICKUP), F.col(DROPOFF)).cast("double")
-    plausible = trips.withColumn("minutes", seconds / 60).where(
+    plausible = compute_once(trips, minutes=seconds / 60).where(
         (miles > 0) & (miles <= max_miles) & (minutes > 0) & (minutes <= max_minutes)
     )
     fit = fit_plane(plausible, "fare_amount", "trip_distance", "minutes")

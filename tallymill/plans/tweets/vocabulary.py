@@ -9,7 +9,7 @@ from tallymill.functions.text import lower_words, matches, words
 from tallymill.operators import terms
 from tallymill.operators.partitioning import spread
 from tallymill.operators.phrases import count_entries
-from tallymill.operators.sketches import distinct_sketch
+from tallymill.operators.sketches import distinct_sketch, merger
 from tallymill.operators.tokens import StopList
 from tallymill.sources.scratch import materialize
 
@@ -101,7 +101,7 @@ def vocabulary_sizes(tweets: DataFrame) -> DataFrame:
         F.posexplode_outer(lower_words(F.col("tweet_text"))).alias("position", "word"),
     )
     once_per_tweet = F.coalesce("position", F.lit(0)) == 0
-    sketches = tokens.groupBy("sentiment").agg(
+    sketches = tokens.groupBy("sentiment", merger()).agg(
         F.count_if(once_per_tweet).alias("n_tweets"),
         distinct_sketch(F.col("word")).alias("words"),
         distinct_sketch(F.when(once_per_tweet, F.col("user_name"))).alias("users"),

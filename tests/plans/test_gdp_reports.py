@@ -35,6 +35,12 @@ def test_region_averages_under_both_treatments_of_gaps(spark, values, members, e
     assert_rows(reports.region_averages(*tables(spark, values, members)), [(1, "R", *expected)])
 
 
+def test_in_the_page_report_a_gap_is_zero_and_so_outranks_a_negative_value(spark):
+    values = zip("abcdef", [0.01, 0.01, 0.01, 0.02, -9.0, None])
+    report = reports.both_reports(*tables(spark, values, "abcdef"))
+    assert_rows(report, [(1, "region_top5", 1, "R", 0.01)])
+
+
 def test_a_name_repeated_on_both_sides_does_not_multiply(spark):
     copies = spark.range(300_000).withColumns({"dataset_id": F.lit(1), "country": F.lit("a")})
     economies = copies.withColumn("gdp_usd_billion", copies.id.cast("double"))
