@@ -86,7 +86,8 @@ def gdp_gather(spark: SparkSession, downloads: str) -> DataFrame:
 @_command
 def gdp_import(spark: SparkSession, data: str, store: str) -> DataFrame:
     """Fill a GDP store with the current, past, region and log tables of a data folder."""
-    return GdpStore(spark, store).import_tables(data).current.read()
+    GdpStore(spark, store, start_from=data).compact()
+    return GdpStore(spark, store).current.read()
 
 
 @_command

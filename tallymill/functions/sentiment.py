@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-POSITIVE, NEUTRAL, NEGATIVE = "positive", "neutral", "negative"
+POSITIVE, NEUTRAL, NEGATIVE = SENTIMENTS = ("positive", "neutral", "negative")
 
 # The polarity code of each class in a tweet export.
 POLARITY = {NEGATIVE: 0, NEUTRAL: 2, POSITIVE: 4}

@@ -13,9 +13,11 @@ PUNCTUATION = r""".,!?;:'"()\[\]{}\-—…"""
 HTML_ENTITY = r"&amp|&quot|&gt|&lt"
 ZERO_WIDTH = r"[\x{200B}-\x{200D}\x{FEFF}]"
 
-# Java tries every alternative at every position. Testing the first character halves the work.
+# Java tries every alternative at every position. Ruling out letters first halves the work.
 _FIND_EMOTICON = f"(?=[:;=8^~Tx<])(?:{EMOTICON})"
 _FIND_MARKUP = rf"(?![\w ])(?:{MENTION}|{HTML_ENTITY}|{ZERO_WIDTH})"
+_SEPARATOR = f"[[^a-z]&&[{PUNCTUATION}{WHITE_SPACE}]]"
+_UNTIDY_GAP = f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))"
 
 
 def emoticons(text: Column) -> Column:
@@ -23,8 +25,8 @@ def emoticons(text: Column) -> Column:
     return matches(text, _FIND_EMOTICON)
 
 
-def clean_tokens(text: Column) -> Column:
-    """The words of a post, followed by its emoticons.
+def clean_text(text: Column) -> Column:
+    """The words of a post, followed by its emoticons, with single spaces between them.
 
     Emoticons are set aside first, because they consist of punctuation. Links, mentions, HTML
     entities and zero-width characters are then deleted, and punctuation separates words as
@@ -33,12 +35,13 @@ def clean_tokens(text: Column) -> Column:
     plain = F.regexp_replace(text, _FIND_EMOTICON, " ")
     plain = F.regexp_replace(plain, LINK, "")
     plain = F.regexp_replace(plain, _FIND_MARKUP, "")
-    return F.concat(matches(plain, f"[^{PUNCTUATION}{WHITE_SPACE}]+"), emoticons(text))
+    plain = F.rtrim(F.regexp_replace(plain, _UNTIDY_GAP, " "))
+    return F.trim(F.concat(plain, F.lit(" "), F.concat_ws(" ", emoticons(text))))
 
 
-def clean_text(text: Column) -> Column:
-    """``clean_tokens`` joined by single spaces."""
-    return F.array_join(clean_tokens(text), " ")
+def clean_tokens(text: Column) -> Column:
+    """The words and emoticons of ``clean_text`` as an array."""
+    return F.array_remove(F.split(clean_text(text), " "), "")
 
 
 def separable_pieces(text: Column) -> Column:

@@ -52,8 +52,11 @@ def parse_iso_time(text: Column) -> Column:
 
 def parse_log_time(text: Column) -> Column:
     """A real time written like ``2024-March-05-16-30-00``, month in any case, else null."""
-    month_name = ascii_lower(F.substring(text, 6, F.length(text) - 17))
-    month = _month_number(month_name, [name.lower() for name in MONTH_NAMES])
+    month_name = F.substring(F.substring_index(text, "-", 2), 6, 9)
+    as_written = _month_number(month_name, MONTH_NAMES)
+    # Folding the case costs more than all the rest, and few lines need it.
+    folded = _month_number(ascii_lower(month_name), [name.lower() for name in MONTH_NAMES])
+    month = F.when(as_written > 0, as_written).otherwise(folded)
     time = _time_at(text, month, year_at=1, day_at=-11)
     return F.when(text.rlike(_LOG_TIME), time)
 

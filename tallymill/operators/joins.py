@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallymill.functions.identifiers import column_named
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize_with_totals
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -22,16 +22,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     the other side. A side over the limit is joined by shuffle, and adaptive execution then
     splits the other side's hot keys.
     """
-    stored = materialize(df)
-    row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
-    for field in df.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(
-            field.dataType, AtomicType
-        ):
-            length = F.octet_length(column_named(field.name).cast("string"))
-            row_bytes += F.coalesce(length, F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return stored.hint("broadcast" if size <= max_bytes else "shuffle_merge")
+    stored, measured = materialize_with_totals(df, size=F.sum(_row_bytes(df)))
+    return stored.hint("broadcast" if (measured["size"] or 0) <= max_bytes else "shuffle_merge")
 
 
 def look_up(df: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -107,6 +99,17 @@ def compare_with_values(df: DataFrame, column: str, values: DataFrame) -> DataFr
     )
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    """Roughly what a row takes in memory: a word for each column, and whatever varies in size."""
+    size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
+    for field in df.schema:
+        is_nested = not isinstance(field.dataType, AtomicType)
+        if is_nested or isinstance(field.dataType, (StringType, BinaryType)):
+            length = F.octet_length(column_named(field.name).cast("string"))
+            size += F.coalesce(length, F.lit(0))
+    return size
+
+
 def _distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     for name in key:
         df = df.where(F.isnotnull(name))

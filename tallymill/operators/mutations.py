@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import without_match
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.ranking import number_and_count_rows
 
 
 @dataclass(frozen=True)
@@ -73,10 +73,10 @@ def apply_changes(
     for change in changes:
         match change:
             case Insert(rows, order):
-                numbered = number_rows(rows, order, key)
+                numbered, count = number_and_count_rows(rows, order, key)
                 keyed = numbered.withColumn(key, F.col(key) + last_key)
                 table = insert_rows(table, keyed.drop(*set(order) - set(table.columns)))
-                last_key += numbered.count()
+                last_key += count
             case Update(where, values):
                 table = update_where(table, where, values)
             case Delete(where):

@@ -1,8 +1,10 @@
 """Exact quantiles without holding a group's values in one task, as ``percentile`` does."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small, look_up
@@ -10,6 +12,9 @@ from tallymill.operators.ranking import MAX_GROUP_ROWS, running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
+# Each band is 1% wide on a logarithmic scale, so all doubles fall into fewer than 150,000.
+_BANDS_PER_E_FOLD = 100
+
 
 def exact_quantiles(
     counts: DataFrame,
@@ -19,20 +24,42 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row for each group, with a column for each of ``shares``.
 
-    ``counts`` has one row for each group and non-null ``value``, with its ``count``, and is read
+    ``counts`` has one row for each group and finite ``value``, with its ``count``, and is read
     several times. A quantile lies at position share × (n − 1) of the sorted values, counted
     from 0, and is interpolated linearly between its two neighbours.
+
+    The values are first counted in narrow bands, which shows the few bands that hold those
+    positions. Only the values in them are sorted, by several tasks if they are still many.
     """
-    sizes = broadcast_if_small(counts.groupBy(*group).agg(F.sum("count").alias("_size")))
-    placed = running_total(counts, group, ["value"], F.col("count"), "_end", max_group_rows)
+    value = F.col("value")
+    positions = {name: (F.col("_size") - 1) * share for name, share in shares.items()}
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    banded, in_band = counts.withColumn("_band", band), [*group, "_band"]
+    wanted = broadcast_if_small(_bands_holding(banded, group, list(positions.values())))
+    candidates = look_up(banded, wanted, in_band)
+    placed = running_total(candidates, in_band, [value], F.col("count"), "_within", max_group_rows)
 
     def value_at(position: Column) -> Column:
-        return F.min(F.when(F.col("_end") > position, F.col("value")))
+        return F.min(F.when(F.col("_start") + F.col("_within") > position, value))
 
-    def quantile(share: float) -> Column:
-        position = (F.col("_size") - 1) * share
+    def quantile(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    quantiles = (quantile(share).alias(name) for name, share in shares.items())
-    return look_up(placed, sizes, group).groupBy(*group).agg(*quantiles)
+    return placed.groupBy(*group).agg(*(quantile(at).alias(name) for name, at in positions.items()))
+
+
+def _bands_holding(
+    banded: DataFrame, group: Sequence[str], positions: Sequence[Column]
+) -> DataFrame:
+    """The bands with a neighbour of any position: where they ``_start``, and the group ``_size``."""
+    whole_group = Window.partitionBy(*group)
+    end = F.sum("_values").over(whole_group.orderBy("_band"))
+    bands = (
+        banded.groupBy(*group, "_band")
+        .agg(F.sum("count").alias("_values"))
+        .withColumns({"_end": end, "_size": F.sum("_values").over(whole_group)})
+        .withColumn("_start", F.col("_end") - F.col("_values"))
+    )
+    holds = ((F.ceil(at) >= F.col("_start")) & (F.floor(at) < F.col("_end")) for at in positions)
+    return bands.where(reduce(operator.or_, holds)).drop("_values", "_end")

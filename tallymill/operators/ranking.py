@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, materialize_with_totals
 
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 1_000_000
@@ -38,7 +38,13 @@ def top_n_per_group(
 
 
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in ``order``; with no order, as they come.
+    """Number all rows from 1 without gaps, in ``order``; with no order, as they come."""
+    numbered, _ = number_and_count_rows(df, order, name)
+    return numbered
+
+
+def number_and_count_rows(df: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """``number_rows``, and the number of rows.
 
     Each task numbers its own slice of the sorted rows and adds the sizes of the slices before
     it. The slices are written to the shared folder first, so a retried task cannot renumber
@@ -46,12 +52,19 @@ def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """
     ordered = df.orderBy(*order) if order else df
     placed = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(ordered.withColumns(placed))
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in slices), initial=1)
-    shifts = {number: start - first for (number, first, _), start in zip(slices, starts)}
-    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return sliced.withColumn(name, F.expr(f"_place + array({listed})[_slice]")).drop(*placed)
+    sliced, totals = materialize_with_totals(
+        ordered.withColumns(placed), rows=F.count("*"), last_slice=F.max("_slice")
+    )
+    shifts = [1]
+    if totals["last_slice"]:
+        slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
+        starts = accumulate((size for _, _, size in slices), initial=1)
+        shift_of = {number: start - first for (number, first, _), start in zip(slices, starts)}
+        shifts = [shift_of.get(number, 0) for number in range(totals["last_slice"] + 1)]
+    # One text for all shifts, because a literal for each would be a call into the JVM for each.
+    listed = F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<bigint>")
+    number = F.col("_place") + F.get(listed, F.col("_slice"))
+    return sliced.withColumn(name, number).drop(*placed), totals["rows"]
 
 
 def running_total(

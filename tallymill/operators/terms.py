@@ -1,7 +1,12 @@
 """Term frequencies by sentiment, and the terms that set positive and negative texts apart.
 
-A term table has ``sentiment``, ``term`` and the occurrences ``n``. ``scope`` names further
-columns, such as an app, whose values are each treated alone.
+A term table has ``sentiment``, ``term`` and the occurrences ``n``. A term's ``weight`` is its
+``n`` over the largest ``n`` of its sentiment. A term that both positive and negative texts use
+has a *gap*: the absolute difference of its two weights, or of its two counts. The gap stands
+out if it is over a *limit*: the mean of all gaps, plus so many population standard deviations,
+plus a tolerance that keeps a gap equal to the limit from passing by a rounding error.
+
+``scope`` names further columns, such as an app, whose values are each treated alone.
 """
 
 from collections.abc import Sequence
@@ -11,10 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import sigma_limit
-from tallymill.functions.sentiment import NEGATIVE, POSITIVE
+from tallymill.functions.sentiment import NEGATIVE, POSITIVE, SENTIMENTS
 from tallymill.operators.joins import with_group_stats
 from tallymill.operators.ranking import top_n_per_group
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize_with_totals
 
 # How many terms a word cloud shows.
 CLOUD_SIZE = 200
@@ -22,23 +27,29 @@ CLOUD_SIZE = 200
 Gap = Literal["weight", "count"]
 
 
-def count_terms(
+def term_occurrences(
     df: DataFrame, tokens: Column, scope: Sequence[str] = (), copies: Column | int = 1
 ) -> DataFrame:
-    """The term table of an array of tokens, which are lower-cased. Works on streams too.
+    """A term table that is not yet added up: one row for each token, in lower case.
 
-    ``copies`` is the number of times that a row counts.
+    ``copies`` is the number of times that a row of ``df`` counts.
     """
-    occurrences = F.lit(copies).alias("n"), F.explode(tokens).alias("token")
-    exploded = df.select(*scope, "sentiment", *occurrences)
-    term = F.lower("token").alias("term")
-    return exploded.groupBy(*scope, "sentiment", term).agg(F.sum("n").alias("n"))
+    n, token = F.lit(copies).alias("n"), F.explode(tokens).alias("token")
+    exploded = df.select(*scope, "sentiment", n, token)
+    return exploded.select(*scope, "sentiment", F.lower("token").alias("term"), "n")
+
 
+def count_terms(occurrences: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add up ``term_occurrences`` into one row for each sentiment and term. Works on streams."""
+    return occurrences.groupBy(*scope, "sentiment", "term").agg(F.sum("n").alias("n"))
 
-def weigh_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``weight``: ``n`` over the sentiment's largest ``n``. ``terms`` is read twice."""
-    scaled = with_group_stats(terms, [*scope, "sentiment"], _largest=F.max("n"))
-    return scaled.withColumn("weight", F.col("n") / F.col("_largest")).drop("_largest")
+
+def weigh_terms(terms: DataFrame) -> DataFrame:
+    """Add ``weight`` to a whole vocabulary."""
+    maxima = {sentiment: F.max(_of(sentiment, "n")) for sentiment in SENTIMENTS}
+    stored, largest = materialize_with_totals(terms, **maxima)
+    weights = (_of(sentiment, "n") / F.lit(n) for sentiment, n in largest.items())
+    return stored.withColumn("weight", F.coalesce(*weights))
 
 
 def top_terms(terms: DataFrame, size: int = CLOUD_SIZE, scope: Sequence[str] = ()) -> DataFrame:
@@ -51,67 +62,101 @@ def top_terms(terms: DataFrame, size: int = CLOUD_SIZE, scope: Sequence[str] = (
     return top.withColumn("weight", F.col("n") / F.max("n").over(Window.partitionBy(*group)))
 
 
-def contrast_terms(
-    weighted: DataFrame, deviations: float, tolerance: float, scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row for each term that both positive and negative texts use: how differently they do.
+def exclusive_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The rows of a term table whose term is listed under one sentiment only."""
+    lists = F.count("*").over(Window.partitionBy(*scope, "term"))
+    return terms.withColumn("_lists", lists).where(F.col("_lists") == 1).drop("_lists")
+
+
+def contrast_terms(terms: DataFrame, deviations: float, tolerance: float) -> DataFrame:
+    """One row for each shared term: its two counts, both gaps, and whether each stands out.
 
-    ``count_gap`` and ``weight_gap`` are the absolute differences of ``n`` and of ``weight``.
-    ``over_count_limit`` and ``over_weight_limit`` say whether a gap exceeds the mean of all gaps
-    plus so many population standard deviations. The ``tolerance`` keeps a gap that equals its
-    limit from passing by a rounding error.
+    ``terms`` need not be added up.
     """
-    judged = _judge_gaps(weighted, deviations, tolerance, scope)
-    shared = judged.where((F.col("sentiment") == POSITIVE) & F.isnotnull("count_gap"))
-    return shared.drop("sentiment", "n", "weight")
+    shared = _judge_gaps(terms, deviations, tolerance).where(F.isnotnull("count_gap"))
+    return shared.select(
+        "term",
+        "n_positive",
+        "n_negative",
+        "count_gap",
+        "weight_gap",
+        "over_count_limit",
+        "over_weight_limit",
+    )
 
 
 def distinctive_terms(
-    weighted: DataFrame,
-    deviations: float,
-    tolerance: float,
-    scope: Sequence[str] = (),
-    gap: Gap = "weight",
+    terms: DataFrame, deviations: float, tolerance: float, gap: Gap = "weight"
 ) -> DataFrame:
-    """Remove from every sentiment the terms that positive and negative texts use alike.
+    """A whole vocabulary with weights, without the terms that both sides use alike.
 
-    A shared term whose gap is over the limit of ``contrast_terms`` stays on both sides, and
-    unshared terms stay.
+    A shared term whose gap stands out stays on both sides, and unshared terms stay. ``terms``
+    need not be added up.
     """
-    judged = _judge_gaps(weighted, deviations, tolerance, scope)
     stays = F.isnull("count_gap") | F.col(f"over_{gap}_limit")
-    return judged.where(stays).select(*weighted.columns)
-
-
-def exclusive_terms(terms: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The rows of a term table whose term is listed under one sentiment only."""
-    lists = F.count("*").over(Window.partitionBy(*scope, "term"))
-    return terms.withColumn("_lists", lists).where(F.col("_lists") == 1).drop("_lists")
-
-
-def _judge_gaps(
-    weighted: DataFrame, deviations: float, tolerance: float, scope: Sequence[str]
+    sides = (
+        F.struct(
+            F.lit(sentiment).alias("sentiment"),
+            "term",
+            F.col(f"n_{sentiment}").alias("n"),
+            F.col(f"weight_{sentiment}").alias("weight"),
+        )
+        for sentiment in SENTIMENTS
+    )
+    remaining = _judge_gaps(terms, deviations, tolerance).where(stays)
+    return remaining.select(F.inline(F.array(*sides))).where(F.isnotnull("n"))
+
+
+def distinctive_lists(
+    terms: DataFrame, size: int, deviations: float, tolerance: float, scope: Sequence[str]
 ) -> DataFrame:
-    """Give every row its term's gaps and flags, which are null if the term is not shared."""
-    same_term = Window.partitionBy(*scope, "term")
-
-    def of(sentiment: str, column: str) -> Column:
-        return F.when(F.col("sentiment") == sentiment, F.col(column))
+    """Each scope's ``top_terms``, without those that its positive and negative lists weigh alike.
 
-    def side(sentiment: str, column: str) -> Column:
-        return F.max(of(sentiment, column)).over(same_term)
-
-    sides = {"n_positive": side(POSITIVE, "n"), "n_negative": side(NEGATIVE, "n")}
+    Only the listed terms are compared. A scope then has at most three times ``size`` rows,
+    however many texts it had, so windows can do the work.
+    """
+    listed = top_terms(terms, size, scope).drop("rank_no").repartition(*scope)
+    same_term, same_scope = Window.partitionBy(*scope, "term"), Window.partitionBy(*scope)
+    praise, blame = (F.max(_of(side, "weight")).over(same_term) for side in (POSITIVE, NEGATIVE))
+    # Taking each gap from the positive row counts a shared term once.
+    gaps = _of(POSITIVE, "_gap")
+    limit = F.avg(gaps).over(same_scope) + deviations * F.stddev_pop(gaps).over(same_scope)
+    return (
+        listed.withColumn("_gap", F.abs(praise - blame))
+        .withColumn("_limit", limit + tolerance)
+        .where(F.isnull("_gap") | (F.col("_gap") > F.col("_limit")))
+        .drop("_gap", "_limit")
+    )
+
+
+def _of(sentiment: str, column: str) -> Column:
+    """A column's value in the rows of one sentiment, and null in all others."""
+    return F.when(F.col("sentiment") == sentiment, F.col(column))
+
+
+def _side_by_side(terms: DataFrame) -> DataFrame:
+    """One row for each term: its count and weight in every sentiment, and its gaps if shared."""
+    counts = terms.groupBy("term").agg(*(F.sum(_of(s, "n")).alias(f"n_{s}") for s in SENTIMENTS))
+    counts, largest = materialize_with_totals(counts, **{s: F.max(f"n_{s}") for s in SENTIMENTS})
+    weights = {f"weight_{s}": F.col(f"n_{s}") / F.lit(largest[s]) for s in SENTIMENTS}
     gaps = {
-        "count_gap": F.abs(side(POSITIVE, "n") - side(NEGATIVE, "n")),
-        "weight_gap": F.abs(side(POSITIVE, "weight") - side(NEGATIVE, "weight")),
+        "count_gap": F.abs(F.col("n_positive") - F.col("n_negative")),
+        "weight_gap": F.abs(F.col("weight_positive") - F.col("weight_negative")),
     }
-    # Taking each gap from the positive row counts a shared term once.
-    limits = {f"_{gap}": sigma_limit(of(POSITIVE, gap), deviations) + tolerance for gap in gaps}
-    limited = with_group_stats(materialize(weighted.withColumns(sides | gaps)), scope, **limits)
+    return counts.withColumns(weights).withColumns(gaps)
+
+
+def _judge_gaps(terms: DataFrame, deviations: float, tolerance: float) -> DataFrame:
+    """``_side_by_side`` with ``over_count_limit`` and ``over_weight_limit``."""
+    limited = with_group_stats(
+        _side_by_side(terms),
+        [],
+        count_limit=sigma_limit(F.col("count_gap"), deviations) + tolerance,
+        weight_limit=sigma_limit(F.col("weight_gap"), deviations) + tolerance,
+    )
     return limited.withColumns(
         {
-            "over_count_limit": F.col("count_gap") > F.col("_count_gap"),
-            "over_weight_limit": F.col("weight_gap") > F.col("_weight_gap"),
+            "over_count_limit": F.col("count_gap") > F.col("count_limit"),
+            "over_weight_limit": F.col("weight_gap") > F.col("weight_limit"),
         }
-    ).drop(*limits)
+    )

@@ -1,11 +1,11 @@
 """GDP by country and year from saved API responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.gdp.reports import LARGE_ECONOMY
 from tallymill.plans.gdp.saved_files import API_COUNTRIES, API_VALUES, newest_downloads
-from tallymill.sources.json_bodies import number_map, parse_document
+from tallymill.sources.json_bodies import json_number, parse_document
 
 # The API's code for GDP in billions of dollars at current prices.
 GDP_INDICATOR = "NGDPD"
@@ -17,32 +17,44 @@ NOT_REPORTED = -1.0
 def labelled_series(files: DataFrame, indicator: str = GDP_INDICATOR) -> DataFrame:
     """Each dataset's ``code``, ``country`` and ``by_year`` map, from its newest responses.
 
-    Codes without a label stand for groups of countries, and are dropped. The label is joined
-    while the years are still one value.
+    Codes without a label stand for groups of countries, and are dropped. A dataset's two
+    responses meet before they are unpacked, so the many rows inside them are never shuffled.
     """
-    series = _by_code(files, API_VALUES, f'$.values["{indicator}"]', "string")
-    labels = _by_code(files, API_COUNTRIES, "$.countries", "struct<label:string>")
-    countries = labels.select("dataset_id", "code", F.col("entry.label").alias("country"))
-    labelled = series.join(countries.where(F.isnotnull("country")), ["dataset_id", "code"])
-    return labelled.withColumn("by_year", number_map(F.col("entry"))).drop("entry")
+    responses = _newest(files, API_VALUES).join(_newest(files, API_COUNTRIES), "dataset_id")
+    labels = _by_code(API_COUNTRIES, "$.countries", "struct<label:string>")
+    series = _by_code(API_VALUES, f'$.values["{indicator}"]', "map<string,variant>")
+    # A code that is listed without years must stay apart from one that is not listed.
+    series = F.transform_values(series, lambda _, years: F.coalesce(years, F.create_map()))
+
+    def pair(code: Column, named: Column, years: Column) -> Column:
+        return F.struct(code.alias("code"), named["label"].alias("country"), years.alias("by_year"))
+
+    entries = F.inline(F.map_values(F.map_zip_with(labels, series, pair)))
+    rows = responses.select("dataset_id", entries)
+    return rows.where(F.isnotnull("country") & F.isnotnull("by_year"))
 
 
 def yearly_values(files: DataFrame) -> DataFrame:
-    """One row for each labelled code and listed year."""
-    # For a plain explode, Spark would build the map twice more to test that it is not empty.
-    entries = F.explode_outer("by_year").alias("year_key", "gdp_usd_billion")
+    """One row for each labelled code and listed year. An entry that is no number is null."""
+    entries = F.explode("by_year").alias("year_key", "entry")
     return (
         labelled_series(files)
         .select("dataset_id", "code", "country", entries)
         .where(F.col("year_key").rlike(r"\A[0-9]{4}\z"))
-        .withColumn("gdp_year", F.col("year_key").try_cast("int"))
-        .select("dataset_id", "code", "gdp_year", "country", "gdp_usd_billion")
+        .select(
+            "dataset_id",
+            "code",
+            F.col("year_key").try_cast("int").alias("gdp_year"),
+            "country",
+            json_number(F.col("entry")).alias("gdp_usd_billion"),
+        )
     )
 
 
 def year_report(files: DataFrame, year: int) -> DataFrame:
     """Every labelled code's GDP in one year, with the large economies marked."""
-    value = F.coalesce(F.try_element_at("by_year", F.lit(f"{year:04d}")), F.lit(NOT_REPORTED))
+    entry = F.try_element_at("by_year", F.lit(f"{year:04d}"))
+    value = F.coalesce(json_number(entry), F.lit(NOT_REPORTED))
     return (
         labelled_series(files)
         .select("dataset_id", "code", "country", value.alias("gdp_usd_billion"))
@@ -50,7 +62,10 @@ def year_report(files: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _by_code(files: DataFrame, kind: str, path: str, entry_type: str) -> DataFrame:
-    entries = F.try_variant_get(parse_document(F.col("body")), path, f"map<string,{entry_type}>")
-    responses = newest_downloads(files, kind)
-    return responses.select("dataset_id", F.explode(entries).alias("code", "entry"))
+def _newest(files: DataFrame, kind: str) -> DataFrame:
+    """Each dataset's newest response of a kind, in a column named after the kind."""
+    return newest_downloads(files, kind).select("dataset_id", F.col("body").alias(kind))
+
+
+def _by_code(kind: str, path: str, entry_type: str) -> Column:
+    return F.try_variant_get(parse_document(F.col(kind)), path, f"map<string,{entry_type}>")

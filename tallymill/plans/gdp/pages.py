@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.names import repair_name
 from tallymill.functions.text import split_lines
+from tallymill.operators.partitioning import spread
 from tallymill.sources.html import headed_lists, table_rows
 
 # The class of the GDP table, and that of the element around the region table.
@@ -28,14 +29,15 @@ def gdp_table_rows(pages: DataFrame) -> DataFrame:
     carried = pages.drop("body").columns
     rows = table_rows(F.col("body"), GDP_TABLE_CLASS, len(PAGE_COLUMNS))
     cells = (F.get("cells", i).alias(name) for i, name in enumerate(PAGE_COLUMNS))
-    exploded = pages.select(*carried, F.posexplode(rows).alias("row_idx", "cells"))
+    exploded = spread(pages).select(*carried, F.posexplode(rows).alias("row_idx", "cells"))
     return exploded.select(*carried, "row_idx", *cells)
 
 
 def region_list_members(pages: DataFrame) -> DataFrame:
     """The members of each page's regions, with repaired names and numbered in list order."""
     carried = pages.drop("body").columns
-    lists = pages.select(*carried, F.inline(headed_lists(F.col("body"), REGION_CONTAINER_CLASS)))
+    regions = headed_lists(F.col("body"), REGION_CONTAINER_CLASS)
+    lists = spread(pages).select(*carried, F.inline(regions))
     names = F.array_remove(F.transform(split_lines(F.col("paragraphs")), repair_name), "")
     members = lists.select(*carried, "heading", F.posexplode(names).alias("position", "country"))
     return members.select(

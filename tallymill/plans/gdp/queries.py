@@ -1,11 +1,11 @@
 """The GDP reports and jobs over a data folder.
 
-Jobs that change tables work on copies of them in a new store, so the folder stays as it is.
+Jobs that change tables write to a new store that starts from the folder's tables, so the folder
+stays as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.operators.partitioning import spread
 from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports, wide
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, downloads
 from tallymill.plans.gdp.store import GdpStore
@@ -58,7 +58,7 @@ def gdp_api_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean and load every dataset's newest pages; return the stored GDP table."""
-    return etl.run(_store(spark, data_dir, "region_members"), _files(spark, data_dir))
+    return etl.run(_store(spark, data_dir), _files(spark, data_dir))
 
 
 def gdp_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +68,7 @@ def gdp_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gdp_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the datasets that are stale on 15 January 2025, and serve the others as stored."""
-    store = _store(spark, data_dir, "gdp_current", "run_log")
-    return etl.refresh(store, _files(spark, data_dir), AS_OF)
+    return etl.refresh(_store(spark, data_dir), _files(spark, data_dir), AS_OF)
 
 
 def gdp_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +140,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_pages(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return spread(downloads(_files(spark, data_dir), kind)).select("file_id", "body")
+    return downloads(_files(spark, data_dir), kind).select("file_id", "body")
 
 
 def _economies_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -149,8 +148,8 @@ def _economies_and_members(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 
 def _history_and_current(spark: SparkSession, data_dir: str) -> tuple[StoredTable, DataFrame]:
-    return _store(spark, data_dir, "gdp_past").history, read_table(spark, data_dir, "gdp_current")
+    return _store(spark, data_dir).history, read_table(spark, data_dir, "gdp_current")
 
 
-def _store(spark: SparkSession, data_dir: str, *tables: str) -> GdpStore:
-    return GdpStore(spark, scratch_folder(spark, "gdp_store")).import_tables(data_dir, *tables)
+def _store(spark: SparkSession, data_dir: str) -> GdpStore:
+    return GdpStore(spark, scratch_folder(spark, "gdp_store"), start_from=data_dir)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.partitioning import spread
 from tallymill.operators.ranking import latest_per_key
 
 GDP_PAGE, REGION_PAGE = "gdp_page", "region_page"
@@ -39,4 +38,4 @@ def newest_downloads(files: DataFrame, kind: str) -> DataFrame:
 
     The choice is made before any body is parsed, so older files are no fallback.
     """
-    return spread(latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"]))
+    return latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"])

@@ -1,13 +1,13 @@
 """The tables of the GDP jobs."""
 
-from typing import Self
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from tallymill.plans.gdp.cleaning import quarantine_table
 from tallymill.plans.gdp.pages import PAGE_COLUMNS
 from tallymill.sources.stored import StoredTable
-from tallymill.sources.tables import SCHEMAS, read_table
+from tallymill.sources.tables import SCHEMAS, table_path
 
 HISTORY_KEY = ["dataset_id", "country", "period_key"]
 
@@ -18,24 +18,26 @@ _CURRENT_SCHEMA = f"{_ORIGIN}, country string, gdp_usd_billion double"
 
 
 class GdpStore:
-    """Everything that the GDP jobs keep, under one folder."""
+    """Everything that the GDP jobs keep, under one folder.
+
+    With ``start_from``, the current, past, region and log tables of that data folder are the
+    store's first state. They are read where they lie, and the store holds only the changes.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start_from: str | None = None):
+        def table(name: str, source: str, schema: str = "", key: Sequence[str] = ()) -> StoredTable:
+            first_rows = start_from and table_path(start_from, source)
+            schema = schema or SCHEMAS[source]
+            return StoredTable(spark, f"{folder}/{name}", schema, key, start_from=first_rows)
 
-    def __init__(self, spark: SparkSession, folder: str):
         self.stage = StoredTable(spark, f"{folder}/stage", _STAGE_SCHEMA, file_format="json")
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
-        self.current = StoredTable(spark, f"{folder}/current", _CURRENT_SCHEMA, ["dataset_id"])
-        self.history = StoredTable(spark, f"{folder}/history", SCHEMAS["gdp_past"], HISTORY_KEY)
-        self.regions = StoredTable(spark, f"{folder}/regions", SCHEMAS["region_members"])
-        self.log = StoredTable(spark, f"{folder}/log", SCHEMAS["run_log"])
-
-    def import_tables(self, data_dir: str, *names: str) -> Self:
-        """Start from copies of the named tables of a data folder, or of all four of them."""
-        targets = {
-            "gdp_current": self.current,
-            "gdp_past": self.history,
-            "region_members": self.regions,
-            "run_log": self.log,
-        }
-        for name in names or targets:
-            targets[name].replace(read_table(self.log.spark, data_dir, name))
-        return self
+        self.current = table("current", "gdp_current", _CURRENT_SCHEMA, key=["dataset_id"])
+        self.history = table("history", "gdp_past", key=HISTORY_KEY)
+        self.regions = table("regions", "region_members")
+        self.log = table("log", "run_log")
+
+    def compact(self) -> None:
+        """Write each table out whole, so that the store needs nothing that it started from."""
+        for table in (self.current, self.history, self.regions, self.log):
+            table.replace(table.read())

@@ -39,6 +39,5 @@ def distinctive_terms(
         sample = sample.withColumn("review", F.array_join("nouns", " "))
     tokens = stop_list.remove_from(sample, "review", letter_runs, "tokens")
     per_app = ["app_id"]
-    counts = terms.count_terms(tokens, F.col("tokens"), per_app)
-    lists = terms.top_terms(counts, size, per_app).drop("rank_no")
-    return terms.distinctive_terms(lists, deviations, _TOLERANCE, per_app)
+    counts = terms.count_terms(terms.term_occurrences(tokens, F.col("tokens"), per_app), per_app)
+    return terms.distinctive_lists(counts, size, deviations, _TOLERANCE, per_app)

@@ -46,7 +46,10 @@ def freshness(log: DataFrame, as_of: date, fresh_months: int = FRESH_MONTHS) ->
     """Each dataset's last load, its age, whether it is fresh, and the release that it holds."""
     loaded_at = F.col("loaded_at")
     age = calendar_months_between(loaded_at, F.lit(as_of))
-    return load_status(log).select(
+    # Most lines are plainly no load. Blanking them saves parsing, and keeps their datasets.
+    line = F.col("log_line")
+    candidate = F.when(line.contains(LOAD) & line.contains(FINISHED), line).otherwise("")
+    return load_status(log.withColumn("log_line", candidate)).select(
         "dataset_id",
         loaded_at,
         age.alias("age_months"),

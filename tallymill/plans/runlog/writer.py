@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import format_log_time
 from tallymill.operators.joins import with_match
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.ranking import number_and_count_rows
 from tallymill.plans.runlog.lines import FINISHED, STARTED
 from tallymill.sources.stored import StoredTable
 
@@ -23,10 +23,10 @@ class RunLogger:
         self._log = log
         self._step = None
         self._clock_shift = as_of - date.today() if as_of else timedelta()
-        self._datasets = number_rows(datasets.select("dataset_id").distinct(), [], "place")
-        last_line = log.read().agg(F.max("line_id")).scalar()
-        sizes = self._datasets.agg(F.count("*")).select("*", F.coalesce(last_line, F.lit(0)))
-        self._dataset_count, self._last_line_id = sizes.first()
+        covered = datasets.select("dataset_id").distinct()
+        self._datasets, self._dataset_count = number_and_count_rows(covered, [], "place")
+        last_lines = log.read().select("line_id").orderBy(F.desc("line_id")).take(1)
+        self._last_line_id = last_lines[0].line_id if last_lines else 0
 
     def begin(self, step: str) -> None:
         """Log the start of a step, and with it the end of the step before."""

@@ -1,9 +1,9 @@
 """Trips that lie far above the mean of their zone or month."""
 
 import math
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite, sigma_limit
@@ -12,22 +12,11 @@ from tallymill.operators.joins import with_group_stats
 from tallymill.plans.trips.metrics import ZONE
 from tallymill.plans.trips.validation import PICKUP, valid_trips
 from tallymill.sources.scratch import materialize
-from tallymill.sources.tables import local_table
 
 # A value must pass its limit by more than this, so that rounding errors make no outliers.
 TOLERANCE = 1e-6
 
 
-@dataclass
-class _Clipping:
-    """How far a month has got. Only high values go, so a ceiling says which trips remain."""
-
-    pickup_month: str
-    shortest: float
-    ceiling: float = math.inf
-    rounds: int = 0
-
-
 def fare_outliers(trips: DataFrame, year: int, deviations: float = 2) -> DataFrame:
     """The valid trips whose fare is over their zone's mean plus so many standard deviations."""
     fares = valid_trips(trips, year).where(F.isnotnull(ZONE)).select(ZONE, PICKUP, "fare_amount")
@@ -53,51 +42,43 @@ def clipped_distances(
         .count()
         .select(month_key(F.col("month")).alias("pickup_month"), distance, copies)
     )
-    shortest = counts.groupBy("pickup_month").agg(F.min(distance)).collect()
-    months = {row.pickup_month: _Clipping(*row) for row in shortest}
+    shortest = dict(counts.groupBy("pickup_month").agg(F.min(distance)).collect())
+    # Only high values go, so a month's ceiling says which of its trips remain.
+    ceilings, rounds = dict.fromkeys(shortest, math.inf), dict.fromkeys(shortest, 0)
 
-    unsettled = list(months.values())
+    limit = _next_limit(_for_month(shortest), deviations).alias("limit")
+    unsettled = dict(ceilings)
     for _ in range(max_passes):
-        limits = _limits(_with_progress(counts, unsettled), deviations)
-        unsettled = [months[row.pickup_month] for row in limits]
-        for month, row in zip(unsettled, limits):
-            month.ceiling = row.limit
-            month.rounds += 1
+        remaining = counts.where(distance <= _for_month(unsettled))
+        months = remaining.groupBy("pickup_month").agg(limit, F.max(distance)).collect()
+        unsettled = {month: ceiling for month, ceiling, longest in months if longest > ceiling}
         if not unsettled:
             break
+        ceilings |= unsettled
+        rounds |= {month: rounds[month] + 1 for month in unsettled}
 
-    is_kept = distance <= F.col("ceiling")
+    is_kept = distance <= _for_month(ceilings)
     kept = F.sum(F.when(is_kept, copies))
-    return (
-        _with_progress(counts, list(months.values()))
-        .groupBy("pickup_month", "rounds")
-        .agg(
-            kept.alias("kept"),
-            (F.sum(copies) - kept).alias("removed"),
-            (F.sum(F.when(is_kept, distance * copies)) / kept).alias("avg_distance"),
-            F.max(F.when(is_kept, distance)).alias("max_distance"),
-        )
+    return counts.groupBy("pickup_month").agg(
+        _for_month(rounds).cast("int").alias("rounds"),
+        kept.alias("kept"),
+        (F.sum(copies) - kept).alias("removed"),
+        (F.sum(F.when(is_kept, distance * copies)) / kept).alias("avg_distance"),
+        F.max(F.when(is_kept, distance)).alias("max_distance"),
     )
 
 
-def _with_progress(counts: DataFrame, months: list[_Clipping]) -> DataFrame:
-    schema = "pickup_month string, shortest double, ceiling double, rounds int"
-    progress = local_table(counts.sparkSession, map(astuple, months), schema)
-    return counts.join(F.broadcast(progress), "pickup_month")
+def _for_month(values: Mapping[str, float]) -> Column:
+    """The value for a row's ``pickup_month``; null if that month has none."""
+    months = F.create_map(*(F.lit(part) for entry in values.items() for part in entry))
+    return F.try_element_at(months.cast("map<string,double>"), F.col("pickup_month"))
 
 
-def _limits(counts: DataFrame, deviations: float) -> list[Row]:
-    """The next ``limit`` of every month that still has a distance above it."""
-    distance, copies = F.col("trip_distance"), F.col("count")
+def _next_limit(shortest: Column, deviations: float) -> Column:
+    """Aggregate over a month's counted distances: the value above which they are outliers."""
+    copies = F.col("count")
     # Measuring from the shortest distance keeps the two terms of the variance from cancelling.
-    excess = distance - F.col("shortest")
+    excess = F.col("trip_distance") - shortest
     mean = F.sum(excess * copies) / F.sum(copies)
     variance = F.greatest(F.sum(excess * excess * copies) / F.sum(copies) - mean * mean, F.lit(0.0))
-    limit = F.min("shortest") + mean + deviations * F.sqrt(variance) + TOLERANCE
-    return (
-        counts.where(distance <= F.col("ceiling"))
-        .groupBy("pickup_month")
-        .agg(limit.alias("limit"), F.max(distance).alias("longest"))
-        .where(F.col("longest") > F.col("limit"))
-        .collect()
-    )
+    return F.min("trip_distance") + mean + deviations * F.sqrt(variance) + TOLERANCE

@@ -11,7 +11,6 @@ from tallymill.operators.partitioning import spread
 from tallymill.operators.phrases import count_entries
 from tallymill.operators.sketches import distinct_sketch, merger
 from tallymill.operators.tokens import StopList
-from tallymill.sources.scratch import materialize
 
 # A shared term sets the sentiments apart if its gap is this many deviations above the mean gap.
 DEVIATIONS = 2.0
@@ -28,28 +27,20 @@ def term_counts(tweets: DataFrame, stop_list: StopList) -> DataFrame:
 
     Stop words go before the text is cleaned, while ``don't`` is still one token. A stop word
     that touches punctuation therefore stays.
-
-    Cleaning costs far more than counting, so the raw words are counted first and each distinct
-    one is cleaned once. A stream can aggregate only once, and cleans every tweet.
     """
-    texts, copies = _opinions(tweets), 1
-    if not texts.isStreaming:
-        pieces = texts.withColumn("text", F.explode(separable_pieces(F.col("text"))))
-        texts, copies = pieces.groupBy("sentiment", "text").count(), F.col("count")
-    filtered = stop_list.filter_text(texts, "text", words)
-    return terms.count_terms(filtered, clean_tokens(F.col("kept_text")), copies=copies)
+    return terms.count_terms(_occurrences(tweets, stop_list))
 
 
 def term_weights(tweets: DataFrame, stop_list: StopList) -> DataFrame:
     """``term_counts`` with each term's weight within its sentiment."""
-    return terms.weigh_terms(materialize(term_counts(tweets, stop_list)))
+    return terms.weigh_terms(term_counts(tweets, stop_list))
 
 
 def term_contrast(
     tweets: DataFrame, stop_list: StopList, deviations: float = DEVIATIONS
 ) -> DataFrame:
     """The terms that both sentiments use, with their gaps and whether those stand out."""
-    return terms.contrast_terms(term_weights(tweets, stop_list), deviations, _TOLERANCE)
+    return terms.contrast_terms(_occurrences(tweets, stop_list), deviations, _TOLERANCE)
 
 
 def distinctive_top_terms(
@@ -63,8 +54,8 @@ def distinctive_top_terms(
 
     Terms of one character take part in the statistics, but are not listed.
     """
-    weighted = term_weights(tweets, stop_list)
-    distinctive = terms.distinctive_terms(weighted, deviations, _TOLERANCE, gap=gap)
+    occurrences = _occurrences(tweets, stop_list)
+    distinctive = terms.distinctive_terms(occurrences, deviations, _TOLERANCE, gap)
     return terms.top_terms(distinctive.where(F.length("term") > 1), size).drop("weight")
 
 
@@ -127,6 +118,20 @@ def _opinions(tweets: DataFrame) -> DataFrame:
     return spread(polarised(tweets).select(sentiment, "tweet_text").toDF("sentiment", "text"))
 
 
+def _occurrences(tweets: DataFrame, stop_list: StopList) -> DataFrame:
+    """The terms of the positive and the negative tweets, not yet added up.
+
+    Cleaning costs far more than counting, so the raw words are counted first and each distinct
+    one is cleaned once. A stream can aggregate only once, and cleans every tweet.
+    """
+    texts, copies = _opinions(tweets), 1
+    if not texts.isStreaming:
+        pieces = texts.withColumn("text", F.explode(separable_pieces(F.col("text"))))
+        texts, copies = pieces.groupBy("sentiment", "text").count(), F.col("count")
+    filtered = stop_list.filter_text(texts, "text", words)
+    return terms.term_occurrences(filtered, clean_tokens(F.col("kept_text")), copies=copies)
+
+
 def _cloud_words(text: Column) -> Column:
     """Runs of two or more letters, digits or underscores, other than plain numbers."""
     return matches(text, r"(?U)(?!\d++(?!\w))\w{2,}")

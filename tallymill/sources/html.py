@@ -1,13 +1,12 @@
 """Expressions that pull tables out of saved web pages.
 
-Nesting and row spans need a walk over a page's tags, which is done in Python, one Arrow batch
-of pages at a time. The walk only finds text; Spark expressions clean it. Damaged markup gives
-fewer rows and never an error.
+Spark first strips a page of everything that cannot shape a table. What expressions cannot do,
+matching nested tags and laying out cells that span rows, is then done in Python, one Arrow
+batch of pages at a time. Damaged markup gives fewer rows and never an error.
 """
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -15,34 +14,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-           | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+) (?:>|\Z)
-           | [!?][^>]*+>? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+# Parts of patterns, in the syntax that Java and Python share.
+_NAME_END = r"(?![^\s/>])"
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+"""
+_ROW_TAGS = "tr|thead|tbody|tfoot"
+
+# Markup that shows no text and holds no tags: comments, scripts, styles and declarations.
+_HIDDEN = (
+    r"!--.*?(?:-->|\z)",
+    rf"script{_NAME_END}.*?(?:</script\s*>|\z)",
+    rf"style{_NAME_END}.*?(?:</style\s*>|\z)",
+    r"[!?][^>]*+>?",
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
 
 # Elements that never hold a table: those without content, and the paragraph.
 _LEAF_TAGS = frozenset("area base br col embed hr img input link meta p source track wbr".split())
-# Tags that end the open row of a table.
-_ROW_BREAKS = frozenset("tr /tr thead /thead tbody /tbody tfoot /tfoot".split())
 
-# A tag's lower-case name ("/td" for an end tag), its attribute text and the text after it.
-_Tag = tuple[str, str, str]
 
+def _element(names: str, ended_by: str) -> str:
+    """A pattern for an element's name, its attributes, and its content up to certain tags."""
+    return f"<({names}){_NAME_END}({_ATTRIBUTES})>?({_up_to(ended_by)})"
+
+
+def _up_to(names: str) -> str:
+    return f"[^<]*+(?:<(?!/?(?:{names}){_NAME_END})[^<]*+)*+"
 
-@dataclass(slots=True)
-class _Cell:
-    name: str
-    attributes: str
-    content: list[_Tag]
 
-    def text(self) -> str:
-        return "".join([text for _, _, text in self.content])
+_FLAGS = re.ASCII | re.IGNORECASE
+_TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?", _FLAGS)
+_TABLE_TAG = re.compile(f"<(/?)table{_NAME_END}({_ATTRIBUTES})>?", _FLAGS)
+_ROW = re.compile(f"<t[rdh]{_NAME_END}{_up_to(_ROW_TAGS)}", _FLAGS)
+_CELL = re.compile(_element("td|th", ended_by="td|th"), _FLAGS)
+_PARAGRAPH = re.compile(_element("p", ended_by="p"), _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
 
 
 def table_rows(page: Column, table_class: str, width: int) -> Column:
@@ -51,8 +56,9 @@ def table_rows(page: Column, table_class: str, width: int) -> Column:
     A data row has at least one ``td``. A cell repeats in every position that it spans. Texts
     are trimmed, and empty or missing cells are null.
     """
+    markup = _keep_tags(page, f"td|th|{_ROW_TAGS}|table")
     result_type = pa.list_(pa.list_(pa.string()))
-    return _per_page(page, lambda html: _table_rows(html, table_class, width), result_type)
+    return _per_page(markup, lambda html: _table_rows(html, table_class, width), result_type)
 
 
 def headed_lists(page: Column, container_class: str) -> Column:
@@ -61,111 +67,107 @@ def headed_lists(page: Column, container_class: str) -> Column:
     A row's first ``th`` is a heading, and its ``p`` elements are one list. The n-th heading gets
     the n-th list, whichever rows they stand in. A repeated heading keeps its last list.
     """
+    markup = _keep_tags(page, r"[a-z][^\s/>]*+")
     pair = pa.struct([("heading", pa.string()), ("paragraphs", pa.list_(pa.string()))])
-    return _per_page(page, lambda html: _headed_lists(html, container_class), pa.list_(pair))
+    return _per_page(markup, lambda html: _headed_lists(html, container_class), pa.list_(pair))
+
+
+def _keep_tags(page: Column, names: str) -> Column:
+    """A page's text with only the named tags, and with its commonest entity decoded."""
+    # A kept tag is matched too if an attribute holds a "<", so that this opens nothing.
+    kept = rf"(?=(?:{names})\s[^<>]*+<)(?<=(<))({_ATTRIBUTES})"
+    dropped = f"(?!/?(?:{names}){_NAME_END})/?[a-z]{_ATTRIBUTES}>?"
+    stripped = F.regexp_replace(page, f"(?is)<(?:{'|'.join([*_HIDDEN, dropped, kept])})", "$1$2")
+    return F.replace(stripped, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
 
 
 def _per_page(page: Column, extract: Callable[[str], list], result_type: pa.DataType) -> Column:
     @F.arrow_udf(from_arrow_type(result_type))
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([extract(html.as_py() or "") for html in pages], result_type)
+        return pa.array((extract(html.as_py() or "") for html in pages), result_type)
 
     return read_pages(page)
 
 
 def _table_rows(html: str, table_class: str, width: int) -> list[list[str | None]]:
-    tags = _tags(html)
-    if not any(name == "table" and _has_class(attrs, table_class) for name, attrs, _ in tags):
-        return []
-    data_rows = []
+    for tag in _TABLE_TAG.finditer(html):
+        closes, attributes = tag.groups()
+        if not closes and _has_class(attributes, table_class):
+            table, _ = _read_table(html, tag.end())
+            return list(_lay_out(table, width))
+    return []
+
+
+def _lay_out(table: str, width: int) -> Iterator[list[str | None]]:
+    """Place the cells of each row around those that reach down from the rows above."""
     texts: list[str | None] = [None] * width
     taken_until = [0] * width
-    for row_no, cells in enumerate(_rows(tags)):
-        position = 0
-        for cell in cells:
+    for row_no, row in enumerate(_ROW.findall(table)):
+        position, has_data = 0, False
+        for name, attributes, content in _CELL.findall(row):
+            has_data = has_data or name.lower() == "td"
             while position < width and taken_until[position] > row_no:
                 position += 1
-            text, (across, down) = cell.text().strip() or None, _spans(cell.attributes)
-            for spanned in range(position, min(position + across, width)):
-                texts[spanned], taken_until[spanned] = text, row_no + down
-            position += across
-        if any(cell.name == "td" for cell in cells):
-            data_rows.append([t if end > row_no else None for t, end in zip(texts, taken_until)])
-    return data_rows
+            across, down = _spans(attributes) if attributes else (1, 1)
+            text = _text(content).strip() or None
+            while across and position < width:
+                texts[position], taken_until[position] = text, row_no + down
+                position, across = position + 1, across - 1
+        if has_data:
+            yield [text if end > row_no else None for text, end in zip(texts, taken_until)]
 
 
 def _headed_lists(html: str, container_class: str) -> list[tuple[str, list[str]]]:
     headings, lists = [], []
-    for cells in _contained_rows(html, container_class):
-        if header := next((cell for cell in cells if cell.name == "th"), None):
-            headings.append(re.sub("[\r\n\xa0]", "", header.text()))
-        if paragraphs := [text for cell in cells for text in _paragraphs(cell)]:
-            lists.append(paragraphs)
+    for table in _contained_tables(html, container_class):
+        for cells in map(_CELL.findall, _ROW.findall(table)):
+            if headers := [content for name, _, content in cells if name.lower() == "th"]:
+                headings.append(re.sub("[\r\n\xa0]", "", _text(headers[0])))
+            if paragraphs := [p for *_, content in cells for *_, p in _PARAGRAPH.findall(content)]:
+                lists.append([_text(paragraph) for paragraph in paragraphs])
     return list(dict(zip(headings, lists)).items())
 
 
-def _contained_rows(html: str, container_class: str) -> Iterator[list[_Cell]]:
-    open_names, is_container = [], []
-    tags = _tags(html)
-    for name, attributes, _ in tags:
-        if name == "table" and is_container and is_container[-1]:
-            yield from _rows(tags)
-        elif name.startswith("/"):
-            if name[1:] in open_names:
-                closed = open_names[::-1].index(name[1:]) + 1
+def _contained_tables(html: str, container_class: str) -> Iterator[str]:
+    open_names, is_container, position = [], [], 0
+    while tag := _TAG.search(html, position):
+        closes, name, attributes = tag[1], tag[2].lower(), tag[3]
+        position = tag.end()
+        if closes:
+            if name in open_names:
+                closed = open_names[::-1].index(name) + 1
                 del open_names[-closed:], is_container[-closed:]
-        elif name and name not in _LEAF_TAGS:
+        elif name == "table" and is_container and is_container[-1]:
+            table, position = _read_table(html, position)
+            yield table
+        elif name not in _LEAF_TAGS:
             open_names.append(name)
             is_container.append(name == "div" and _has_class(attributes, container_class))
 
 
-def _rows(tags: Iterator[_Tag]) -> list[list[_Cell]]:
-    """Read on to the end of the table just opened. A nested table is content of its cell."""
-    rows, row, cell, depth = [], None, None, 0
-    for tag in tags:
-        name = tag[0]
-        depth += (name == "table") - (name == "/table")
-        if depth < 0:
-            break
-        if depth == 0:
-            if name in ("td", "th"):
-                if row is None:
-                    rows.append(row := [])
-                row.append(cell := _Cell(name, tag[1], []))
-            elif name in ("/td", "/th"):
-                cell = None
-            elif name in _ROW_BREAKS:
-                row = cell = None
-                if name == "tr":
-                    rows.append(row := [])
-        if cell:
-            cell.content.append(tag)
-    return rows
-
-
-def _paragraphs(cell: _Cell) -> list[str]:
-    paragraphs, inside = [], False
-    for name, _, text in cell.content:
-        if name == "p":
-            paragraphs.append([])
-        inside = name == "p" or (inside and name != "/p")
-        if inside:
-            paragraphs[-1].append(text)
-    return ["".join(parts) for parts in paragraphs]
-
-
-def _tags(html: str) -> Iterator[_Tag]:
-    """The tags of a page. Comments, scripts and styles come as tags without a name."""
-    # A cell ends where the next begins anyway, and such end tags are a quarter of a table's tags.
-    parts = _MARKUP.split(html.replace("</td><td>", "<td>"))
-    names = [name.lower() if name else "" for name in parts[1::3]]
-    texts = [_decode(text) if "&" in text else text for text in parts[3::3]]
-    return zip(names, parts[2::3], texts)
-
-
-def _decode(text: str) -> str:
+def _read_table(html: str, start: int) -> tuple[str, int]:
+    """The content of the table that opens before ``start``, and where it ends.
+
+    Of a table inside it only the text remains, as content of its cell.
+    """
+    parts, depth = [], 0
+    while depth >= 0 and start < len(html):
+        tag = _TABLE_TAG.search(html, start)
+        part = html[start : tag.start() if tag else None]
+        parts.append(_TAG.sub(_only_paragraphs, part) if depth else part)
+        depth += -1 if tag and tag[1] else 1
+        start = tag.end() if tag else len(html)
+    return "".join(parts), start
+
+
+def _only_paragraphs(tag: re.Match) -> str:
+    return tag[0] if tag[2].lower() == "p" else ""
+
+
+def _text(markup: str) -> str:
+    text = _TAG.sub("", markup) if "<" in markup else markup
     try:
-        return unescape(text)
+        return unescape(text) if "&" in text else text
     except ValueError:
         # A character number with more digits than Python will convert.
         return text
@@ -174,7 +176,7 @@ def _decode(text: str) -> str:
 def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _decode("".join(spellings))
+            return _text("".join(spellings))
     return ""
 
 
@@ -184,7 +186,5 @@ def _has_class(attributes: str, wanted: str) -> bool:
 
 def _spans(attributes: str) -> tuple[int, ...]:
     """The columns and the rows that a cell covers."""
-    if not attributes:
-        return 1, 1
     found = (_SPAN.match(_attribute(attributes, name)) for name in ("colspan", "rowspan"))
     return tuple(int(digits[1]) if digits else 1 for digits in found)

@@ -43,15 +43,10 @@ def rows_of_columns(document: Column, column_keys: Sequence[str]) -> Column:
     return F.map_filter(rows, lambda _, row: row.isNotNull())
 
 
-def number_map(json_object: Column) -> Column:
-    """The text of a JSON object as a map to doubles, with null for entries that are no number.
+def json_number(value: Column) -> Column:
+    """A variant as a finite double; null unless it is a JSON number.
 
-    A cast would also accept ``"12"`` and ``true``, so each entry is judged by its JSON text.
+    A cast alone would also accept ``"12"`` and ``true``.
     """
-
-    def number(_: Column, entry: Column) -> Column:
-        return F.nullif(F.regexp_extract(F.to_json(entry), r"\A-?[0-9].*", 0), F.lit(""))
-
-    entries = F.try_variant_get(F.try_parse_json(json_object), "$", "map<string,variant>")
-    numbers = F.transform_values(entries, number).cast("map<string,double>")
-    return F.transform_values(numbers, lambda _, value: finite(value))
+    is_disguised = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~is_disguised, finite(value.try_cast("double")))

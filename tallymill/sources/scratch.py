@@ -4,9 +4,10 @@ import re
 import tempfile
 import uuid
 from functools import cache
+from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +43,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of some aggregates over all rows, from the same pass."""
+    observation = Observation()
+    observed = df.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return materialize(observed), observation.get
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tallymill-")

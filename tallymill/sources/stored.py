@@ -2,13 +2,16 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete, list_names
+from tallymill.sources.tables import local_table
 
 _WRITE_FOLDER = re.compile(r"write=([0-9]{8})-(replace|append|upsert)")
 
@@ -19,6 +22,7 @@ class _Write(NamedTuple):
     path: str
 
 
+@dataclass
 class StoredTable:
     """A table kept as numbered folders of files, one for each write.
 
@@ -28,43 +32,48 @@ class StoredTable:
     later changes. Nothing is ever deleted. There must be one writer at a time.
 
     The first write creates the table. Each write takes the declared columns by name, with null
-    for those that the rows lack, and returns the rows as it stored them. More than
-    ``compact_after`` writes in a row are folded into one replacement.
+    for those that the rows lack, and returns the rows as it stored them.
+
+    Attributes:
+        key: The columns by which an upsert replaces rows.
+        newest_by: If given, a key keeps only its row with the greatest of these columns, in
+            whatever order the rows were written.
+        start_from: A Parquet table whose rows this one holds before its first write. They are
+            read where they lie and never changed, which saves copying a large table.
+        compact_after: More than so many writes in a row are folded into one replacement.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        compact_after: int = 32,
-    ):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.schema = schema
-        self.key = list(key)
-        self.file_format = file_format
-        self.compact_after = compact_after
+    spark: SparkSession
+    folder: str
+    schema: str
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
+    start_from: str | None = None
+    file_format: str = "parquet"
+    compact_after: int = 32
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_writes())
 
     def read(self) -> DataFrame:
-        """The current rows. A table that was never written has none."""
+        """The current rows. A table that was never written has those it starts from, or none."""
         writes = self._live_writes()
-        if not writes:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan(writes)
-        if upserts := [write for write in writes[1:] if write.kind == "upsert"]:
-            latest = self._scan(upserts).groupBy(*self.key).agg(F.max("_write").alias("_since"))
-            # Packed into a struct, null keys match, and adaptive execution can split a hot key.
-            key = F.struct(*self.key).alias("_key")
-            rows = rows.select("*", key).join(latest.select(key, "_since"), "_key", "left")
-            rows = rows.where(F.col("_write") >= F.coalesce("_since", F.lit(0)))
-        return rows.drop("_key", "_since", "_write")
+        parts = [self._scan(writes)] if writes else []
+        later_writes = writes[1:]
+        if self.start_from and not any(write.kind == "replace" for write in writes):
+            first_rows = self.spark.read.schema(self.schema).parquet(self.start_from)
+            parts.append(first_rows.withColumn("_write", F.lit(0)))
+            later_writes = writes
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+
+        rows = reduce(DataFrame.union, parts)
+        if self.newest_by:
+            rows = self._keep_newest(rows)
+        elif upserts := [write for write in later_writes if write.kind == "upsert"]:
+            rows = self._drop_replaced(rows, self._scan(upserts))
+        return rows.drop("_write")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -89,6 +98,18 @@ class StoredTable:
             self.replace(self.read())
         return self.spark.read.load(path, self.file_format, self.schema)
 
+    def _keep_newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
+        ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+        return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+    def _drop_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        latest = upserted.groupBy(*self.key).agg(F.max("_write").alias("_since"))
+        # Packed into a struct, null keys match, and adaptive execution can split a hot key.
+        key = F.struct(*self.key).alias("_key")
+        rows = rows.select("*", key).join(latest.select(key, "_since"), "_key", "left")
+        return rows.where(F.col("_write") >= F.coalesce("_since", F.lit(0))).drop("_key", "_since")
+
     def _all_writes(self) -> list[_Write]:
         found = map(_WRITE_FOLDER.fullmatch, list_names(self.spark, self.folder))
         return [_Write(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in found if m]

@@ -73,4 +73,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.createDataFrame([], struct).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -56,23 +56,19 @@ def follow_tweets(feed: Feed, stop_list: StopList) -> LiveTable:
 def follow_gdp_extracts(feed: Feed) -> LiveTable:
     """Keep each country's GDP from its newest staged extract, and quarantine rejected rows.
 
-    A row is written only if it is newer than the stored one, so neither a late extract nor a
-    repeated batch can undo anything. The table itself is the state.
+    The table keeps the newest row of each country, whenever it was written, so neither a late
+    extract nor a repeated batch can undo anything. A batch therefore reads no stored row, and
+    costs the same however large the table has grown.
     """
-    key = ["dataset_id", "country"]
-    table = feed.table(_GDP_SCHEMA, *key)
+    key, version = ["dataset_id", "country"], ["saved_at", "file_id"]
+    table = replace(feed.table(_GDP_SCHEMA, *key), newest_by=version)
     quarantine = cleaning.quarantine_table(feed.spark, f"{feed.output_folder}/quarantine")
-    version = F.struct("saved_at", "file_id")
 
     def merge(files: DataFrame, _batch_id: int) -> None:
         cleaned = clean_extracts(files).persist()
         try:
             quarantine.upsert(cleaning.rejected(cleaned))
-            rows = cleaning.accepted(cleaned)
-            newest = latest_per_key(rows, key, ["saved_at", "file_id", "row_idx"])
-            stored = table.read().select(*key, version.alias("stored"))
-            is_news = F.isnull("stored") | (version > F.col("stored"))
-            table.upsert(newest.join(stored, key, "left").where(is_news))
+            table.upsert(latest_per_key(cleaning.accepted(cleaned), key, [*version, "row_idx"]))
         finally:
             cleaned.unpersist()
 

@@ -1,4 +1,6 @@
-from tallymill.sources.json_bodies import number_map, parse_document, rows_of_columns
+from pyspark.sql import functions as F
+
+from tallymill.sources.json_bodies import json_number, parse_document, rows_of_columns
 from tests.support import evaluate
 
 
@@ -28,4 +30,9 @@ def test_the_first_column_defines_the_rows(spark):
 def test_only_json_numbers_count_as_numbers(spark):
     body = '{"a": 1, "b": -2.5e1, "c": "3", "d": true, "e": null, "f": [1], "g": 1e999}'
     expected = {"a": 1.0, "b": -25.0, **dict.fromkeys("cdefg")}
-    assert evaluate(spark, number_map, [body, "[1]", None]) == [expected, None, None]
+
+    def numbers(text):
+        entries = parse_document(text).try_cast("map<string,variant>")
+        return F.transform_values(entries, lambda _, value: json_number(value))
+
+    assert evaluate(spark, numbers, [body, "[1]", None]) == [expected, None, None]
