@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any, Literal, get_args, get_origin
@@ -14,11 +15,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and then save its result or show the first rows of it."""
     arguments = vars(build_parser().parse_args(argv))
     command, save, show = (arguments.pop(name) for name in ("command", "save", "show"))
-    result = command(build_session(f"tallymill {command.__name__}"), **arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallymill").setLevel(logging.INFO)
+    try:
+        result = command(build_session(f"tallymill {command.__name__}"), **arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"tallymill: {refusal}") from refusal
     if save:
         result.write.parquet(save)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=100)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -42,7 +48,9 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
     for parameter in parameters:
         settings = _value_settings(parameter.annotation)
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(parameter.name, metavar=parameter.name.upper(), **settings)
+            choices = ", ".join(settings.get("choices", ())) or None
+            name = parameter.name
+            parser.add_argument(name, metavar=name.upper(), help=choices, **settings)
         elif parameter.default is parameter.empty:
             parser.add_argument(f"--{_dashed(parameter.name)}", required=True, **settings)
         else:

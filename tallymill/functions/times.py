@@ -52,13 +52,12 @@ def parse_iso_time(text: Column) -> Column:
 
 def parse_log_time(text: Column) -> Column:
     """A real time written like ``2024-March-05-16-30-00``, month in any case, else null."""
-    month_name = F.substring(F.substring_index(text, "-", 2), 6, 9)
+    year, month_name, *day_and_clock = _fields(text, "-", 6)
     as_written = _month_number(month_name, MONTH_NAMES)
     # Folding the case costs more than all the rest, and few lines need it.
     folded = _month_number(ascii_lower(month_name), [name.lower() for name in MONTH_NAMES])
     month = F.when(as_written > 0, as_written).otherwise(folded)
-    time = _time_at(text, month, year_at=1, day_at=-11)
-    return F.when(text.rlike(_LOG_TIME), time)
+    return _time_of(year, F.when(text.rlike(_LOG_TIME), month), day_and_clock)
 
 
 def parse_post_time(text: Column) -> Column:
@@ -66,9 +65,10 @@ def parse_post_time(text: Column) -> Column:
 
     The weekday is not checked against the date.
     """
-    month = _month_number(F.substring(text, 5, 3), [name[:3] for name in MONTH_NAMES])
-    time = _time_at(text, month, year_at=25, day_at=9)
-    return F.when(text.rlike(_POST_TIME), time)
+    spaced = F.replace(text, F.lit(":"), F.lit(" "))
+    _weekday, month_name, *day_and_clock, _zone, year = _fields(spaced, " ", 8)
+    month = _month_number(month_name, [name[:3] for name in MONTH_NAMES])
+    return _time_of(year, F.when(text.rlike(_POST_TIME), month), day_and_clock)
 
 
 def format_log_time(time: datetime) -> str:
@@ -80,12 +80,15 @@ def _month_number(name: Column, names: Sequence[str]) -> Column:
     return F.find_in_set(name, F.lit(",".join(names)))
 
 
-def _time_at(text: Column, month: Column, year_at: int, day_at: int) -> Column:
-    """Build a time whose day, hour, minute and second follow each other, two digits each.
+def _fields(text: Column, separator: str, count: int) -> list[Column]:
+    return [F.get(F.split(text, separator, count), i) for i in range(count)]
+
+
+def _time_of(year: Column, month: Column, day_and_clock: Sequence[Column]) -> Column:
+    """A time from a month's number and the digits of the other fields; null if there is none.
 
     Spark's pattern-based parsers either raise on bad text or go through the session's time
     zone, which moves times that fall into a daylight-saving gap.
     """
-    year = F.substring(text, year_at, 4).try_cast("int")
-    rest = (F.substring(text, day_at + 3 * field, 2).try_cast("int") for field in range(4))
-    return F.try_make_timestamp_ntz(year, month, *rest)
+    rest = (field.try_cast("int") for field in day_and_clock)
+    return F.try_make_timestamp_ntz(year.try_cast("int"), month, *rest)

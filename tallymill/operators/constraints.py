@@ -54,6 +54,9 @@ def check_rules(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataF
     """
     if not rules:
         raise ValueError("There are no rules to check")
+    parents = {rule.parent_table for rule in rules if isinstance(rule, ForeignKey)}
+    if unknown := sorted(parents.union(rule.table for rule in rules) - set(tables)):
+        raise ValueError(f"There is no table {', '.join(unknown)}")
     reports = []
     not_null = defaultdict(list)
     for rule in rules:

@@ -1,5 +1,6 @@
 """Joins that hold up when one key owns much of a table."""
 
+import logging
 from collections.abc import Sequence
 from typing import Literal
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from tallymill.functions.identifiers import column_named
 from tallymill.sources.scratch import materialize_with_totals
 
+_log = logging.getLogger(__name__)
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 JoinKind = Literal["inner", "left", "right", "full"]
@@ -23,7 +26,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     splits the other side's hot keys.
     """
     stored, measured = materialize_with_totals(df, size=F.sum(_row_bytes(df)))
-    return stored.hint("broadcast" if (measured["size"] or 0) <= max_bytes else "shuffle_merge")
+    size = measured["size"] or 0
+    strategy = "broadcast" if size <= max_bytes else "shuffle_merge"
+    _log.info("Joining %d bytes of %s by %s", size, ", ".join(df.columns), strategy)
+    return stored.hint(strategy)
 
 
 def look_up(df: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -21,6 +21,11 @@ from tallymill.sources.tables import local_table
 MAX_GRID_VALUE = 1e15
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that hold numbers."""
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def column_overview(df: DataFrame) -> DataFrame:
     """Name, position and type of every column, with ``n_rows`` and its ``non_null`` count."""
     filled = F.array(*(F.count(column_named(name)) for name in df.columns))
@@ -44,7 +49,7 @@ def describe(df: DataFrame) -> DataFrame:
         (F.sum(value * copies) / non_null).alias("mean_value"),
     )
 
-    numeric = [i for i, field in enumerate(df.schema) if isinstance(field.dataType, NumericType)]
+    numeric = [df.columns.index(name) for name in numeric_columns(df)]
     numbers = counts.where(F.col("position").isin(numeric) & value.isNotNull())
     squares = F.sum(F.pow(value - F.col("mean_value"), 2) * copies)
     squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(squares)
@@ -94,10 +99,18 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count (``n``) and rank (``rank_no``) the combinations that occur without a null."""
-    counts = df.groupBy(*columns).agg(F.count("*").alias("n"))
-    for name in columns:
-        counts = counts.where(F.isnotnull(name))
-    return number_rows(counts, [F.desc("n"), *columns], "rank_no")
+    values = [column_named(name) for name in columns]
+    counts = df.groupBy(*values).agg(F.count("*").alias("n"))
+    for value in values:
+        counts = counts.where(value.isNotNull())
+    return number_rows(counts, [F.desc("n"), *values], "rank_no")
+
+
+def common_headings(df: DataFrame, column: str, width: int) -> dict[Any, str]:
+    """Headings for ``crosstab``, like ``gear_4``, for a column's ``width`` commonest values."""
+    counts = df.groupBy(column_named(column).alias("value")).count().where(F.isnotnull("value"))
+    commonest = counts.orderBy(F.desc("count"), "value").take(width)
+    return {value: f"{column}_{value}" for value, _ in sorted(commonest)}
 
 
 def crosstab(
@@ -108,10 +121,10 @@ def crosstab(
     ``headings`` names the output column of each value. All remaining values share the column
     ``other``, so the width does not depend on the data.
     """
-    value = F.col(columns)
+    row, value = column_named(rows), column_named(columns)
     cells = [F.count_if(value == code).alias(heading) for code, heading in headings.items()]
     rest = F.count_if(~value.isin(list(headings))).alias(other)
-    return df.where(F.isnotnull(rows) & value.isNotNull()).groupBy(rows).agg(*cells, rest)
+    return df.where(row.isNotNull() & value.isNotNull()).groupBy(row).agg(*cells, rest)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -120,6 +133,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     The last bin holds the maximum. A constant column has one bin, and one without values has
     none. The table is read twice for all columns together: for the ranges, then for the counts.
     """
+    if not columns or bins < 1:
+        raise ValueError("A histogram needs a column and at least one bin")
     values = {name: finite(column_named(name).cast("double")) for name in columns}
     found = df.agg(*(F.array(F.min(value), F.max(value)) for value in values.values())).first()
     ranges = {name: (low, high) for name, (low, high) in zip(columns, found) if low is not None}
@@ -152,9 +167,11 @@ def grid_density(df: DataFrame, cell_sizes: Mapping[str, float]) -> DataFrame:
     ``cell_sizes`` gives the width of a cell along each column; the cell's number along it is
     ``<column>_cell``. Rows with a null, NaN or absurdly large coordinate are left out.
     """
-    for name in cell_sizes:
-        df = df.where((F.col(name) > -MAX_GRID_VALUE) & (F.col(name) < MAX_GRID_VALUE))
-    cells = (F.floor(F.col(name) / size).alias(f"{name}_cell") for name, size in cell_sizes.items())
+    cells = []
+    for name, size in cell_sizes.items():
+        value = column_named(name)
+        df = df.where((value > -MAX_GRID_VALUE) & (value < MAX_GRID_VALUE))
+        cells.append(F.floor(value / size).alias(f"{name}_cell"))
     return df.groupBy(*cells).agg(F.count("*").alias("n"))
 
 

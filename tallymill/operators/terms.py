@@ -10,7 +10,7 @@ plus a tolerance that keeps a gap equal to the limit from passing by a rounding
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +85,23 @@ def contrast_terms(terms: DataFrame, deviations: float, tolerance: float) -> Dat
     )
 
 
+def gap_statistics(terms: DataFrame, deviations: float, tolerance: float) -> DataFrame:
+    """One row for each kind of ``gap``: its mean, deviation and limit, and the terms over that."""
+    kinds = (
+        F.struct(
+            F.lit(gap).alias("gap"),
+            F.count(f"{gap}_gap").alias("shared_terms"),
+            F.avg(f"{gap}_gap").alias("mean_gap"),
+            F.stddev_pop(f"{gap}_gap").alias("std_gap"),
+            F.max(f"{gap}_limit").alias("gap_limit"),
+            F.count_if(f"over_{gap}_limit").alias("over_limit"),
+        )
+        for gap in get_args(Gap)
+    )
+    judged = _judge_gaps(terms, deviations, tolerance)
+    return judged.agg(F.array(*kinds).alias("kinds")).select(F.inline("kinds"))
+
+
 def distinctive_terms(
     terms: DataFrame, deviations: float, tolerance: float, gap: Gap = "weight"
 ) -> DataFrame:

@@ -14,13 +14,17 @@ GDP_INDICATOR = "NGDPD"
 NOT_REPORTED = -1.0
 
 
-def labelled_series(files: DataFrame, indicator: str = GDP_INDICATOR) -> DataFrame:
+def labelled_series(
+    files: DataFrame, indicator: str = GDP_INDICATOR, skipped: DataFrame | None = None
+) -> DataFrame:
     """Each dataset's ``code``, ``country`` and ``by_year`` map, from its newest responses.
 
     Codes without a label stand for groups of countries, and are dropped. A dataset's two
     responses meet before they are unpacked, so the many rows inside them are never shuffled.
+    The responses of the datasets in ``skipped`` are not parsed.
     """
-    responses = _newest(files, API_VALUES).join(_newest(files, API_COUNTRIES), "dataset_id")
+    values = newest_downloads(files, API_VALUES, skipped).alias(API_VALUES)
+    countries = newest_downloads(files, API_COUNTRIES).alias(API_COUNTRIES)
     labels = _by_code(API_COUNTRIES, "$.countries", "struct<label:string>")
     series = _by_code(API_VALUES, f'$.values["{indicator}"]', "map<string,variant>")
     # A code that is listed without years must stay apart from one that is not listed.
@@ -30,15 +34,15 @@ def labelled_series(files: DataFrame, indicator: str = GDP_INDICATOR) -> DataFra
         return F.struct(code.alias("code"), named["label"].alias("country"), years.alias("by_year"))
 
     entries = F.inline(F.map_values(F.map_zip_with(labels, series, pair)))
-    rows = responses.select("dataset_id", entries)
+    rows = values.join(countries, "dataset_id").select("dataset_id", entries)
     return rows.where(F.isnotnull("country") & F.isnotnull("by_year"))
 
 
-def yearly_values(files: DataFrame) -> DataFrame:
+def yearly_values(files: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
     """One row for each labelled code and listed year. An entry that is no number is null."""
     entries = F.explode("by_year").alias("year_key", "entry")
     return (
-        labelled_series(files)
+        labelled_series(files, skipped=skipped)
         .select("dataset_id", "code", "country", entries)
         .where(F.col("year_key").rlike(r"\A[0-9]{4}\z"))
         .select(
@@ -62,10 +66,6 @@ def year_report(files: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _newest(files: DataFrame, kind: str) -> DataFrame:
-    """Each dataset's newest response of a kind, in a column named after the kind."""
-    return newest_downloads(files, kind).select("dataset_id", F.col("body").alias(kind))
-
-
 def _by_code(kind: str, path: str, entry_type: str) -> Column:
-    return F.try_variant_get(parse_document(F.col(kind)), path, f"map<string,{entry_type}>")
+    document = parse_document(F.col(f"{kind}.body"))
+    return F.try_variant_get(document, path, f"map<string,{entry_type}>")

@@ -15,24 +15,31 @@ from tallymill.plans.runlog.writer import RunLogger
 from tallymill.sources.scratch import materialize
 
 
-def extract(store: GdpStore, files: DataFrame) -> None:
-    """Stage the uncleaned table of each dataset's newest GDP page as JSON Lines."""
-    store.stage.replace(pages.gdp_table_rows(newest_downloads(files, GDP_PAGE)))
+def extract(store: GdpStore, files: DataFrame, skipped: DataFrame | None = None) -> None:
+    """Stage the uncleaned table of each dataset's newest GDP page as JSON Lines.
+
+    The pages of the datasets in ``skipped`` are not parsed.
+    """
+    store.stage.replace(pages.gdp_table_rows(newest_downloads(files, GDP_PAGE, skipped)))
 
 
-def transform(store: GdpStore) -> DataFrame:
-    """Clean the stage, quarantine the rejected rows and return the others. Reads no page."""
+def transform(store: GdpStore, is_whole: bool = True) -> DataFrame:
+    """Clean the stage, quarantine the rejected rows and return the others. Reads no page.
+
+    If the stage holds only some datasets, the quarantine keeps what earlier runs put there.
+    """
     if not store.stage.exists():
         raise FileNotFoundError(f"Nothing has been staged in {store.stage.folder}")
     cleaned = cleaning.clean_rows(store.stage.read())
-    store.quarantine.replace(cleaning.rejected(cleaned))
+    quarantine = store.quarantine.replace if is_whole else store.quarantine.upsert
+    quarantine(cleaning.rejected(cleaned))
     return cleaning.accepted(cleaned)
 
 
 def load_missing_regions(store: GdpStore, files: DataFrame) -> None:
     """Store the newest region page of each dataset that has no regions yet."""
-    wanted = without_match(files, store.regions.read(), ["dataset_id"])
-    store.regions.append(pages.region_list_members(newest_downloads(wanted, REGION_PAGE)))
+    wanted = newest_downloads(files, REGION_PAGE, skipped=store.regions.read())
+    store.regions.append(pages.region_list_members(wanted))
 
 
 def run(store: GdpStore, files: DataFrame, from_stage: bool = False) -> DataFrame:
@@ -54,7 +61,17 @@ def run(store: GdpStore, files: DataFrame, from_stage: bool = False) -> DataFram
 
 
 def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
-    """Reload the stale datasets, and return the GDP table with the ``origin`` of each row.
+    """``reload_stale``, and then the GDP table with the ``origin`` of each row.
+
+    That is ``fresh``, ``reloaded``, or ``stale_kept`` for a stale dataset with nothing to load.
+    """
+    origins = reload_stale(store, files, as_of)
+    served = look_up(store.current.read().drop("file_id"), origins, ["dataset_id"], "left")
+    return served.fillna({"origin": "stale_kept"})
+
+
+def reload_stale(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
+    """Reload the stale datasets. Returns those now up to date, as ``fresh`` or ``reloaded``.
 
     A stale dataset whose newest page gives no row keeps its old rows and stays stale. The new
     rows are stored in one write and only then logged, so after a stop the same call does
@@ -63,18 +80,14 @@ def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     fresh = materialize(freshness(store.log.read(), as_of).where("is_fresh").select("dataset_id"))
     logger = RunLogger(store.log, without_match(_with_page(files), fresh, ["dataset_id"]), as_of)
     logger.begin(EXTRACT)
-    extract(store, without_match(files, fresh, ["dataset_id"]))
+    extract(store, files, skipped=fresh)
     logger.begin(TRANSFORM)
-    rows = transform(store)
+    rows = transform(store, is_whole=False)
     logger.begin(LOAD)
     loaded = store.current.upsert(rows)
     logger.finish(succeeded=loaded)
-
-    origins = fresh.withColumn("origin", F.lit("fresh")).union(
-        loaded.select("dataset_id", F.lit("reloaded")).distinct()
-    )
-    served = look_up(store.current.read().drop("file_id"), origins, ["dataset_id"], "left")
-    return served.fillna({"origin": "stale_kept"})
+    reloaded = loaded.select("dataset_id", F.lit("reloaded")).distinct()
+    return fresh.withColumn("origin", F.lit("fresh")).union(reloaded)
 
 
 def report_from_pages(files: DataFrame) -> DataFrame:

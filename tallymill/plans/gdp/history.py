@@ -27,14 +27,19 @@ def archive_stale(
     Run it before ``etl.refresh``. Returns the whole history, with the ``outcome`` of each row.
     Only the archived rows are written, and archiving again changes no value.
     """
-    releases = (
-        freshness(log, as_of)
-        .where(~F.col("is_fresh") & F.isnotnull("loaded_at"))
-        .select("dataset_id", F.col("release_period").alias("period_key"))
-    )
-    archived = look_up(_one_value_per_country(current), releases, _DATASET)
     earlier = history.read()
-    return upsert(earlier, history.upsert(archived), HISTORY_KEY)
+    return upsert(earlier, archive(history, current, stale_releases(log, as_of)), HISTORY_KEY)
+
+
+def stale_releases(log: DataFrame, as_of: date) -> DataFrame:
+    """The datasets whose last load is no longer fresh, and the ``period_key`` of its release."""
+    stale = freshness(log, as_of).where(~F.col("is_fresh") & F.isnotnull("loaded_at"))
+    return stale.select("dataset_id", F.col("release_period").alias("period_key"))
+
+
+def archive(history: StoredTable, current: DataFrame, releases: DataFrame) -> DataFrame:
+    """Upsert the current values of some datasets under their ``period_key``, and return them."""
+    return history.upsert(look_up(_one_value_per_country(current), releases, _DATASET))
 
 
 def add_missing_countries(history: StoredTable, current: DataFrame, period: str) -> DataFrame:
@@ -73,7 +78,7 @@ def serve_period(
     countries = past.select(*_COUNTRY).union(current.select(*_COUNTRY))
     wanted = without_match(countries.distinct(), stored, _DATASET)
     values = (
-        yearly_values(without_match(files, stored, _DATASET))
+        yearly_values(files, skipped=stored)
         .where(F.col("gdp_year") == int(year))
         .groupBy(*_COUNTRY)
         .agg(round_hundredths(F.max_by(GDP, "code")).alias(GDP))

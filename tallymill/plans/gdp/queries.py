@@ -6,7 +6,7 @@ stays as it is.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports, wide
+from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports, update, wide
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, downloads
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.queries import AS_OF
@@ -83,6 +83,16 @@ def gdp_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.serve_period(*_history_and_current(spark, data_dir), files, "2020")
 
 
+def gdp_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and reload what is stale on 15 January 2025; return both rankings of the store."""
+    return update.rankings(_store(spark, data_dir), _files(spark, data_dir), AS_OF)
+
+
+def gdp_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both rankings for the year 2020, which is loaded first where the history lacks it."""
+    return update.rankings(_store(spark, data_dir), _files(spark, data_dir), AS_OF, "2020")
+
+
 def gdp_history_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to release 2024-1 the current countries that it lacks."""
     return history.add_missing_countries(*_history_and_current(spark, data_dir), "2024-1")

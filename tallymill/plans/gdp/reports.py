@@ -72,8 +72,9 @@ def both_reports(economies: DataFrame, members: DataFrame) -> DataFrame:
     countries = _at_least(economies, LARGE_ECONOMY).select(
         "dataset_id", F.lit("over_100").alias("report"), "country", GDP, "row_idx"
     )
+    gaps_as_zero = economies.withColumn(GDP, F.coalesce(finite(F.col(GDP)), F.lit(0.0)))
     regions = (
-        region_leaders(economies.fillna({GDP: 0.0}), members)
+        region_leaders(gaps_as_zero, members)
         .groupBy(*_REGION)
         .agg(decimal_mean(F.col(GDP), F.bround).alias(GDP))
         .select("dataset_id", F.lit("region_top5"), "region_name", GDP, F.lit(0))

@@ -33,9 +33,13 @@ def downloads(files: DataFrame, kind: str) -> DataFrame:
     return fetched.select("dataset_id", "file_id", "saved_at", "body")
 
 
-def newest_downloads(files: DataFrame, kind: str) -> DataFrame:
-    """Each dataset's newest successful download of a kind.
+def newest_downloads(files: DataFrame, kind: str, skipped: DataFrame | None = None) -> DataFrame:
+    """The newest successful download of a kind, for each dataset without a row in ``skipped``.
 
-    The choice is made before any body is parsed, so older files are no fallback.
+    The choice is made before any body is parsed, so older files are no fallback. Datasets are
+    skipped after it, when each has one row, so that the bodies are shuffled only once.
     """
-    return latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"])
+    newest = latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"])
+    if skipped is None:
+        return newest
+    return newest.join(skipped.select("dataset_id").distinct(), "dataset_id", "left_anti")

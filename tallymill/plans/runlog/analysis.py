@@ -77,6 +77,18 @@ def restart_points(log: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_loads(log: DataFrame) -> DataFrame:
+    """The datasets that have started a load since they last finished one."""
+    started, finished = (_last_line(is_event(status, LOAD)) for status in (STARTED, FINISHED))
+    return (
+        parse_lines(log.where(F.col("log_line").contains(LOAD)))
+        .groupBy("dataset_id")
+        .agg(F.coalesce(started > finished, started.isNotNull()).alias("is_unfinished"))
+        .where("is_unfinished")
+        .select("dataset_id")
+    )
+
+
 def step_durations(log: DataFrame) -> DataFrame:
     """Every start of a step, with its end if that is the step's next line in the dataset."""
     status = F.col("status")

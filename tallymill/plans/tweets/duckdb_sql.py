@@ -90,6 +90,14 @@ SELECT *,
            AS over_weight_limit
 FROM shared"""
 
+GAP_STATISTICS = f"""
+SELECT gap, count(size) AS shared_terms, avg(size) AS mean_gap, stddev_pop(size) AS std_gap,
+       mean_gap + 2 * std_gap + 1e-12 AS gap_limit, count(*) FILTER (stands_out) AS over_limit
+FROM (SELECT unnest(['weight', 'count']) AS gap, unnest([weight_gap, count_gap]) AS size,
+             unnest([over_weight_limit, over_count_limit]) AS stands_out
+      FROM ({TERM_CONTRAST}))
+GROUP BY 1"""
+
 
 def distinctive_top_terms(gap: str) -> str:
     """The top terms that remain when shared ones are judged by ``weight`` or by ``count``."""

@@ -55,6 +55,11 @@ def tweet_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.term_contrast(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def tweet_gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many terms the sentiments share, how far apart they use them, and how many stand out."""
+    return vocabulary.gap_statistics(_tweets(spark, data_dir), _stop_list(spark, data_dir))
+
+
 def tweet_terms_by_count_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sentiment's 200 most frequent terms, without those whose raw counts are alike."""
     tweets, stop_list = _tweets(spark, data_dir), _stop_list(spark, data_dir)

@@ -1,6 +1,7 @@
 """What positive and negative tweets say, and how they differ."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.sentiment import NEGATIVE, POLARITY, POSITIVE, polarity_sentiment
@@ -11,6 +12,8 @@ from tallymill.operators.partitioning import spread
 from tallymill.operators.phrases import count_entries
 from tallymill.operators.sketches import distinct_sketch, merger
 from tallymill.operators.tokens import StopList
+from tallymill.sources.tables import local_table
+from tallymill.sources.text_files import read_lines
 
 # A shared term sets the sentiments apart if its gap is this many deviations above the mean gap.
 DEVIATIONS = 2.0
@@ -22,6 +25,14 @@ def english_stop_list(stop_words: DataFrame) -> StopList:
     return StopList(stop_words.where(F.col("list_name") == "en"), fold_case=True)
 
 
+def read_stop_list(spark: SparkSession, path: str | None = None) -> StopList:
+    """The lower-case words of a text file, one on each line, or else Spark's English list."""
+    if path:
+        return StopList(read_lines(spark, path, "word"), fold_case=True)
+    english = StopWordsRemover.loadDefaultStopWords("english")
+    return StopList(local_table(spark, zip(english), "word string"), fold_case=True)
+
+
 def term_counts(tweets: DataFrame, stop_list: StopList) -> DataFrame:
     """The term table of the positive and the negative tweets. Works on streams too.
 
@@ -43,6 +54,13 @@ def term_contrast(
     return terms.contrast_terms(_occurrences(tweets, stop_list), deviations, _TOLERANCE)
 
 
+def gap_statistics(
+    tweets: DataFrame, stop_list: StopList, deviations: float = DEVIATIONS
+) -> DataFrame:
+    """How large the gaps of the shared terms are, which helps to choose ``deviations``."""
+    return terms.gap_statistics(_occurrences(tweets, stop_list), deviations, _TOLERANCE)
+
+
 def distinctive_top_terms(
     tweets: DataFrame,
     stop_list: StopList,

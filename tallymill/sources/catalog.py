@@ -7,6 +7,7 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.identifiers import quoted
+from tallymill.sources.files import list_names
 from tallymill.sources.scratch import scratch_folder, unique_name
 
 IfExists = Literal["replace", "fail", "ignore"]
@@ -34,6 +35,16 @@ def run_script(
     return results[-1]
 
 
+def register_folder(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Make every ``<name>.parquet`` of a folder a view for SQL, and return them by name."""
+    tables = {}
+    for entry in list_names(spark, data_dir, "*.parquet"):
+        name = entry.removesuffix(".parquet")
+        tables[name] = spark.read.parquet(f"{data_dir}/{entry}")
+        tables[name].createOrReplaceTempView(quoted(name))
+    return tables
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database whose tables lie under ``location``, unless it exists."""
     statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :location"

@@ -31,9 +31,9 @@ _HIDDEN = (
 _LEAF_TAGS = frozenset("area base br col embed hr img input link meta p source track wbr".split())
 
 
-def _element(names: str, ended_by: str) -> str:
-    """A pattern for an element's name, its attributes, and its content up to certain tags."""
-    return f"<({names}){_NAME_END}({_ATTRIBUTES})>?({_up_to(ended_by)})"
+def _element(names: str) -> str:
+    """A pattern for an element's name, its attributes, and its content up to the next such tag."""
+    return f"<({names})(?:>|{_NAME_END}({_ATTRIBUTES})>?)([^<]*+(?=<td>)|{_up_to(names)})"
 
 
 def _up_to(names: str) -> str:
@@ -44,8 +44,8 @@ _FLAGS = re.ASCII | re.IGNORECASE
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?", _FLAGS)
 _TABLE_TAG = re.compile(f"<(/?)table{_NAME_END}({_ATTRIBUTES})>?", _FLAGS)
 _ROW = re.compile(f"<t[rdh]{_NAME_END}{_up_to(_ROW_TAGS)}", _FLAGS)
-_CELL = re.compile(_element("td|th", ended_by="td|th"), _FLAGS)
-_PARAGRAPH = re.compile(_element("p", ended_by="p"), _FLAGS)
+_CELL = re.compile(_element("t[dh]"), _FLAGS)
+_PARAGRAPH = re.compile(_element("p"), _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
 
@@ -75,9 +75,13 @@ def headed_lists(page: Column, container_class: str) -> Column:
 def _keep_tags(page: Column, names: str) -> Column:
     """A page's text with only the named tags, and with its commonest entity decoded."""
     # A kept tag is matched too if an attribute holds a "<", so that this opens nothing.
-    kept = rf"(?=(?:{names})\s[^<>]*+<)(?<=(<))({_ATTRIBUTES})"
-    dropped = f"(?!/?(?:{names}){_NAME_END})/?[a-z]{_ATTRIBUTES}>?"
-    stripped = F.regexp_replace(page, f"(?is)<(?:{'|'.join([*_HIDDEN, dropped, kept])})", "$1$2")
+    kept = rf"(?=[a-z][^<>]*+<)(?<=(<))({_ATTRIBUTES})"
+    dropped = f"/?+(?!(?:{names}){_NAME_END})[a-z]{_ATTRIBUTES}>?"
+    # Most tags are bare cells and rows. A cell ends where the next begins anyway, so many of
+    # them can simply go, and the pattern rules the others out first.
+    shortened = F.replace(page, F.lit("</td><td>"), F.lit("<td>"))
+    markup = f"<(?!/?t[dr]>)(?is:{'|'.join([*_HIDDEN, dropped, kept])})"
+    stripped = F.regexp_replace(shortened, markup, "$1$2")
     return F.replace(stripped, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
 
 

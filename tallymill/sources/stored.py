@@ -1,5 +1,6 @@
 """Tables that jobs change, and that stay readable if a job stops halfway."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete, list_names
 from tallymill.sources.tables import local_table
 
+_log = logging.getLogger(__name__)
+
 _WRITE_FOLDER = re.compile(r"write=([0-9]{8})-(replace|append|upsert)")
 
 
@@ -94,6 +97,7 @@ class StoredTable:
         conformed = rows.to(StructType.fromDDL(self.schema))
         path = f"{self.folder}/write={number:08d}-{kind}"
         conformed.write.options(**MARK_WHEN_COMPLETE).save(path, self.file_format)
+        _log.info("Wrote %s", path)
         if kind != "replace" and len(self._live_writes()) > self.compact_after:
             self.replace(self.read())
         return self.spark.read.load(path, self.file_format, self.schema)

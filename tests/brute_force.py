@@ -1,5 +1,6 @@
 """Slow, plain versions of the page and text rules, written without Spark."""
 
+import math
 import re
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -116,20 +117,33 @@ def loaded_rows(files: list[dict]) -> list[tuple]:
     return loaded
 
 
+def listed_members(files: list[dict]) -> list[tuple]:
+    """Dataset, region and country of every entry on the newest region pages."""
+    return [
+        (page["dataset_id"], region, country)
+        for page in newest(files, "region_page")
+        for region, _, country in page_members(page["body"])
+    ]
+
+
 def both_reports(files: list[dict]) -> list[tuple]:
-    values, entries = defaultdict(list), defaultdict(list)
-    for dataset, _, _, country, billions in loaded_rows(files):
-        values[dataset, country].append(billions or 0.0)
-        if (billions or 0) >= 100:
+    economies = [(dataset, *entry) for dataset, _, _, *entry in loaded_rows(files)]
+    return rankings(economies, listed_members(files))
+
+
+def rankings(economies: list[tuple], members: list[tuple]) -> list[tuple]:
+    values, regions, entries = defaultdict(list), defaultdict(list), defaultdict(list)
+    for dataset, country, billions in economies:
+        billions = billions if billions and math.isfinite(billions) else 0.0
+        values[dataset, country].append(billions)
+        if billions >= 100:
             entries[dataset, "over_100"].append((-billions, country))
-    for page in newest(files, "region_page"):
-        regions = defaultdict(list)
-        for region, _, country in page_members(page["body"]):
-            regions[region] += values[page["dataset_id"], country]
-        for region, matched in regions.items():
-            if top := [Decimal(repr(value)) for value in sorted(matched)[-5:]]:
-                mean = (sum(top) / len(top)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
-                entries[page["dataset_id"], "region_top5"].append((-float(mean), region))
+    for dataset, region, country in members:
+        regions[dataset, region] += values[dataset, country]
+    for (dataset, region), matched in regions.items():
+        if top := [Decimal(repr(value)) for value in sorted(matched)[-5:]]:
+            mean = (sum(top) / len(top)).quantize(Decimal("0.01"), ROUND_HALF_EVEN)
+            entries[dataset, "region_top5"].append((-float(mean), region))
     return [
         (*report, rank, name, -negated)
         for report, listed in entries.items()

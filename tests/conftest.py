@@ -9,7 +9,10 @@ from tests.damage import write_damaged_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, where time-zone mistakes would show."""
+    """A session in a zone with daylight saving, where time-zone mistakes would show.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "4g",
@@ -18,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
-    session = build_session("tallymill-tests", "local[*]", settings)
+    session = build_session("tallymill-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

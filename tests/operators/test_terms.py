@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators import terms
 from tallymill.operators.phrases import count_entries
@@ -33,6 +34,24 @@ def test_nothing_is_removed_without_shared_terms(spark):
     assert_rows(remaining, [("positive", "a", 2, 1.0), ("positive", "b", 1, 0.5)])
 
 
+def test_gap_statistics_count_each_shared_term_once(spark):
+    spread = math.sqrt(12)
+    assert_rows(
+        terms.gap_statistics(term_table(spark, COUNTS), deviations=1, tolerance=0),
+        [
+            ("count", 4, 2.0, spread, 2 + spread, 1),
+            ("weight", 4, 0.2, spread / 10, 0.2 + spread / 10, 1),
+        ],
+    )
+
+
+def test_lists_are_cut_before_they_are_compared(spark):
+    table = term_table(spark, COUNTS).withColumn("app", F.lit(1))
+    for size, kept in ((3, ["so"]), (5, ["dd", "dd", "so", "up"])):
+        remaining = terms.distinctive_lists(table, size, 1, 1e-9, ["app"])
+        assert_rows(remaining.select("term"), zip(kept))
+
+
 def test_exclusive_terms_compare_the_cut_lists(spark):
     counts = {"positive": {"b": 4, "a": 2, "z": 2}, "negative": {"b": 9, "c": 3, "a": 1}}
     exclusive = terms.exclusive_terms(terms.top_terms(term_table(spark, counts), size=2))

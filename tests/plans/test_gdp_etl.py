@@ -4,11 +4,12 @@ from unittest.mock import patch
 
 import pytest
 
-from tallymill.plans.gdp import etl
+from tallymill.plans.gdp import etl, update
 from tallymill.plans.gdp.saved_files import gather_files
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.analysis import restart_points
 from tallymill.plans.runlog.lines import parse_lines
+from tallymill.plans.runlog.writer import RunLogger
 from tallymill.sources.tables import SCHEMAS, local_table
 from tests.gdp_files import gdp_page, region_page, saved
 from tests.support import assert_rows, table_of
@@ -129,3 +130,25 @@ def test_a_refresh_that_stops_in_the_load_keeps_the_old_rows(filled_store, files
             etl.refresh(filled_store, files, AS_OF)
     assert_rows(filled_store.current.read().drop("file_id"), OLD_ROWS)
     assert_rows(etl.refresh(filled_store, files, AS_OF), REFRESHED)
+
+
+def test_a_refresh_keeps_the_rows_that_earlier_runs_quarantined(filled_store, files):
+    for _ in range(2):
+        etl.refresh(filled_store, files, AS_OF)
+        assert_rows(filled_store.quarantine.read().select("file_id", "row_idx"), [(1, 2), (1, 3)])
+
+
+def test_an_update_fills_an_empty_store_and_ranks_it(store, files):
+    expected = [(1, "region_top5", 1, "North", 1.01), (2, "region_top5", 1, "South", 2.0)]
+    assert_rows(update.rankings(store, files, AS_OF), expected)
+    assert_rows(store.history.read(), [])
+
+
+def test_rows_that_were_stored_but_not_logged_never_reach_the_old_release(filled_store, files):
+    with patch.object(RunLogger, "finish", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            update.archive_and_refresh(filled_store, files, AS_OF)
+    update.archive_and_refresh(filled_store, files, AS_OF)
+    archived = [(1, "Old", "2030-1", 1.0), (1, "Old too", "2030-1", 1.0)]
+    assert_rows(filled_store.history.read(), archived)
+    assert_rows(filled_store.current.read().drop("file_id"), [row[:-1] for row in REFRESHED])

@@ -40,7 +40,7 @@ def test_both_reports(spark, data_dir, files):
     assert_rows(queries.gdp_report_job(spark, data_dir), brute_force.both_reports(files))
 
 
-def test_refreshed_table(spark, data_dir, files):
+def refreshed_rows(data_dir, files):
     last_load = {}
     for line in sorted(records(data_dir, "run_log"), key=lambda line: line["line_id"]):
         time, *event = (field.strip(" ") for field in line["log_line"].split(","))
@@ -61,4 +61,26 @@ def test_refreshed_table(spark, data_dir, files):
         for row in records(data_dir, "gdp_current")
         if row["dataset_id"] not in reloaded
     ]
-    assert_rows(queries.gdp_refresh_job(spark, data_dir), expected)
+    return expected
+
+
+def stored_members(data_dir, files):
+    stored = [tuple(row.values()) for row in records(data_dir, "region_members")]
+    known = {dataset for dataset, _, _ in stored}
+    return stored + [entry for entry in brute_force.listed_members(files) if entry[0] not in known]
+
+
+def test_refreshed_table(spark, data_dir, files):
+    assert_rows(queries.gdp_refresh_job(spark, data_dir), refreshed_rows(data_dir, files))
+
+
+def test_rankings_after_an_update(spark, data_dir, files):
+    economies = [(dataset, *entry) for dataset, _, *entry, _ in refreshed_rows(data_dir, files)]
+    expected = brute_force.rankings(economies, stored_members(data_dir, files))
+    assert_rows(queries.gdp_update_job(spark, data_dir), expected)
+
+
+def test_rankings_of_a_past_year(spark, data_dir, files):
+    economies = [row[:3] for row in queries.gdp_backfill_job(spark, data_dir).collect()]
+    expected = brute_force.rankings(economies, stored_members(data_dir, files))
+    assert_rows(queries.gdp_period_report_job(spark, data_dir), expected)

@@ -63,3 +63,14 @@ def test_a_run_resumes_at_its_first_unfinished_step(log):
 def test_a_start_is_paired_only_with_the_very_next_line_of_its_step(log):
     durations = analysis.step_durations(log).select("line_id", "duration_seconds")
     assert_rows(durations, [(2 * 10**6, None), (3 * 10**6, -4)])
+
+
+def test_a_load_is_unfinished_until_a_later_line_ends_it(spark):
+    statuses = {1: "Started", 2: "Started Finished", 3: "Finished Started", 4: "Finished", 5: "?"}
+    events = ((dataset, status) for dataset in statuses for status in statuses[dataset].split())
+    lines = [
+        (line_id, dataset, f"2024-July-02-00-00-00, {status}, do_Load")
+        for line_id, (dataset, status) in enumerate(events)
+    ]
+    unfinished = analysis.unfinished_loads(local_table(spark, lines, SCHEMAS["run_log"]))
+    assert_rows(unfinished, [(1,), (3,)])

@@ -31,6 +31,14 @@ TABLE_CASES = {
     f"{TABLE}<td colspan=wide>a<td colspan=999999999999>b": [["a", "b", "b"]],
     f"{TABLE}<tr><td>a<table><tr><td>b</td></tr></table>c<td>d</table><td>e": [["abc", "d", None]],
     f'{TABLE}<td title="x > y">1 < 2</td>stray<td>&lt;td&gt;': [["1 < 2", "<td>", None]],
+    f'{TABLE}<td title="<!--">a<td><a title="<td>">b</a><td>c<tdx>d': [["a", "b", "cd"]],
+    f"{TABLE}<tr><td rowspan=2>a<tr></tr><tr><td>b</tbody><td>c": [
+        ["a", None, None],
+        ["b", None, None],
+        ["c", None, None],
+    ],
+    f"{TABLE}<td>&amp;nbsp;<td>&apos;&#x2014;&eacute;": [["&nbsp;", "'—é", None]],
+    f"<table><tr><td>layout{TABLE}<td>inner</table><td>outer": [["inner", None, None]],
     f"{TABLE}</table>{TABLE}<td>second": [],
     "<table class=wanted-not data-class=wanted title='class=wanted'><td>a": [],
     "": [],
@@ -49,6 +57,7 @@ LIST_CASES = {
     ],
     f"{BOX}<table><tr><th>A<td><p>old<tr><th>A<td><p>new<tr><th>A": [("A", ["new"])],
     f"{BOX}<div><table><tr><th>A<td><p>deep</table></div><table><tr><th>B<td><p>1": [("B", ["1"])],
+    f"<table><td>{BOX}<table><th>A<td><table><td><p>in</p></table><p>out": [("A", ["in", "out"])],
     f"{BOX}</div><table><tr><th>A<td><p>outside": [],
     None: [],
 }

@@ -74,3 +74,23 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, rows, tmp_path):
 def test_upsert_needs_a_key(spark, rows, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         StoredTable(spark, str(tmp_path), SCHEMA).upsert(rows())
+
+
+def test_a_table_starts_from_another_without_copying_or_changing_it(spark, rows, tmp_path):
+    first, folder = str(tmp_path / "first"), str(tmp_path / "table")
+    rows(("a", 1), ("b", 2)).write.parquet(first)
+    table = StoredTable(spark, folder, SCHEMA, ["k"], start_from=first)
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+    table.upsert(rows(("a", 3)))
+    assert_rows(table.read(), [("a", 3), ("b", 2)])
+    assert_rows(StoredTable(spark, folder, SCHEMA).read(), [("a", 3)])
+    table.replace(rows(("c", 4)))
+    assert_rows(table.read(), [("c", 4)])
+    assert_rows(spark.read.parquet(first), [("a", 1), ("b", 2)])
+
+
+def test_the_newest_row_wins_whenever_it_was_written(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["k"], newest_by=["v"], compact_after=2)
+    for written in ([("a", 5), (None, 1)], [("a", 5)], [("a", 4), (None, 2)], [("a", 3), ("b", 0)]):
+        table.upsert(rows(*written))
+    assert_rows(table.read(), [("a", 5), (None, 2), ("b", 0)])

@@ -1,13 +1,18 @@
 import shlex
 import shutil
+from pathlib import Path
+from typing import get_args
 
 import pytest
 
 from tallymill import cli
 from tallymill.commands import COMMANDS
+from tallymill.commands.gdp import StoredReport
 from tallymill.plans.tweets.export import write_export
 from tallymill.sources.tables import read_table, table_path
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 # Sessions at the command line. Later commands of a session use what earlier ones stored.
 SESSIONS = {
     "trips": [
@@ -24,6 +29,8 @@ SESSIONS = {
         "gdp-refresh {files} {out} --as-of 2025-01-15",
         "gdp-period {files} {out} --period 2023",
         "gdp-etl {files} {out}",
+        "gdp-update {files} {out} --as-of 2025-01-15 --period 2021-1",
+        *(f"gdp-show {{out}} {report} --top 3" for report in get_args(StoredReport)),
         "gdp-report {files}",
         "gdp-api-report {files} --year 2024",
     ],
@@ -31,6 +38,7 @@ SESSIONS = {
         "tweet-load {given}/export {out}/table",
         "tweet-terms {given}/export --size 10 --gap count --deviations 1.5",
         "tweet-exclusive-terms {given}/export --stop-words {given}/stop.txt",
+        "tweet-weights {given}/export --term :) XD",
         "tweet-cloud {given}/export",
         "tweet-train {given}/export {out}/model",
         "tweet-score {given}/export {out}/model",
@@ -38,10 +46,22 @@ SESSIONS = {
     "texts": [
         "review-terms {data}/app_reviews.parquet {given}/stop.txt --brand one two",
         "word-count {given}/export {out}",
+        "frequent-words {given}/export --min-share 0.01",
         "merge-counts {out}/counts",
     ],
     "tables": [
         "csv-profile {given}/cars.csv --first-column model --no-multiline",
+        "head-tail {data}/trade_orders.parquet order_id --rows 2 --read parquet",
+        "distinct-counts {given}/cars.csv",
+        "value-counts {given}/cars.csv --columns mpg",
+        "crosstab {data}/taxi_trips.parquet vendorid ratecodeid --width 3 --read parquet",
+        "histograms {given}/cars.csv --bins 4",
+        "correlations {data}/part.parquet --read parquet",
+        "density {data}/part.parquet p_size p_retailprice --y-step 50 --read parquet",
+        "check {data} {examples}/rules.toml",
+        "change-customers {data} {out}/customers {examples}/customer_changes.toml",
+        "sql {data} {examples}/busy_employees.sql --bind country=Veldoria",
+        "list-queries",
         "trade-load {data} cli_trade {out}/database",
         "sql {data} {given}/script.sql --bind country=Veldoria",
         "query trip_totals {data}",
@@ -81,8 +101,9 @@ def given(spark, small_data_dir, tmp_path_factory):
 @pytest.mark.parametrize("session", SESSIONS)
 def test_commands_run_and_save_their_result(spark, small_data_dir, given, tmp_path, session):
     files = table_path(small_data_dir, "gdp_source_files")
+    places = {"given": given, "examples": EXAMPLES, "out": tmp_path / "out"}
     for number, line in enumerate(SESSIONS[session]):
-        line = line.format(data=small_data_dir, files=files, given=given, out=tmp_path / "out")
+        line = line.format(data=small_data_dir, files=files, **places)
         result = str(tmp_path / f"result{number}")
         cli.main([*shlex.split(line), "--save", result])
         assert not spark.read.parquet(result).isEmpty(), line

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tallymill.commands import ready_made_queries
+from tallymill.registry import ready_made_queries
 from tallymill.sources.tables import SCHEMAS, table_path
 from tests.support import plan_of
 
@@ -28,6 +28,7 @@ ROWS_WITHOUT_INPUT = {
     "trade_load_job": 20,
     "trip_fare_model": 1,
     "trip_totals": 1,
+    "tweet_gap_statistics": 2,
 }
 
 

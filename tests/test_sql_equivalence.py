@@ -59,6 +59,7 @@ SQL_OF_QUERY = {
     tweets.tweet_term_weights: tweets_sql.TERM_WEIGHTS,
     tweets.tweet_top_terms: tweets_sql.TOP_TERMS,
     tweets.tweet_term_contrast: tweets_sql.TERM_CONTRAST,
+    tweets.tweet_gap_statistics: tweets_sql.GAP_STATISTICS,
     tweets.tweet_terms_by_count_gap: tweets_sql.TOP_TERMS_BY_COUNT_GAP,
     tweets.custom_text_function: tweets_sql.SHORTENED_RUNS,
     tweets.tweet_mentions: tweets_sql.MENTIONS,
