@@ -19,17 +19,31 @@ WIDE_PERIODS = ("2020", "2021", "2022-1", "2022-2", "2023-1", "2023-2", "2024-1"
 
 
 def gdp_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw cells of the GDP table on every saved page."""
+    """The raw cells of the GDP table on every saved page.
+
+    One row for each ``file_id`` and ``row_idx``, where row 0 is the total. The country and each
+    source's forecast and year keep their footnotes and commas, so that the cleaning can be
+    checked against them.
+    """
     return pages.gdp_table_rows(_all_pages(spark, data_dir, GDP_PAGE))
 
 
 def region_page_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regions and their members on every saved region page."""
+    """The regions and their members on every saved region page.
+
+    Columns: ``file_id``, ``region_name``, ``member_no``, ``country``. Regions overlap, and
+    repeated entries stay. Names are repaired, because they must later match the GDP table
+    exactly.
+    """
     return pages.region_list_members(_all_pages(spark, data_dir, REGION_PAGE))
 
 
 def gdp_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged extracts as one row for each country and estimating source."""
+    """The staged extracts as one row for each country and estimating source.
+
+    Columns: ``file_id``, ``row_idx``, ``source_name``, ``country``, ``forecast``, ``year_text``.
+    The texts are uncleaned. An extract that is cut off gives no rows at all.
+    """
     return extracts.rows_by_source(_files(spark, data_dir))
 
 
@@ -39,7 +53,11 @@ def gdp_staged_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_transform_staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the staged extracts, and quarantine the rows that cannot be loaded."""
+    """Clean the staged extracts, and quarantine the rows that cannot be loaded.
+
+    Every row but the total is returned, with its ``country``, ``gdp_usd_billion`` and
+    ``reject_reason``: ``no_country``, ``no_value``, ``bad_number``, or null if it is sound.
+    """
     cleaned = materialize(extracts.clean_extracts(_files(spark, data_dir)))
     quarantine = cleaning.quarantine_table(spark, scratch_folder(spark, "gdp_quarantine"))
     quarantine.replace(cleaning.rejected(cleaned))
@@ -47,44 +65,78 @@ def gdp_transform_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_api_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GDP by country and year from each dataset's newest API responses."""
+    """GDP by country and year from each dataset's newest API responses.
+
+    Columns: ``dataset_id``, ``code``, ``gdp_year``, ``country``, ``gdp_usd_billion``. Codes
+    without a label are totals over several countries, and are dropped.
+    """
     return api.yearly_values(_files(spark, data_dir))
 
 
 def gdp_api_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's GDP in 2025 from the API responses, with large economies marked."""
+    """Each country's GDP in 2025 from the API responses, with large economies marked.
+
+    One row for each dataset and labelled ``code``. A country without a figure shows -1, and
+    ``over_100`` is true from 100 billion on.
+    """
     return api.year_report(_files(spark, data_dir), 2025)
 
 
 def gdp_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract, clean and load every dataset's newest pages; return the stored GDP table."""
+    """Extract, clean and load every dataset's newest pages; return the stored GDP table.
+
+    Returns ``dataset_id``, ``row_idx``, ``file_id``, ``country`` and ``gdp_usd_billion``. On the
+    way, the job stages the raw rows, quarantines bad ones, gives regions to datasets that have
+    none, and logs each step.
+    """
     return etl.run(_store(spark, data_dir), _files(spark, data_dir))
 
 
 def gdp_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The large economies and the regional means, straight from the newest pages."""
+    """The large economies and the regional means, straight from the newest pages.
+
+    ``report`` is ``over_100`` for a country and ``region_top5`` for a region's mean. Each has an
+    ``entry_name``, its ``gdp_usd_billion`` and its ``rank_no`` within the dataset and report.
+    """
     return etl.report_from_pages(_files(spark, data_dir))
 
 
 def gdp_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the datasets that are stale on 15 January 2025, and serve the others as stored."""
+    """Reload the datasets that are stale on 15 January 2025, and serve the others as stored.
+
+    Figures change only twice a year, so a load of the last five months is not repeated. Each
+    row's ``origin`` is ``fresh``, ``reloaded`` or ``stale_kept``; a dataset never mixes old and
+    new rows.
+    """
     return etl.refresh(_store(spark, data_dir), _files(spark, data_dir), AS_OF)
 
 
 def gdp_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the datasets that are stale on 15 January 2025; return the history."""
+    """Archive the datasets that are stale on 15 January 2025; return the history.
+
+    A refresh overwrites current values, so they are first saved under the release of their last
+    load. Each row's ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    """
     log = read_table(spark, data_dir, "run_log")
     return history.archive_stale(*_history_and_current(spark, data_dir), log, AS_OF)
 
 
 def gdp_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the year 2020, loading it from the API responses where the history lacks it."""
+    """Serve the year 2020, loading it from the API responses where the history lacks it.
+
+    One row for each dataset and country, with ``origin`` ``stored`` or ``backfilled``. Only
+    countries that the dataset already knows are loaded.
+    """
     files = _files(spark, data_dir)
     return history.serve_period(*_history_and_current(spark, data_dir), files, "2020")
 
 
 def gdp_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive and reload what is stale on 15 January 2025; return both rankings of the store."""
+    """Archive and reload what is stale on 15 January 2025; return both rankings of the store.
+
+    The columns are those of ``gdp_report_job``. Unlike that job, this one parses only the pages
+    of stale datasets, and keeps a history.
+    """
     return update.rankings(_store(spark, data_dir), _files(spark, data_dir), AS_OF)
 
 
@@ -94,12 +146,20 @@ def gdp_period_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_history_add_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add to release 2024-1 the current countries that it lacks."""
+    """Add to release 2024-1 the current countries that it lacks.
+
+    Returns the release's rows. Those with ``is_new`` were added without a value, which shows the
+    gaps that are still to be filled.
+    """
     return history.add_missing_countries(*_history_and_current(spark, data_dir), "2024-1")
 
 
 def gdp_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with a column for each period, and widen it up to release 2024-2."""
+    """Store the history with a column for each period, and widen it up to release 2024-2.
+
+    One row for each dataset and country, with columns such as ``gdp_2020`` and ``gdp_2024_1``. A
+    period without rows gets its column without any file being rewritten.
+    """
     past = read_table(spark, data_dir, "gdp_past")
     table = f"{scratch_database(spark, 'gdp')}.history_wide"
     wide.store_wide(past, table, wide.periods_with_rows(past, WIDE_PERIODS))
@@ -110,38 +170,65 @@ def gdp_history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_period_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods that each dataset's history can serve, and its malformed period keys."""
+    """The periods that each dataset's history can serve, and its malformed period keys.
+
+    One row for each dataset and ``period_key``: ``is_valid``, ``period_year``, ``period_half``,
+    its ``countries`` and how many of them are ``with_value``.
+    """
     return history.period_catalog(read_table(spark, data_dir, "gdp_past"))
 
 
 def gdp_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between each dataset's latest archived release and its current table."""
+    """What changed between each dataset's latest archived release and its current table.
+
+    One row for each country in either, with ``old_gdp``, ``new_gdp`` and an ``outcome`` of
+    ``added``, ``removed``, ``same`` or ``changed``. Backfilled years are not releases.
+    """
     current = read_table(spark, data_dir, "gdp_current")
     return history.release_changes(current, read_table(spark, data_dir, "gdp_past"))
 
 
 def gdp_over_100_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's stored economies of 100 billion dollars or more, ranked."""
+    """Each dataset's stored economies of 100 billion dollars or more, ranked.
+
+    ``strictly_over`` is false at exactly 100, for readers who want the strict report. Equal
+    values are ranked by name.
+    """
     return reports.large_economies(read_table(spark, data_dir, "gdp_current"))
 
 
 def region_top5_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest economies of every region."""
+    """The five largest economies of every region.
+
+    Columns: ``dataset_id``, ``region_name``, ``rank_no``, ``country``, ``gdp_usd_billion``. A
+    country ranks in every region that lists it, and last if it has no value.
+    """
     return reports.region_leaders(*_economies_and_members(spark, data_dir))
 
 
 def region_top5_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of every region's five largest economies."""
+    """The mean of every region's five largest economies.
+
+    A missing value can be read in two ways, so both means are given: ``avg_gdp`` skips it and
+    ``avg_gdp_null_as_zero`` counts it. ``n_used`` is under five in small regions.
+    """
     return reports.region_averages(*_economies_and_members(spark, data_dir))
 
 
 def region_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every region's countries and their GDP in whole billions, as one list."""
+    """Every region's countries and their GDP in whole billions, as one list.
+
+    ``members`` is sorted by name and never shortened; ``n_members`` is its length.
+    """
     return reports.member_lists(*_economies_and_members(spark, data_dir))
 
 
 def region_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that drop out when the GDP table meets the region list."""
+    """The names that drop out when the GDP table meets the region list.
+
+    The reports join on exact names, so another spelling silently loses a country.
+    ``missing_from`` names the table that lacks it, and ``n_rows`` counts its rows in the other.
+    """
     return reports.unmatched_names(*_economies_and_members(spark, data_dir))
 
 

@@ -24,7 +24,11 @@ TRIP_MEASURES = (
 
 
 def profile_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five and the last five orders by id."""
+    """The first five and the last five orders by id.
+
+    ``table_end`` is ``head`` or ``tail``, and ``row_no`` counts upward at both ends. The table is
+    not sorted for this.
+    """
     return head_and_tail(read_table(spark, data_dir, "trade_orders"), "order_id")
 
 
@@ -34,7 +38,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fill, mean, deviation, exact quartiles and range of every order-line column."""
+    """The fill, mean, deviation, exact quartiles and range of every order-line column.
+
+    Statistics are null for columns that hold no numbers. Empty text, NaN and the infinities do
+    not count as filled.
+    """
     return profiling.describe(read_table(spark, data_dir, "lineitem"))
 
 
@@ -44,29 +52,49 @@ def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct values in each tweet column, which shows constants and repeated ids."""
+    """The distinct values in each tweet column, which shows constants and repeated ids.
+
+    Columns: ``column_name``, ``n_distinct``, ``n_null``, ``is_constant``, ``only_value``. Counts
+    are exact, and empty text is a value.
+    """
     return profiling.distinct_counts(read_table(spark, data_dir, "tweets"))
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every route from pickup zone to drop-off zone, ranked by its trips."""
+    """Every route from pickup zone to drop-off zone, ranked by its trips.
+
+    Each pair of zones that occurs has its trips ``n`` and its ``rank_no``. Rows without either
+    zone are left out.
+    """
     return profiling.value_counts(_trips(spark, data_dir), ["pulocationid", "dolocationid"])
 
 
 def profile_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by number of passengers and payment type."""
+    """Trips by number of passengers and payment type.
+
+    The columns ``payment_0`` to ``payment_4`` and ``payment_other`` always exist, with zero in
+    empty cells.
+    """
     headings = {code: f"payment_{code}" for code in range(5)}
     trips = _trips(spark, data_dir)
     return profiling.crosstab(trips, "passenger_count", "payment_type", headings, "payment_other")
 
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten bins of equal width for every trip measure."""
+    """Ten bins of equal width for every trip measure.
+
+    Columns: ``column_name``, ``bin_no``, ``n``, ``lower_edge``, ``upper_edge``. Outliers are kept
+    on purpose: empty bins are how they show.
+    """
     return profiling.histograms(_trips(spark, data_dir), TRIP_MEASURES)
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every two trip measures."""
+    """The correlation of every two trip measures.
+
+    Columns: ``column_a``, ``column_b``, ``n``, ``r``. Each pair uses the ``n`` rows in which both
+    are finite, so a gap in a third column costs it nothing.
+    """
     return correlation_matrix(_trips(spark, data_dir), TRIP_MEASURES)
 
 

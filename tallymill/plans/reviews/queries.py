@@ -12,26 +12,43 @@ from tallymill.sources.tables import read_table
 
 
 def review_quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's newest reviews up to a quota for each star rating, classed by sentiment."""
+    """Each app's newest reviews up to a quota for each star rating, classed by sentiment.
+
+    The quotas, 400 for five stars and 200 for each other rating, give all three sentiments the
+    same room. ``rank_no`` counts from the newest review.
+    """
     sample = ratings.quota_sample(_reviews(spark, data_dir))
     unchanged = ["review_id", "reviewed_at", "app_version", "review"]
     return sample.select("app_id", "score", "rank_no", *unchanged, "sentiment")
 
 
 def review_sentiment_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each version of each app was received."""
+    """How each version of each app was received.
+
+    Columns: ``app_id``, ``app_version``, ``reviews``, ``n_positive``, ``n_neutral``,
+    ``n_negative``, ``avg_score``. An edited review counts once, in its latest form.
+    """
     return ratings.sentiment_by_version(_reviews(spark, data_dir))
 
 
 def review_filter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's words without stop words and brand terms, and how many those were."""
+    """Every review's words without stop words and brand terms, and how many those were.
+
+    Words are runs of letters, and must equal a list entry exactly. An app's own name is removed
+    because it would top every list. Columns: ``review_id``, ``reviewed_at``, ``kept_text``,
+    ``n_removed``.
+    """
     stop_list = _stop_list(spark, data_dir)
     filtered = stop_list.filter_text(_texts(spark, data_dir), "review", letter_runs)
     return filtered.select("review_id", "reviewed_at", "kept_text", "n_removed")
 
 
 def review_noun_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review's Korean nouns in order, without their endings."""
+    """Every review's Korean nouns in order, without their endings.
+
+    Particles would otherwise split one noun's count over many words. ``nouns`` is joined by
+    spaces, and ``n_nouns`` is their number.
+    """
     return extract_nouns(_texts(spark, data_dir), "review").select(
         "review_id",
         "reviewed_at",
@@ -41,7 +58,11 @@ def review_noun_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_noun_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent nouns that set each app's positive, neutral and negative reviews apart."""
+    """The frequent nouns that set each app's positive, neutral and negative reviews apart.
+
+    Columns: ``app_id``, ``sentiment``, ``term``, ``n``, ``weight``. Each list starts from the 200
+    most frequent nouns of the app's quota sample.
+    """
     stop_list = _stop_list(spark, data_dir)
     return vocabulary.distinctive_terms(_reviews(spark, data_dir), stop_list, nouns_only=True)
 

@@ -12,20 +12,36 @@ AS_OF = date(2025, 1, 15)
 
 
 def run_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log line as time, status and task, with the malformed ones flagged."""
+    """Every log line as time, status and task, with the malformed ones flagged.
+
+    ``problem`` is ``field_count``, ``bad_time`` or null. No line makes the query fail, because a
+    log is needed most after a crash has damaged it.
+    """
     return parse_lines(read_table(spark, data_dir, "run_log"))
 
 
 def run_log_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's last finished load and whether it is fresh on 15 January 2025."""
+    """Each dataset's last finished load and whether it is fresh on 15 January 2025.
+
+    Columns: ``dataset_id``, ``loaded_at``, ``age_months``, ``is_fresh``, ``release_period``. A
+    load is fresh for five calendar months, and a dataset without one is stale.
+    """
     return analysis.freshness(read_table(spark, data_dir, "run_log"), AS_OF)
 
 
 def run_log_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The step at which each dataset's latest run must resume."""
+    """The step at which each dataset's latest run must resume.
+
+    A run opens with the start of its extraction, at ``run_line_id`` and ``run_started_at``.
+    ``resume_task`` is null if all three steps have finished since.
+    """
     return analysis.restart_points(read_table(spark, data_dir, "run_log"))
 
 
 def run_log_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long every logged step took, and which steps never finished."""
+    """How long every logged step took, and which steps never finished.
+
+    One row for each start. ``finished_at`` and ``duration_seconds`` are null unless the step's
+    next line is its end. A wrong clock can make a duration negative.
+    """
     return analysis.step_durations(read_table(spark, data_dir, "run_log"))

@@ -23,7 +23,11 @@ WHERE left(customer_name, 1) IN ('L', 'l', 'R', 'r', 'W', 'w')  -- Ignores ASCII
 
 
 def trade_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the company's database afresh, and list the columns that the catalog then holds."""
+    """Build the company's database afresh, and list the columns that the catalog then holds.
+
+    One row for each table and column, with its type, ``n_rows`` and ``non_null`` count, to check
+    the load against its source. A null or repeated primary key stops the load.
+    """
     name = scratch_database(spark, "trade")
     sources = {table: read_table(spark, data_dir, table) for table in database.TABLES}
     database.load_database(spark, name, sources)
@@ -31,14 +35,22 @@ def trade_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows break each declared rule of the customers, orders and tweets."""
+    """How many rows break each declared rule of the customers, orders and tweets.
+
+    Parquet enforces no keys, so they are checked instead. One row for each rule, broken or not:
+    ``table_name``, ``column_name``, ``rule_kind``, ``n_rows``, ``n_broken``.
+    """
     keys = {"trade_customers": "customer_id", "trade_orders": "order_id", "tweets": "tweet_id"}
     rules = [*(PrimaryKey(*key) for key in keys.items()), *database.ADVISORY_RULES]
     return check_rules({name: read_table(spark, data_dir, name) for name in keys}, rules)
 
 
 def customer_maintenance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On a stored copy: add a customer, rename a city, leave a country and add all suppliers."""
+    """On a stored copy: add a customer, rename a city, leave a country and add all suppliers.
+
+    Returns the changed table. Each change sees the one before, and all are stored together or not
+    at all. New customers get consecutive ids after the greatest that was ever used.
+    """
     table = database.CustomerTable(spark, scratch_folder(spark, "customers"))
     table.rows.replace(_customers(spark, data_dir))
     newcomer = local_table(
@@ -85,33 +97,56 @@ def customer_city_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_country_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the customers in Veldoria into a new table, and read them back."""
+    """Copy the customers in Veldoria into a new table, and read them back.
+
+    Nulls, empty text and leading zeros survive, and the source stays as it is.
+    """
     table = f"{scratch_database(spark, 'trade')}.veldoria_customers"
     return save_table(_customers(spark, data_dir).where(F.col("country") == "Veldoria"), table)
 
 
 def customer_address_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A numbered mailing list of all customers."""
+    """A numbered mailing list of all customers.
+
+    ``list_no`` follows the city, or the country where there is none. ``full_address`` is null if
+    any of its four parts is, so that no letter goes to half an address.
+    """
     return customers.mailing_list(_customers(spark, data_dir))
 
 
 def customer_city_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who share their city with others, and with how many."""
+    """The customers who share their city with others, and with how many.
+
+    One row for each such customer, with ``n_peers`` and ``place_in_city``. That says who is
+    paired with whom, without a row for every pair.
+    """
     return customers.city_peers(_customers(spark, data_dir))
 
 
 def trade_cities_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every city with a customer or supplier, in US English dictionary order."""
+    """Every city with a customer or supplier, in US English dictionary order.
+
+    By code point, ``Åba`` would follow ``Zug``; here its ``list_no`` falls between ``Aba`` and
+    ``Ada``. Variants in case or accents stay separate cities, and null comes first.
+    """
     return customers.city_list(_customers(spark, data_dir), _suppliers(spark, data_dir))
 
 
 def customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The countries with more than five customers, ranked."""
+    """The countries with more than five customers, ranked.
+
+    Columns: ``rank_no``, ``country``, ``customers``. Customers without a country form a group of
+    their own.
+    """
     return customers.country_ranking(_customers(spark, data_dir), more_than=5)
 
 
 def customer_orders_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers and all orders, side by side where they match."""
+    """All customers and all orders, side by side where they match.
+
+    ``match_kind`` is ``both``, ``customer_only`` for a customer who never ordered, or
+    ``order_only`` for an order whose customer is missing or unknown.
+    """
     return orders.customer_orders(*_customers_and_orders(spark, data_dir), "full")
 
 
@@ -136,17 +171,28 @@ def orders_per_month_and_shipper(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers who never ordered."""
+    """The customers who never ordered.
+
+    ``is_certain`` is false if any order lacks its customer, since that order could be theirs.
+    """
     return orders.never_ordered(*_customers_and_orders(spark, data_dir))
 
 
 def orders_per_customer_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer names with more than 25 orders."""
+    """The customer names with more than 25 orders.
+
+    Going by name adds up a company that was entered under two ids. Orders whose customer has no
+    name or is unknown count under null.
+    """
     return orders.orders_by_name(*_customers_and_orders(spark, data_dir), more_than=25)
 
 
 def product_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices and ordered quantity of the products of size 10 to 20."""
+    """The prices and ordered quantity of the products of size 10 to 20.
+
+    One row: ``products``, ``min_price``, ``max_price``, ``avg_price``, ``total_quantity``. Each
+    product's price counts once, however often it was ordered.
+    """
     return products.price_summary(_parts(spark, data_dir), _lines(spark, data_dir), 10, 20)
 
 
@@ -156,18 +202,30 @@ def product_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppliers_with_cheap_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppliers of at least one product priced below 900.05."""
+    """The suppliers of at least one product priced below 900.05.
+
+    A supplier supplies the products that share an order line with it, and is listed once however
+    many there are.
+    """
     suppliers, parts = read_table(spark, data_dir, "supplier"), _parts(spark, data_dir)
     return products.suppliers_below(suppliers, _lines(spark, data_dir), parts, 900.05)
 
 
 def products_by_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether any, and whether all, order lines of ten units are for each product."""
+    """Whether any, and whether all, order lines of ten units are for each product.
+
+    ``equals_any`` and ``equals_all`` are SQL's ``= ANY`` and ``= ALL``. Without any such line,
+    the first is false and the second true.
+    """
     return products.ordered_in_quantity(_parts(spark, data_dir), _lines(spark, data_dir), 10)
 
 
 def order_line_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line as above, at or under 30 units, with its gross price."""
+    """Every order line as above, at or under 30 units, with its gross price.
+
+    Columns: ``l_orderkey``, ``l_linenumber``, ``quantity_text``, ``gross_price``. A missing
+    quantity reads as under 30, and a missing tax as none.
+    """
     return products.label_lines(_lines(spark, data_dir), 30)
 
 

@@ -1,4 +1,8 @@
-"""The trip reports and jobs over a data folder's ``taxi_trips``, for the year 2024."""
+"""The trip reports and jobs over a data folder's ``taxi_trips``, for the year 2024.
+
+A trip is valid if its fare is finite and above zero and it was picked up in the year. Trips have
+no id, so equal rows each count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,60 +15,106 @@ YEAR = 2024
 
 
 def trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year's number of valid trips, their total fare and their mean distance."""
+    """The year's number of valid trips, their total fare and their mean distance.
+
+    One row of ``trips``, ``total_fare`` and ``avg_distance``, all zero without trips. Distances
+    are not validated: a missing one adds nothing, but its trip still counts.
+    """
     return metrics.totals(_valid(spark, data_dir).agg(*metrics.trip_sums()))
 
 
 def trip_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, fare and distance for each day, in date order."""
+    """Trips, fare and distance for each day, in date order.
+
+    Columns: ``pickup_date``, ``trips``, ``total_fare``, ``total_distance``. A trip counts on the
+    day of its pickup, whichever file it came in. Days without a valid trip have no row.
+    """
     return metrics.daily_sums(_valid(spark, data_dir)).orderBy("pickup_date")
 
 
 def trip_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the year's totals and daily figures, and read the daily figures back."""
+    """Write the year's totals and daily figures, and read the daily figures back.
+
+    The totals become one JSON object, and the days one CSV file without a header, so that both
+    can be used without Spark. Returns ``pickup_date``, ``trips`` and ``total_fare``.
+    """
     output = scratch_folder(spark, "trip_metrics")
     return jobs.write_year_metrics(spark, table_path(data_dir, "taxi_trips"), output, YEAR)
 
 
 def trip_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row of each monthly file, and set the invalid trips aside."""
+    """Account for every row of each monthly file, and set the invalid trips aside.
+
+    One row for each ``file_month`` and ``outcome``, with ``n_rows`` and the ``other_month`` rows
+    whose pickup belongs to another file. The rows add up to the input, so nothing vanishes
+    unseen.
+    """
     output = scratch_folder(spark, "trip_validation")
     return jobs.quarantine_invalid(_trips(spark, data_dir), output, YEAR)
 
 
 def trip_clean_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store strictly cleaned trips by pickup day, and sum up each stored day."""
+    """Store strictly cleaned trips by pickup day, and sum up each stored day.
+
+    A folder for each day lets later work read only the days that it needs. Returns
+    ``pickup_date``, ``trips``, ``total_distance`` and ``total_charged``.
+    """
     output = scratch_folder(spark, "clean_trips")
     return jobs.store_clean_by_day(_trips(spark, data_dir), output, YEAR)
 
 
 def trip_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's trips and fare by payment method."""
+    """Each month's trips and fare by payment method.
+
+    Columns: ``pickup_month``, ``payment``, ``trips``, ``total_fare``, ``trip_share``. Codes
+    without a name are dropped first, so a month's shares add up to 1.
+    """
     return metrics.payment_mix(_valid(spark, data_dir))
 
 
 def trip_zone_top5_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pickup zone's five highest fares and their mean."""
+    """Each pickup zone's five highest fares and their mean.
+
+    Flat fares tie often; the earlier pickup then gets the lower ``rank_no``. ``top5_avg`` repeats
+    on every row of its zone. Trips without a zone are left out.
+    """
     return metrics.top_fares(_valid(spark, data_dir), 5)
 
 
 def trip_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose fare is more than two standard deviations above their zone's mean."""
+    """The trips whose fare is more than two standard deviations above their zone's mean.
+
+    Fares differ so much by zone that one limit for all would list only airport trips. Each row
+    has the zone, pickup time, fare and the zone's ``threshold``.
+    """
     return outliers.fare_outliers(_trips(spark, data_dir), YEAR)
 
 
 def trip_distance_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's mean trip distance without runaway meter readings."""
+    """Each month's mean trip distance without runaway meter readings.
+
+    One absurd reading inflates the deviation enough to hide the next, so trimming at three
+    deviations is repeated, up to ten times. Each ``pickup_month`` has the trips ``kept`` and
+    ``removed``, and the ``avg_distance`` and ``max_distance`` of those kept.
+    """
     return outliers.clipped_distances(_trips(spark, data_dir), YEAR)
 
 
 def trip_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base price and the rates per mile and per minute that best explain the fares."""
+    """The base price and the rates per mile and per minute that best explain the fares.
+
+    One row: ``trips``, ``intercept``, ``per_mile``, ``per_minute`` and ``rmse``. The
+    least-squares fit uses the trips of up to 100 miles and 180 minutes.
+    """
     return metrics.fare_model(_valid(spark, data_dir))
 
 
 def approx_trip_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated fare quartiles of every pickup zone."""
+    """Estimated fare quartiles of every pickup zone.
+
+    ``trips``, ``min_fare`` and ``max_fare`` are exact. ``q1``, ``q2`` and ``q3`` come from a
+    sketch, and are off by about 0.1% of the zone's trips at most.
+    """
     return metrics.fare_quartiles(_valid(spark, data_dir))
 
 

@@ -1,4 +1,8 @@
-"""The tweet reports and jobs over a data folder's ``tweets`` and ``stop_words``."""
+"""The tweet reports and jobs over a data folder's ``tweets`` and ``stop_words``.
+
+A tweet's terms are its lower-cased tokens, after the English stop words are removed and the text
+is cleaned. Only positive and negative tweets have terms, and repeated rows each count.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,80 +18,136 @@ from tallymill.sources.tables import read_table
 
 
 def tweet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tweets as CSV, and load that export into a typed table."""
+    """Export the tweets as CSV, and load that export into a typed table.
+
+    Returns ``tweet_id``, ``sentiment``, ``posted_at``, ``user_name`` and ``tweet_text``.
+    Unreadable times and empty texts become null; all other text survives exactly, line breaks
+    included.
+    """
     folder = scratch_folder(spark, "tweets")
     export.write_export(spread(_tweets(spark, data_dir)), f"{folder}/export")
     return export.load_typed(export.read_export(spark, f"{folder}/export"), f"{folder}/table")
 
 
 def tweet_remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tweet without its stop words, and how many they were."""
+    """Every tweet without its stop words, and how many they were.
+
+    Columns: ``tweet_id``, ``kept_text``, ``n_removed``. Words match in any case, but one that
+    touches punctuation is a different token and stays.
+    """
     filtered = _stop_list(spark, data_dir).filter_text(_texts(spark, data_dir), "tweet_text", words)
     return filtered.select("tweet_id", "kept_text", "n_removed")
 
 
 def tweet_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tweet without links, mentions and punctuation, with its emoticons at the end."""
+    """Every tweet without links, mentions and punctuation, with its emoticons at the end.
+
+    Emoticons carry much of a tweet's sentiment and would be lost with the punctuation.
+    ``clean_text`` keeps case, hashtags, emoji and stop words.
+    """
     cleaned = clean_text(F.col("tweet_text")).alias("clean_text")
     return _texts(spark, data_dir).select("tweet_id", cleaned)
 
 
 def tweet_emoticons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The emoticons of every tweet, numbered in order of appearance."""
+    """The emoticons of every tweet, numbered in order of appearance.
+
+    Columns: ``tweet_id``, ``polarity``, ``emoticon_no``, ``emoticon``. These are exactly what the
+    cleaning sets aside, including false finds such as the ``8p`` of ``8pm``.
+    """
     found = F.posexplode(emoticons(F.col("tweet_text"))).alias("emoticon_no", "emoticon")
     rows = _tweets(spark, data_dir).select("tweet_id", "polarity", found)
     return rows.withColumn("emoticon_no", F.col("emoticon_no") + 1)
 
 
 def tweet_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and weight of every term in each sentiment."""
+    """The count and weight of every term in each sentiment.
+
+    Columns: ``sentiment``, ``term``, ``n``, ``weight``. Weights run up to 1 in each sentiment, so
+    classes of different sizes can be compared.
+    """
     return vocabulary.term_weights(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
 def tweet_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 heaviest terms of each sentiment."""
+    """The 200 heaviest terms of each sentiment.
+
+    This is the table behind a word cloud: ``sentiment``, ``term``, ``n``, ``rank_no`` and
+    ``weight``.
+    """
     counts = vocabulary.term_counts(_tweets(spark, data_dir), _stop_list(spark, data_dir))
     return terms.top_terms(counts)
 
 
 def tweet_term_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How differently positive and negative tweets use the terms that they share."""
+    """How differently positive and negative tweets use the terms that they share.
+
+    Each ``term`` has its two counts, its ``count_gap`` and ``weight_gap``, and whether each gap
+    is more than two standard deviations above the mean gap.
+    """
     return vocabulary.term_contrast(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
 def tweet_gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many terms the sentiments share, how far apart they use them, and how many stand out."""
+    """How many terms the sentiments share, how far apart they use them, and how many stand out.
+
+    One row for the ``count`` gap and one for the ``weight`` gap, with ``shared_terms``,
+    ``mean_gap``, ``std_gap``, the ``gap_limit`` at two deviations and the terms ``over_limit``.
+    """
     return vocabulary.gap_statistics(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
 def tweet_terms_by_count_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sentiment's 200 most frequent terms, without those whose raw counts are alike."""
+    """Each sentiment's 200 most frequent terms, without those whose raw counts are alike.
+
+    Everyday words top both word clouds and say nothing about sentiment; this removes them.
+    Columns: ``sentiment``, ``term``, ``n``, ``rank_no``.
+    """
     tweets, stop_list = _tweets(spark, data_dir), _stop_list(spark, data_dir)
     return vocabulary.distinctive_top_terms(tweets, stop_list, gap="count")
 
 
 def tweet_exclusive_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms among one sentiment's 200 most frequent but not among the other's."""
+    """The terms among one sentiment's 200 most frequent but not among the other's.
+
+    A blunter filter than the gaps, which needs no threshold. Columns: ``sentiment``, ``term``,
+    ``n``, ``weight``.
+    """
     return vocabulary.exclusive_top_terms(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
 def tweet_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 word-cloud entries of each sentiment: merged words and two-word phrases."""
+    """The 200 word-cloud entries of each sentiment: merged words and two-word phrases.
+
+    Columns: ``sentiment``, ``term``, ``n``, ``is_phrase``, ``rank_no``, ``weight``. Numbers,
+    single letters and stop words are left out.
+    """
     return vocabulary.cloud_entries(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
 def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a sentiment model on four fifths of the tweets, and score the remaining fifth."""
+    """Train a sentiment model on four fifths of the tweets, and score the remaining fifth.
+
+    Each held-out tweet has its given ``polarity``, ``p_positive`` and the ``predicted`` polarity.
+    The model is saved, so that it can score new tweets later.
+    """
     return model.train_and_test(_tweets(spark, data_dir), scratch_folder(spark, "sentiment_model"))
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words and authors of each sentiment and of all tweets."""
+    """Estimated distinct words and authors of each sentiment and of all tweets.
+
+    ``n_tweets`` is exact. ``distinct_words`` and ``distinct_users`` have a standard error of
+    0.8%, and need no shuffle of the vocabulary.
+    """
     return vocabulary.vocabulary_sizes(_tweets(spark, data_dir))
 
 
 def custom_text_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten stretched words with a Python function, called by value and by chunk."""
+    """Shorten stretched words with a Python function, called by value and by chunk.
+
+    ``by_value`` and ``by_chunk`` are equal: ``awwww!!!`` becomes ``aww!!`` in both.
+    """
     text = F.col("tweet_text")
     return _texts(spark, data_dir).select(
         "tweet_id",
@@ -102,7 +162,11 @@ def tweet_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hashtag statistics, gathered by a Python mapper and reducer."""
+    """Hashtag statistics, gathered by a Python mapper and reducer.
+
+    Each lower-cased ``hashtag`` has its ``uses``, its ``positive_uses``, and the
+    ``first_tweet_id`` and ``last_tweet_id`` that use it.
+    """
     mapper, reducer = callbacks.hashtag_uses, callbacks.merge_uses
     return custom.map_reduce(_texts(spark, data_dir), mapper, reducer, callbacks.HASHTAG_SCHEMA)
 

@@ -8,10 +8,18 @@ from tallymill.sources.tables import read_table
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct word of the documents, with its occurrences."""
+    """Every distinct word of the documents, with its occurrences.
+
+    A ``word`` is a run without white space; case and punctuation matter, so ``Go``, ``go`` and
+    ``go,`` each have their own ``n``.
+    """
     return counting.count_words(spread(read_table(spark, data_dir, "documents")), "text")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up at least 0.2% of the documents, with estimated counts."""
+    """The words that make up at least 0.2% of the documents, with estimated counts.
+
+    Columns: ``word``, ``n_estimate`` and the exact ``total_words``. No word under 0.1% is
+    reported. Only sketches are shuffled, however large the vocabulary is.
+    """
     return counting.frequent_words(read_table(spark, data_dir, "documents"), "text")
