@@ -4,11 +4,11 @@ Every public function of a module here is a command. It takes a session first an
 DataFrame; its docstring is its help text.
 """
 
-from tallymill.commands import gdp, profiles, queries, streams, texts, trade, trips, tweets
+from tallymill.commands import gdp, profiles, queries, streams, texts, trade, trips, tweets, upkeep
 from tallymill.registry import public_functions
 
 COMMANDS = [
     command
-    for module in (trips, gdp, tweets, texts, profiles, trade, streams, queries)
+    for module in (trips, gdp, tweets, texts, profiles, trade, streams, queries, upkeep)
     for command in public_functions(module)
 ]

@@ -1,13 +1,18 @@
 """Commands over a folder of monthly trip files."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.trips import jobs
+from tallymill.plans.trips import jobs, metrics, outliers
 from tallymill.plans.trips.files import read_trip_files
 from tallymill.plans.trips.summaries import MonthlySummaries
-from tallymill.plans.trips.validation import CHECKED_COLUMNS
+from tallymill.plans.trips.validation import CHECKED_COLUMNS, valid_trips
+
+TripReport = Literal[
+    "payment-mix", "top-fares", "fare-quartiles", "fare-outliers", "fare-model", "distances"
+]
 
 
 def trip_metrics(spark: SparkSession, trips: str, output: str, *, year: int) -> DataFrame:
@@ -37,3 +42,20 @@ def trip_merge(spark: SparkSession, trips: str, store: str, *, year: int) -> Dat
     summaries = MonthlySummaries(spark, store, year)
     summaries.add_new_files(trips)
     return summaries.daily()
+
+
+def trip_report(
+    spark: SparkSession, trips: str, report: TripReport, *, year: int, top: int = 5
+) -> DataFrame:
+    """Report on a year's valid trips. --top is the number of fares listed for each zone."""
+    rows = read_trip_files(spark, trips)
+    valid = valid_trips(rows, year)
+    builders = {
+        "payment-mix": lambda: metrics.payment_mix(valid),
+        "top-fares": lambda: metrics.top_fares(valid, top),
+        "fare-quartiles": lambda: metrics.fare_quartiles(valid),
+        "fare-outliers": lambda: outliers.fare_outliers(rows, year),
+        "fare-model": lambda: metrics.fare_model(valid),
+        "distances": lambda: outliers.clipped_distances(rows, year),
+    }
+    return builders[report]()

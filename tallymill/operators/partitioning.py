@@ -10,6 +10,14 @@ _BYTES_WORTH_A_TASK = 128 * 1024
 _BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own guess at a frame's size, from those of its files. Runs no job.
+
+    It is good enough to choose between two plans with the same result, but is no bound.
+    """
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores before heavy work on each row.
 
@@ -19,7 +27,7 @@ def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(df)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if size < cores * _BYTES_PER_CORE and max(1, len(df.inputFiles())) < tasks:
         return df.repartition(tasks)

@@ -6,12 +6,12 @@ Whatever is broadcast or collected here has a few rows for each column of the ta
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallymill.functions.identifiers import column_named
-from tallymill.functions.numbers import finite
+from tallymill.functions.numbers import finite, is_finite
 from tallymill.operators.quantiles import QUARTILES, exact_quantiles
 from tallymill.operators.ranking import number_rows
 from tallymill.sources.scratch import materialize
@@ -20,6 +20,9 @@ from tallymill.sources.tables import local_table
 # Beyond this magnitude a double is too coarse to place in a grid cell.
 MAX_GRID_VALUE = 1e15
 
+# A column's smallest and greatest finite value, if it has any.
+_Range = tuple[float, float] | tuple[None, None]
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the columns that hold numbers."""
@@ -40,8 +43,9 @@ def describe(df: DataFrame) -> DataFrame:
     Empty text, NaN and the infinities count as null, and quartiles are exact. The table is
     read once, into the count of each value; all statistics come from these counts.
     """
-    counts = materialize(_count_values(df, [_measurable(field) for field in df.schema]))
     value, copies = F.col("value"), F.col("count")
+    cells = _cells(df, [_measurable(field) for field in df.schema])
+    counts = materialize(cells.groupBy("position", finite(value).alias("value")).count())
     non_null = F.sum(F.when(value.isNotNull(), copies))
     means = counts.groupBy("position").agg(
         F.sum(copies).alias("n_rows"),
@@ -70,14 +74,14 @@ def describe(df: DataFrame) -> DataFrame:
 
 def distinct_values(df: DataFrame) -> DataFrame:
     """Every distinct ``value`` of every column as text, null included, with its rows ``n``."""
-    counts = _count_values(df, [column_named(name).cast("string") for name in df.columns])
+    counts = _count_texts(df)
     name = F.get(F.lit(df.columns), F.col("position")).alias("column_name")
     return counts.select(name, "value", F.col("count").alias("n"))
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """The exact number of distinct and of null values in every column, and its only value."""
-    counts = _count_values(df, [column_named(name).cast("string") for name in df.columns])
+    counts = _count_texts(df)
     per_column = counts.groupBy("position").agg(
         F.count("value").alias("n_distinct"),
         F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_null"),
@@ -135,30 +139,12 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     """
     if not columns or bins < 1:
         raise ValueError("A histogram needs a column and at least one bin")
-    values = {name: finite(column_named(name).cast("double")) for name in columns}
-    found = df.agg(*(F.array(F.min(value), F.max(value)) for value in values.values())).first()
-    ranges = {name: (low, high) for name, (low, high) in zip(columns, found) if low is not None}
-
-    def bin_of(value: Column, low: float, high: float) -> Column:
-        number = 1 + F.floor((value - low) / (high - low or 1.0) * bins)
-        return F.when(number > bins, bins).otherwise(number).cast("int")
-
-    def edge(low: float, high: float, number: int) -> float:
-        return low + (high - low) * number / bins
-
-    grid = local_table(
-        df.sparkSession,
-        (
-            (position, name, number, edge(low, high, number - 1), edge(low, high, number))
-            for position, (name, (low, high)) in enumerate(ranges.items())
-            for number in range(1, (bins if low < high else 1) + 1)
-        ),
-        "position int, column_name string, bin_no int, lower_edge double, upper_edge double",
+    values = [column_named(name).cast("double") for name in columns]
+    ranges = df.agg(*(F.array(F.min(finite(v)), F.max(finite(v))) for v in values)).first()
+    filled = _empty_bins(df.sparkSession, columns, ranges, bins).join(
+        F.broadcast(_count_bins(_cells(df, values), ranges, bins)), ["position", "bin_no"], "left"
     )
-    counts = _count_values(df, [bin_of(values[name], *ranges[name]) for name in ranges])
-    counts = counts.toDF("position", "bin_no", "n")
-    filled = grid.join(F.broadcast(counts), ["position", "bin_no"], "left").fillna(0, ["n"])
-    return filled.select("column_name", "bin_no", "n", "lower_edge", "upper_edge")
+    return filled.fillna(0, ["n"]).select("column_name", "bin_no", "n", "lower_edge", "upper_edge")
 
 
 def grid_density(df: DataFrame, cell_sizes: Mapping[str, float]) -> DataFrame:
@@ -175,17 +161,47 @@ def grid_density(df: DataFrame, cell_sizes: Mapping[str, float]) -> DataFrame:
     return df.groupBy(*cells).agg(F.count("*").alias("n"))
 
 
-def _count_values(df: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """Count the values of many expressions of one type in a single scan and shuffle."""
-    cells = df.select(F.posexplode(F.array(*values)).alias("position", "value"))
+def _cells(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """One row for each ``value`` of one type, with its ``position``: many columns in one scan.
+
+    Work on the values belongs after this step. Written out for every column of a wide table, it
+    makes a method too long for the JVM to compile, which then runs ten times slower.
+    """
+    return df.select(F.posexplode(F.array(*values)).alias("position", "value"))
+
+
+def _count_texts(df: DataFrame) -> DataFrame:
+    cells = _cells(df, [column_named(name).cast("string") for name in df.columns])
     return cells.groupBy("position", "value").count()
 
 
+def _count_bins(cells: DataFrame, ranges: Sequence[_Range], bins: int) -> DataFrame:
+    starts = [low or 0.0 for low, _ in ranges]
+    spans = [high - low if low != high else 1.0 for low, high in ranges]
+    start, span = (F.get(F.lit(numbers), F.col("position")) for numbers in (starts, spans))
+    number = F.least(1 + F.floor((F.col("value") - start) / span * bins), F.lit(bins))
+    in_bins = cells.where(is_finite(F.col("value"))).groupBy("position", number.alias("bin_no"))
+    return in_bins.agg(F.count("*").alias("n"))
+
+
+def _empty_bins(
+    spark: SparkSession, columns: Sequence[str], ranges: Sequence[_Range], bins: int
+) -> DataFrame:
+    rows = []
+    for position, (name, (low, high)) in enumerate(zip(columns, ranges)):
+        if low is not None:
+            edges = [low + (high - low) * number / bins for number in range(bins + 1)]
+            numbers = range(1, (bins if low < high else 1) + 1)
+            rows += [(position, name, no, edges[no - 1], edges[no]) for no in numbers]
+    schema = "position int, column_name string, bin_no int, lower_edge double, upper_edge double"
+    return local_table(spark, rows, schema)
+
+
 def _measurable(field: StructField) -> Column:
     """A number as a double. Of other values only their presence matters, so they become 0."""
     value = column_named(field.name)
     if isinstance(field.dataType, NumericType):
-        return finite(value.cast("double"))
+        return value.cast("double")
     return F.when(value != "" if isinstance(field.dataType, StringType) else value.isNotNull(), 0.0)
 
 

@@ -52,7 +52,7 @@ def exact_quantiles(
 def _bands_holding(
     banded: DataFrame, group: Sequence[str], positions: Sequence[Column]
 ) -> DataFrame:
-    """The bands with a neighbour of any position: where they ``_start``, and the group ``_size``."""
+    """The bands next to any of the positions, with their ``_start`` and the group's ``_size``."""
     whole_group = Window.partitionBy(*group)
     end = F.sum("_values").over(whole_group.orderBy("_band"))
     bands = (

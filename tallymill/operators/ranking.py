@@ -15,6 +15,8 @@ Order = Sequence[Column | str]
 
 _LOCAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALT_BUCKETS = 256
+# Two levels of so many stretches of 2**20 numbers cover all 64-bit integers.
+_STRETCHES_PER_LEVEL = 2**22
 
 
 def top_n_per_group(
@@ -112,28 +114,35 @@ def rank_in_group(
 
 
 def with_next(
-    df: DataFrame, group: Sequence[str], sequence: str, value: Column, name: str, span: int = 65_536
+    df: DataFrame, group: Sequence[str], sequence: str, value: Column, name: str, span: int = 2**20
 ) -> DataFrame:
     """``LEAD`` over groups of any size: ``value`` from the group's next row, or null.
 
     ``sequence`` is an integer column that is unique within a group, so a stretch of ``span``
     numbers holds at most that many of its rows. Most rows find their successor inside their
-    stretch. Only the first and the last row of each stretch meet those of other stretches.
+    stretch. Only the first and the last row of each go on to a much wider stretch, and only the
+    ends of those meet. That bounds every task, however thinly the numbers are spread.
     """
-    stretch = Window.partitionBy(*group, "_stretch").orderBy(sequence)
-    linked = df.withColumns({"_stretch": F.floor(F.col(sequence) / span), "_value": value})
-    linked = linked.withColumns(
-        {
-            name: F.lead("_value").over(stretch),
-            "_is_first": F.lag(sequence).over(stretch).isNull(),
-            "_is_last": F.lead(sequence).over(stretch).isNull(),
-        }
-    )
-    ends = linked.where(F.col("_is_first") | F.col("_is_last"))
-    across = F.lead("_value").over(Window.partitionBy(*group).orderBy(sequence))
-    last_rows = ends.withColumn(name, across).where("_is_last")
-    rows = linked.where(~F.col("_is_last")).unionByName(last_rows)
-    return rows.drop("_stretch", "_value", "_is_first", "_is_last")
+
+    def link(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
+        if not widths:
+            whole_group = Window.partitionBy(*group).orderBy(sequence)
+            return rows.withColumn(name, F.lead("_value").over(whole_group))
+        window = Window.partitionBy(*group, "_stretch").orderBy(sequence)
+        is_first, is_last = f"_is_first_{len(widths)}", f"_is_last_{len(widths)}"
+        linked = rows.withColumn("_stretch", F.floor(F.col(sequence) / widths[0])).withColumns(
+            {
+                name: F.lead("_value").over(window),
+                is_first: F.lag(sequence).over(window).isNull(),
+                is_last: F.lead(sequence).over(window).isNull(),
+            }
+        )
+        ends = link(linked.where(F.col(is_first) | F.col(is_last)), widths[1:])
+        inner = linked.where(~F.col(is_last))
+        return inner.unionByName(ends.where(is_last)).drop(is_first, is_last)
+
+    linked_rows = link(df.withColumn("_value", value), [span, span * _STRETCHES_PER_LEVEL])
+    return linked_rows.drop("_value", "_stretch")
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

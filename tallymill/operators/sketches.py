@@ -23,9 +23,12 @@ def approx_quantiles(
     group: Sequence[str],
     value: str,
     shares: Mapping[str, float] = QUARTILES,
-    rank_error: float = 0.001,
+    rank_error: float = 0.004,
 ) -> DataFrame:
-    """Each group's exact ``n``, ``min_value`` and ``max_value`` around estimated quantiles."""
+    """Each group's exact ``n``, ``min_value`` and ``max_value`` around estimated quantiles.
+
+    Every input task sends a summary of each group, whose size grows as ``rank_error`` shrinks.
+    """
     estimates = F.percentile_approx(value, list(shares.values()), math.ceil(1 / rank_error))
     return df.groupBy(*group).agg(
         F.count(value).alias("n"),

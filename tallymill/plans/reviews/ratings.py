@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, star_sentiment
+from tallymill.operators.partitioning import estimated_bytes
 from tallymill.operators.ranking import latest_per_key, top_n_per_group
 
 # Reviews to take for each number of stars, which makes 400 for each sentiment.
 QUOTAS = {5: 400, 4: 200, 3: 200, 2: 200, 1: 200}
 
+# About 500 input tasks. One task can still merge what so many keep of an app.
+_BYTES_WITHOUT_SALT = 64 * 1024**3
+
 
 def quota_sample(reviews: DataFrame, quotas: Mapping[int, int] = QUOTAS) -> DataFrame:
     """Each app's newest reviews up to a quota for each score, with ``rank_no`` and ``sentiment``.
 
-    One app may own most reviews, so its newest are first found in separate buckets.
+    One app may own most reviews. Every input task keeps only its newest, and those of a large
+    table are merged in separate buckets first.
     """
     score = F.col("score")
     newest = top_n_per_group(
@@ -23,7 +28,7 @@ def quota_sample(reviews: DataFrame, quotas: Mapping[int, int] = QUOTAS) -> Data
         ["app_id", "score"],
         [F.desc("reviewed_at"), F.desc("review_id")],
         max(quotas.values()),
-        salted=True,
+        salted=estimated_bytes(reviews) > _BYTES_WITHOUT_SALT,
     )
     quota = F.coalesce(*(F.when(score == stars, n) for stars, n in quotas.items()))
     return newest.where(F.col("rank_no") <= quota).withColumn("sentiment", star_sentiment(score))

@@ -113,7 +113,7 @@ def approx_trip_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated fare quartiles of every pickup zone.
 
     ``trips``, ``min_fare`` and ``max_fare`` are exact. ``q1``, ``q2`` and ``q3`` come from a
-    sketch, and are off by about 0.1% of the zone's trips at most.
+    sketch, and are off by about 0.4% of the zone's trips at most.
     """
     return metrics.fare_quartiles(_valid(spark, data_dir))
 

@@ -4,6 +4,8 @@ import re
 import tempfile
 import uuid
 from functools import cache
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -11,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How long to wait for Spark to report the totals of a finished job.
+REPORT_SECONDS = 30.0
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -44,10 +49,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, and the values of some aggregates over all rows, from the same pass."""
-    observation = Observation()
-    observed = df.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return materialize(observed), observation.get
+    """``materialize``, and the values of some aggregates over all rows, from the same pass.
+
+    Spark reports them through its event queue, which drops events when a large job floods it.
+    If no report comes, the stored rows are aggregated instead.
+    """
+    observation, report = Observation(), SimpleQueue()
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    stored = materialize(df.observe(observation, *aggregates))
+    Thread(target=lambda: report.put(observation.get), daemon=True).start()
+    try:
+        return stored, report.get(timeout=REPORT_SECONDS)
+    except Empty:
+        return stored, stored.agg(*aggregates).first().asDict()
 
 
 @cache

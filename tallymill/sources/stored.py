@@ -57,11 +57,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_writes())
+        return bool(_live_writes(self.spark, self.folder))
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written has those it starts from, or none."""
-        writes = self._live_writes()
+        writes = _live_writes(self.spark, self.folder)
         parts = [self._scan(writes)] if writes else []
         later_writes = writes[1:]
         if self.start_from and not any(write.kind == "replace" for write in writes):
@@ -93,12 +93,13 @@ class StoredTable:
         return self._write(rows, "upsert")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        number = max((write.number for write in self._all_writes()), default=0) + 1
+        earlier = _all_writes(self.spark, self.folder)
+        number = earlier[-1].number + 1 if earlier else 1
         conformed = rows.to(StructType.fromDDL(self.schema))
         path = f"{self.folder}/write={number:08d}-{kind}"
         conformed.write.options(**MARK_WHEN_COMPLETE).save(path, self.file_format)
         _log.info("Wrote %s", path)
-        if kind != "replace" and len(self._live_writes()) > self.compact_after:
+        if kind != "replace" and len(_live_writes(self.spark, self.folder)) > self.compact_after:
             self.replace(self.read())
         return self.spark.read.load(path, self.file_format, self.schema)
 
@@ -114,21 +115,30 @@ class StoredTable:
         rows = rows.select("*", key).join(latest.select(key, "_since"), "_key", "left")
         return rows.where(F.col("_write") >= F.coalesce("_since", F.lit(0))).drop("_key", "_since")
 
-    def _all_writes(self) -> list[_Write]:
-        found = map(_WRITE_FOLDER.fullmatch, list_names(self.spark, self.folder))
-        return [_Write(int(m[1]), m[2], f"{self.folder}/{m[0]}") for m in found if m]
-
-    def _live_writes(self) -> list[_Write]:
-        """The complete writes from the last replacement on, oldest first."""
-        live = []
-        for write in reversed(self._all_writes()):
-            if is_complete(self.spark, write.path):
-                live.insert(0, write)
-                if write.kind == "replace":
-                    break
-        return live
-
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         paths, schema = [write.path for write in writes], f"{self.schema}, write string"
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.folder)
         return rows.withColumn("_write", F.substring("write", 1, 8).cast("int")).drop("write")
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of a stored table that no new read will use, for its owner to remove."""
+    live = _live_writes(spark, folder)
+    oldest_in_use = live[0].number if live else 0
+    return [write.path for write in _all_writes(spark, folder) if write.number < oldest_in_use]
+
+
+def _all_writes(spark: SparkSession, folder: str) -> list[_Write]:
+    found = map(_WRITE_FOLDER.fullmatch, list_names(spark, folder))
+    return [_Write(int(name[1]), name[2], f"{folder}/{name[0]}") for name in found if name]
+
+
+def _live_writes(spark: SparkSession, folder: str) -> list[_Write]:
+    """The complete writes from the last replacement on, oldest first."""
+    live = []
+    for write in reversed(_all_writes(spark, folder)):
+        if is_complete(spark, write.path):
+            live.insert(0, write)
+            if write.kind == "replace":
+                break
+    return live

@@ -88,6 +88,15 @@ def test_with_next_finds_successors_across_stretches(df, span):
     assert_rows(ranking.with_next(df, ["g"], "id", value, "next", span), expected)
 
 
+def test_with_next_on_numbers_spread_over_the_whole_range(spark):
+    rng = random.Random(13)
+    drawn = (rng.choice([-1, 1]) * rng.getrandbits(rng.randint(1, 63)) for _ in range(2000))
+    numbers = sorted({-(2**63), 2**63 - 2, 2**63 - 1, *drawn})
+    df = local_table(spark, (("hot", number) for number in numbers), "g string, id bigint")
+    linked = ranking.with_next(df, ["g"], "id", F.col("id"), "next")
+    assert_rows(linked.drop("g"), zip(numbers, [*numbers[1:], None]))
+
+
 def test_latest_per_key(df):
     expected = [rows[-1] for rows in groups(lambda row: row[1:])]
     assert_rows(ranking.latest_per_key(df, ["g"], ["v", "id"]), expected)

@@ -1,7 +1,10 @@
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallymill.sources import scratch
 
@@ -26,3 +29,12 @@ def test_only_a_local_session_falls_back_to_a_temporary_folder(master):
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_folder(session)
+
+
+def test_totals_are_found_even_if_their_report_is_lost(spark, monkeypatch):
+    test_is_over = Event()
+    monkeypatch.setattr(scratch, "REPORT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: test_is_over.wait()))
+    _, totals = scratch.materialize_with_totals(spark.range(4), top=F.max("id"))
+    test_is_over.set()
+    assert totals == {"top": 3}

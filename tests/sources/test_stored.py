@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.sources.stored import StoredTable
+from tallymill.sources.stored import StoredTable, superseded_folders
 from tallymill.sources.tables import local_table
 from tests.support import assert_rows
 
@@ -94,3 +94,11 @@ def test_the_newest_row_wins_whenever_it_was_written(spark, rows, tmp_path):
     for written in ([("a", 5), (None, 1)], [("a", 5)], [("a", 4), (None, 2)], [("a", 3), ("b", 0)]):
         table.upsert(rows(*written))
     assert_rows(table.read(), [("a", 5), (None, 2), ("b", 0)])
+
+
+def test_only_folders_before_the_last_replacement_are_superseded(spark, table, rows):
+    assert superseded_folders(spark, table.folder) == []
+    for write in (table.append, table.upsert, table.replace, table.append):
+        write(rows(("a", 1)))
+    names = [folder.rsplit("=")[-1] for folder in superseded_folders(spark, table.folder)]
+    assert names == ["00000001-append", "00000002-upsert"]

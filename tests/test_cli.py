@@ -8,6 +8,7 @@ import pytest
 from tallymill import cli
 from tallymill.commands import COMMANDS
 from tallymill.commands.gdp import StoredReport
+from tallymill.commands.trips import TripReport
 from tallymill.plans.tweets.export import write_export
 from tallymill.sources.tables import read_table, table_path
 
@@ -20,6 +21,7 @@ SESSIONS = {
         "trip-validate {given}/months {out} --year 2024",
         "trip-clean {given}/months {out} --year 2024 --checked fare_amount tip_amount",
         "trip-merge {given}/months {out} --year 2024",
+        *(f"trip-report {{given}}/months {report} --year 2024" for report in get_args(TripReport)),
     ],
     "gdp": [
         "gdp-gather {given}/downloads",
@@ -31,6 +33,7 @@ SESSIONS = {
         "gdp-etl {files} {out}",
         "gdp-update {files} {out} --as-of 2025-01-15 --period 2021-1",
         *(f"gdp-show {{out}} {report} --top 3" for report in get_args(StoredReport)),
+        "superseded {out}/current",
         "gdp-report {files}",
         "gdp-api-report {files} --year 2024",
     ],
