@@ -15,12 +15,16 @@ FileFormat = Literal["csv", "parquet"]
 
 
 def csv_profile(
-    spark: SparkSession, path: str, *, first_column: str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    first_column: str | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Summarise every column of a CSV file or folder that has a header.
 
-    --first-column names a first column whose header is blank. Use --no-multiline for large files
-    in which no field holds a line break, so that Spark can split them.
+    --first-column names a first column whose header is blank. Saying whether fields hold line
+    breaks, with --multiline or --no-multiline, saves a scan of large files.
     """
     return profile_csv(spark, path, first_column, multiline)
 

@@ -26,15 +26,16 @@ def tweet_terms(
     deviations: float = vocabulary.DEVIATIONS,
     size: int = CLOUD_SIZE,
     gap: Gap = "weight",
-    multiline: bool = True,
+    multiline: bool | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Find the most frequent terms that set positive and negative tweets apart.
 
     --stop-words is a text file with one lower-case word on each line, in place of Spark's English
-    list. Use --no-multiline for large exports in which no tweet holds a line break, so that Spark
-    can split them.
+    list. Saying whether tweets hold line breaks, with --multiline or --no-multiline, saves a scan
+    of large files.
     """
-    tweets = read_export(spark, export, multiLine=multiline)
+    tweets = read_export(spark, export, multiline, encoding)
     stop_list = vocabulary.read_stop_list(spark, stop_words)
     return vocabulary.distinctive_top_terms(tweets, stop_list, deviations, size, gap)
 

@@ -71,19 +71,26 @@ def join_children(parents: DataFrame, children: DataFrame, key: str, how: JoinKi
         flagged, key, "left" if how in ("right", "full") else "inner"
     )
     if how in ("left", "full"):
-        childless = without_match(flagged, children, [key])
+        childless = without_match(flagged, children, [key], is_unique=True)
         joined = joined.unionByName(childless, allowMissingColumns=True)
     return joined.fillna(False, ["has_parent", "has_child"])
 
 
-def with_match(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``EXISTS``: the rows whose key occurs in ``other``, which is reduced to its keys first."""
-    return look_up(df, _distinct_keys(other, key), key, "left_semi")
+def with_match(
+    df: DataFrame, other: DataFrame, key: Sequence[str], is_unique: bool = False
+) -> DataFrame:
+    """``EXISTS``: the rows whose key occurs in ``other``, which is reduced to its keys first.
+
+    If the key ``is_unique`` in ``df``, none can be hot, and a shuffle is saved.
+    """
+    return _match(df, other, key, is_unique, "left_semi")
 
 
-def without_match(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``NOT EXISTS``: the rows whose key does not occur in ``other``. Null matches nothing."""
-    return look_up(df, _distinct_keys(other, key), key, "left_anti")
+def without_match(
+    df: DataFrame, other: DataFrame, key: Sequence[str], is_unique: bool = False
+) -> DataFrame:
+    """``NOT EXISTS``: the rows that ``with_match`` leaves out. Null matches nothing."""
+    return _match(df, other, key, is_unique, "left_anti")
 
 
 def compare_with_values(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
@@ -116,7 +123,12 @@ def _row_bytes(df: DataFrame) -> Column:
     return size
 
 
-def _distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+def _match(
+    df: DataFrame, other: DataFrame, key: Sequence[str], is_unique: bool, how: str
+) -> DataFrame:
     for name in key:
-        df = df.where(F.isnotnull(name))
-    return df.select(*key).distinct()
+        other = other.where(F.isnotnull(name))
+    keys = other.select(*key).distinct()
+    if is_unique:
+        return df.join(keys, list(key), how).select(*df.columns)
+    return look_up(df, keys, key, how)

@@ -88,7 +88,7 @@ def apply_changes(
 
 def missing_keys(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct keys of ``source`` that ``target`` lacks."""
-    return without_match(source.select(*key).distinct(), target, key)
+    return without_match(source.select(*key).distinct(), target, key, is_unique=True)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,13 +10,16 @@ from tallymill.sources.scratch import materialize, materialize_with_totals
 
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 1_000_000
+# A smaller group still keeps all other tasks waiting if it has this share of the rows, unless
+# it has so few that sorting them takes no time.
+_STRAGGLER_SHARE, _STRAGGLER_MIN_ROWS = 0.1, 20_000
 
 Order = Sequence[Column | str]
 
 _LOCAL_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALT_BUCKETS = 256
-# Two levels of so many stretches of 2**20 numbers cover all 64-bit integers.
-_STRETCHES_PER_LEVEL = 2**22
+# Two levels of so many stretches of 2**16 numbers cover all 64-bit integers.
+_STRETCHES_PER_LEVEL = 2**24
 
 
 def top_n_per_group(
@@ -88,7 +91,7 @@ def running_total(
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    if df.groupBy(*group).count().where(F.col("count") > max_group_rows).isEmpty():
+    if not _has_large_group(df, group, max_group_rows):
         return df.withColumn(name, total_within(*group))
 
     keys = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
@@ -114,7 +117,7 @@ def rank_in_group(
 
 
 def with_next(
-    df: DataFrame, group: Sequence[str], sequence: str, value: Column, name: str, span: int = 2**20
+    df: DataFrame, group: Sequence[str], sequence: str, value: Column, name: str, span: int = 2**16
 ) -> DataFrame:
     """``LEAD`` over groups of any size: ``value`` from the group's next row, or null.
 
@@ -156,3 +159,9 @@ def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     tail = df.orderBy(F.desc(key)).limit(n).withColumn("table_end", F.lit("tail"))
     row_no = F.row_number().over(Window.partitionBy("table_end").orderBy(key))
     return head.unionByName(tail).select("table_end", row_no.alias("row_no"), *df.columns)
+
+
+def _has_large_group(df: DataFrame, group: Sequence[str], max_group_rows: int) -> bool:
+    sizes = df.groupBy(*group).agg(F.count("*").alias("_rows"))
+    largest, total = (n or 0 for n in sizes.agg(F.max("_rows"), F.sum("_rows")).first())
+    return largest > min(max_group_rows, max(_STRAGGLER_SHARE * total, _STRAGGLER_MIN_ROWS))

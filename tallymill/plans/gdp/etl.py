@@ -78,7 +78,8 @@ def reload_stale(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     whatever is still missing.
     """
     fresh = materialize(freshness(store.log.read(), as_of).where("is_fresh").select("dataset_id"))
-    logger = RunLogger(store.log, without_match(_with_page(files), fresh, ["dataset_id"]), as_of)
+    stale = without_match(_with_page(files), fresh, ["dataset_id"], is_unique=True)
+    logger = RunLogger(store.log, stale, as_of)
     logger.begin(EXTRACT)
     extract(store, files, skipped=fresh)
     logger.begin(TRANSFORM)

@@ -108,7 +108,7 @@ def release_changes(current: DataFrame, history: DataFrame) -> DataFrame:
     """Compare each dataset's current rows with its latest archived release, country by country."""
     releases = history.where(periods.is_release_key(F.col("period_key")))
     latest = releases.groupBy("dataset_id").agg(F.max("period_key").alias("period_key"))
-    latest = broadcast_if_small(with_match(latest, current, _DATASET))
+    latest = broadcast_if_small(with_match(latest, current, _DATASET, is_unique=True))
     old = look_up(history, latest, ["dataset_id", "period_key"])
     new = look_up(_one_value_per_country(current), latest, _DATASET)
     side = F.struct(finite(F.col(GDP)).alias("gdp"))

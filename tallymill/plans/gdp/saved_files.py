@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import without_match
 from tallymill.operators.ranking import latest_per_key
 
 GDP_PAGE, REGION_PAGE = "gdp_page", "region_page"
@@ -42,4 +43,4 @@ def newest_downloads(files: DataFrame, kind: str, skipped: DataFrame | None = No
     newest = latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"])
     if skipped is None:
         return newest
-    return newest.join(skipped.select("dataset_id").distinct(), "dataset_id", "left_anti")
+    return without_match(newest, skipped, ["dataset_id"], is_unique=True)

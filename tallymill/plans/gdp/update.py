@@ -36,6 +36,6 @@ def archive_and_refresh(store: GdpStore, files: DataFrame, as_of: date) -> None:
     log = store.log.read()
     protected = with_match(store.history.read(), unfinished_loads(log), ["dataset_id"])
     stale = history.stale_releases(log, as_of)
-    releases = without_match(stale, protected, ["dataset_id", "period_key"])
+    releases = without_match(stale, protected, ["dataset_id", "period_key"], is_unique=True)
     history.archive(store.history, store.current.read(), releases)
     etl.reload_stale(store, files, as_of)

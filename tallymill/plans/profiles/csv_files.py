@@ -7,7 +7,7 @@ from tallymill.sources.text_files import read_csv_inferred
 
 
 def profile_csv(
-    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """The inferred type, fill and statistics of every column of a CSV file or folder.
 

@@ -36,7 +36,7 @@ class RunLogger:
 
     def finish(self, succeeded: DataFrame) -> None:
         """Log the end of the last step, for the datasets that have rows in ``succeeded``."""
-        datasets = with_match(self._datasets, succeeded, ["dataset_id"])
+        datasets = with_match(self._datasets, succeeded, ["dataset_id"], is_unique=True)
         self._append([(FINISHED, self._step)], datasets)
 
     def _append(self, events: list[tuple[str, str]], datasets: DataFrame) -> None:

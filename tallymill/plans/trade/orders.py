@@ -31,7 +31,7 @@ def never_ordered(customers: DataFrame, orders: DataFrame) -> DataFrame:
     which case SQL's ``NOT IN`` would return nothing.
     """
     unassigned = orders.where(F.isnull("customer_id")).agg(F.count("*")).scalar()
-    idle = without_match(customers, orders, ["customer_id"])
+    idle = without_match(customers, orders, ["customer_id"], is_unique=True)
     return idle.select("customer_id", "customer_name", (unassigned == 0).alias("is_certain"))
 
 

@@ -43,7 +43,8 @@ def suppliers_below(
     deliveries = lines.select("l_partkey", "l_suppkey").distinct()
     deliveries = deliveries.join(cheap_keys, "l_partkey", "left_semi")
     by_supplier = deliveries.withColumnRenamed("l_suppkey", "s_suppkey")
-    return with_match(suppliers, by_supplier, ["s_suppkey"]).select("s_suppkey", "s_name")
+    named = suppliers.select("s_suppkey", "s_name")
+    return with_match(named, by_supplier, ["s_suppkey"], is_unique=True)
 
 
 def ordered_in_quantity(parts: DataFrame, lines: DataFrame, quantity: float) -> DataFrame:

@@ -20,9 +20,11 @@ def write_export(tweets: DataFrame, path: str) -> None:
     write_csv(tweets.to(StructType.fromDDL(SCHEMAS["tweets"])), path)
 
 
-def read_export(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    """Read an export. ``options`` are those of ``read_csv_headerless``."""
-    return read_csv_headerless(spark, path, SCHEMAS["tweets"], **options)
+def read_export(
+    spark: SparkSession, path: str, multiline: bool | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read an export. ``multiline`` says whether tweets hold line breaks, if that is known."""
+    return read_csv_headerless(spark, path, SCHEMAS["tweets"], multiline, encoding)
 
 
 def load_typed(tweets: DataFrame, table_folder: str) -> DataFrame:

@@ -22,6 +22,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def has_file_over(spark: SparkSession, location: str, size: int) -> bool:
+    """Whether a file, a folder or a glob holds a file of more than so many bytes."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path) and file_system.getContentSummary(path).getLength() <= size:
+        return False
+    lengths = spark.read.format("binaryFile").load(location).select("length")
+    return not lengths.where(lengths.length > size).isEmpty()
+
+
 def writer_to(df: DataFrame, path: str, replace: bool = False) -> DataFrameWriter:
     """A writer to a new path or, with ``replace``, over the output of an earlier run.
 

@@ -1,11 +1,17 @@
 """CSV, JSON Lines and plain text files."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.files import writer_to
+from tallymill.sources.files import has_file_over, writer_to
+
+_log = logging.getLogger(__name__)
+
+# The largest CSV file that one task reads without a look at whether it could be split.
+MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
 # RFC 4180: a quote inside a field is doubled, backslashes are ordinary, and spaces are data.
 _CSV_DIALECT = {
@@ -25,33 +31,53 @@ _COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]{1,18} *\z"
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool = True
+    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Read CSV with a header, inferring the types; a blank first header gets ``first_column``.
 
-    Spark cannot split a file whose fields may hold line breaks. For a few very large files
-    without such fields, turn ``multiline`` off.
+    ``multiline`` says whether fields hold line breaks; by default ``needs_whole_files`` decides.
     """
     df = spark.read.options(**_CSV_DIALECT).csv(
         path,
         header=True,
         inferSchema=True,
-        multiLine=multiline,
+        multiLine=needs_whole_files(spark, path) if multiline is None else multiline,
         dateFormat="yyyy-MM-dd",
     )
     return df.withColumnRenamed(_UNNAMED_FIRST_COLUMN, first_column) if first_column else df
 
 
 def read_csv_headerless(
-    spark: SparkSession, path: str, schema: str, **options: str | bool
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    multiline: bool | None = None,
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read CSV without a header, naming and typing its columns by position.
 
-    ``options`` go to Spark's reader: an ``encoding`` or ``lineSep``, or ``multiLine=False`` to
-    split large files in which no field holds a line break.
+    ``multiline`` is as for ``read_csv_inferred``.
+    """
+    if multiline is None:
+        has_wide_bytes = encoding.upper().startswith(("UTF-16", "UTF-32"))
+        multiline = has_wide_bytes or needs_whole_files(spark, path)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    return reader.csv(path, multiLine=multiline, encoding=encoding, lineSep="\n")
+
+
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether each CSV file should be read by one task, as it must if fields hold line breaks.
+
+    Small files simply are. Large ones are first scanned in parallel for a line that leaves a
+    quote open; if there is none, they can be split.
     """
-    defaults = {**_CSV_DIALECT, "multiLine": True, "lineSep": "\n"}
-    return spark.read.schema(schema).options(**{**defaults, **options}).csv(path)
+    if not has_file_over(spark, path, MAX_WHOLE_FILE_BYTES):
+        return True
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    if read_lines(spark, path).where(quotes % 2 == 1).isEmpty():
+        return False
+    _log.warning("Fields in %s hold line breaks, so its large files cannot be split", path)
+    return True
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:

@@ -66,11 +66,12 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(skewed):
     assert max(tasks.values()) < 9000
 
 
-def test_null_matches_nothing_in_exists_and_not_exists(spark):
+@pytest.mark.parametrize("is_unique", [False, True])
+def test_null_matches_nothing_in_exists_and_not_exists(spark, is_unique):
     df = local_table(spark, [(1,), (2,), (None,)], "k int")
     other = local_table(spark, [(1,), (1,), (None,)], "k bigint")
-    assert_rows(joins.with_match(df, other, ["k"]), [(1,)])
-    assert_rows(joins.without_match(df, other, ["k"]), [(2,), (None,)])
+    assert_rows(joins.with_match(df, other, ["k"], is_unique), [(1,)])
+    assert_rows(joins.without_match(df, other, ["k"], is_unique), [(2,), (None,)])
 
 
 @pytest.mark.parametrize(

@@ -77,6 +77,15 @@ def test_a_large_group_is_ranked_by_several_tasks(df):
     assert sum(group == "hot" for group, _ in tasks) > 1
 
 
+def test_a_group_with_a_third_of_the_rows_is_split_well_below_the_row_limit(spark):
+    group = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("g")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = ranking.rank_in_group(spark.range(90_000).select("id", group), ["g"], ["id"])
+        hot = ranked.withColumn("task", F.spark_partition_id()).where("g = 0").collect()
+    assert all(row.rank_no == row.id // 3 + 1 for row in hot)
+    assert len({row.task for row in hot}) > 1
+
+
 @pytest.mark.parametrize("span", [1, 7, 500, 10**6])
 def test_with_next_finds_successors_across_stretches(df, span):
     value = F.nullif("v", F.lit(0))

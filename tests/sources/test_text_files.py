@@ -1,7 +1,10 @@
+import csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymill.session import session_settings
 from tallymill.sources import text_files
 from tallymill.sources.tables import local_table
 from tests.support import assert_rows
@@ -45,3 +48,18 @@ def test_count_lines_without_an_integer_are_skipped(spark, tmp_path):
     lines = ["a\t2", "a\tx", 'b"\t-3', "a\t1.5", "a", "", "a\t1\t2", "c\t 4 ", "a\t" + "9" * 30]
     (tmp_path / "counts.txt").write_text("\n".join(lines))
     assert_rows(text_files.read_counts(spark, str(tmp_path)), [("a", 2), ('b"', -3), ("c", 4)])
+
+
+@pytest.mark.parametrize("last_text, is_split", [('say "é", b', True), ('a\n"b"\nc', False)])
+def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(
+    spark, tmp_path, monkeypatch, last_text, is_split
+):
+    rows = list(enumerate(["plain"] * 2000 + [last_text]))
+    with open(tmp_path / "large.csv", "w", encoding="iso-8859-1") as file:
+        csv.writer(file, lineterminator="\n").writerows(rows)
+    monkeypatch.setattr(text_files, "MAX_WHOLE_FILE_BYTES", 4096)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        schema = "id int, text string"
+        df = text_files.read_csv_headerless(spark, str(tmp_path), schema, encoding="ISO-8859-1")
+        assert_rows(df, rows)
+        assert (df.select(F.spark_partition_id()).distinct().count() > 1) == is_split
