@@ -17,7 +17,8 @@ NAME_REPAIRS = (
 
 def strip_footnotes(text: Column) -> Column:
     """Delete every shortest span from ``[`` to ``]`` within a line. Nothing is trimmed."""
-    return F.regexp_replace(text, r"\[[^\]\n]*+\]", "")
+    # A span that is never closed is put back whole, or every "[" in it would be tried again.
+    return F.regexp_replace(text, r"\[[^\]\n]*+\]|(\[[^\n]*+)", "$1")
 
 
 def repair_name(name: Column) -> Column:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import materialize, materialize_with_totals
+from tallymill.sources.scratch import materialize_with_totals
 
 # The most rows of one group that a single task is given to sort.
 MAX_GROUP_ROWS = 1_000_000
@@ -95,15 +95,25 @@ def running_total(
         return df.withColumn(name, total_within(*group))
 
     keys = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
-    sliced = materialize(df.repartitionByRange(*group, *order).withColumns(keys))
+    sliced, totals = materialize_with_totals(
+        df.repartitionByRange(*group, *order).withColumns(keys), slices=F.max("_slice") + 1
+    )
     so_far = F.sum("_amount").over(Window.partitionBy("_group").orderBy("_slice"))
-    starts = (
+    # Only the first group of a slice can have rows before it, so this has a row for each at most.
+    carried_over = (
         sliced.groupBy(*keys)
         .agg(F.sum(amount).alias("_amount"))
         .select(*keys, (so_far - F.col("_amount")).alias("_before"))
+        .where(F.col("_before") != 0)
+    )
+    # Left to the window's hashing, several slices of one group could land in the same task.
+    return (
+        sliced.repartitionById(totals["slices"], "_slice")
+        .withColumn(name, total_within("_slice", *group))
+        .join(F.broadcast(carried_over), list(keys), "left")
+        .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+        .drop(*keys, "_before")
     )
-    total = F.col("_before") + total_within(*keys)
-    return sliced.join(starts, list(keys)).withColumn(name, total).drop(*keys, "_before")
 
 
 def rank_in_group(

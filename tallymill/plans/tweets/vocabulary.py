@@ -152,4 +152,4 @@ def _occurrences(tweets: DataFrame, stop_list: StopList) -> DataFrame:
 
 def _cloud_words(text: Column) -> Column:
     """Runs of two or more letters, digits or underscores, other than plain numbers."""
-    return matches(text, r"(?U)(?!\d++(?!\w))[a-z\w]{2,}")
+    return matches(text, r"(?U)(?<!\d)(?!\d++(?!\w))[a-z\w]{2,}")

@@ -18,6 +18,7 @@ from tallymill.plans.tweets import duckdb_sql as tweets_sql
 from tallymill.plans.tweets import queries as tweets
 from tallymill.plans.words import duckdb_sql as words_sql
 from tallymill.plans.words import queries as words
+from tallymill.session import session_settings
 from tests.support import assert_matches_sql
 
 SQL_OF_QUERY = {
@@ -109,3 +110,33 @@ SQL_OF_QUERY = {
 @pytest.mark.parametrize("query", SQL_OF_QUERY, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), SQL_OF_QUERY[query], data_dir)
+
+
+# A session as unlike the usual one as can be: no broadcasts, no adaptive plans, tiny batches.
+UNUSUAL_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+# The queries that slice, measure or batch their rows themselves.
+PARTITION_AWARE = [
+    trips.trip_daily_metrics,
+    gdp.gdp_backfill_job,
+    runlog.run_log_step_durations,
+    tweets.tweet_term_contrast,
+    tweets.custom_map_reduce,
+    profiles.profile_describe,
+    profiles.profile_correlations,
+    trade.customer_address_list,
+    trade.customer_maintenance_job,
+]
+
+
+@pytest.mark.parametrize("query", PARTITION_AWARE, ids=lambda query: query.__name__)
+def test_result_does_not_depend_on_the_session(spark, small_data_dir, query):
+    with session_settings(spark, UNUSUAL_SETTINGS):
+        assert_matches_sql(query(spark, small_data_dir), SQL_OF_QUERY[query], small_data_dir)
