@@ -27,16 +27,10 @@ CLOUD_SIZE = 200
 Gap = Literal["weight", "count"]
 
 
-def term_occurrences(
-    df: DataFrame, tokens: Column, scope: Sequence[str] = (), copies: Column | int = 1
-) -> DataFrame:
-    """A term table that is not yet added up: one row for each token, in lower case.
-
-    ``copies`` is the number of times that a row of ``df`` counts.
-    """
-    n, token = F.lit(copies).alias("n"), F.explode(tokens).alias("token")
-    exploded = df.select(*scope, "sentiment", n, token)
-    return exploded.select(*scope, "sentiment", F.lower("token").alias("term"), "n")
+def term_occurrences(df: DataFrame, tokens: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """A term table that is not yet added up: one row for each token, in lower case."""
+    exploded = df.select(*scope, "sentiment", F.explode(tokens).alias("term"))
+    return exploded.withColumns({"term": F.lower("term"), "n": F.lit(1)})
 
 
 def count_terms(occurrences: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,8 @@ from tallymill.plans.runlog.analysis import unfinished_loads
 def rankings(store: GdpStore, files: DataFrame, as_of: date, period: str = "") -> DataFrame:
     """``reports.both_reports`` for a past period or, if none is given, for the day ``as_of``.
 
-    The store may be empty at first. After a stop, the same call does whatever is still missing.
+    The store may be empty at first, but a past period covers only the countries that it knows.
+    After a stop, the same call does whatever is still missing.
     """
     if period:
         served = history.serve_period(store.history, store.current.read(), files, period)

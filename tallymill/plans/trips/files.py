@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tallymill.functions.times import parse_iso_time
 from tallymill.sources.files import list_names
@@ -39,19 +39,20 @@ def read_trip_files(spark: SparkSession, location: str) -> DataFrame:
 def read_month(spark: SparkSession, paths: Sequence[str], month: str | None = None) -> DataFrame:
     """Read files of one layout into the declared trip schema, with ``month`` as ``file_month``.
 
-    Missing columns are null. Times may be text like ``2024-03-05 16:30:00``; other text is null.
+    Missing columns are null. Parquet cannot read a column as another type, so one whose type has
+    drifted is read as it is stored and then converted. Times may be text like
+    ``2024-03-05 16:30:00``; other text is null.
     """
-    stored = spark.read.parquet(*paths)
-    stored_types = {name.lower(): data_type for name, data_type in stored.dtypes}
+    declared = StructType.fromDDL(SCHEMAS["taxi_trips"])
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(paths[0]).schema}
+    readable = StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in declared])
 
     def conform(field: StructField) -> Column:
         if field.name == "file_month" and month:
             return F.lit(month)
-        if field.name not in stored_types:
-            return F.lit(None).cast(field.dataType)
-        if stored_types[field.name] == "string" and field.dataType == TimestampNTZType():
+        if stored.get(field.name) == StringType() and field.dataType == TimestampNTZType():
             return parse_iso_time(F.col(field.name))
         return F.col(field.name).try_cast(field.dataType)
 
-    declared = StructType.fromDDL(SCHEMAS["taxi_trips"])
-    return stored.select(*(conform(field).alias(field.name) for field in declared))
+    trips = spark.read.schema(readable).parquet(*paths)
+    return trips.select(*(conform(field).alias(field.name) for field in declared))

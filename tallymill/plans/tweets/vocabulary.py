@@ -142,12 +142,25 @@ def _occurrences(tweets: DataFrame, stop_list: StopList) -> DataFrame:
     Cleaning costs far more than counting, so the raw words are counted first and each distinct
     one is cleaned once. A stream can aggregate only once, and cleans every tweet.
     """
-    texts, copies = _opinions(tweets), 1
-    if not texts.isStreaming:
-        pieces = texts.withColumn("text", F.explode(separable_pieces(F.col("text"))))
-        texts, copies = pieces.groupBy("sentiment", "text").count(), F.col("count")
-    filtered = stop_list.filter_text(texts, "text", words)
-    return terms.term_occurrences(filtered, clean_tokens(F.col("kept_text")), copies=copies)
+    texts, tokens = _opinions(tweets), clean_tokens(F.col("kept_text"))
+    if texts.isStreaming:
+        return terms.term_occurrences(stop_list.filter_text(texts, "text", words), tokens)
+
+    def uses(sentiment: str) -> Column:
+        n = F.count_if(F.col("sentiment") == sentiment)
+        return F.struct(F.lit(sentiment).alias("sentiment"), n.alias("n"))
+
+    pieces = (
+        texts.withColumn("text", F.explode(separable_pieces(F.col("text"))))
+        .groupBy("text")
+        .agg(F.array(uses(POSITIVE), uses(NEGATIVE)).alias("uses"))
+    )
+    return (
+        stop_list.filter_text(pieces, "text", words)
+        .select("uses", F.explode(tokens).alias("token"))
+        .select(F.inline("uses"), F.lower("token").alias("term"))
+        .where(F.col("n") > 0)
+    )
 
 
 def _cloud_words(text: Column) -> Column:

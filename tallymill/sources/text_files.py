@@ -25,6 +25,7 @@ _CSV_DIALECT = {
 # The name that Spark gives a first column whose header cell is blank.
 _UNNAMED_FIRST_COLUMN = "_c0"
 
+_ROWS_PER_CSV_FILE = 500_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_PARTITION = 2**33
 _COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]{1,18} *\z"
@@ -81,9 +82,12 @@ def needs_whole_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write a table to a new folder. Every field is quoted, so that any text survives."""
+    """Write a table to a new folder. Every field is quoted, so that any text survives.
+
+    Files with line breaks in their fields cannot be split later, so they are kept short.
+    """
     options = {**_CSV_DIALECT, "header": header, "quoteAll": True, "lineSep": "\n"}
-    writer_to(df, path).save(format="csv", **options)
+    writer_to(df, path).save(format="csv", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **options)
 
 
 def write_csv_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
