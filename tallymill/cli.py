@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import UnionType
 from typing import Any, Literal, get_args, get_origin
 
 from tallymill.commands import COMMANDS
@@ -59,6 +60,9 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def _value_settings(annotation: Any) -> dict[str, Any]:
+    if isinstance(annotation, UnionType):
+        # An optional value, such as ``int | None``, is read as its first type.
+        annotation = get_args(annotation)[0]
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     if annotation is date:
@@ -67,8 +71,7 @@ def _value_settings(annotation: Any) -> dict[str, Any]:
         return {"choices": get_args(annotation)}
     if get_origin(annotation) is Sequence:
         return {"nargs": "*"}
-    # An optional value, such as ``int | None``, is read as its first type.
-    return {"type": (get_args(annotation) or [annotation])[0]}
+    return {"type": annotation}
 
 
 def _dashed(name: str) -> str:
