@@ -46,29 +46,29 @@ def describe(df: DataFrame) -> DataFrame:
     value, copies = F.col("value"), F.col("count")
     cells = _cells(df, [_measurable(field) for field in df.schema])
     counts = materialize(cells.groupBy("position", finite(value).alias("value")).count())
+    is_numeric = F.col("position").isin([df.columns.index(name) for name in numeric_columns(df)])
+    number = F.when(is_numeric, value)
+
     non_null = F.sum(F.when(value.isNotNull(), copies))
     means = counts.groupBy("position").agg(
         F.sum(copies).alias("n_rows"),
         non_null.alias("non_null"),
-        (F.sum(value * copies) / non_null).alias("mean_value"),
+        (F.sum(number * copies) / non_null).alias("mean_value"),
     )
-
-    numeric = [df.columns.index(name) for name in numeric_columns(df)]
-    numbers = counts.where(F.col("position").isin(numeric) & value.isNotNull())
-    squares = F.sum(F.pow(value - F.col("mean_value"), 2) * copies)
-    squares = F.when(F.min(value) == F.max(value), 0.0).otherwise(squares)
-    spreads = (
-        numbers.join(F.broadcast(means), "position")
-        .groupBy("position", "mean_value")
+    squares = F.sum(F.pow(number - F.col("mean_value"), 2) * copies)
+    squares = F.when(F.min(number) == F.max(number), 0.0).otherwise(squares)
+    quartiles = exact_quantiles(counts.where(number.isNotNull()), ["position"])
+    per_column = (
+        counts.join(F.broadcast(means), "position")
+        .groupBy(*means.columns)
         .agg(
-            F.sqrt(F.try_divide(squares, F.sum(copies) - 1)).alias("std_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
+            F.sqrt(F.try_divide(squares, F.col("non_null") - 1)).alias("std_value"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
         )
-        .join(F.broadcast(exact_quantiles(numbers, ["position"])), "position")
-        .select("position", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+        .join(F.broadcast(quartiles), "position", "left")
+        .select(*means.columns, "std_value", "min_value", *QUARTILES, "max_value")
     )
-    per_column = means.drop("mean_value").join(F.broadcast(spreads), "position", "left")
     return _name_columns(df, per_column).fillna(0, ["n_rows", "non_null"])
 
 

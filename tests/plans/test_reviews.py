@@ -3,6 +3,8 @@
 import re
 from datetime import datetime
 
+import pytest
+
 from tallymill.operators.tokens import StopList
 from tallymill.plans.reviews import queries, ratings, vocabulary
 from tallymill.sources.tables import SCHEMAS, local_table
@@ -17,7 +19,9 @@ def reviews_of(spark, *rows):
     return local_table(spark, rows, SCHEMAS["app_reviews"])
 
 
-def test_each_score_fills_its_own_quota_with_the_newest(spark):
+@pytest.mark.parametrize("table_bytes", [1000, 10**14], ids=["small", "salted"])
+def test_each_score_fills_its_own_quota_with_the_newest(spark, monkeypatch, table_bytes):
+    monkeypatch.setattr(ratings, "estimated_bytes", lambda _: table_bytes)
     fives = [review(1, 5, day=9), review(1, 5, day=9), review(2, 5), review(3, 5)]
     rows = reviews_of(spark, *fives, review(4, 1), review(5, 1), review(6, 1, app=2), review(7, 6))
     sample = ratings.quota_sample(rows, {5: 3, 1: 1}).select("review_id", "rank_no", "sentiment")

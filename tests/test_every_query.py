@@ -1,5 +1,7 @@
 """What must hold for all ready-made queries."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -47,6 +49,7 @@ def test_query_copes_with_empty_tables_and_has_a_sound_plan(spark, empty_data_di
     plan = plan_of(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
     assert ("ArrowEvalPython" in plan or "MapInArrow" in plan) == (name in RUN_PYTHON)
     assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
