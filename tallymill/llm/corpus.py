@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.partitioning import spread
-from tallymill.sources.scratch import unique_name
+from tallymill.session import session_settings
+from tallymill.sources.scratch import scratch_folder, unique_name
 
 # Verdicts grow with the corpus. Beyond this size they meet the texts in a shuffle.
 MAX_VERDICT_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def whole_text() -> Column:
     """The ``text`` column, with the empty text for null."""
@@ -51,6 +54,25 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return one_row_per_id(docs).join(ids, F.col("doc_id") == F.col(key), "left_anti")
 
 
+def working_table(df: DataFrame) -> DataFrame:
+    """Write a large intermediate result to the shared folder, and read it from there.
+
+    Unlike a checkpoint it is compressed, and a reader pays only for its columns. The shuffle
+    files that led to it are freed at once, so that the disk use of a job's steps does not add up.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "corpus")
+    with session_settings(spark, _FREE_SHUFFLE_FILES):
+        df.write.options(**{"compression": "zstd", "parquet.block.size": 2**24}).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def count_of_parts(df: DataFrame, total_bytes: int, bytes_per_part: int) -> int:
+    """Enough parts to bound the size of each, and to give every shuffle partition one."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, -(-total_bytes // bytes_per_part))
+
+
 def array_literal(values: Iterable[float], element_type: str) -> Column:
     """A constant array of numbers, sent to the JVM as one text and not in a call for each."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -136,12 +136,12 @@ def _share_among_siblings(nodes: DataFrame, path: Sequence[str]) -> DataFrame:
     weight_left = F.sum(weight).over(siblings) - F.sum(weight).over(so_far) + weight
     rest = F.col("budget") - F.sum(F.when(is_short, capacity).otherwise(0)).over(siblings)
     reached = F.try_divide("open_weight", F.max("open_weight").over(siblings))
-    share = F.col("end") - F.lag("end", 1, 0).over(scarcest_first)
+    share = F.least(F.col("end") - F.lag("end", 1, 0).over(scarcest_first), capacity)
     return (
         nodes.withColumn("is_short", capacity * weight_left <= budget_left * weight)
         .withColumn("open_weight", F.sum(F.when(is_short, 0).otherwise(weight)).over(so_far))
         .withColumn("end", F.round(rest * reached).cast("bigint"))
-        .select(*path, F.when(is_short, capacity).otherwise(F.least(share, capacity)).alias("quota"))
+        .select(*path, F.when(is_short, capacity).otherwise(share).alias("quota"))
     )
 
 
