@@ -3,7 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import exact_dedup, mixing, quality, toxicity
+from tallymill.llm import (
+    chat_trees,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    pii,
+    quality,
+    repeated_passages,
+    secret_scan,
+    toxicity,
+)
+from tallymill.llm.chat_template import read_vocabulary
+from tallymill.llm.pii_kinds import KINDS
 from tallymill.sources.tables import SCHEMAS, table_path
 
 CORPUS_SCHEMAS = {
@@ -19,7 +32,9 @@ QUALITY_THRESHOLD = 0.3
 _SOURCES_OF_DOMAIN = {"web": range(10), "news": range(10, 16), "books": range(16, 20)}
 RECIPE = mixing.Recipe(
     domain_of_source={
-        f"src{number}": domain for domain, numbers in _SOURCES_OF_DOMAIN.items() for number in numbers
+        f"src{number}": domain
+        for domain, numbers in _SOURCES_OF_DOMAIN.items()
+        for number in numbers
     },
     weights={"web": 5, "news": 3, "books": 2, "*/en": 3, "books/en": 1.5, "*/*/src0": 2},
     max_epochs=2,
@@ -43,6 +58,83 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.select_mixture(read_corpus_table(spark, data_dir, "documents"), RECIPE)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of base spans of each kind, their digest, and all its spans.
+
+    Spans are written ``kind:start:end``, ordered by start and then kind, and joined by commas.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    spans = pii.personal_spans(docs).withColumn("kind_no", kind_no)
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return _spans_by_document(docs, spans, "start", "kind_no", "kind", "end", "is_base").select(
+        "doc_id",
+        *(count(name).alias(f"n_{name}") for name, kind in KINDS.items() if kind.is_base),
+        F.sha2(_listing(base, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listing(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def secret_report(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each document's number of candidates and of secrets, and the secrets as ``start:end``.
+
+    The forest is trained on the labelled ``findings``. A document's ``source`` serves as its path.
+    """
+    candidates = secret_scan.scan(docs, secret_scan.train(findings), F.col("source"))
+    secrets = F.filter("spans", lambda span: span["is_secret"])
+    return _spans_by_document(docs, candidates, "start", "end", "is_secret").select(
+        "doc_id",
+        F.size("spans").cast("bigint").alias("n_candidates"),
+        F.size(secrets).cast("bigint").alias("n_secrets"),
+        _listing(secrets, "start", "end").alias("spans"),
+    )
+
+
+def chat_report(turns: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """Format conversations as trees, and give digests of each one as it is read back from them."""
+    vocabulary = read_vocabulary(vocabulary_path)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chat_trees.read_back(chat_trees.build_trees(turns, vocabulary), vocabulary).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "tree_id",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which ones, and how closely."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    item_ids = F.array_join(F.col("matches.item_id").cast("array<string>"), ",")
+    report = decontamination.contamination_report(docs, items)
+    return report.withColumn("item_ids", item_ids).drop("matches")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link by 85 percent of their 4-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.near_copy_groups(docs, jaccard_join.Similarity(width=4, percent=85))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes, and a digest of the rest."""
+    cut = repeated_passages.remove_repeats(read_corpus_table(spark, data_dir, "documents"), 200)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learnt from the folder's labels, a third of which are held out."""
     labels = _training_labels(spark, data_dir, "toxic", _held_out_from_toxicity())
@@ -63,6 +155,18 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(quality.quality_scores(docs, model), held_out, QUALITY_THRESHOLD)
 
 
+def _spans_by_document(docs: DataFrame, spans: DataFrame, *fields: str) -> DataFrame:
+    listed = F.array_sort(F.collect_list(F.struct(*fields))).alias("spans")
+    ids = docs.select("doc_id").dropna().distinct()
+    found = ids.join(spans.groupBy("doc_id").agg(listed), "doc_id", "left")
+    return found.withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def _listing(spans: Column, *fields: str) -> Column:
+    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(written, ",")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
