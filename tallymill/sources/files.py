@@ -22,10 +22,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def has_file_over(spark: SparkSession, location: str, size: int) -> bool:
     """Whether a file, a folder or a glob holds a file of more than so many bytes."""
     file_system, path = _locate(spark, location)
-    if file_system.exists(path) and file_system.getContentSummary(path).getLength() <= size:
+    if file_system.exists(path) and total_bytes(spark, location) <= size:
         return False
     lengths = spark.read.format("binaryFile").load(location).select("length")
     return not lengths.where(lengths.length > size).isEmpty()
@@ -49,8 +55,7 @@ def writer_to(df: DataFrame, path: str, replace: bool = False) -> DataFrameWrite
 def fingerprint(spark: SparkSession, location: str) -> str:
     """Text that changes when a file or folder is written again: its size and time."""
     file_system, path = _locate(spark, location)
-    size = file_system.getContentSummary(path).getLength()
-    return f"{size}@{file_system.getFileStatus(path).getModificationTime()}"
+    return f"{total_bytes(spark, location)}@{file_system.getFileStatus(path).getModificationTime()}"
 
 
 def _locate(spark: SparkSession, location: str):

@@ -11,19 +11,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete, list_names
+from tallymill.sources.files import MARK_WHEN_COMPLETE, is_complete, list_names, total_bytes
 from tallymill.sources.tables import local_table
 
 _log = logging.getLogger(__name__)
 
-_WRITE_FOLDER = re.compile(r"write=([0-9]{8})-(replace|append|upsert)")
+_WRITE_FOLDER = re.compile(r"write=([0-9]{8})-(replace|append|upsert|merge)(?:-(\w+))?")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
+    note: str
     path: str
 
+    @property
+    def first_covered(self) -> int:
+        """The number of the oldest write that this one stands for. A merge has it as its note."""
+        if self.kind == "merge":
+            return int(self.note)
+        return 0 if self.kind == "replace" else self.number
+
 
 @dataclass
 class StoredTable:
@@ -43,7 +51,9 @@ class StoredTable:
             whatever order the rows were written.
         start_from: A Parquet table whose rows this one holds before its first write. They are
             read where they lie and never changed, which saves copying a large table.
-        compact_after: More than so many writes in a row are folded into one replacement.
+        compact_after: More than so many of the latest writes are merged into one, if none of them
+            is larger than the others together. A row is thus copied only into a write twice the
+            size of its last, and small changes never rewrite a large table. ``compact`` does that.
     """
 
     spark: SparkSession
@@ -53,7 +63,7 @@ class StoredTable:
     newest_by: Sequence[str] = ()
     start_from: str | None = None
     file_format: str = "parquet"
-    compact_after: int = 32
+    compact_after: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -66,42 +76,78 @@ class StoredTable:
         later_writes = writes[1:]
         if self.start_from and not any(write.kind == "replace" for write in writes):
             first_rows = self.spark.read.schema(self.schema).parquet(self.start_from)
-            parts.append(first_rows.withColumn("_write", F.lit(0)))
+            parts.append(first_rows.withColumns({"_replaces": F.lit(False), "_write": F.lit(0)}))
             later_writes = writes
         if not parts:
             return local_table(self.spark, [], self.schema)
 
-        rows = reduce(DataFrame.union, parts)
-        if self.newest_by:
-            rows = self._keep_newest(rows)
-        elif upserts := [write for write in later_writes if write.kind == "upsert"]:
-            rows = self._drop_replaced(rows, self._scan(upserts))
-        return rows.drop("_write")
+        return self._resolve(reduce(DataFrame.union, parts), later_writes).drop("_replaces")
+
+    def read_last_write(self) -> DataFrame:
+        """The rows of the latest write or merge alone; before any write, the same as ``read``."""
+        writes = _live_writes(self.spark, self.folder)
+        return self._scan(writes[-1:]).drop("_replaces", "_write") if writes else self.read()
+
+    def note(self) -> str:
+        """The note that came with the last replacement, or the empty text."""
+        writes = _live_writes(self.spark, self.folder)
+        return writes[0].note if writes and writes[0].kind == "replace" else ""
+
+    def replace(self, rows: DataFrame, note: str = "") -> DataFrame:
+        """Make ``rows`` the whole table. A one-word ``note`` is stored in the same step."""
+        if not re.fullmatch(r"\w*", note, re.ASCII):
+            raise ValueError(f"A note must be one word, not {note!r}")
+        return self._write(rows, f"replace-{note}" if note else "replace", self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(rows, "replace")
+    def compact(self) -> DataFrame:
+        """Write the whole table anew, after which a read needs no earlier write and no join."""
+        return self.replace(self.read(), self.note())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and leave the stored ones alone."""
-        return self._write(rows, "append")
+        return self._change(rows, "append")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows in place of all stored rows that have one of their keys."""
         if not self.key:
             raise ValueError(f"{self.folder} has no key to upsert by")
-        return self._write(rows, "upsert")
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
+        return self._change(rows, "upsert")
+
+    def _change(self, rows: DataFrame, kind: str) -> DataFrame:
+        written = self._write(rows, kind, self.schema)
+        if small := self._small_latest_writes():
+            merged = self._resolve(self._scan(small), small[1:])
+            self._write(merged, f"merge-{small[0].first_covered:08d}", self._merged_schema())
+        return written
+
+    def _small_latest_writes(self) -> list[_Write]:
+        changes = [w for w in _live_writes(self.spark, self.folder) if w.kind != "replace"]
+        if len(changes) <= self.compact_after:
+            return []
+        sizes = [total_bytes(self.spark, write.path) for write in changes]
+        starts = range(len(changes) - self.compact_after)
+        return next((changes[i:] for i in starts if 2 * max(sizes[i:]) <= sum(sizes[i:])), [])
+
+    def _merged_schema(self) -> str:
+        """A merge holds appended and upserted rows, and only the latter replace older ones."""
+        return f"{self.schema}, _replaces boolean"
+
+    def _write(self, rows: DataFrame, name: str, schema: str) -> DataFrame:
         earlier = _all_writes(self.spark, self.folder)
         number = earlier[-1].number + 1 if earlier else 1
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        path = f"{self.folder}/write={number:08d}-{kind}"
+        conformed = rows.to(StructType.fromDDL(schema))
+        path = f"{self.folder}/write={number:08d}-{name}"
         conformed.write.options(**MARK_WHEN_COMPLETE).save(path, self.file_format)
         _log.info("Wrote %s", path)
-        if kind != "replace" and len(_live_writes(self.spark, self.folder)) > self.compact_after:
-            self.replace(self.read())
-        return self.spark.read.load(path, self.file_format, self.schema)
+        return self.spark.read.load(path, self.file_format, schema)
+
+    def _resolve(self, rows: DataFrame, later_writes: Sequence[_Write]) -> DataFrame:
+        replacing = [write for write in later_writes if write.kind in ("upsert", "merge")]
+        if self.newest_by:
+            rows = self._keep_newest(rows)
+        elif self.key and replacing:
+            rows = self._drop_replaced(rows, self._scan(replacing).where("_replaces"))
+        return rows.drop("_write")
 
     def _keep_newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
@@ -116,29 +162,33 @@ class StoredTable:
         return rows.where(F.col("_write") >= F.coalesce("_since", F.lit(0))).drop("_key", "_since")
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        paths, schema = [write.path for write in writes], f"{self.schema}, write string"
+        paths, schema = [write.path for write in writes], f"{self._merged_schema()}, write string"
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.folder)
-        return rows.withColumn("_write", F.substring("write", 1, 8).cast("int")).drop("write")
+        origin = {
+            "_replaces": F.coalesce("_replaces", F.col("write").endswith("upsert")),
+            "_write": F.substring("write", 1, 8).cast("int"),
+        }
+        return rows.withColumns(origin).drop("write")
 
 
 def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
     """The folders of a stored table that no new read will use, for its owner to remove."""
     live = _live_writes(spark, folder)
-    oldest_in_use = live[0].number if live else 0
-    return [write.path for write in _all_writes(spark, folder) if write.number < oldest_in_use]
+    newest = live[-1].number if live else 0
+    older = (write for write in _all_writes(spark, folder) if write.number < newest)
+    return [write.path for write in older if write not in live]
 
 
 def _all_writes(spark: SparkSession, folder: str) -> list[_Write]:
-    found = map(_WRITE_FOLDER.fullmatch, list_names(spark, folder))
-    return [_Write(int(name[1]), name[2], f"{folder}/{name[0]}") for name in found if name]
+    found = filter(None, map(_WRITE_FOLDER.fullmatch, list_names(spark, folder)))
+    return [_Write(int(name[1]), name[2], name[3] or "", f"{folder}/{name[0]}") for name in found]
 
 
 def _live_writes(spark: SparkSession, folder: str) -> list[_Write]:
-    """The complete writes from the last replacement on, oldest first."""
+    """The complete writes that no later replacement or merge stands for, oldest first."""
     live = []
     for write in reversed(_all_writes(spark, folder)):
-        if is_complete(spark, write.path):
+        is_covered = live and write.number >= live[0].first_covered
+        if not is_covered and is_complete(spark, write.path):
             live.insert(0, write)
-            if write.kind == "replace":
-                break
     return live

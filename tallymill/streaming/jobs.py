@@ -57,8 +57,8 @@ def follow_gdp_extracts(feed: Feed) -> LiveTable:
     """Keep each country's GDP from its newest staged extract, and quarantine rejected rows.
 
     The table keeps the newest row of each country, whenever it was written, so neither a late
-    extract nor a repeated batch can undo anything. A batch therefore reads no stored row, and
-    costs the same however large the table has grown.
+    extract nor a repeated batch can undo anything. A batch therefore looks up no stored row. Some
+    batches also merge the latest writes, which copies a row a logarithmic number of times.
     """
     key, version = ["dataset_id", "country"], ["saved_at", "file_id"]
     table = replace(feed.table(_GDP_SCHEMA, *key), newest_by=version)

@@ -63,14 +63,45 @@ def test_files_of_an_unfinished_write_are_ignored(table, rows, tmp_path):
     assert_rows(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_compaction_keeps_the_rows_and_shortens_the_read(spark, rows, tmp_path):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["k"], compact_after=2)
+def test_compaction_keeps_the_rows_and_shortens_the_read(table, rows):
     for value in range(3):
         table.upsert(rows(("a", value), (str(value), value)))
+    table.compact()
     assert_rows(table.read(), [("a", 2), ("0", 0), ("1", 1), ("2", 2)])
     assert all("-replace/" in path for path in table.read().inputFiles())
 
 
+def test_many_small_changes_never_rewrite_a_large_base(spark, table, rows):
+    expected = {str(number): [number] for number in range(50_000)}
+    base = table.append(spark.range(50_000).selectExpr("string(id) k", "int(id) v")).inputFiles()
+    for step in range(100):
+        key = str(step * step % 23)
+        if step % 3:
+            table.append(rows((key, -step)))
+            expected[key].append(-step)
+        else:
+            table.upsert(rows((key, -step)))
+            expected[key] = [-step]
+    assert_rows(table.read(), [(key, v) for key, values in expected.items() for v in values])
+    files = table.read().inputFiles()
+    assert set(base) <= set(files)
+    assert len({path.rpartition("/")[0] for path in files}) <= 2 * table.compact_after
+
+
+def test_a_merge_that_stops_changes_nothing(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["k"], compact_after=2)
+    table.replace(rows(("a", 0), ("b", 0)))
+    table.upsert(rows(("a", 1)))
+    table.append(rows(("b", 2)))
+    table.append(rows(("a", 3)))
+    (marker,) = tmp_path.glob("*-merge-*/_SUCCESS")
+    marker.unlink()
+    assert_rows(table.read(), [("a", 1), ("a", 3), ("b", 0), ("b", 2)])
+    table.append(rows(("c", 4)))
+    assert_rows(table.read(), [("a", 1), ("a", 3), ("b", 0), ("b", 2), ("c", 4)])
+    assert len(superseded_folders(spark, table.folder)) == 5
+
+
 def test_upsert_needs_a_key(spark, rows, tmp_path):
     with pytest.raises(ValueError, match="no key"):
         StoredTable(spark, str(tmp_path), SCHEMA).upsert(rows())
