@@ -19,12 +19,12 @@ def csv_profile(
     path: str,
     *,
     first_column: str | None = None,
-    multiline: bool | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Summarise every column of a CSV file or folder that has a header.
 
-    --first-column names a first column whose header is blank. Saying whether fields hold line
-    breaks, with --multiline or --no-multiline, saves a scan of large files.
+    --first-column names a first column whose header is blank. If no field holds a line break,
+    --no-multiline reads large files faster.
     """
     return profile_csv(spark, path, first_column, multiline)
 

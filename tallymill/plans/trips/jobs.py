@@ -11,7 +11,7 @@ from tallymill.sources.files import writer_to
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text_files import read_csv_headerless, write_csv_report, write_json_report
+from tallymill.sources.text_files import write_csv_report, write_json_report
 
 DAILY_SCHEMA = "pickup_date date, trips bigint, total_fare double"
 
@@ -35,7 +35,7 @@ def write_year_metrics(
     totals = metrics.totals(daily).withColumnsRenamed(TOTALS_KEYS)
     write_json_report(totals, f"{output_folder}/totals")
     write_csv_report(daily.drop("total_distance"), f"{output_folder}/daily", ["pickup_date"])
-    return read_csv_headerless(spark, f"{output_folder}/daily", DAILY_SCHEMA)
+    return spark.read.csv(f"{output_folder}/daily", DAILY_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, output_folder: str) -> StoredTable:

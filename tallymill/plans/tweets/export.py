@@ -8,7 +8,7 @@ from tallymill.functions.sentiment import polarity_sentiment
 from tallymill.functions.times import parse_post_time
 from tallymill.sources.stored import StoredTable
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text_files import read_csv_headerless, write_csv
+from tallymill.sources.text_files import check_csv_headerless, read_csv_headerless, write_csv
 
 TYPED_SCHEMA = """
     tweet_id bigint, sentiment string, posted_at timestamp_ntz, user_name string,
@@ -21,12 +21,26 @@ def write_export(tweets: DataFrame, path: str) -> None:
 
 
 def read_export(
-    spark: SparkSession, path: str, multiline: bool | None = None, encoding: str = "UTF-8"
+    spark: SparkSession, path: str, multiline: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read an export. ``multiline`` says whether tweets hold line breaks, if that is known."""
+    """The sound rows of an export. ``multiline`` may be false if no tweet holds a line break."""
     return read_csv_headerless(spark, path, SCHEMAS["tweets"], multiline, encoding)
 
 
+def quarantine_of(spark: SparkSession, table_folder: str) -> StoredTable:
+    """The malformed records of the last export that was loaded into a tweet table."""
+    return StoredTable(spark, f"{table_folder}/quarantine", "record string, reject_reason string")
+
+
+def load_export(
+    spark: SparkSession, path: str, table_folder: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """``load_typed`` for the sound rows of an export. The others replace the quarantine."""
+    rows = check_csv_headerless(spark, path, SCHEMAS["tweets"], encoding=encoding)
+    quarantine_of(spark, table_folder).replace(rows.where(F.isnotnull("reject_reason")))
+    return load_typed(rows.where(F.isnull("reject_reason")), table_folder)
+
+
 def load_typed(tweets: DataFrame, table_folder: str) -> DataFrame:
     """Replace the stored tweet table, with sentiments named and times parsed, and return it."""
     typed = tweets.select(

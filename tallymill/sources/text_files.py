@@ -1,17 +1,15 @@
 """CSV, JSON Lines and plain text files."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tallymill.sources.files import has_file_over, writer_to
-
-_log = logging.getLogger(__name__)
-
-# The largest CSV file that one task reads without a look at whether it could be split.
-MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
+from tallymill.operators.partitioning import compute_once
+from tallymill.sources.csv_records import has_sound_quotes, read_records, split_fields, unquoted
+from tallymill.sources.files import writer_to
+from tallymill.sources.tables import local_table
 
 # RFC 4180: a quote inside a field is doubled, backslashes are ordinary, and spaces are data.
 _CSV_DIALECT = {
@@ -25,69 +23,71 @@ _CSV_DIALECT = {
 # The name that Spark gives a first column whose header cell is blank.
 _UNNAMED_FIRST_COLUMN = "_c0"
 
-_ROWS_PER_CSV_FILE = 500_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_PARTITION = 2**33
-_COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]{1,18} *\z"
+_MAX_HEADER_SPELLINGS = 100
+_COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]++ *\z"
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool | None = None
+    spark: SparkSession, path: str, first_column: str | None = None, multiline: bool = True
 ) -> DataFrame:
     """Read CSV with a header, inferring the types; a blank first header gets ``first_column``.
 
-    ``multiline`` says whether fields hold line breaks; by default ``needs_whole_files`` decides.
+    Blank lines and repeats of the header are skipped. If no field holds a line break, a false
+    ``multiline`` spares large files their shuffles.
     """
-    df = spark.read.options(**_CSV_DIALECT).csv(
-        path,
-        header=True,
-        inferSchema=True,
-        multiLine=needs_whole_files(spark, path) if multiline is None else multiline,
-        dateFormat="yyyy-MM-dd",
+    records = read_records(spark, path, multiline, "UTF-8")
+    firsts = records.groupBy("file").agg(F.min(F.struct("split", "place", "record")).alias("first"))
+    spellings = firsts.groupBy("first.record").agg(F.min("file").alias("file")).orderBy("file")
+    headers = [row.record for row in spellings.take(_MAX_HEADER_SPELLINGS + 1)]
+    if len(headers) > _MAX_HEADER_SPELLINGS:
+        raise ValueError(f"The files in {path} do not share a header")
+    rows = records.where(~F.col("record").isin(headers)).select("record")
+    texts = local_table(spark, zip(headers[:1]), "record string").union(rows)
+    reader = spark.read.options(
+        **_CSV_DIALECT, header=True, inferSchema=True, dateFormat="yyyy-MM-dd"
     )
+    # Only the JVM reader takes a frame of records; the Python one would pass them through workers.
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    df = DataFrame(reader._jreader.csv(strings), spark)
     return df.withColumnRenamed(_UNNAMED_FIRST_COLUMN, first_column) if first_column else df
 
 
 def read_csv_headerless(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    multiline: bool | None = None,
-    encoding: str = "UTF-8",
+    spark: SparkSession, path: str, schema: str, multiline: bool = True, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read CSV without a header, naming and typing its columns by position.
-
-    ``multiline`` is as for ``read_csv_inferred``.
-    """
-    if multiline is None:
-        has_wide_bytes = encoding.upper().startswith(("UTF-16", "UTF-32"))
-        multiline = has_wide_bytes or needs_whole_files(spark, path)
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=multiline, encoding=encoding, lineSep="\n")
+    """The sound rows of ``check_csv_headerless``, with the declared columns alone."""
+    rows = check_csv_headerless(spark, path, schema, multiline, encoding)
+    return rows.where(F.isnull("reject_reason")).drop("record", "reject_reason")
 
 
-def needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether each CSV file should be read by one task, as it must if fields hold line breaks.
+def check_csv_headerless(
+    spark: SparkSession, path: str, schema: str, multiline: bool = True, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Read CSV without a header, naming and typing its columns by position.
 
-    Small files simply are. Large ones are first scanned in parallel for a line that leaves a
-    quote open; if there is none, they can be split.
+    Each row also has its raw ``record`` and a ``reject_reason``: ``bad_quotes``, ``field_count``,
+    ``bad_value`` for a field that its type cannot hold, or null. Empty fields are null.
+    ``multiline`` is as for ``read_csv_inferred``.
     """
-    if not has_file_over(spark, path, MAX_WHOLE_FILE_BYTES):
-        return True
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    if read_lines(spark, path).where(quotes % 2 == 1).isEmpty():
-        return False
-    _log.warning("Fields in %s hold line breaks, so its large files cannot be split", path)
-    return True
+    columns, record = StructType.fromDDL(schema), F.col("record")
+    texts = [unquoted(F.get("_fields", place)) for place in range(len(columns))]
+    values = [text.try_cast(c.dataType).alias(c.name) for text, c in zip(texts, columns)]
+    reason = F.when(~has_sound_quotes(record), "bad_quotes")
+    reason = reason.when(F.size("_fields") != len(columns), "field_count")
+    for text, value, column in zip(texts, values, columns):
+        if column.dataType != StringType():
+            reason = reason.when(value.isNull() & text.isNotNull(), "bad_value")
+    records = read_records(spark, path, multiline, encoding).select(record)
+    split = compute_once(records, _fields=split_fields(record))
+    return split.select(*values, record, reason.alias("reject_reason"))
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Write a table to a new folder. Every field is quoted, so that any text survives.
-
-    Files with line breaks in their fields cannot be split later, so they are kept short.
-    """
+    """Write a table to a new folder. Every field is quoted, so that any text survives."""
     options = {**_CSV_DIALECT, "header": header, "quoteAll": True, "lineSep": "\n"}
-    writer_to(df, path).save(format="csv", maxRecordsPerFile=_ROWS_PER_CSV_FILE, **options)
+    writer_to(df, path).save(format="csv", **options)
 
 
 def write_csv_report(report: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -127,9 +127,10 @@ def write_counts(counts: DataFrame, path: str) -> None:
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines of a word, a tab and an integer as ``word`` and ``n``; skip other lines."""
+    """Read lines of a word, a tab and a bigint as ``word`` and ``n``; skip other lines."""
     lines = read_lines(spark, path).where(F.col("line").rlike(_COUNT_LINE))
-    return lines.select(
+    counts = lines.select(
         F.substring_index("line", "\t", 1).alias("word"),
-        F.substring_index("line", "\t", -1).cast("bigint").alias("n"),
+        F.substring_index("line", "\t", -1).try_cast("bigint").alias("n"),
     )
+    return counts.where(F.isnotnull("n"))

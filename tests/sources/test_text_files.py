@@ -5,12 +5,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.session import session_settings
-from tallymill.sources import text_files
+from tallymill.sources import csv_records, text_files
 from tallymill.sources.tables import local_table
 from tests.support import assert_rows
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.fixture(params=["whole", "split"])
+def any_file_size(request, spark, monkeypatch):
+    """Run a test as it is, and again with every file read as a large one is, in small splits."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        yield
+
+
+def test_any_text_survives_csv(spark, tmp_path, any_file_size):
     rng = random.Random(2)
     alphabet = [*'",\\ \t\n\r#\'aé😀\x00', "\r\n", "null", chr(0xFEFF), chr(0x2028)]
     texts = ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(6000)]
@@ -20,7 +29,7 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_rows(text_files.read_csv_headerless(spark, str(tmp_path / "csv"), schema), rows)
 
 
-def test_csv_types_are_inferred_and_a_blank_first_header_is_named(spark, tmp_path):
+def test_csv_types_are_inferred_and_a_blank_first_header_is_named(spark, tmp_path, any_file_size):
     path = tmp_path / "cars.csv"
     path.write_bytes(b'"","mpg","cyl"\r\n"Ant ""GT"", 2\ndoors",21.5,6\r\n"Bee",NaN,\r\n')
     df = text_files.read_csv_inferred(spark, str(path), first_column="model")
@@ -46,20 +55,46 @@ def test_a_line_that_looks_like_a_byte_order_mark_survives(spark, tmp_path):
 def test_count_lines_without_an_integer_are_skipped(spark, tmp_path):
     # The damaged lines are made up for the test.
     lines = ["a\t2", "a\tx", 'b"\t-3', "a\t1.5", "a", "", "a\t1\t2", "c\t 4 ", "a\t" + "9" * 30]
+    lines += [f"d\t{2**63 - 1}", f"e\t{2**63}", f"f\t{7:030d}"]
     (tmp_path / "counts.txt").write_text("\n".join(lines))
-    assert_rows(text_files.read_counts(spark, str(tmp_path)), [("a", 2), ('b"', -3), ("c", 4)])
-
-
-@pytest.mark.parametrize("last_text, is_split", [('say "é", b', True), ('a\n"b"\nc', False)])
-def test_a_large_csv_file_is_split_unless_a_field_holds_a_line_break(
-    spark, tmp_path, monkeypatch, last_text, is_split
-):
-    rows = list(enumerate(["plain"] * 2000 + [last_text]))
-    with open(tmp_path / "large.csv", "w", encoding="iso-8859-1") as file:
-        csv.writer(file, lineterminator="\n").writerows(rows)
-    monkeypatch.setattr(text_files, "MAX_WHOLE_FILE_BYTES", 4096)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        schema = "id int, text string"
-        df = text_files.read_csv_headerless(spark, str(tmp_path), schema, encoding="ISO-8859-1")
+    expected = [("a", 2), ('b"', -3), ("c", 4), ("d", 2**63 - 1), ("f", 7)]
+    assert_rows(text_files.read_counts(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_blank_lines_and_repeated_headers_change_no_type(spark, tmp_path, any_file_size, multiline):
+    (tmp_path / "one.csv").write_text("\N{ZERO WIDTH NO-BREAK SPACE}a,b\n1,2\n \na,b\n3,4\n")
+    (tmp_path / "two.csv").write_text('\n"a","b"\r\n5,6')
+    df = text_files.read_csv_inferred(spark, str(tmp_path), multiline=multiline)
+    assert df.dtypes == [("a", "int"), ("b", "int")]
+    assert_rows(df, [(1, 2), (3, 4), (5, 6)])
+
+
+@pytest.mark.parametrize("row_end", ["\n", "\r\n"])
+def test_malformed_records_are_named_under_either_row_end(spark, tmp_path, any_file_size, row_end):
+    # The damaged records are made up for the test.
+    sound = {"é,1": ("é", 1), '5" nail,2': ('5" nail', 2), '"a\r\n\nb\r",': ("a\r\n\nb\r", None)}
+    reasons = {"a,1,2": "field_count", "a": "field_count", "a,x": "bad_value"}
+    reasons |= {'"a"b,1': "bad_quotes", '"cut off,1': "bad_quotes"}
+    (tmp_path / "t.csv").write_bytes(row_end.join([*sound, *reasons, ""]).encode("iso-8859-1"))
+    schema = "text string, n int"
+    rows = text_files.check_csv_headerless(spark, str(tmp_path), schema, encoding="ISO-8859-1")
+    found = {row.record: row.reject_reason or row[:2] for row in rows.collect()}
+    assert found == sound | reasons
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    rng = random.Random(3)
+    rows = [(n, "".join(rng.choices('ab",\n', k=rng.randint(1, 40)))) for n in range(2000)]
+    rows[900] = (900, "1,looks like a row\n" * 1000)
+    with open(tmp_path / "large.csv", "w") as file:
+        csv.writer(file).writerows(rows)
+    monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 4096)
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    with session_settings(spark, small_tasks):
+        df = text_files.read_csv_headerless(spark, str(tmp_path), "id int, text string")
         assert_rows(df, rows)
-        assert (df.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert df.select(F.spark_partition_id()).distinct().count() > 1
