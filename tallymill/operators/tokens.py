@@ -2,6 +2,9 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +61,11 @@ class StopList:
     def __init__(
         self, words: DataFrame, fold_case: bool = False, max_inline: int = MAX_INLINE_WORDS
     ):
-        self._words = words.select("word").dropna()
-        self._fold_case = fold_case
-        first = self._words.take(max_inline + 1)
+        listed = words.select("word").dropna()
+        self._words, self._fold_case = listed.distinct(), fold_case
+        first = listed.take(max_inline + 1)
+        if len(first) > max_inline:
+            first = self._words.take(max_inline + 1)
         self._inline = sorted({row.word for row in first}) if len(first) <= max_inline else None
 
     def remove_from(self, df: DataFrame, text: str, tokenize: Tokenizer, name: str) -> DataFrame:
@@ -71,9 +76,10 @@ class StopList:
         if self._inline is not None:
             kept = F.filter("_tokens", self._is_kept)
         elif df.isStreaming:
-            raise ValueError("A stream needs the stop list inline; raise max_inline to its length")
+            df = self._join_to_stream(df, tokenize(F.col(text)))
+            kept = empty_unless_null(F.array_compact("_kept"), F.col(text))
         else:
-            lexicon = broadcast_if_small(self._words.distinct())
+            lexicon = broadcast_if_small(self._words)
             unlisted = in_text_order(F.when(F.isnull("word"), F.col("token"))).alias("_kept")
             df = summarize_tokens(df, text, tokenize, lexicon, unlisted, self._fold_case)
             kept = empty_unless_null(F.col("_kept"), F.col(text))
@@ -86,5 +92,38 @@ class StopList:
         rows = self.remove_from(df, text, tokenize, "kept_text")
         return rows.withColumn("kept_text", F.array_join("kept_text", " "))
 
+    def _join_to_stream(self, df: DataFrame, tokens: Column) -> DataFrame:
+        """Add ``_kept``: the tokens, with null for the listed ones.
+
+        On a stream an aggregate would keep state, so the joined tokens are gathered by a function
+        over buckets of each batch. They find their row by a digest of it.
+        """
+        row, position = F.struct("*"), F.zeroifnull("position")
+        keyed = df.select(row, F.sha1(F.to_json(row)), tokens).toDF("row", "key", "all")
+        spelling = F.lower("token") if self._fold_case else F.col("token")
+        marked = (
+            keyed.select("*", F.posexplode_outer("all").alias("position", "token"))
+            .select("key", position, "token", F.when(position == 0, F.col("row")))
+            .toDF("key", "position", "token", "row")
+            .join(broadcast_if_small(self._words), spelling == F.col("word"), "left")
+            .withColumn("token", F.when(F.isnull("word"), F.col("token")))
+            .withColumn("bucket", F.substring("key", 1, 3))
+        )
+        schema = marked.select("row", F.array("token").alias("_kept")).schema.toNullable()
+        gathered = marked.groupBy("bucket").applyInArrow(_gather_tokens, schema)
+        return gathered.select("row.*", "_kept")
+
     def _is_kept(self, token: Column) -> Column:
         return ~(F.lower(token) if self._fold_case else token).isin(self._inline)
+
+
+def _gather_tokens(tokens: pa.Table) -> pa.Table:
+    """Each ``row`` with the list of its tokens. Copies of a row brought the same tokens."""
+    rows = tokens.filter(tokens["row"].is_valid())
+    distinct = tokens.group_by(["key", "position", "token"], use_threads=False).aggregate([])
+    distinct = distinct.sort_by([("key", "ascending"), ("position", "ascending")])
+    starts = np.flatnonzero(np.asarray(distinct["position"]) == 0)
+    offsets = np.append(starts, len(distinct))
+    lists = pa.ListArray.from_arrays(offsets, distinct["token"].combine_chunks())
+    own = pc.index_in(rows["key"], distinct["key"].take(starts))
+    return pa.table({"row": rows["row"], "_kept": lists.take(own)})

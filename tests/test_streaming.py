@@ -106,3 +106,14 @@ def test_a_late_older_extract_never_overwrites_a_newer_one(spark, feed):
     quarantined = quarantine_table(spark, f"{feed.output_folder}/quarantine").read()
     reasons = quarantined.select("file_id", "reject_reason")
     assert_rows(reasons, [(1, "bad_number"), (3, "no_value")])
+
+
+@pytest.mark.parametrize("different_words", [2, 20_000])
+def test_a_tweet_stream_takes_a_stop_list_of_any_length(spark, feed, different_words):
+    words = spark.range(20_000).selectExpr(f"concat('w', id % {different_words}) AS word")
+    # These tweets are made up for the test.
+    texts = ["W1 sun w0 sun", "W1 sun w0 sun", "www w1 link rain", "w0", "", None]
+    tweets = ({"tweet_id": n, "polarity": 4, "tweet_text": text} for n, text in enumerate(texts))
+    deliver(feed, "tweets", *tweets)
+    counts = jobs.follow_tweets(feed, StopList(words, fold_case=True)).wait()
+    assert_rows(counts, [("positive", "sun", 4), ("positive", "rain", 1)])
