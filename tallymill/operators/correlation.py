@@ -30,9 +30,9 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Arrow batch is reduced to the centred sums of each column pair, and Spark merges the sums.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    cells = {(a, b, i) for i, pair in enumerate(pairs) for a, b in (pair, pair[::-1])}
+    places = {(a, b, i) for i, pair in enumerate(pairs) for a, b in (pair, pair[::-1])}
     schema = "column_a string, column_b string, pair int"
-    matrix = local_table(df.sparkSession, sorted(cells), schema)
+    matrix = local_table(df.sparkSession, sorted(places), schema)
 
     numbers = df.select(*(column_named(name).cast("double") for name in columns))
     batches = materialize(numbers.mapInArrow(_batch_moments, from_arrow_schema(_MOMENTS)))
@@ -48,7 +48,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def varies(axis: str) -> Column:
         return (F.max(axis + axis) > 0) | (F.min(f"mean_{axis}") < F.max(f"mean_{axis}"))
 
-    scale = F.sqrt(centred_sum("x", "x") * centred_sum("y", "y"))
+    scale = finite(F.sqrt(centred_sum("x", "x")) * F.sqrt(centred_sum("y", "y")))
     r = F.when(varies("x") & varies("y"), finite(F.try_divide(centred_sum("x", "y"), scale)))
     # Both broadcasts have one row for each pair of columns.
     merged = (
@@ -56,7 +56,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("pair")
         .agg(F.sum(n).alias("n"), r.alias("r"))
     )
-    return matrix.join(F.broadcast(merged), "pair", "left").fillna(0, ["n"]).drop("pair")
+    cells = matrix.join(F.broadcast(merged), "pair", "left").fillna(0, ["n"]).drop("pair")
+    # Rounding must neither carry r beyond 1 nor leave the diagonal short of it.
+    is_perfect = (F.abs("r") > 1) | (F.col("column_a") == F.col("column_b"))
+    return cells.withColumn("r", F.when(is_perfect, F.signum("r")).otherwise(F.col("r")))
 
 
 def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,8 +25,8 @@ def labelled_series(
     """
     values = newest_downloads(files, API_VALUES, skipped).alias(API_VALUES)
     countries = newest_downloads(files, API_COUNTRIES).alias(API_COUNTRIES)
-    labels = _by_code(API_COUNTRIES, "$.countries", "struct<label:string>")
-    series = _by_code(API_VALUES, f'$.values["{indicator}"]', "map<string,variant>")
+    labels = _by_code(files, API_COUNTRIES, "$.countries", "struct<label:string>")
+    series = _by_code(files, API_VALUES, f'$.values["{indicator}"]', "map<string,variant>")
     # A code that is listed without years must stay apart from one that is not listed.
     series = F.transform_values(series, lambda _, years: F.coalesce(years, F.create_map()))
 
@@ -66,6 +66,6 @@ def year_report(files: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _by_code(kind: str, path: str, entry_type: str) -> Column:
-    document = parse_document(F.col(f"{kind}.body"))
+def _by_code(files: DataFrame, kind: str, path: str, entry_type: str) -> Column:
+    document = parse_document(F.col(f"{kind}.body"), files.sparkSession)
     return F.try_variant_get(document, path, f"map<string,{entry_type}>")

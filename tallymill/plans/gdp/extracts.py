@@ -26,7 +26,7 @@ def nested_rows(files: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame
     """
     keys = [COUNTRY_KEY, *(str((source, field)) for source in sources for field in FIELDS)]
     staged = spread(files.where(F.col("file_kind") == STAGED_JSON))
-    documents = compute_once(staged, document=parse_document(F.col("body")))
+    documents = compute_once(staged, document=parse_document(F.col("body"), files.sparkSession))
     by_row = F.explode(rows_of_columns(F.col("document"), keys)).alias("row_key", "cells")
     rows = documents.select(*_FILE_COLUMNS, by_row).where(F.col("row_key").rlike(_ROW_NUMBER))
     estimates = (

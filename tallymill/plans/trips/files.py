@@ -1,9 +1,10 @@
 """Reading the monthly trip files, whose column types drift from month to month."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -37,14 +38,43 @@ def read_trip_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_month(spark: SparkSession, paths: Sequence[str], month: str | None = None) -> DataFrame:
-    """Read files of one layout into the declared trip schema, with ``month`` as ``file_month``.
+    """Read files of any layouts into the declared trip schema, with ``month`` as ``file_month``.
 
     Missing columns are null. Parquet cannot read a column as another type, so one whose type has
     drifted is read as it is stored and then converted. Times may be text like
     ``2024-03-05 16:30:00``; other text is null.
     """
+    by_layout = {}
+    for layout, same_paths in _layouts(spark, paths):
+        by_layout.setdefault(layout, []).extend(same_paths)
+    parts = (_read_layout(spark, same, layout, month) for layout, same in by_layout.items())
+    return reduce(DataFrame.union, parts)
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[StructType, Sequence]]:
+    """Stored schemas, each with some paths that have it.
+
+    Spark compares the footers of any number of files in one job. Only if they disagree are the
+    paths halved, or a folder opened, to find out where.
+    """
+    try:
+        yield spark.read.parquet(*paths, mergeSchema=True).schema, paths
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        if len(paths) == 1:
+            paths = [f"{paths[0]}/{name}" for name in list_names(spark, paths[0])]
+        if not paths:
+            raise
+        for half in filter(None, (paths[: len(paths) // 2], paths[len(paths) // 2 :])):
+            yield from _layouts(spark, half)
+
+
+def _read_layout(
+    spark: SparkSession, paths: Sequence[str], layout: StructType, month: str | None
+) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS["taxi_trips"])
-    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(paths[0]).schema}
+    stored = {field.name.lower(): field.dataType for field in layout}
     readable = StructType([StructField(f.name, stored.get(f.name, f.dataType)) for f in declared])
 
     def conform(field: StructField) -> Column:

@@ -2,19 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import finite
 
 
-def parse_document(body: Column) -> Column:
+def parse_document(body: Column, spark: SparkSession | None = None) -> Column:
     """The body as a variant; null unless all of it is one valid JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore
     parsed as the first of two array elements. The second, its own hash, is found in place only
-    if nothing stood between them. An object that repeats a key counts as invalid.
+    if nothing stood between them.
+
+    Of a repeated key, the last value counts. Spark allows that only by a setting, which it reads
+    when a query runs. It is therefore turned on, and left on, in ``spark`` or the active session.
     """
+    (spark or SparkSession.active()).conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
 

@@ -51,3 +51,10 @@ def test_plane_is_null_where_no_fit_is_unique(spark, predictors):
     rows = [(i * i, a, b) for i, (a, b) in enumerate(predictors)]
     fit = fit_plane(local_table(spark, rows, "y double, a double, b double"), "y", "a", "b")
     assert_rows(fit, [(len(rows), None, None, None, None)])
+
+
+def test_huge_values_do_not_overflow(spark):
+    df = local_table(spark, [(1e80, -3e90), (1.0, 2.0), (2.0, 7.0)], "x double, y double")
+    r = {(row.column_a, row.column_b): row.r for row in correlation_matrix(df, "xy").collect()}
+    assert r["x", "x"] == r["y", "y"] == 1
+    assert -1 <= r["x", "y"] < -0.999999

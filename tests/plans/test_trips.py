@@ -160,3 +160,15 @@ def test_estimated_quartiles_are_within_one_percent_by_rank(spark, data_dir):
         for share, estimate in zip((0.25, 0.5, 0.75), quartiles):
             assert sum(fare < estimate for fare in fares) <= (share + 0.01) * trips + 1
             assert sum(fare <= estimate for fare in fares) >= (share - 0.01) * trips - 1
+
+
+def test_files_may_differ_in_type_whatever_their_names(spark, tmp_path):
+    times = {
+        "t_2024_01.parquet": datetime(2024, 1, 5),
+        "t_2024-02.snappy.parquet": "2024-02-05 00:00:00",
+        "t_2024_03.parquet": datetime(2024, 3, 5),
+    }
+    for name, time in times.items():
+        pq.write_table(pa.table({"tpep_pickup_datetime": [time]}), tmp_path / name)
+    trips = read_trip_files(spark, str(tmp_path)).select("tpep_pickup_datetime")
+    assert_rows(trips, [(datetime(2024, month, 5),) for month in (1, 2, 3)])

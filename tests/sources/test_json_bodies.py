@@ -12,6 +12,13 @@ def test_only_wholly_valid_json_is_parsed(spark):
     assert results == [True] * len(valid) + [False] * len(damaged)
 
 
+def test_the_last_value_of_a_repeated_key_counts_in_a_plain_session(spark):
+    plain = spark.newSession()
+    body = F.lit('{"api": {"v": 1, "v": 1}, "a": {"0": "old", "0": "new"}}')
+    parsed = plain.range(1).select(rows_of_columns(parse_document(body, plain), "a"))
+    assert parsed.first()[0] == {"0": ["new"]}
+
+
 def test_the_first_column_defines_the_rows(spark):
     cases = {
         '{"b": {"1": "y", "2": "z"}, "a": {"0": null, "1": 7}, "c": {"0": "\\u00e9"}}': {
