@@ -7,7 +7,6 @@ from functools import cache
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,9 +19,10 @@ REPORT_SECONDS = 30.0
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may go without the setting. It gets a temporary folder.
+    Without that setting, a folder given to ``setCheckpointDir`` serves. Only a local session may
+    have neither. It gets a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
@@ -41,10 +41,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage, for steps that read it several times."""
-    folder, context = shared_folder(df.sparkSession), df.sparkSession.sparkContext
-    if f"{urlsplit(folder).path}/" not in (context.getCheckpointDir() or ""):
-        context.setCheckpointDir(folder)
+    """Compute a frame once and cut its lineage, for steps that read it several times.
+
+    A checkpoint folder that the caller has set is left as it is.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 

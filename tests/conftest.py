@@ -31,7 +31,7 @@ def data_dir(request, small_data_dir, tmp_path_factory):
     """The sample tables, their copy with extra nulls and repeats, and a damaged small copy."""
     if request.param == "damaged":
         return write_damaged_copy(small_data_dir, str(tmp_path_factory.mktemp("damaged")))
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
+    folder = Path(small_data_dir).parent / request.param
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("The copy with nulls and repeats is not installed")
     return str(folder)
@@ -39,4 +39,6 @@ def data_dir(request, small_data_dir, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

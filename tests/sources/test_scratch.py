@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.sources import scratch
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
-    spark.sparkContext.setCheckpointDir(str(tmp_path / "elsewhere"))
+def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
     first, second = (scratch.scratch_folder(spark, "job") for _ in range(2))
     assert first != second and first.startswith(configured)
@@ -21,9 +20,19 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_a_checkpoint_folder_that_the_caller_set_is_kept(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        stored = scratch.materialize(spark.range(3))
+        assert list(tmp_path.glob("*/rdd-*")) and stored.count() == 3
+    finally:
+        spark.sparkContext.setCheckpointDir(spark.conf.get(scratch.CHECKPOINT_SETTING))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "local[2]"])
 def test_only_a_local_session_falls_back_to_a_temporary_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
+    session.sparkContext.getCheckpointDir.return_value = None
     if master == "local[2]":
         assert Path(scratch.shared_folder(session)).is_dir()
     else:
