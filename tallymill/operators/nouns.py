@@ -1,10 +1,10 @@
 """Korean nouns without their endings, found from the texts themselves.
 
-Korean attaches particles to nouns, so one noun appears as many words. Cutting every syllable
-that looks like a particle would also damage nouns that merely end in one. The texts tell the
-two apart: a true noun turns up with several different endings, and a false stem does not.
-This needs no dictionary and gets better with more text, but it is no full morphological
-analysis: compounds stay whole, and uninflected adverbs pass as nouns.
+Korean attaches particles to nouns and other endings to verbs and adjectives, and many words can be
+read either way: 가게 is a shop, or a form of "to go". The texts tell the readings apart, because a
+true stem turns up with several endings of its own class, and a false one does not. This needs no
+dictionary and gets better with more text, but it is no full morphological analysis: compounds, and
+words that were written without a space between them, stay whole.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +14,44 @@ from tallymill.functions.text import matches
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.tokens import empty_unless_null, in_text_order, summarize_tokens
 
-# Particles, and forms of "to be" and "to do", that follow a noun.
-NOUN_ENDINGS = """
-    이 가 은 는 을 를 의 에 로 와 과 도 만 요 으로 에서 에게 한테 께서 부터 까지 보다 처럼 마다
-    조차 밖에 이나 이랑 에는 에도 로는 로도 만은 에서는 에서도 으로는 으로도 까지는
-    이다 이요 예요 이에요 입니다 인데 이고 이네요 하다 하고 하는 하게 하면 해서 해요 합니다 하네요
-    했어요 했는데 했습니다
+# Particles that follow nothing but a noun.
+CASE_PARTICLES = """
+    이 가 를 의 에 로 와 과 랑 으로 에서 에게 한테 께서 부터 까지 보다 처럼 마다 조차 밖에 이나 이랑
+    에는 에도 로는 로도 에서는 에서도 으로는 으로도 까지는
 """.split()
 
-# Endings that are also common last syllables of nouns. They are cut only on evidence.
-AMBIGUOUS_ENDINGS = "이 가 은 의 에 로 와 과".split()
+# Other particles, and forms of "to be" and "to do", that may follow a noun.
+OTHER_NOUN_ENDINGS = """
+    은 는 을 도 만 요 만은 이다 이요 예요 이에요 입니다 인데 이고 이네요
+    하다 하고 하는 하게 하면 하죠 하지만 하네요 합니다 해도 해서 해요 했어요 했는데 했습니다
+""".split()
 
 # Endings of conjugated verbs and adjectives.
-PREDICATE_ENDINGS = "니다 어요 아요 네요 세요 지요 는데 지만 어서 아서 으면 었다 았다 겠다".split()
+PREDICATE_ENDINGS = """
+    다 고 게 죠 은 는 을 니다 네요 세요 지요 지만 는데 은데 으면 습니다 어요 아요 어서 아서 어도
+    아도 었다 았다 겠다 었어요 았어요 었는데 았는데 었습니다 았습니다
+""".split()
+
+# Such endings that also close many two-syllable nouns, and so count only after a longer stem.
+LONG_STEM_ENDINGS = "면 한 할 된".split()
+
+# Endings of a verb or adjective whose stem has merged with 아 or 어, as in 느려요 and 돼서.
+MERGED_ENDINGS = "요 서 도".split()
+
+# Common adverbs, conjunctions and determiners.
+FUNCTION_WORDS = """
+    가끔 가장 갑자기 거의 게다가 겨우 계속 그 그냥 그래도 그래서 그러나 그러면 그런데 그리고 근데 꼭
+    꽤 너무 다 다시 더 도저히 드디어 또 또한 많이 매우 못 바로 벌써 별로 빨리 상당히 아주 아직 안
+    여전히 왜 이 이미 이제 자꾸 자주 잘 전혀 정말 제대로 제발 조금 좀 진짜 천천히 특히 하지만 항상
+    훨씬
+""".split()
+
+# A stem that is used so often without any case particle is no noun.
+_USES_WITHOUT_CASE = 20
+
+# The vowels and final consonants in the order in which Unicode composes Hangul syllables.
+_VOWELS = "ㅏㅐㅑㅒㅓㅔㅕㅖㅗㅘㅙㅚㅛㅜㅝㅞㅟㅠㅡㅢㅣ"
+_FINALS = " ㄱㄲㄳㄴㄵㄶㄷㄹㄺㄻㄼㄽㄾㄿㅀㅁㅂㅄㅅㅆㅇㅈㅊㅋㅌㅍㅎ"
 
 
 def korean_words(text: Column) -> Column:
@@ -40,26 +65,31 @@ def korean_words(text: Column) -> Column:
 def learn_nouns(df: DataFrame, text: str) -> DataFrame:
     """Map each ``word`` of the texts to its ``noun``. Other kinds of words get no row.
 
-    Of the ways to read a word as a stem and an ending, the one whose stem is seen in the most
-    forms wins. Without such evidence, a clear ending is cut from a stem of two or more letters,
-    a word that ends like a verb is dropped, and so is a Latin word.
+    Of the ways to read a word as a noun or a predicate with an ending, the one whose stem is seen
+    in the most forms wins. A tie goes to a stem that is seen with a case particle, and then to the
+    longest ending. A Latin word is a noun only if it is seen with a particle.
     """
-    word, stem, ending = F.col("word"), F.col("stem"), F.col("ending")
-    lacks_evidence = F.col("forms") == 1
-    is_guess = lacks_evidence & ~ending.isin("", *AMBIGUOUS_ENDINGS) & (F.length(stem) >= 2)
-    # A guess cuts the longest clear ending; any other tie keeps more of the word.
-    preference = F.when(is_guess, F.length(ending)).otherwise(-F.length(ending))
+    stem, ending, is_noun = F.col("stem"), F.col("ending"), F.col("is_noun")
+    has_evidence, has_case = F.col("forms") > 1, F.col("has_case")
+    # Without evidence, a single syllable before 은 or 는 is more often a predicate than a noun.
+    is_doubtful = is_noun & (F.length(stem) == 1) & (ending != "") & ~(has_evidence & has_case)
+    preference = F.struct(
+        "forms",
+        has_evidence & has_case,
+        ~(is_doubtful | (ending == "ㄴ")),
+        F.when(has_evidence, -F.length(ending)).otherwise(F.length(ending)),
+        is_noun != (ending == "요"),
+    )
+    vocabulary = df.select(F.explode(korean_words(F.col(text))).alias("word")).groupBy("word")
     best = (
-        _readings(df.select(F.explode(korean_words(F.col(text))).alias("word")).distinct())
-        .groupBy(F.concat(stem, ending).alias("word"))
-        .agg(F.max(F.struct("forms", preference.alias("preference"), stem)).alias("best"))
-        .select(word, "best.*")
+        _with_evidence(_readings(vocabulary.count().where(~F.col("word").isin(FUNCTION_WORDS))))
+        .groupBy("word")
+        .agg(F.max_by(F.struct("*"), preference).alias("best"))
+        .select("best.*")
     )
-    # A long noun ending, as in 불편합니다, outranks the verb ending that it contains.
-    is_conjugated = word.rlike(rf"(?:{'|'.join(PREDICATE_ENDINGS)})\z") & (F.col("preference") < 2)
-    is_foreign = word.rlike(r"[A-Za-z]\z")
-    nouns = best.where(~(lacks_evidence & (is_conjugated | is_foreign)))
-    return nouns.select(word, stem.alias("noun"))
+    is_plausible = (F.col("uses") < _USES_WITHOUT_CASE) & ~stem.rlike(r"[A-Za-z]\z")
+    nouns = best.where(is_noun & (has_case | is_plausible) & ~stem.isin(FUNCTION_WORDS))
+    return nouns.select("word", stem.alias("noun"))
 
 
 def extract_nouns(df: DataFrame, text: str, lexicon: DataFrame | None = None) -> DataFrame:
@@ -74,15 +104,52 @@ def extract_nouns(df: DataFrame, text: str, lexicon: DataFrame | None = None) ->
 
 
 def _readings(vocabulary: DataFrame) -> DataFrame:
-    """Each word as every possible ``stem`` and ``ending``, with the stem's number of ``forms``."""
-    word, cut = F.col("word"), F.col("cut")
-    longest = F.least(F.length(word) - 1, F.lit(max(map(len, NOUN_ENDINGS))))
-    # A stem has at most one reading for each ending, which bounds the collected lists.
+    """Each word as every ``stem`` and ``ending`` that the sounds allow, and ``is_noun``."""
+    word, stem, ending, syllable = map(F.col, ("word", "stem", "ending", "syllable"))
+    final = F.substring(F.lit(_FINALS), syllable % len(_FINALS) + 1, 1)
+    vowel = F.substring(F.lit(_VOWELS), (syllable / len(_FINALS)).cast("int") % len(_VOWELS) + 1, 1)
+    misfit = F.when(final == " ", ending.rlike("^(?:[이은을과]$|으)")).otherwise(
+        ending.isin("가", "와", "랑") | final.isin(*"ㄶㅀㅆㅎ") | stem.endswith("없")
+    )
+    as_noun = ending.isin("", *CASE_PARTICLES, *OTHER_NOUN_ENDINGS) & (syllable.isNull() | ~misfit)
+    as_predicate = ending.isin(PREDICATE_ENDINGS)
+    as_predicate |= ending.isin(LONG_STEM_ENDINGS) & (F.length(stem) > 1)
+    is_merged = (final == " ") & vowel.isin(*"ㅏㅐㅓㅕㅘㅙㅝ") & ending.isin(MERGED_ENDINGS)
+    # Before a noun, a stem that ends in a vowel takes ㄴ (느린), and one in ㅂ takes 운 (쉬운).
+    refitted = F.when((ending == "") & (final == "ㄴ"), syllable - _FINALS.index("ㄴ")).when(
+        (ending == "운") & (final == " "), syllable + _FINALS.index("ㅂ")
+    )
+    letter = F.decode(F.unhex(F.hex(refitted + ord("가"))), "UTF-16BE")
+    restored = F.concat(F.left(stem, F.length(stem) - 1), letter)
+
+    def reading(applies: Column, is_noun: bool, own_stem: Column, own_ending: Column) -> Column:
+        fields = {"is_noun": F.lit(is_noun), "stem": own_stem, "ending": own_ending}
+        return F.when(applies, F.struct(*(field.alias(name) for name, field in fields.items())))
+
+    readings = F.array(
+        reading(as_noun, True, stem, ending),
+        reading(as_predicate | is_merged, False, stem, ending),
+        reading(refitted.isNotNull(), False, restored, F.lit("ㄴ")),
+    )
+    longest = F.least(F.length(word) - 1, F.lit(max(map(len, PREDICATE_ENDINGS))))
+    last_syllable = F.ascii(F.right(stem, F.lit(1))) - ord("가")
     return (
-        vocabulary.select(word, F.explode(F.sequence(F.lit(0), longest)).alias("cut"))
-        .withColumn("ending", F.right(word, cut))
-        .where(F.col("ending").isin("", *NOUN_ENDINGS))
-        .groupBy(F.left(word, F.length(word) - cut).alias("stem"))
-        .agg(F.collect_list("ending").alias("endings"))
-        .select("stem", F.size("endings").alias("forms"), F.explode("endings").alias("ending"))
+        vocabulary.withColumn("cut", F.explode(F.sequence(F.lit(0), longest)))
+        .withColumn("ending", F.right(word, F.col("cut")))
+        .withColumn("stem", F.left(word, F.length(word) - F.col("cut")))
+        .withColumn("syllable", F.when(last_syllable >= 0, last_syllable))
+        .select(word, "count", F.inline(readings))
+        .where(stem.isNotNull())
+    )
+
+
+def _with_evidence(readings: DataFrame) -> DataFrame:
+    """Add the stem's number of ``forms`` and ``uses`` in its class, and ``has_case``."""
+    # A stem has at most one reading for each ending, which bounds the collected lists.
+    stems = readings.groupBy("is_noun", "stem").agg(
+        F.collect_list(F.struct("word", "ending")).alias("words"),
+        F.count("*").alias("forms"),
+        F.sum("count").alias("uses"),
+        F.bool_or(F.col("is_noun") & F.col("ending").isin(CASE_PARTICLES)).alias("has_case"),
     )
+    return stems.select("*", F.inline("words")).drop("words")

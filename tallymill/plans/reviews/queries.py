@@ -49,12 +49,12 @@ def review_noun_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     Particles would otherwise split one noun's count over many words. ``nouns`` is joined by
     spaces, and ``n_nouns`` is their number.
     """
-    return extract_nouns(_texts(spark, data_dir), "review").select(
-        "review_id",
-        "reviewed_at",
-        F.array_join("nouns", " ").alias("nouns"),
-        F.coalesce(F.array_size("nouns"), F.lit(0)).alias("n_nouns"),
-    )
+    return _noun_lists(_texts(spark, data_dir))
+
+
+def prose_review_nouns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``review_noun_extraction`` for ``prose_reviews``, whose verbs and adverbs are dropped."""
+    return _noun_lists(spread(read_table(spark, data_dir, "prose_reviews")))
 
 
 def review_noun_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,15 @@ def review_noun_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.distinctive_terms(_reviews(spark, data_dir), stop_list, nouns_only=True)
 
 
+def _noun_lists(reviews: DataFrame) -> DataFrame:
+    return extract_nouns(reviews, "review").select(
+        "review_id",
+        "reviewed_at",
+        F.array_join("nouns", " ").alias("nouns"),
+        F.coalesce(F.array_size("nouns"), F.lit(0)).alias("n_nouns"),
+    )
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_reviews")
 

@@ -21,6 +21,8 @@ SCHEMAS = {
     "app_reviews": """
         review_id bigint, app_id bigint, review string, score int, app_version string,
         reviewed_at timestamp_ntz""",
+    "topic_tweets": "tweet_id bigint, polarity int, tweet_text string",
+    "prose_reviews": "review_id bigint, review string, reviewed_at timestamp_ntz",
     "stop_words": "word string, list_name string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "gdp_source_files": """
@@ -43,6 +45,7 @@ SCHEMAS = {
     "part": """
         p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,
         p_retailprice double""",
+    "orders": "o_orderkey bigint, o_custkey bigint",
     "lineitem": """
         l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,
         l_quantity double, l_extendedprice double, l_discount double, l_tax double,

@@ -39,6 +39,8 @@ _KEPT = {
     "taxi_trips": "file_month",
     "tweets": "tweet_id",
     "app_reviews": "review_id app_id score reviewed_at",
+    "topic_tweets": "tweet_id",
+    "prose_reviews": "review_id reviewed_at",
     "stop_words": "word list_name",
     "documents": "doc_id",
     "gdp_source_files": "file_id dataset_id file_kind saved_at",
@@ -51,6 +53,7 @@ _KEPT = {
     "trade_orders": "order_id",
     "supplier": "s_suppkey",
     "part": "p_partkey",
+    "orders": "o_orderkey",
     "lineitem": "l_orderkey",
 }
 
