@@ -1,13 +1,16 @@
 """Commands of the GDP jobs. FILES is a table of saved files, and STORE the jobs' own folder."""
 
+from collections.abc import Sequence
 from datetime import date
-from typing import Literal
+from pathlib import Path
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.gdp import api, etl, history, reports, update
 from tallymill.plans.gdp.saved_files import gather_files
 from tallymill.plans.gdp.store import GdpStore
+from tallymill.plans.gdp.store_sql import SqlReport, query_store, report_text
 from tallymill.plans.runlog.analysis import freshness, restart_points, step_durations
 from tallymill.plans.runlog.lines import read_log_files
 from tallymill.sources.tables import read_as
@@ -56,6 +59,29 @@ def gdp_etl(spark: SparkSession, files: str, store: str, *, from_stage: bool = F
     return etl.run(GdpStore(spark, store), _saved_files(spark, files), from_stage)
 
 
+def gdp_load_extracts(spark: SparkSession, files: str, store: str) -> DataFrame:
+    """Transform and load each dataset's newest column-oriented extract, without reading a page."""
+    return etl.load_extracts(GdpStore(spark, store), _saved_files(spark, files))
+
+
+def gdp_sql(spark: SparkSession, store: str, script: str, *, bind: Sequence[str] = ()) -> DataFrame:
+    """Run SQL over a store's gdp_current, gdp_past, region_members, run_log and gdp_quarantine.
+
+    SCRIPT is a file, or one of region_top5_average and economies_over_100. --bind takes
+    name=value pairs.
+    """
+    is_report = script in get_args(SqlReport)
+    text = report_text(script) if is_report else Path(script).read_text(encoding="utf-8")
+    return query_store(_loaded_store(spark, store), text, dict(pair.split("=", 1) for pair in bind))
+
+
+def gdp_compact(spark: SparkSession, store: str) -> DataFrame:
+    """Write each table of a store anew, so that reads need no earlier write."""
+    tables = _loaded_store(spark, store)
+    tables.compact()
+    return tables.current.read()
+
+
 def gdp_archive(spark: SparkSession, store: str, *, as_of: date) -> DataFrame:
     """Copy the stale datasets' values into the history. Run this before gdp-refresh."""
     tables = GdpStore(spark, store)
@@ -86,9 +112,7 @@ def gdp_show(
     --threshold is the billions from which an economy is large, and --top the number of economies
     that stand for a region.
     """
-    tables = GdpStore(spark, store)
-    if not tables.current.exists():
-        raise FileNotFoundError(f"Nothing has been loaded into {store}")
+    tables = _loaded_store(spark, store)
     current, regions = tables.current.read(), tables.regions.read()
     builders = {
         "large-economies": lambda: reports.large_economies(current, threshold),
@@ -121,5 +145,12 @@ def log_status(spark: SparkSession, logs: str, *, as_of: date) -> DataFrame:
     return freshness(log, as_of).join(restart_points(log), "dataset_id")
 
 
+def _loaded_store(spark: SparkSession, folder: str) -> GdpStore:
+    store = GdpStore(spark, folder)
+    if not store.current.exists():
+        raise FileNotFoundError(f"Nothing has been loaded into {folder}")
+    return store
+
+
 def _saved_files(spark: SparkSession, path: str) -> DataFrame:
     return read_as(spark, path, "gdp_source_files")

@@ -52,6 +52,20 @@ SELECT file_id, row_idx, name AS country,
        reject_reason
 FROM texts"""
 
+CURRENT_WITH_NEWEST_EXTRACTS = f"""
+WITH newest AS (
+    SELECT dataset_id, file_id FROM gdp_source_files
+    WHERE file_kind = 'staged_json' AND body IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY saved_at DESC, file_id DESC) = 1
+),
+loaded AS (
+    SELECT dataset_id, row_idx, country, gdp_usd_billion, file_id
+    FROM ({CLEAN_STAGED_ROWS}) JOIN newest USING (file_id) WHERE reject_reason IS NULL
+)
+FROM loaded
+UNION ALL
+SELECT *, NULL FROM gdp_current ANTI JOIN loaded USING (dataset_id)"""
+
 _LABELLED_SERIES = """
 newest AS MATERIALIZED (
     SELECT dataset_id, file_kind, CASE WHEN json_valid(body) THEN body END AS body

@@ -7,57 +7,88 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up, without_match
 from tallymill.plans.gdp import cleaning, pages, reports
-from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, newest_downloads
+from tallymill.plans.gdp.extracts import clean_extracts
+from tallymill.plans.gdp.saved_files import (
+    GDP_PAGE,
+    REGION_PAGE,
+    STAGED_JSON,
+    newest_downloads,
+    newest_files,
+)
 from tallymill.plans.gdp.store import GdpStore
 from tallymill.plans.runlog.analysis import freshness
 from tallymill.plans.runlog.lines import EXTRACT, LOAD, TRANSFORM
 from tallymill.plans.runlog.writer import RunLogger
+from tallymill.session import Background
 from tallymill.sources.scratch import materialize
+from tallymill.sources.stored import StoredTable
+
+# The note on a stage from which datasets were left out.
+_PARTIAL = "partial"
 
 
 def extract(store: GdpStore, files: DataFrame, skipped: DataFrame | None = None) -> None:
     """Stage the uncleaned table of each dataset's newest GDP page as JSON Lines.
 
-    The pages of the datasets in ``skipped`` are not parsed.
+    The pages of the datasets in ``skipped`` are not parsed. The stage is then marked as partial,
+    and whatever is loaded from it leaves the other datasets alone.
     """
-    store.stage.replace(pages.gdp_table_rows(newest_downloads(files, GDP_PAGE, skipped)))
-
+    rows = pages.gdp_table_rows(newest_downloads(files, GDP_PAGE, skipped))
+    store.stage.replace(rows, note="" if skipped is None else _PARTIAL)
 
-def transform(store: GdpStore, is_whole: bool = True) -> DataFrame:
-    """Clean the stage, quarantine the rejected rows and return the others. Reads no page.
 
-    If the stage holds only some datasets, the quarantine keeps what earlier runs put there.
-    """
-    if not store.stage.exists():
-        raise FileNotFoundError(f"Nothing has been staged in {store.stage.folder}")
-    cleaned = cleaning.clean_rows(store.stage.read())
-    quarantine = store.quarantine.replace if is_whole else store.quarantine.upsert
-    quarantine(cleaning.rejected(cleaned))
+def transform(store: GdpStore) -> DataFrame:
+    """Clean the stage, quarantine the rejected rows and return the others. Reads no page."""
+    raw = store.stage.read().select("dataset_id", "row_idx", "file_id", "country", "imf_forecast")
+    cleaned = materialize(cleaning.clean_rows(raw))
+    _store_staged(store, store.quarantine, cleaning.rejected(cleaned))
     return cleaning.accepted(cleaned)
 
 
 def load_missing_regions(store: GdpStore, files: DataFrame) -> None:
     """Store the newest region page of each dataset that has no regions yet."""
-    wanted = newest_downloads(files, REGION_PAGE, skipped=store.regions.read())
-    store.regions.append(pages.region_list_members(wanted))
+    store.regions.append(_missing_regions(store, files))
 
 
 def run(store: GdpStore, files: DataFrame, from_stage: bool = False) -> DataFrame:
-    """Run and log the three steps, and return the GDP table that replaces the stored one.
+    """Run and log the three steps, and return the GDP table as it is then stored.
 
     ``from_stage`` skips the extraction, to go on after a stop or after a change to the cleaning.
+    The staged rows replace the whole table, unless a refresh staged only some datasets. Region
+    pages are parsed beside the first two steps, and stored in the third.
     """
-    logger = RunLogger(store.log, store.stage.read() if from_stage else _with_page(files))
-    if not from_stage:
-        logger.begin(EXTRACT)
-        extract(store, files)
-    logger.begin(TRANSFORM)
-    rows = transform(store)
-    logger.begin(LOAD)
-    loaded = store.current.replace(rows)
-    load_missing_regions(store, files)
-    logger.finish(succeeded=loaded)
-    return loaded
+    if from_stage and not store.stage.exists():
+        raise FileNotFoundError(f"Nothing has been staged in {store.stage.folder}")
+    datasets = store.stage.read() if from_stage else _with_page(files)
+    with RunLogger(store.log, datasets) as logger, Background(files.sparkSession) as regions:
+        regions.start(lambda: materialize(_missing_regions(store, files)))
+        if not from_stage:
+            logger.begin(EXTRACT)
+            extract(store, files)
+        logger.begin(TRANSFORM)
+        rows = transform(store)
+        logger.begin(LOAD)
+        regions.start(store.regions.append, regions.wait())
+        loaded = _store_staged(store, store.current, rows)
+        regions.wait()
+        logger.finish(succeeded=loaded)
+    return store.current.read()
+
+
+def load_extracts(store: GdpStore, files: DataFrame) -> DataFrame:
+    """Transform and load each dataset's newest staged extract, and return the GDP table.
+
+    A dataset whose extract gives a row has all its rows replaced, however fresh they are. Every
+    other dataset keeps its rows. No page is read.
+    """
+    extracts = files.where((F.col("file_kind") == STAGED_JSON) & F.isnotnull("body"))
+    with RunLogger(store.log, extracts) as logger:
+        logger.begin(TRANSFORM)
+        cleaned = materialize(clean_extracts(newest_files(extracts)))
+        store.quarantine.upsert(cleaning.rejected(cleaned))
+        logger.begin(LOAD)
+        logger.finish(succeeded=store.current.upsert(cleaning.accepted(cleaned)))
+    return store.current.read()
 
 
 def refresh(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
@@ -79,14 +110,14 @@ def reload_stale(store: GdpStore, files: DataFrame, as_of: date) -> DataFrame:
     """
     fresh = materialize(freshness(store.log.read(), as_of).where("is_fresh").select("dataset_id"))
     stale = without_match(_with_page(files), fresh, ["dataset_id"], is_unique=True)
-    logger = RunLogger(store.log, stale, as_of)
-    logger.begin(EXTRACT)
-    extract(store, files, skipped=fresh)
-    logger.begin(TRANSFORM)
-    rows = transform(store, is_whole=False)
-    logger.begin(LOAD)
-    loaded = store.current.upsert(rows)
-    logger.finish(succeeded=loaded)
+    with RunLogger(store.log, stale, as_of) as logger:
+        logger.begin(EXTRACT)
+        extract(store, files, skipped=fresh)
+        logger.begin(TRANSFORM)
+        rows = transform(store)
+        logger.begin(LOAD)
+        loaded = store.current.upsert(rows)
+        logger.finish(succeeded=loaded)
     reloaded = loaded.select("dataset_id", F.lit("reloaded")).distinct()
     return fresh.withColumn("origin", F.lit("fresh")).union(reloaded)
 
@@ -100,5 +131,14 @@ def report_from_pages(files: DataFrame) -> DataFrame:
     return reports.both_reports(economies, members)
 
 
+def _store_staged(store: GdpStore, table: StoredTable, rows: DataFrame) -> DataFrame:
+    return table.upsert(rows) if store.stage.note() == _PARTIAL else table.replace(rows)
+
+
+def _missing_regions(store: GdpStore, files: DataFrame) -> DataFrame:
+    wanted = newest_downloads(files, REGION_PAGE, skipped=store.regions.read())
+    return pages.region_list_members(wanted)
+
+
 def _with_page(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_kind") == GDP_PAGE).select("dataset_id").distinct()

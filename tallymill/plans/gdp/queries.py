@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.plans.gdp import api, cleaning, etl, extracts, history, pages, reports, update, wide
 from tallymill.plans.gdp.saved_files import GDP_PAGE, REGION_PAGE, downloads
 from tallymill.plans.gdp.store import GdpStore
+from tallymill.plans.gdp.store_sql import query_store, report_text
 from tallymill.plans.runlog.queries import AS_OF
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.scratch import materialize, scratch_folder
@@ -92,6 +93,26 @@ def gdp_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run(_store(spark, data_dir), _files(spark, data_dir))
 
 
+def gdp_staged_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each dataset's newest staged extract into the stored GDP table, and return that.
+
+    ``file_id`` is the extract that a row came from, and null in datasets that had nothing to load
+    and kept their rows. Rejected rows are quarantined, and both steps are logged.
+    """
+    stored = etl.load_extracts(_store(spark, data_dir), _files(spark, data_dir))
+    return stored.select("dataset_id", "row_idx", "country", reports.GDP, "file_id")
+
+
+def gdp_store_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``gdp_etl_job``, and then ask its store for the regional means in SQL.
+
+    ``avg_gdp`` is the mean of a region's five largest economies, without the missing values.
+    """
+    store = _store(spark, data_dir)
+    etl.run(store, _files(spark, data_dir))
+    return query_store(store, report_text("region_top5_average"))
+
+
 def gdp_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large economies and the regional means, straight from the newest pages.
 

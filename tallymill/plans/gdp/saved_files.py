@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import without_match
-from tallymill.operators.ranking import latest_per_key
+from tallymill.operators.joins import broadcast_if_small, without_match
 
 GDP_PAGE, REGION_PAGE = "gdp_page", "region_page"
 API_VALUES, API_COUNTRIES = "api_values", "api_countries"
@@ -35,12 +34,18 @@ def downloads(files: DataFrame, kind: str) -> DataFrame:
 
 
 def newest_downloads(files: DataFrame, kind: str, skipped: DataFrame | None = None) -> DataFrame:
-    """The newest successful download of a kind, for each dataset without a row in ``skipped``.
+    """The newest successful download of a kind, for each dataset without a row in ``skipped``."""
+    return newest_files(downloads(files, kind), skipped)
 
-    The choice is made before any body is parsed, so older files are no fallback. Datasets are
-    skipped after it, when each has one row, so that the bodies are shuffled only once.
+
+def newest_files(files: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """The file saved last, or then with the greatest id, of each dataset not in ``skipped``.
+
+    The choice is made from ids and times alone. No body is sorted for it, and none is parsed
+    before it, so older files are no fallback.
     """
-    newest = latest_per_key(downloads(files, kind), ["dataset_id"], ["saved_at", "file_id"])
-    if skipped is None:
-        return newest
-    return without_match(newest, skipped, ["dataset_id"], is_unique=True)
+    newest = F.max_by("file_id", F.struct("saved_at", "file_id")).alias("file_id")
+    chosen = files.groupBy("dataset_id").agg(newest)
+    if skipped is not None:
+        chosen = without_match(chosen, skipped, ["dataset_id"], is_unique=True)
+    return files.join(broadcast_if_small(chosen), ["dataset_id", "file_id"], "left_semi")

@@ -11,7 +11,7 @@ from tallymill.sources.tables import SCHEMAS, table_path
 
 HISTORY_KEY = ["dataset_id", "country", "period_key"]
 
-# ``file_id`` is the page that a row came from; it is null for imported rows.
+# ``file_id`` is the page or extract that a row came from; it is null for imported rows.
 _ORIGIN = "dataset_id bigint, row_idx int, file_id bigint"
 _STAGE_SCHEMA = ", ".join([_ORIGIN, *(f"{name} string" for name in PAGE_COLUMNS)])
 _CURRENT_SCHEMA = f"{_ORIGIN}, country string, gdp_usd_billion double"
@@ -37,7 +37,17 @@ class GdpStore:
         self.regions = table("regions", "region_members")
         self.log = table("log", "run_log")
 
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables that hold results, by the names that SQL knows them by."""
+        return {
+            "gdp_current": self.current,
+            "gdp_past": self.history,
+            "region_members": self.regions,
+            "run_log": self.log,
+            "gdp_quarantine": self.quarantine,
+        }
+
     def compact(self) -> None:
         """Write each table out whole, so that the store needs nothing that it started from."""
-        for table in (self.current, self.history, self.regions, self.log):
-            table.replace(table.read())
+        for table in self.tables().values():
+            table.compact()

@@ -1,6 +1,7 @@
 """Appending the lines of one run to the stored log."""
 
 from datetime import date, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.times import format_log_time
 from tallymill.operators.joins import with_match
 from tallymill.operators.ranking import number_and_count_rows
-from tallymill.plans.runlog.lines import FINISHED, STARTED
+from tallymill.plans.runlog.lines import FINISHED, LOAD, STARTED
+from tallymill.session import Background
 from tallymill.sources.stored import StoredTable
 
 
@@ -17,34 +19,58 @@ class RunLogger:
 
     A run ``as_of`` another day is logged under that day, so that a later freshness check for
     the same day sees its loads as new.
+
+    Lines are written in order while the run goes on. Leaving the ``with`` block waits for them,
+    also after an error.
     """
 
     def __init__(self, log: StoredTable, datasets: DataFrame, as_of: date | None = None):
-        self._log = log
-        self._step = None
+        self._log, self._datasets = log, datasets.select("dataset_id").distinct()
+        self._step, self._dataset_count, self._last_line_id = None, 0, 0
         self._clock_shift = as_of - date.today() if as_of else timedelta()
-        covered = datasets.select("dataset_id").distinct()
-        self._datasets, self._dataset_count = number_and_count_rows(covered, [], "place")
-        last_lines = log.read().select("line_id").orderBy(F.desc("line_id")).take(1)
-        self._last_line_id = last_lines[0].line_id if last_lines else 0
+        self._writer = Background(log.spark)
+
+    def __enter__(self) -> Self:
+        self._writer.start(self._find_line_ids)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._writer.__exit__(*error)
 
     def begin(self, step: str) -> None:
-        """Log the start of a step, and with it the end of the step before."""
+        """Log the start of a step, and with it the end of the step before.
+
+        The start of a load is stored before this returns, so that no table changes unannounced.
+        """
         ended = [(FINISHED, self._step)] if self._step else []
-        self._append([*ended, (STARTED, step)], self._datasets)
+        self._writer.start(self._append, self._lines([*ended, (STARTED, step)]))
         self._step = step
+        if step == LOAD:
+            self._writer.wait()
 
     def finish(self, succeeded: DataFrame) -> None:
         """Log the end of the last step, for the datasets that have rows in ``succeeded``."""
-        datasets = with_match(self._datasets, succeeded, ["dataset_id"], is_unique=True)
-        self._append([(FINISHED, self._step)], datasets)
+        self._writer.start(self._append, self._lines([(FINISHED, self._step)]), succeeded)
 
-    def _append(self, events: list[tuple[str, str]], datasets: DataFrame) -> None:
+    def _lines(self, events: list[tuple[str, str]]) -> list[str]:
+        time = format_log_time(datetime.now() + self._clock_shift)
+        return [f"{time}, {status}, {step}" for status, step in events]
+
+    def _find_line_ids(self) -> None:
+        self._datasets, self._dataset_count = number_and_count_rows(self._datasets, [], "place")
+        # Ids rise from write to write, so the whole log is read only if the last write is empty.
+        for lines in (self._log.read_last_write, self._log.read):
+            if last := lines().select("line_id").orderBy(F.desc("line_id")).take(1):
+                self._last_line_id = last[0].line_id
+                return
+
+    def _append(self, texts: list[str], succeeded: DataFrame | None = None) -> None:
         if not self._dataset_count:
             return
-        time = format_log_time(datetime.now() + self._clock_shift)
-        texts = F.lit([f"{time}, {status}, {step}" for status, step in events])
-        lines = datasets.select("*", F.posexplode(texts).alias("event", "log_line"))
+        datasets = self._datasets
+        if succeeded is not None:
+            datasets = with_match(datasets, succeeded, ["dataset_id"], is_unique=True)
+        lines = datasets.select("*", F.posexplode(F.lit(texts)).alias("event", "log_line"))
         offset = F.col("event").cast("bigint") * self._dataset_count + F.col("place")
         self._log.append(lines.withColumn("line_id", self._last_line_id + offset))
-        self._last_line_id += len(events) * self._dataset_count
+        self._last_line_id += len(texts) * self._dataset_count

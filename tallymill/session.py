@@ -1,8 +1,11 @@
 """Spark sessions. Results do not depend on these settings, so any session can run the jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 START_SETTINGS = {
@@ -57,3 +60,38 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Background:
+    """Runs Spark actions one after another beside the caller's own, within a ``with`` block.
+
+    An action that fails cancels the later ones. Its error is raised by ``wait``, or at the end of
+    the block unless that has an error of its own.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._thread = spark, ThreadPoolExecutor(1)
+        self._last: Future | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type: type | None, *_) -> None:
+        self._thread.shutdown()
+        if error_type is None:
+            self.wait()
+
+    def start(self, action: Callable, *arguments: Any) -> None:
+        """Queue an action, in the caller's job group and scheduler pool."""
+        earlier = self._last
+
+        def in_turn() -> Any:
+            if earlier:
+                earlier.result()
+            return action(*arguments)
+
+        self._last = self._thread.submit(inheritable_thread_target(self._spark)(in_turn))
+
+    def wait(self) -> Any:
+        """Wait for all queued actions, and return the result of the last."""
+        return self._last.result() if self._last else None

@@ -4,14 +4,15 @@ from unittest.mock import patch
 
 import pytest
 
-from tallymill.plans.gdp import etl, update
+from tallymill.plans.gdp import etl, queries, reports, update
 from tallymill.plans.gdp.saved_files import gather_files
 from tallymill.plans.gdp.store import GdpStore
+from tallymill.plans.gdp.store_sql import query_store, report_text
 from tallymill.plans.runlog.analysis import restart_points
 from tallymill.plans.runlog.lines import parse_lines
 from tallymill.plans.runlog.writer import RunLogger
-from tallymill.sources.tables import SCHEMAS, local_table
-from tests.gdp_files import gdp_page, region_page, saved
+from tallymill.sources.tables import SCHEMAS, local_table, read_table
+from tests.gdp_files import gdp_page, region_page, saved, staged_extract
 from tests.support import assert_rows, table_of
 
 AS_OF = date(2031, 1, 15)
@@ -152,3 +153,60 @@ def test_rows_that_were_stored_but_not_logged_never_reach_the_old_release(filled
     archived = [(1, "Old", "2030-1", 1.0), (1, "Old too", "2030-1", 1.0)]
     assert_rows(filled_store.history.read(), archived)
     assert_rows(filled_store.current.read().drop("file_id"), [row[:-1] for row in REFRESHED])
+
+
+@pytest.mark.parametrize("refreshes", [1, 2], ids=["some staged", "nothing staged"])
+def test_a_run_from_a_refreshs_stage_keeps_the_other_datasets(filled_store, files, refreshes):
+    for _ in range(refreshes):
+        etl.reload_stale(filled_store, files, AS_OF)
+    stored = etl.run(filled_store, files, from_stage=True)
+    assert_rows(stored.drop("file_id"), [row[:-1] for row in REFRESHED])
+    assert_rows(filled_store.quarantine.read().select("file_id", "row_idx"), [(1, 2), (1, 3)])
+
+
+def test_no_table_changes_if_the_start_of_the_load_cannot_be_logged(filled_store, files):
+    with patch.object(filled_store.log, "append", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            etl.run(filled_store, files)
+    assert_rows(filled_store.current.read().drop("file_id"), OLD_ROWS)
+    assert not filled_store.regions.exists()
+
+
+def test_the_newest_extract_replaces_its_dataset_alone(spark, filled_store):
+    extracts = [
+        saved(1, 2, "staged_json", staged_extract(("New", "3,000"), ("Bad", "?")), 2, None),
+        saved(2, 2, "staged_json", staged_extract(("Older", "1"))),
+        saved(3, 2, "staged_json", None, day=3),
+        saved(4, 3, "staged_json", staged_extract(("No fallback", "1"))),
+        saved(5, 3, "staged_json", staged_extract(("Cut off", "1"))[:-1]),
+    ]
+    expected = [(*row[:2], None, *row[2:]) for row in OLD_ROWS if row[0] != 2]
+    for _ in range(2):
+        stored = etl.load_extracts(filled_store, table_of(spark, "gdp_source_files", extracts))
+        assert_rows(stored, [*expected, (2, 1, 1, "New", 3.0)])
+    assert_rows(filled_store.quarantine.read(), [(2, 1, 2, "Bad", "?", "bad_number")])
+    lines = sorted(parse_lines(filled_store.log.read()).where("dataset_id = 2").collect())
+    events = [(s, step) for step in ("do_Transform", "do_Load") for s in ("Started", "Finished")]
+    assert [(line.status, line.task) for line in lines[1:]] == events * 2
+
+
+def test_sql_sees_the_current_rows_of_a_store(spark, store):
+    values = [(1, 1, "A", 100.0), (1, 2, "B", 100.01), (1, 3, "C", None), (1, 4, "D", 200.0)]
+    members = [("Tie", "A"), ("Tie", "B"), ("Tie", "C"), ("Gap", "C"), ("None", "a")]
+    members += [("Six", "D")] * 4 + [("Six", "A")] * 2
+    store.current.replace(local_table(spark, [(1, 1, "A", 999.0)], SCHEMAS["gdp_current"]))
+    store.current.upsert(local_table(spark, values, SCHEMAS["gdp_current"]))
+    store.regions.append(local_table(spark, [(1, *m) for m in members], SCHEMAS["region_members"]))
+    averages = query_store(store, report_text("region_top5_average"))
+    assert_rows(averages, [(1, "Tie", 100.01), (1, "Gap", None), (1, "Six", 180.0)])
+    large = query_store(store, report_text("economies_over_100")).collect()
+    assert large == [(1, "D", 200.0), (1, "B", 100.01)]
+    assert query_store(store, "SELECT * FROM gdp_past WHERE country = :c", {"c": "A"}).isEmpty()
+
+
+def test_the_sql_report_agrees_with_the_frame_report(spark, small_data_dir, tmp_path):
+    store = GdpStore(spark, str(tmp_path), start_from=small_data_dir)
+    current = etl.run(store, read_table(spark, small_data_dir, "gdp_source_files"))
+    expected = reports.region_averages(current, store.regions.read())
+    result = queries.gdp_store_sql_job(spark, small_data_dir)
+    assert_rows(result, expected.select(*result.columns).collect())
