@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.constraints import check_rules
 from tallymill.plans.trade.database import TABLES, CustomerTable, describe_database, load_database
+from tallymill.plans.trade.product_tables import broken_references, load_products
 from tallymill.plans.trade.request_files import read_changes, read_rules
 from tallymill.sources.catalog import create_database, register_folder, run_script
 from tallymill.sources.tables import read_table
@@ -19,6 +20,13 @@ def trade_load(spark: SparkSession, data: str, database: str, location: str) ->
     return describe_database(spark, database)
 
 
+def trade_load_products(spark: SparkSession, data: str, database: str, location: str) -> DataFrame:
+    """Create and load the product and order-line tables afresh, and check their foreign keys."""
+    create_database(spark, database, location)
+    load_products(database, read_table(spark, data, "part"), read_table(spark, data, "lineitem"))
+    return broken_references(database, read_table(spark, data, "orders"))
+
+
 def check(spark: SparkSession, data: str, rules: Path) -> DataFrame:
     """Count the rows of a data folder's tables that break the rules of a TOML file."""
     return check_rules(register_folder(spark, data), read_rules(rules))

@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.operators.terms import CLOUD_SIZE, Gap
 from tallymill.plans.tweets import model as tweet_model
 from tallymill.plans.tweets import vocabulary
-from tallymill.plans.tweets.export import load_typed, read_export
+from tallymill.plans.tweets.export import load_export, read_export
 
 
 def tweet_load(
     spark: SparkSession, export: str, table: str, *, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Load a tweet export (CSV without a header) into a typed table."""
-    return load_typed(read_export(spark, export, encoding=encoding), table)
+    """Load a tweet export (CSV without a header) into a typed table.
+
+    Malformed records go to TABLE/quarantine.
+    """
+    return load_export(spark, export, table, encoding)
 
 
 def tweet_terms(
@@ -26,14 +28,13 @@ def tweet_terms(
     deviations: float = vocabulary.DEVIATIONS,
     size: int = CLOUD_SIZE,
     gap: Gap = "weight",
-    multiline: bool | None = None,
+    multiline: bool = True,
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Find the most frequent terms that set positive and negative tweets apart.
 
     --stop-words is a text file with one lower-case word on each line, in place of Spark's English
-    list. Saying whether tweets hold line breaks, with --multiline or --no-multiline, saves a scan
-    of large files.
+    list. If no tweet holds a line break, --no-multiline reads large files faster.
     """
     tweets = read_export(spark, export, multiline, encoding)
     stop_list = vocabulary.read_stop_list(spark, stop_words)
@@ -51,10 +52,14 @@ def tweet_exclusive_terms(
 def tweet_weights(
     spark: SparkSession, export: str, *, stop_words: str | None = None, term: Sequence[str] = ()
 ) -> DataFrame:
-    """Count and weigh the terms of each sentiment: all of them, or those given with --term."""
-    stop_list = vocabulary.read_stop_list(spark, stop_words)
-    weights = vocabulary.term_weights(read_export(spark, export), stop_list)
-    return weights.where(F.col("term").isin(*map(str.lower, term))) if term else weights
+    """Count and weigh the terms of each sentiment: all of them, or those given with --term.
+
+    For a given term, the result also says whether it is distinctive, or why not.
+    """
+    tweets, stop_list = read_export(spark, export), vocabulary.read_stop_list(spark, stop_words)
+    if term:
+        return vocabulary.look_up_terms(tweets, stop_list, map(str.lower, term))
+    return vocabulary.term_weights(tweets, stop_list)
 
 
 def tweet_cloud(

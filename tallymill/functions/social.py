@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.text import WHITE_SPACE, matches, words
 
-# What the cleaning recognises, in the order in which it is applied.
+# What the cleaning recognises.
 EMOTICON = r"[:;=8][-~]?[)D(\[\]pP]|\^{2,}|~_~|T_T|xD|<3|:-?[oO]"
 LINK = rf"http[^{WHITE_SPACE}]+|www[^\n][^{WHITE_SPACE}]+"
 MENTION = r"@[\p{L}\p{N}_]+"

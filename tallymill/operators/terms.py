@@ -9,7 +9,7 @@ plus a tolerance that keeps a gap equal to the limit from passing by a rounding
 ``scope`` names further columns, such as an app, whose values are each treated alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from tallymill.functions.sentiment import NEGATIVE, POSITIVE, SENTIMENTS
 from tallymill.operators.joins import with_group_stats
 from tallymill.operators.ranking import top_n_per_group
 from tallymill.sources.scratch import materialize_with_totals
+from tallymill.sources.tables import local_table
 
 # How many terms a word cloud shows.
 CLOUD_SIZE = 200
@@ -118,6 +119,29 @@ def distinctive_terms(
     return remaining.select(F.inline(F.array(*sides))).where(F.isnotnull("n"))
 
 
+def chosen_terms(
+    terms: DataFrame, chosen: Iterable[str], deviations: float, tolerance: float
+) -> DataFrame:
+    """A positive and a negative row for each chosen term, with zeros where it does not occur.
+
+    ``is_common`` marks the terms that ``distinctive_terms`` removes.
+    """
+    wanted = sorted(set(chosen))
+    judged = _judge_gaps(terms, deviations, tolerance).where(F.col("term").isin(wanted))
+    sides = (
+        F.struct(
+            F.lit(sentiment).alias("sentiment"),
+            "term",
+            F.zeroifnull(f"n_{sentiment}").alias("n"),
+            F.zeroifnull(f"weight_{sentiment}").alias("weight"),
+            F.equal_null("over_weight_limit", F.lit(False)).alias("is_common"),
+        )
+        for sentiment in (POSITIVE, NEGATIVE)
+    )
+    listed = local_table(terms.sparkSession, zip(wanted), "term string")
+    return listed.join(F.broadcast(judged), "term", "left").select(F.inline(F.array(*sides)))
+
+
 def distinctive_lists(
     terms: DataFrame, size: int, deviations: float, tolerance: float, scope: Sequence[str]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.constraints import PrimaryKey, check_rules
 from tallymill.operators.mutations import Delete, Insert, Update
-from tallymill.plans.trade import customers, database, orders, products
+from tallymill.plans.trade import customers, database, orders, product_tables, products
 from tallymill.sources.catalog import run_script, save_table, scratch_database
 from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import local_table, read_table
@@ -34,6 +34,18 @@ def trade_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.describe_database(spark, name)
 
 
+def trade_product_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load products and order lines into a database, and return the stored lines.
+
+    A line has a generated ``order_line_id``, and its product's name and price, which is 0 where
+    the source has none. ``product_missing`` and ``order_missing`` mark broken foreign keys.
+    """
+    name = scratch_database(spark, "trade")
+    parts, line_items = (read_table(spark, data_dir, table) for table in ("part", "lineitem"))
+    product_tables.load_products(name, parts, line_items)
+    return product_tables.checked_order_lines(name, read_table(spark, data_dir, "orders"))
+
+
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each declared rule of the customers, orders and tweets.
 

@@ -90,6 +90,15 @@ SELECT *,
            AS over_weight_limit
 FROM shared"""
 
+CHOSEN_TERMS = f"""
+SELECT sentiment, term, coalesce(w.n, 0) AS n, coalesce(w.weight, 0) AS weight,
+       CASE WHEN w.n IS NULL THEN 'absent' WHEN length(term) = 1 THEN 'too_short'
+            WHEN NOT over_weight_limit THEN 'common' ELSE 'kept' END AS outcome
+FROM (SELECT unnest(['positive', 'negative']) AS sentiment, term
+      FROM unnest(['now', 'jatri', 'loska', 'riza', 'liwa', 'the', 'u', ':)']) chosen(term))
+LEFT JOIN ({TERM_WEIGHTS}) w USING (sentiment, term)
+LEFT JOIN ({TERM_CONTRAST}) USING (term)"""
+
 GAP_STATISTICS = f"""
 SELECT gap, count(size) AS shared_terms, avg(size) AS mean_gap, stddev_pop(size) AS std_gap,
        mean_gap + 2 * std_gap + 1e-12 AS gap_limit, count(*) FILTER (stands_out) AS over_limit

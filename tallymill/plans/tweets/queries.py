@@ -22,11 +22,11 @@ def tweet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns ``tweet_id``, ``sentiment``, ``posted_at``, ``user_name`` and ``tweet_text``.
     Unreadable times and empty texts become null; all other text survives exactly, line breaks
-    included.
+    included. Malformed records would go to a quarantine beside the table.
     """
     folder = scratch_folder(spark, "tweets")
     export.write_export(spread(_tweets(spark, data_dir)), f"{folder}/export")
-    return export.load_typed(export.read_export(spark, f"{folder}/export"), f"{folder}/table")
+    return export.load_export(spark, f"{folder}/export", f"{folder}/table")
 
 
 def tweet_remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,22 @@ def tweet_exclusive_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.exclusive_top_terms(_tweets(spark, data_dir), _stop_list(spark, data_dir))
 
 
+def tweet_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and weight of some chosen terms in each sentiment, and what becomes of them.
+
+    ``outcome`` tells why a term is not among the distinctive ones: it is ``absent``, ``too_short``
+    or ``common`` to both sentiments. Otherwise it is ``kept``.
+    """
+    chosen = ["now", "jatri", "loska", "riza", "liwa", "the", "u", ":)"]
+    return vocabulary.look_up_terms(_tweets(spark, data_dir), _stop_list(spark, data_dir), chosen)
+
+
+def topic_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tweet_cloud_phrases`` for the topic tweets, which are rich in plurals and phrases."""
+    tweets = read_table(spark, data_dir, "topic_tweets")
+    return vocabulary.cloud_entries(tweets, _stop_list(spark, data_dir))
+
+
 def tweet_cloud_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 word-cloud entries of each sentiment: merged words and two-word phrases.
 

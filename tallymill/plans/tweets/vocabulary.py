@@ -1,5 +1,7 @@
 """What positive and negative tweets say, and how they differ."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,24 @@ def distinctive_top_terms(
     return terms.top_terms(distinctive.where(F.length("term") > 1), size).drop("weight")
 
 
+def look_up_terms(
+    tweets: DataFrame, stop_list: StopList, chosen: Iterable[str], deviations: float = DEVIATIONS
+) -> DataFrame:
+    """``n``, ``weight`` and ``outcome`` of each chosen term in each sentiment, used or not.
+
+    The outcome is ``absent``, ``too_short``, ``common`` or ``kept``, by the rules of
+    ``distinctive_top_terms``. Weights and the gap limit come from the whole vocabulary.
+    """
+    found = terms.chosen_terms(_occurrences(tweets, stop_list), chosen, deviations, _TOLERANCE)
+    outcome = (
+        F.when(F.col("n") == 0, "absent")
+        .when(F.length("term") == 1, "too_short")
+        .when(F.col("is_common"), "common")
+        .otherwise("kept")
+    )
+    return found.withColumn("outcome", outcome).drop("is_common")
+
+
 def exclusive_top_terms(
     tweets: DataFrame, stop_list: StopList, size: int = terms.CLOUD_SIZE
 ) -> DataFrame:

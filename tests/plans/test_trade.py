@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.constraints import ConstraintError
 from tallymill.operators.mutations import Delete, Insert, Update
-from tallymill.plans.trade import customers, database, orders, products
+from tallymill.plans.trade import customers, database, orders, product_tables, products
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import local_table
 from tests.support import assert_rows, table_of
@@ -82,3 +82,18 @@ def test_an_order_without_a_customer_makes_the_answer_uncertain(spark, ordering,
 def test_price_summary_without_products(spark):
     parts, lines = table_of(spark, "part", []), table_of(spark, "lineitem", [{"l_quantity": 1.0}])
     assert_rows(products.price_summary(parts, lines, 10, 20), [(0, None, None, None, None)])
+
+
+def test_a_product_load_can_be_repeated_and_refuses_repeated_keys(spark):
+    name = scratch_database(spark, "trade")
+    spark.range(3).write.saveAsTable(f"{name}.other")
+    parts = table_of(spark, "part", [{"p_partkey": 1}])
+    lines = table_of(spark, "lineitem", [{"l_orderkey": 7, "l_partkey": key} for key in (1, 2)])
+    for _ in range(2):
+        product_tables.load_products(name, parts, lines)
+    with pytest.raises(ConstraintError):
+        product_tables.load_products(name, parts.union(parts), lines.limit(0))
+    broken = product_tables.broken_references(name, table_of(spark, "orders", []))
+    expected = [("product_id", 2, 1), ("order_id", 2, 2)]
+    assert_rows(broken.select("column_name", "n_rows", "n_broken"), expected)
+    assert spark.table(f"{name}.other").count() == 3

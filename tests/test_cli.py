@@ -33,6 +33,9 @@ SESSIONS = {
         "gdp-etl {files} {out}",
         "gdp-update {files} {out} --as-of 2025-01-15 --period 2021-1",
         *(f"gdp-show {{out}} {report} --top 3" for report in get_args(StoredReport)),
+        "gdp-load-extracts {files} {out}",
+        "gdp-sql {out} region_top5_average",
+        "gdp-compact {out}",
         "superseded {out}/current",
         "gdp-report {files}",
         "gdp-api-report {files} --year 2024",
@@ -66,6 +69,7 @@ SESSIONS = {
         "sql {data} {examples}/busy_employees.sql --bind country=Veldoria",
         "list-queries",
         "trade-load {data} cli_trade {out}/database",
+        "trade-load-products {data} cli_trade {out}/database",
         "sql {data} {given}/script.sql --bind country=Veldoria",
         "query trip_totals {data}",
     ],

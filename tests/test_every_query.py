@@ -31,6 +31,7 @@ ROWS_WITHOUT_INPUT = {
     "trip_fare_model": 1,
     "trip_totals": 1,
     "tweet_gap_statistics": 2,
+    "tweet_term_lookup": 16,
 }
 
 

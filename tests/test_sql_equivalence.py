@@ -35,6 +35,7 @@ SQL_OF_QUERY = {
     gdp.gdp_staged_rows: gdp_sql.STAGED_ROWS,
     gdp.gdp_staged_nested: gdp_sql.NESTED_STAGED_ROWS,
     gdp.gdp_transform_staged: gdp_sql.CLEAN_STAGED_ROWS,
+    gdp.gdp_staged_load_job: gdp_sql.CURRENT_WITH_NEWEST_EXTRACTS,
     gdp.gdp_api_values: gdp_sql.API_VALUES,
     gdp.gdp_api_report_job: gdp_sql.API_YEAR_REPORT,
     gdp.gdp_archive_job: gdp_sql.ARCHIVED_HISTORY,
@@ -60,6 +61,7 @@ SQL_OF_QUERY = {
     tweets.tweet_term_weights: tweets_sql.TERM_WEIGHTS,
     tweets.tweet_top_terms: tweets_sql.TOP_TERMS,
     tweets.tweet_term_contrast: tweets_sql.TERM_CONTRAST,
+    tweets.tweet_term_lookup: tweets_sql.CHOSEN_TERMS,
     tweets.tweet_gap_statistics: tweets_sql.GAP_STATISTICS,
     tweets.tweet_terms_by_count_gap: tweets_sql.TOP_TERMS_BY_COUNT_GAP,
     tweets.custom_text_function: tweets_sql.SHORTENED_RUNS,
