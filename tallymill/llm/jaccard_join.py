@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.components import both_ways, connected_components
 from tallymill.llm.corpus import texts_of, without_documents, working_table
-from tallymill.llm.shingle_prefixes import BLOCK_BYTES, prefixes
+from tallymill.llm.shingle_prefixes import BLOCK_BYTES, SIGNATURE_WORDS, prefixes
 from tallymill.operators.joins import broadcast_if_small, look_up
 from tallymill.sources.scratch import materialize
 
@@ -52,7 +52,8 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     to_pivots = materialize(_distinct_pairs(postings, "pivot"))
     first_links = materialize(_verified(to_pivots, sets, similarity).select("a", "b"))
     # With two documents under a shingle, one of them was the pivot.
-    apart = _pairs_across_clusters(postings.where("documents > 2"), first_links, similarity)
+    crowded = _with_signatures(postings.where("documents > 2"), sets)
+    apart = _pairs_across_clusters(crowded, first_links, similarity)
     more_links = _verified(apart.join(to_pivots, ["a", "b"], "left_anti"), sets, similarity)
     components = connected_components(first_links.union(more_links.select("a", "b")))
     linked = look_up(_members(sets), components, ["node"], "left")
@@ -70,7 +71,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     the square of a group's size, which ``near_copy_groups`` avoids.
     """
     sets = _stored_sets(docs, similarity)
-    postings = working_table(_postings(sets, similarity)).withColumn("cluster", F.col("doc_id"))
+    postings = _with_signatures(_postings(sets, similarity), sets)
+    postings = working_table(postings).withColumn("cluster", F.col("doc_id"))
     equal = _members(sets).where(F.col("node") != F.col("doc_id"))
     return _verified(_candidates(postings, postings, similarity), sets, similarity).union(
         equal.select("node", "doc_id", "n_shingles", "n_shingles")
@@ -156,11 +158,25 @@ def _pairs_across_clusters(
     return _candidates(outsiders, clustered, similarity)
 
 
+def _with_signatures(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    return postings.join(sets.select("doc_id", "n_unshared", "signature").dropna(), "doc_id")
+
+
 def _candidates(some: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
-    names = ("doc_id", "cluster", "n_shingles", "remaining")
+    """The pairs from different clusters that meet under a shingle and may have enough in common.
+
+    Two sets differ in their unshared shingles, and in at least one more for each bit in which
+    their signatures differ (Sandes, Teodoro and Melo, 2020). That is tested within the join, so a
+    large group of texts that are alike, but not alike enough, yields no pairs.
+    """
+    names = ("doc_id", "cluster", "n_shingles", "n_unshared", "remaining", "signature")
     others = postings.select("shingle", *(F.col(name).alias(f"other_{name}") for name in names))
     sizes = F.col("n_shingles") + F.col("other_n_shingles")
-    possible = _can_reach(F.least("remaining", "other_remaining"), sizes, similarity)
+    differing = F.col("n_unshared") + F.col("other_n_unshared")
+    for word in range(SIGNATURE_WORDS):
+        differing += F.expr(f"bit_count(signature[{word}] ^ other_signature[{word}])")
+    most_in_common = F.least("remaining", "other_remaining", F.shiftright(sizes - differing, 1))
+    possible = _can_reach(most_in_common, sizes, similarity)
     met = some.join(others, "shingle").where(possible).where("cluster != other_cluster")
     return _distinct_pairs(met, "other_doc_id")
 

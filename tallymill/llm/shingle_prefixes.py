@@ -29,6 +29,7 @@ from tallymill.llm.hashing import (
 
 # A task needs about fifteen times a block's text in memory.
 BLOCK_BYTES = 8 * 1024 * 1024
+SIGNATURE_WORDS = 16
 
 _ROUTE = [("block", pa.int64()), ("bucket", pa.int64())]
 _COUNTS = pa.schema([*_ROUTE, ("shingles", pa.binary()), ("counts", pa.binary())])
@@ -41,6 +42,7 @@ _PREFIXES = pa.schema(
         ("set_key", pa.binary()),
         ("prefix", pa.list_(pa.int64())),
         ("other_prefixes", pa.list_(pa.list_(pa.int32()))),
+        ("signature", pa.list_(pa.int64())),
         ("text", pa.binary()),
     ]
 )
@@ -55,7 +57,8 @@ def prefixes(
     / 100) + 1 of each, in any one order. Unshared shingles come first in all orders and match
     nothing, so they are not listed. A document whose prefix they fill can have no link. The others
     also get the rest of their ``prefix`` in the first order, the ``other_prefixes``, a digest of
-    their set as ``set_key``, and their ``text``.
+    their set as ``set_key``, their ``text``, and a ``signature`` in which each shared shingle has
+    flipped one bit.
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     parts = count_of_parts(texts, total_bytes, block_bytes)
@@ -165,10 +168,13 @@ def _prefix_row(
     for _ in range(orders):
         ranks = mix(ranks + STEP)
         heads.append(shared[np.lexsort((ranks, classes))[:wanted]])
+    bits = 64 * SIGNATURE_WORDS
+    flips = np.bincount((shared % bits).astype(np.int64), minlength=bits)
     return row | {
         "set_key": hashlib.sha256(shingles).digest(),
         "prefix": heads[0].astype(np.int64),
         "other_prefixes": [head.astype(np.int32) for head in heads[1:]],
+        "signature": np.packbits(flips & 1).view(np.int64),
         "text": text.as_py(),
     }
 
