@@ -24,6 +24,7 @@ CORPUS_SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "findings": "value string, before string, after string, path string, is_secret boolean",
 }
 
 TOXICITY_THRESHOLD = 0.7

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import duckdb_sql, queries
+from tallymill.llm.__main__ import main
 from tallymill.sources.tables import local_table, table_path
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
@@ -135,6 +136,7 @@ def test_empty_tables_give_no_rows_by_a_sound_plan(spark, empty_dir, query):
     assert result.collect() == []
 
 
-def test_no_conversations_give_no_rows(spark, empty_dir):
-    turns = queries.read_corpus_table(spark, empty_dir, "conversations")
-    assert queries.chat_report(turns).isEmpty()
+@pytest.mark.parametrize("report", ["chat_report", "secret_report"])
+def test_the_command_line_writes_an_empty_report(spark, empty_dir, tmp_path, report):
+    main([report, empty_dir, str(tmp_path / "report")])
+    assert spark.read.parquet(str(tmp_path / "report")).isEmpty()
