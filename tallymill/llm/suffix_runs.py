@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallymill.llm.hashing import STEP, eight_bytes_at, joined_bytes, places_within, slices
@@ -16,6 +17,9 @@ from tallymill.llm.hashing import STEP, eight_bytes_at, joined_bytes, places_wit
 # In periodic text the anchor never changes, and a run is ended after so many suffixes.
 _MAX_RUN = 512
 _SLICE_BYTES = 48 * 1024
+# A longer text is hashed in overlapping sections, which bounds the memory that takes.
+_SECTION_BYTES = 1024 * 1024
+_OUTPUT_BATCH_BYTES = 1024 * 1024
 _COLUMNS = "doc_id bigint, start int, end int, anchor bigint, occurrences int"
 
 
@@ -30,22 +34,31 @@ def suffix_runs(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = (batch[rows] for rows in slices(batch["content"], _SLICE_BYTES))
-            cut_parts, size = [], 0
-            for part in parts:
-                cut_parts.append(_runs(part, min_bytes, anchor_bytes, with_content))
-                size += cut_parts[-1].nbytes
-                if size > 2**20:
-                    yield pa.concat_batches(cut_parts)
-                    cut_parts, size = [], 0
-            if cut_parts:
-                yield pa.concat_batches(cut_parts)
+        waiting, size = [], 0
+        for part in (part for batch in batches for part in _parts(batch, min_bytes)):
+            waiting.append(_runs(part, min_bytes, anchor_bytes, with_content))
+            size += waiting[-1].nbytes
+            if size > _OUTPUT_BATCH_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
 
     schema = f"{_COLUMNS}, content binary" if with_content else _COLUMNS
     return pieces.select("doc_id", "start", "content").mapInArrow(cut, schema)
 
 
+def _parts(pieces: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+    is_long = np.asarray(pc.binary_length(pieces["content"])) > _SECTION_BYTES
+    short = pieces.filter(~is_long) if is_long.any() else pieces
+    yield from (short[rows] for rows in slices(short["content"], _SLICE_BYTES))
+    for piece in pieces.filter(is_long).to_pylist():
+        for at in range(0, len(piece["content"]), _SECTION_BYTES):
+            content = piece["content"][at : at + _SECTION_BYTES + min_bytes - 1]
+            section = piece | {"start": piece["start"] + at, "content": content}
+            yield pa.RecordBatch.from_pylist([section], pieces.schema)
+
+
 def _runs(
     pieces: pa.RecordBatch, min_bytes: int, anchor_bytes: int, with_content: bool
 ) -> pa.RecordBatch:

@@ -35,6 +35,13 @@ def test_removal_is_that_of_counting_every_substring(spark, size, max_anchor_run
     assert_rows(result, brute_force.remove_repeats(texts, size))
 
 
+def test_a_repeat_across_two_sections_of_a_very_long_text_is_found(spark):
+    long = noise(1, 2_500_000)
+    start = 2**20 - 150
+    result = remove_repeats(documents(spark, [(1, long), (2, long[start : start + 400])]))
+    assert_rows(result.select("doc_id", "spans"), [(1, [(start, start + 400)]), (2, [(0, 400)])])
+
+
 def test_texts_without_repeats_stay_whole(spark):
     result = remove_repeats(documents(spark, [(1, noise(1, 900))]))
     assert_rows(result, [(1, 900, [], noise(1, 900).encode())])
