@@ -1,17 +1,17 @@
-"""What the text classifiers share: a bounded training sample, and scoring in Arrow batches."""
+"""What the text classifiers share: fitting on a bounded sample, and scoring in Arrow batches."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.corpus import whole_text
 from tallymill.llm.hashing import slices
-from tallymill.sources.scratch import materialize
 
 
 class TextModel(Protocol):
@@ -32,16 +32,27 @@ class Examples:
         return random.choice(len(self.labels), shape, p=chances / chances.sum())
 
 
-def training_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int
-) -> Examples:
-    """At most ``max_rows`` labelled texts, of at most ``max_bytes`` together.
-
-    ``labels`` has ``doc_id`` and ``label``. Each label may fill half of both bounds, so that a
-    rare one is not crowded out. Documents are taken in a seeded order, which does not depend on
-    partitioning. Labels other than 0 and 1, and labels without a document, are ignored. A text
-    counts once for each label that it has, however many copies of it there are.
+def fit_on_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    fit: Callable[[Examples], object],
+    max_rows: int,
+    max_bytes: int,
+    seed: int,
+) -> tuple:
+    """The fields of the dataclass that ``fit`` makes of a sample. No text leaves the executors.
+
+    The sample has at most ``max_rows`` whole texts, of at most ``max_bytes`` together. ``labels``
+    has ``doc_id`` and ``label``. Each label may fill half of both bounds, so that a rare one is
+    not crowded out. Documents are taken in a seeded order, which does not depend on partitioning.
+    Labels other than 0 and 1, and labels without a document, are ignored. A text counts once for
+    each label that it has, however many copies of it there are.
     """
+
+    def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = fit(_fill(batches, max_rows // 2, max_bytes // 2))
+        yield pa.record_batch({"fields": [pickle.dumps(astuple(model))]})
+
     drawn = (
         labels.select("doc_id", F.col("label").cast("int"))
         .dropna()
@@ -52,22 +63,30 @@ def training_sample(
         drawn.where(F.col("label") == label).orderBy("draw").limit(max_rows // 2)
         for label in (0, 1)
     )
-    texts = materialize(
+    fitted = (
         docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
         .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .groupBy("label", "text")
-        .agg(F.min(F.xxhash64("draw", "text")).alias("draw"))
-    )
-    in_order = Window.partitionBy("label").orderBy("draw")
-    fitting = (
-        texts.select("label", "draw", F.octet_length("text").alias("size"))
-        .where(F.col("size") <= max_bytes // 2)
-        .withColumns({"bytes": F.sum("size").over(in_order), "rows": F.count("*").over(in_order)})
-        .where((F.col("bytes") <= max_bytes // 2) & (F.col("rows") <= max_rows // 2))
+        .repartition(1)
+        .sortWithinPartitions("draw", "label", "text")
+        .mapInArrow(fit_in_task, "fields binary")
+        .collect()
     )
-    sample = texts.join(F.broadcast(fitting), ["label", "draw"], "left_semi").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return Examples(sample["text"].combine_chunks(), np.asarray(sample["label"], np.int64))
+    # Spark starts no function for a task without rows.
+    return pickle.loads(fitted[0].fields) if fitted else astuple(fit(_fill([], 0, 0)))
+
+
+def _fill(batches: Iterable[pa.RecordBatch], rows_per_label: int, bytes_per_label: int) -> Examples:
+    taken, rows, sizes = {}, [0, 0], [0, 0]
+    for batch in batches:
+        for text, label in zip(batch["text"].cast(pa.binary()), batch["label"].to_pylist()):
+            content = text.as_py()
+            fits = rows[label] < rows_per_label and sizes[label] + len(content) <= bytes_per_label
+            if fits and (content, label) not in taken:
+                taken[content, label] = label
+                rows[label] += 1
+                sizes[label] += len(content)
+    texts = pa.array([content for content, _ in taken], pa.large_string())
+    return Examples(texts, np.array(list(taken.values()), np.int64))
 
 
 def score_column(model: TextModel) -> Column:

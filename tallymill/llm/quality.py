@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.llm.classifiers import Examples, score_column, training_sample
+from tallymill.llm.classifiers import Examples, fit_on_sample, score_column
 from tallymill.llm.hashing import (
     STEP,
     joined_bytes,
@@ -63,12 +63,13 @@ class QualityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> QualityModel:
-    """Fit a model on a ``training_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for good.
+    """Fit a model by ``fit_on_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for good.
 
     Both labels weigh the same, however rare one is. Without any label, every score is 0.5.
     """
-    sample = training_sample(docs, labels, settings.max_rows, settings.max_bytes, settings.seed)
-    return fit(sample, settings)
+    sampling = (settings.max_rows, settings.max_bytes, settings.seed)
+    fields = fit_on_sample(docs, labels, lambda sample: fit(sample, settings), *sampling)
+    return QualityModel(*fields)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel) -> DataFrame:

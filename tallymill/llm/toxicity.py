@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallymill.llm.classifiers import Examples, score_column, sigmoid, training_sample
+from tallymill.llm.classifiers import Examples, fit_on_sample, score_column, sigmoid
 from tallymill.llm.hashing import joined_bytes, slices, span_hashes, starts_group, word_spans
 
 _BUCKET_BITS = 22
@@ -80,12 +80,13 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
-    """Fit a model on a ``training_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
+    """Fit a model by ``fit_on_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
 
     Both labels weigh the same, however rare one is. Without any label, every score is 0.5.
     """
-    sample = training_sample(docs, labels, settings.max_rows, settings.max_bytes, settings.seed)
-    return fit(sample, settings)
+    sampling = (settings.max_rows, settings.max_bytes, settings.seed)
+    fields = fit_on_sample(docs, labels, lambda sample: fit(sample, settings), *sampling)
+    return ToxicityModel(Vocabulary(*fields[0]), *fields[1:])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

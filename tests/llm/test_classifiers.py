@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallymill.llm import quality, toxicity
-from tallymill.llm.classifiers import Examples, training_sample
+from tallymill.llm.classifiers import Examples, fit_on_sample
 from tallymill.sources.tables import local_table
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
 
@@ -80,9 +80,12 @@ def test_the_sample_is_bounded_for_each_label_and_holds_whole_texts(spark):
     texts = [f"{number:010d}" for number in range(200)] + ["x" * 1000]
     docs = documents(spark, enumerate(texts))
     labels = local_table(spark, [(number, int(number > 196)) for number in range(201)], LABELS)
-    by_rows = training_sample(docs, labels, 40, 10**6, seed=0)
-    by_bytes = training_sample(docs, labels, 400, 200, seed=0)
+
+    def sample(table, max_rows: int, max_bytes: int) -> Examples:
+        return Examples(*fit_on_sample(table, labels, lambda same: same, max_rows, max_bytes, 0))
+
+    by_rows, by_bytes = sample(docs, 40, 10**6), sample(docs, 400, 200)
     assert np.bincount(by_rows.labels).tolist() == [20, 4]
     assert np.bincount(by_bytes.labels).tolist() == [10, 3]
     assert set(by_bytes.texts.to_pylist()) <= set(texts)
-    assert training_sample(docs.repartition(3), labels, 40, 10**6, seed=0).texts == by_rows.texts
+    assert sample(docs.repartition(3), 40, 10**6).texts == by_rows.texts
