@@ -54,8 +54,9 @@ def near_copy_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     # With two documents under a shingle, one of them was the pivot.
     crowded = _with_signatures(postings.where("documents > 2"), sets)
     apart = _pairs_across_clusters(crowded, first_links, similarity)
-    more_links = _verified(apart.join(to_pivots, ["a", "b"], "left_anti"), sets, similarity)
-    components = connected_components(first_links.union(more_links.select("a", "b")))
+    untried = materialize(apart.join(to_pivots, ["a", "b"], "left_anti"))
+    more_links = _verified(untried, sets, similarity).select("a", "b")
+    components = materialize(connected_components(first_links.union(more_links)))
     linked = look_up(_members(sets), components, ["node"], "left")
     alone = sets.where(F.col("set_key").isNull())
     return linked.select(
@@ -147,7 +148,7 @@ def _pairs_across_clusters(
         F.max(F.struct("count", "neighbour"))["neighbour"].alias("cluster")
     )
     clustered = postings.join(broadcast_if_small(clusters), "doc_id", "left")
-    clustered = clustered.withColumn("cluster", F.coalesce("cluster", "doc_id"))
+    clustered = materialize(clustered.withColumn("cluster", F.coalesce("cluster", "doc_id")))
     largest = (
         clustered.groupBy("shingle", "cluster")
         .count()

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,7 +31,7 @@ from tallymill.llm.hashing import (
 BLOCK_BYTES = 8 * 1024 * 1024
 SIGNATURE_WORDS = 16
 
-_ROUTE = [("block", pa.int64()), ("bucket", pa.int64())]
+_ROUTE = [("block", pa.int32()), ("bucket", pa.int32())]
 _COUNTS = pa.schema([*_ROUTE, ("shingles", pa.binary()), ("counts", pa.binary())])
 _CLASSES = pa.schema([*_ROUTE, ("classes", pa.binary())])
 _PREFIXES = pa.schema(
@@ -77,15 +77,14 @@ def prefixes(
         rows = [_prefix_row(*document, percent, orders) for document in documents]
         return pa.Table.from_pylist(rows, _PREFIXES)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    blocks = blocks.repartition("block").groupBy("block")
-    replies = (
-        blocks.applyInArrow(count_block, from_arrow_schema(_COUNTS))
-        .groupBy("bucket")
-        .applyInArrow(_bucket_classes, from_arrow_schema(_CLASSES))
-        .groupBy("block")
-    )
-    return blocks.cogroup(replies).applyInArrow(cut_block, from_arrow_schema(_PREFIXES))
+    def one_task_each(rows: DataFrame, part: str) -> GroupedData:
+        return rows.repartitionById(parts, part).groupBy(part)
+
+    blocks = one_task_each(texts.withColumn("block", F.pmod(F.hash("doc_id"), parts)), "block")
+    counts = one_task_each(blocks.applyInArrow(count_block, from_arrow_schema(_COUNTS)), "bucket")
+    classes = counts.applyInArrow(_bucket_classes, from_arrow_schema(_CLASSES))
+    answered = blocks.cogroup(one_task_each(classes, "block"))
+    return answered.applyInArrow(cut_block, from_arrow_schema(_PREFIXES))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
