@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.corpus import working_table
 from tallymill.operators.joins import broadcast_if_small, look_up
-from tallymill.sources.scratch import materialize_with_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     factor, so even a long chain takes a logarithmic number of passes. A node with very many links
     is aggregated where they lie.
     """
-    moves = []
-    edges, left = materialize_with_totals(links.toDF("a", "b"), edges=F.count("*"))
-    while left["edges"] or not moves:
+    # A checkpoint would keep Spark's size estimate, whose number of digits triples in each pass.
+    moves, edges = [], working_table(links.toDF("a", "b"))
+    while not (moves and edges.isEmpty()):
         moves.append(broadcast_if_small(_moves(edges, seed=len(moves))))
-        edges, left = materialize_with_totals(_contract(edges, moves[-1]), edges=F.count("*"))
+        edges = working_table(_contract(edges, moves[-1]))
     ends = moves[0]
     for later in moves[1:]:
         ends = ends.join(later.toDF("target", "onward"), "target", "left")

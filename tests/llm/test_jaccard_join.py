@@ -65,7 +65,7 @@ def test_only_wordless_texts(spark):
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
-    pairs = [(n, n + 1) for n in range(60)] + [(500, n) for n in range(100, 300)] + [(-1, -2)] * 2
+    pairs = [(n, n + 1) for n in range(900)] + [(-9, -n) for n in range(10, 300)] + [(-1, -2)] * 2
     expected = brute_force.smallest_reachable({node for pair in pairs for node in pair}, pairs)
     links = local_table(spark, pairs, "left bigint, right bigint")
     assert_rows(connected_components(links), expected.items())
