@@ -20,9 +20,11 @@ CASE_PARTICLES = """
     에는 에도 로는 로도 에서는 에서도 으로는 으로도 까지는
 """.split()
 
-# Other particles, and forms of "to be" and "to do", that may follow a noun.
-OTHER_NOUN_ENDINGS = """
-    은 는 을 도 만 요 만은 이다 이요 예요 이에요 입니다 인데 이고 이네요
+# Other particles, and forms of "to be", that may follow a noun.
+OTHER_PARTICLES = "은 는 을 도 만 요 만은 이다 이요 예요 이에요 입니다 인데 이고 이네요".split()
+
+# Forms of "to do", which follow a noun or a root that never stands alone.
+TO_DO_ENDINGS = """
     하다 하고 하는 하게 하면 하죠 하지만 하네요 합니다 해도 해서 해요 했어요 했는데 했습니다
 """.split()
 
@@ -46,8 +48,8 @@ FUNCTION_WORDS = """
     훨씬
 """.split()
 
-# A stem that is used so often without any case particle is no noun.
-_USES_WITHOUT_CASE = 20
+# A stem that is used so often without any particle is no noun.
+_USES_WITHOUT_PARTICLE = 20
 
 # The vowels and final consonants in the order in which Unicode composes Hangul syllables.
 _VOWELS = "ㅏㅐㅑㅒㅓㅔㅕㅖㅗㅘㅙㅚㅛㅜㅝㅞㅟㅠㅡㅢㅣ"
@@ -87,8 +89,8 @@ def learn_nouns(df: DataFrame, text: str) -> DataFrame:
         .agg(F.max_by(F.struct("*"), preference).alias("best"))
         .select("best.*")
     )
-    is_plausible = (F.col("uses") < _USES_WITHOUT_CASE) & ~stem.rlike(r"[A-Za-z]\z")
-    nouns = best.where(is_noun & (has_case | is_plausible) & ~stem.isin(FUNCTION_WORDS))
+    is_rare = (F.col("uses") < _USES_WITHOUT_PARTICLE) & ~stem.rlike(r"[A-Za-z]\z")
+    nouns = best.where(is_noun & (F.col("has_particle") | is_rare) & ~stem.isin(FUNCTION_WORDS))
     return nouns.select("word", stem.alias("noun"))
 
 
@@ -111,7 +113,8 @@ def _readings(vocabulary: DataFrame) -> DataFrame:
     misfit = F.when(final == " ", ending.rlike("^(?:[이은을과]$|으)")).otherwise(
         ending.isin("가", "와", "랑") | final.isin(*"ㄶㅀㅆㅎ") | stem.endswith("없")
     )
-    as_noun = ending.isin("", *CASE_PARTICLES, *OTHER_NOUN_ENDINGS) & (syllable.isNull() | ~misfit)
+    as_noun = ending.isin("", *CASE_PARTICLES, *OTHER_PARTICLES, *TO_DO_ENDINGS)
+    as_noun &= syllable.isNull() | ~misfit
     as_predicate = ending.isin(PREDICATE_ENDINGS)
     as_predicate |= ending.isin(LONG_STEM_ENDINGS) & (F.length(stem) > 1)
     is_merged = (final == " ") & vowel.isin(*"ㅏㅐㅓㅕㅘㅙㅝ") & ending.isin(MERGED_ENDINGS)
@@ -144,12 +147,13 @@ def _readings(vocabulary: DataFrame) -> DataFrame:
 
 
 def _with_evidence(readings: DataFrame) -> DataFrame:
-    """Add the stem's number of ``forms`` and ``uses`` in its class, and ``has_case``."""
+    """Add the stem's number of ``forms`` and ``uses`` in its class, and its kinds of endings."""
     # A stem has at most one reading for each ending, which bounds the collected lists.
     stems = readings.groupBy("is_noun", "stem").agg(
         F.collect_list(F.struct("word", "ending")).alias("words"),
         F.count("*").alias("forms"),
         F.sum("count").alias("uses"),
         F.bool_or(F.col("is_noun") & F.col("ending").isin(CASE_PARTICLES)).alias("has_case"),
+        F.bool_or(~F.col("ending").isin("", *TO_DO_ENDINGS)).alias("has_particle"),
     )
     return stems.select("*", F.inline("words")).drop("words")
