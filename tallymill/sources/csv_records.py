@@ -32,10 +32,11 @@ def read_records(spark: SparkSession, path: str, multiline: bool, encoding: str)
     has_wide_bytes = encoding.upper().startswith(("UTF-16", "UTF-32"))
     if has_wide_bytes or (multiline and not has_file_over(spark, path, MAX_WHOLE_FILE_BYTES)):
         records = _from_whole_files(spark, path, _RECORD if multiline else r"[^\n]*+", encoding)
-    elif multiline:
-        records = materialize(_joined_lines(_lines(spark, path, encoding)))
     else:
         records = _lines(spark, path, encoding)
+        # This search ends at the first open quote. If there is none, it has saved a shuffle.
+        if multiline and not records.where(records.record.rlike(_ENDS_IN_QUOTES)).isEmpty():
+            records = _joined_lines(records)
     record = F.col("record")
     trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
     return records.where(record.rlike(r"[^\x00-\x20]")).withColumn("record", trimmed)
@@ -110,19 +111,24 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         "from_outside": F.col("record").rlike(_ENDS_IN_QUOTES),
         "from_inside": F.concat(F.lit('"'), "record").rlike(_ENDS_IN_QUOTES),
     }
-    lines = materialize(_with_running_effect(lines.withColumns(effects), in_split))
+    before = {
+        "before_outside": F.lag("from_outside", 1, False).over(in_split),
+        "before_inside": F.lag("from_inside", 1, True).over(in_split),
+    }
+    # The files are scanned once, because a second scan might cut them into other splits.
+    lines = _with_running_effect(lines.withColumns(effects), in_split).withColumns(before)
+    lines = materialize(lines)
     splits = lines.groupBy("file", "split").agg(*(F.max_by(e, "place").alias(e) for e in effects))
     starts = _with_running_effect(splits, in_file).select(
-        "file", "split", F.lag("from_outside", 1, False).over(in_file).alias("split_continues")
-    )
-    is_open = F.when(F.col("split_continues"), F.col("from_inside")).otherwise(lines.from_outside)
-    marked = (
-        lines.join(broadcast_if_small(starts), ["file", "split"])
-        .withColumn("is_open", is_open)
-        .withColumn("continues", F.coalesce(F.lag("is_open").over(in_split), "split_continues"))
+        "file", "split", F.lag("from_outside", 1, False).over(in_file).alias("starts_inside")
     )
+    states = {
+        "is_open": F.expr("if(starts_inside, from_inside, from_outside)"),
+        "continues": F.expr("if(starts_inside, before_inside, before_outside)"),
+    }
+    marked = lines.join(broadcast_if_small(starts), ["file", "split"]).withColumns(states)
     is_part = F.col("is_open") | F.col("continues")
-    in_splits = _join_continued(marked.where(is_part), ["file", "split"], ["place"])
+    in_splits = materialize(_join_continued(marked.where(is_part), ["file", "split"], ["place"]))
     # What is still a part has crossed a border, so a split has at most two of them.
     in_files = _join_continued(in_splits.where(is_part), ["file"], ["split", "place"])
     whole = (marked.where(~is_part), in_splits.where(~is_part), in_files)
