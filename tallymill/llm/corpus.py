@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small
@@ -13,6 +13,7 @@ from tallymill.sources.scratch import scratch_folder, unique_name
 # Verdicts grow with the corpus. Beyond this size they meet the texts in a shuffle.
 MAX_VERDICT_BROADCAST_BYTES = 16 * 1024 * 1024
 
+_MAX_TASKS_PER_PARTITION = 8
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -69,10 +70,19 @@ def working_table(df: DataFrame) -> DataFrame:
 
 def count_of_parts(df: DataFrame, total_bytes: int, bytes_per_part: int) -> int:
     """Enough parts to bound the size of each, and to give every shuffle partition one."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, -(-total_bytes // bytes_per_part))
+    return max(_shuffle_partitions(df), -(-total_bytes // bytes_per_part))
+
+
+def group_by_part(df: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by a part number from 0. Unlike hashing, this gives each task an even share."""
+    tasks = min(parts, _MAX_TASKS_PER_PARTITION * _shuffle_partitions(df))
+    return df.repartitionById(tasks, part).groupBy(part)
 
 
 def array_literal(values: Iterable[float], element_type: str) -> Column:
     """A constant array of numbers, sent to the JVM as one text and not in a call for each."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

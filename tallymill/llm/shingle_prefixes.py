@@ -12,11 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.corpus import count_of_parts
+from tallymill.llm.corpus import count_of_parts, group_by_part
 from tallymill.llm.hashing import (
     STEP,
     joined_bytes,
@@ -77,13 +77,12 @@ def prefixes(
         rows = [_prefix_row(*document, percent, orders) for document in documents]
         return pa.Table.from_pylist(rows, _PREFIXES)
 
-    def one_task_each(rows: DataFrame, part: str) -> GroupedData:
-        return rows.repartitionById(parts, part).groupBy(part)
-
-    blocks = one_task_each(texts.withColumn("block", F.pmod(F.hash("doc_id"), parts)), "block")
-    counts = one_task_each(blocks.applyInArrow(count_block, from_arrow_schema(_COUNTS)), "bucket")
-    classes = counts.applyInArrow(_bucket_classes, from_arrow_schema(_CLASSES))
-    answered = blocks.cogroup(one_task_each(classes, "block"))
+    dealt = texts.withColumn("block", F.pmod(F.hash("doc_id"), parts))
+    blocks = group_by_part(dealt, "block", parts)
+    counts = blocks.applyInArrow(count_block, from_arrow_schema(_COUNTS))
+    buckets = group_by_part(counts, "bucket", parts)
+    classes = buckets.applyInArrow(_bucket_classes, from_arrow_schema(_CLASSES))
+    answered = blocks.cogroup(group_by_part(classes, "block", parts))
     return answered.applyInArrow(cut_block, from_arrow_schema(_PREFIXES))
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tallymill.llm import jaccard_join
 from tallymill.llm.components import connected_components
 from tallymill.llm.jaccard_join import Similarity, near_copy_groups, similar_pairs
 from tallymill.llm.shingle_prefixes import prefixes
@@ -69,3 +70,20 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
     expected = brute_force.smallest_reachable({node for pair in pairs for node in pair}, pairs)
     links = local_table(spark, pairs, "left bigint, right bigint")
     assert_rows(connected_components(links), expected.items())
+
+
+def test_large_groups_of_near_copies_take_a_linear_number_of_comparisons(spark, monkeypatch):
+    """One group hangs together, and in the other all texts are just too different to link."""
+    compared, verified = [], jaccard_join._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    close = [(number, edited(prose(1, 200), number, 1)) for number in range(3000)]
+    apart = {number: edited(prose(2, 400), number, 8) for number in range(3000, 3300)}
+    groups = near_copy_groups(documents(spark, [*close, *apart.items()]))
+    expected = [(number, 196, 0) for number, _ in close]
+    assert_rows(groups, expected + brute_force.near_copy_groups(apart, 5, 80))
+    assert sum(compared) < 5 * 3300
