@@ -25,6 +25,8 @@ from tallymill.llm.hashing import (
 _BUCKET_BITS = 17
 _LONGEST_NGRAM = 4
 _PADDING = " " * (_LONGEST_NGRAM - 1)
+# The n-grams of a very long text are taken a section at a time, which bounds their memory.
+_SECTION_CHARS = 2**19
 # The multiplier of Fibonacci hashing for 32 bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # An average cannot see repetition, so each repeat of a pair of words adds a token of its own.
@@ -105,7 +107,7 @@ def fit(examples: Examples, settings: Settings) -> QualityModel:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the buckets of all texts and the offsets between the texts."""
+    """The features in several lots, each as its buckets and the offsets between the texts."""
     data, offsets = joined_bytes(texts)
     starts, lengths = word_spans(data)
     words, offsets = span_hashes(data, starts, lengths), np.searchsorted(starts, offsets)
@@ -115,10 +117,12 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     padded = [_PADDING + text for text in texts.to_pylist()]
     points = np.frombuffer("".join([*padded, _PADDING]).encode("utf-32-le"), np.uint32)
     offsets = np.cumsum([0, *map(len, padded)])
-    hashes = points[: offsets[-1]] * _MULTIPLIER
-    for ahead in range(1, _LONGEST_NGRAM):
-        hashes = (hashes + points[ahead : ahead + offsets[-1]]) * _MULTIPLIER
-        yield hashes >> np.uint32(32 - _BUCKET_BITS), offsets
+    for start in range(0, offsets[-1], _SECTION_CHARS):
+        stop = min(start + _SECTION_CHARS, offsets[-1])
+        hashes = points[start:stop] * _MULTIPLIER
+        for ahead in range(1, _LONGEST_NGRAM):
+            hashes = (hashes + points[start + ahead : stop + ahead]) * _MULTIPLIER
+            yield hashes >> np.uint32(32 - _BUCKET_BITS), offsets.clip(start, stop) - start
 
 
 def _repeats(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +136,8 @@ def _repeats(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and their shares of its features."""
-    kinds = [np.split(buckets, offsets[1:-1]) for buckets, offsets in _features(texts)]
-    for parts in zip(*kinds):
+    lots = [np.split(buckets, offsets[1:-1]) for buckets, offsets in _features(texts)]
+    for parts in zip(*lots):
         buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
         yield buckets, (counts / counts.sum()).astype(np.float32)
 

@@ -44,7 +44,7 @@ def test_insults_are_found_at_the_end_of_a_long_text_in_any_case():
     assert clean < 0.3 and toxic >= 0.7
 
 
-def test_subwords_and_repetition_tell_unseen_junk_from_prose():
+def test_subwords_and_repetition_tell_unseen_junk_from_prose(spark, monkeypatch):
     def text(seed: int) -> tuple[str, int]:
         parts = words(seed, 60, 10**6)
         junk = ([f"{word}$$" for word in parts], parts[:3] * 20)
@@ -52,7 +52,11 @@ def test_subwords_and_repetition_tell_unseen_junk_from_prose():
 
     model = quality.fit(examples_of([text(seed) for seed in range(400)]), quality.Settings())
     held_out = examples_of([text(seed) for seed in range(400, 600)])
-    assert ((model.predict(held_out.texts) >= 0.3) == held_out.labels).all()
+    kept = quality.keep_good(documents(spark, enumerate(held_out.texts.to_pylist())), model, 0.3)
+    assert [row.doc_id for row in kept.collect()] == np.flatnonzero(held_out.labels).tolist()
+    scores = model.predict(held_out.texts)
+    monkeypatch.setattr(quality, "_SECTION_CHARS", 333)
+    assert model.predict(held_out.texts) == pytest.approx(scores, abs=1e-4)
 
 
 @pytest.mark.parametrize("module, scores", CLASSIFIERS)
