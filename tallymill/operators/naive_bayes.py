@@ -34,8 +34,11 @@ def train(examples: DataFrame, text: str, is_positive: Column, model_path: str)
     StoredTable(examples.sparkSession, model_path, MODEL_SCHEMA).replace(counts)
 
 
-def score(df: DataFrame, text: str, model_path: str) -> DataFrame:
-    """Add ``p_positive`` from a saved model. Words that training never saw are ignored."""
+def score(df: DataFrame, text: str, model_path: str, keep_text: bool = True) -> DataFrame:
+    """Add ``p_positive`` from a saved model. Words that training never saw are ignored.
+
+    ``keep_text`` is as for ``summarize_tokens``.
+    """
     saved = StoredTable(df.sparkSession, model_path, MODEL_SCHEMA)
     if not saved.exists():
         raise FileNotFoundError(f"There is no model in {model_path}")
@@ -60,7 +63,8 @@ def score(df: DataFrame, text: str, model_path: str) -> DataFrame:
     evidence -= log_likelihood("n_negative", negative_words)
     units = F.rint(evidence * _UNITS).cast("bigint").alias("units")
     lexicon = broadcast_if_small(model.where(is_word).select("word", units))
-    scored = summarize_tokens(df, text, lower_words, lexicon, F.sum("units").alias("_units"))
+    total = F.sum("units").alias("_units")
+    scored = summarize_tokens(df, text, lower_words, lexicon, total, keep_text=keep_text)
 
     prior = math.log((positive_texts + 1) / (negative_texts + 1))
     log_odds = prior + F.coalesce("_units", F.lit(0)) / _UNITS

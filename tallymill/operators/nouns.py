@@ -94,14 +94,17 @@ def learn_nouns(df: DataFrame, text: str) -> DataFrame:
     return nouns.select("word", stem.alias("noun"))
 
 
-def extract_nouns(df: DataFrame, text: str, lexicon: DataFrame | None = None) -> DataFrame:
+def extract_nouns(
+    df: DataFrame, text: str, lexicon: DataFrame | None = None, keep_text: bool = True
+) -> DataFrame:
     """Add ``nouns``: the text's nouns in order; null for null text.
 
     ``lexicon`` is a result of ``learn_nouns``. Without one, it is learnt from ``df`` itself.
+    ``keep_text`` is as for ``summarize_tokens``.
     """
     lexicon = broadcast_if_small(learn_nouns(df, text) if lexicon is None else lexicon)
     nouns = in_text_order(F.col("noun")).alias("nouns")
-    rows = summarize_tokens(df, text, korean_words, lexicon, nouns)
+    rows = summarize_tokens(df, text, korean_words, lexicon, nouns, keep_text=keep_text)
     return rows.withColumn("nouns", empty_unless_null(F.col("nouns"), F.col(text)))
 
 

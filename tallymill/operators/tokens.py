@@ -24,19 +24,25 @@ def summarize_tokens(
     lexicon: DataFrame,
     summary: Column,
     fold_case: bool = False,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add a named aggregate, ``summary``, over each text's tokens and their lexicon entries.
 
     The aggregate sees ``position`` and ``token``, and the columns of the one lexicon row whose
-    ``word`` equals the token; these are null for unknown tokens. A text without tokens gets
-    null. Tokens find their row again by an id of its own, so copies of a text are not gathered
-    in one task. The ids are stored first, so that a retried task cannot change them.
+    ``word`` equals the token; these are null for unknown tokens. A text without tokens has one
+    null token. Tokens find their row again by an id of its own, so copies of a text are not
+    gathered in one task. The ids are stored first, so that a retried task cannot change them.
+
+    Without ``keep_text`` the texts come back empty, or null. The other columns then travel through
+    the aggregate, which saves joining the result back to the texts.
     """
     rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-    tokens = rows.select("_row", F.posexplode(tokenize(F.col(text))).alias("position", "token"))
+    key = ["_row"] if keep_text else rows.columns
+    split = rows.withColumns({"_all": tokenize(F.col(text)), text: F.when(F.isnotnull(text), "")})
+    tokens = split.select(*key, F.posexplode_outer("_all").alias("position", "token"))
     spelling = F.lower("token") if fold_case else F.col("token")
-    summaries = tokens.join(lexicon, spelling == F.col("word"), "left").groupBy("_row").agg(summary)
-    return rows.join(summaries, "_row", "left").drop("_row")
+    summaries = tokens.join(lexicon, spelling == F.col("word"), "left").groupBy(*key).agg(summary)
+    return (rows.join(summaries, "_row") if keep_text else summaries).drop("_row")
 
 
 def in_text_order(value: Column) -> Column:

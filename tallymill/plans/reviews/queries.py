@@ -68,7 +68,7 @@ def review_noun_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _noun_lists(reviews: DataFrame) -> DataFrame:
-    return extract_nouns(reviews, "review").select(
+    return extract_nouns(reviews, "review", keep_text=False).select(
         "review_id",
         "reviewed_at",
         F.array_join("nouns", " ").alias("nouns"),

@@ -35,7 +35,7 @@ def distinctive_terms(
     """
     sample = quota_sample(reviews).select("app_id", "sentiment", "review")
     if nouns_only:
-        sample = extract_nouns(sample, "review", learn_nouns(reviews, "review"))
+        sample = extract_nouns(sample, "review", learn_nouns(reviews, "review"), keep_text=False)
         sample = sample.withColumn("review", F.array_join("nouns", " "))
     tokens = stop_list.remove_from(sample, "review", letter_runs, "tokens")
     per_app = ["app_id"]

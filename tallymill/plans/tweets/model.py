@@ -19,7 +19,7 @@ def train(tweets: DataFrame, model_folder: str) -> None:
 def predict(tweets: DataFrame, model_folder: str) -> DataFrame:
     """Score tweets with a saved model: ``p_positive`` and the ``predicted`` polarity."""
     texts = spread(tweets.select("tweet_id", "polarity", "tweet_text"))
-    scored = naive_bayes.score(texts, "tweet_text", model_folder)
+    scored = naive_bayes.score(texts, "tweet_text", model_folder, keep_text=False)
     is_likely = F.col("p_positive") >= 0.5
     predicted = F.when(is_likely, POLARITY[POSITIVE]).otherwise(POLARITY[NEGATIVE])
     return scored.select("tweet_id", "polarity", "p_positive", predicted.alias("predicted"))
