@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.corpus import count_of_parts, texts_of, working_table
+from tallymill.llm.corpus import count_of_parts, group_by_part, texts_of, working_table
 from tallymill.llm.hashing import eight_bytes_at, joined_bytes, places_within
 from tallymill.llm.spans import pieces_between, with_merged_spans
 from tallymill.llm.suffix_runs import suffix_runs
@@ -97,13 +97,13 @@ def _repeated_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
         return _repeats_in_shard(shard, min_bytes)
 
     shards = count_of_parts(runs, runs.count() * min_bytes * 3 // 2, _SHARD_BYTES)
-    repeats = (
+    distinct = (
         runs.groupBy("anchor", "run", "content")
         .agg(F.count("*").alias("copies"))
-        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(sort_shard, "run binary, first int, stop int")
+        .withColumn("shard", F.pmod(F.hash("anchor"), shards))
     )
+    by_shard = group_by_part(distinct, "shard", shards)
+    repeats = by_shard.applyInArrow(sort_shard, "run binary, first int, stop int")
     start = F.col("start")
     return runs.join(repeats, "run").select(
         "doc_id", (start + F.col("first")).alias("start"), (start + F.col("stop")).alias("end")
