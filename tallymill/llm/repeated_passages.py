@@ -41,9 +41,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_anchor_runs: int =
     anchor_sizes = [max(8, min_bytes - min_bytes * slack // 16) for slack in (12, 4, 1, 0)]
     pieces = _pieces_with_company(texts, min_bytes, anchor_sizes[0])
     levels = _uncrowded_runs(pieces, min_bytes, anchor_sizes, max_anchor_runs)
-    runs = reduce(DataFrame.unionByName, levels)
+    repeats = working_table(_repeated_spans(reduce(DataFrame.unionByName, levels), min_bytes))
     kept = F.array_join(pieces_between(content, F.col("spans")).cast("array<string>"), "")
-    return with_merged_spans(texts, _repeated_spans(runs, min_bytes)).select(
+    return with_merged_spans(texts, repeats).select(
         "doc_id",
         F.length(content).cast("bigint").alias("n_bytes"),
         "spans",
