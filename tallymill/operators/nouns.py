@@ -3,16 +3,17 @@
 Korean attaches particles to nouns and other endings to verbs and adjectives, and many words can be
 read either way: 가게 is a shop, or a form of "to go". The texts tell the readings apart, because a
 true stem turns up with several endings of its own class, and a false one does not. This needs no
-dictionary and gets better with more text, but it is no full morphological analysis: compounds, and
-words that were written without a space between them, stay whole.
+dictionary and gets better with more text, but it is no full morphological analysis: compounds stay
+whole, and a missing space is noticed only between two words that the texts also have apart.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import matches
-from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.joins import broadcast_if_small, look_up
 from tallymill.operators.tokens import empty_unless_null, in_text_order, summarize_tokens
+from tallymill.sources.scratch import materialize
 
 # Particles that follow nothing but a noun.
 CASE_PARTICLES = """
@@ -51,6 +52,9 @@ FUNCTION_WORDS = """
 # A stem that is used so often without any particle is no noun.
 _USES_WITHOUT_PARTICLE = 20
 
+# A run of more letters than this is not a pair of words.
+_LONGEST_PAIR = 32
+
 # The vowels and final consonants in the order in which Unicode composes Hangul syllables.
 _VOWELS = "ㅏㅐㅑㅒㅓㅔㅕㅖㅗㅘㅙㅚㅛㅜㅝㅞㅟㅠㅡㅢㅣ"
 _FINALS = " ㄱㄲㄳㄴㄵㄶㄷㄹㄺㄻㄼㄽㄾㄿㅀㅁㅂㅄㅅㅆㅇㅈㅊㅋㅌㅍㅎ"
@@ -67,6 +71,8 @@ def korean_words(text: Column) -> Column:
 def learn_nouns(df: DataFrame, text: str) -> DataFrame:
     """Map each ``word`` of the texts to its ``noun``. Other kinds of words get no row.
 
+    Two words that lack the space between them get the nouns of both, with a space.
+
     Of the ways to read a word as a noun or a predicate with an ending, the one whose stem is seen
     in the most forms wins. A tie goes to a stem that is seen with a case particle, and then to the
     longest ending. A Latin word is a noun only if it is seen with a particle.
@@ -83,15 +89,20 @@ def learn_nouns(df: DataFrame, text: str) -> DataFrame:
         is_noun != (ending == "요"),
     )
     vocabulary = df.select(F.explode(korean_words(F.col(text))).alias("word")).groupBy("word")
+    vocabulary = materialize(vocabulary.count())
+    is_function_word = F.col("word").isin(FUNCTION_WORDS)
     best = (
-        _with_evidence(_readings(vocabulary.count().where(~F.col("word").isin(FUNCTION_WORDS))))
+        _with_evidence(_readings(vocabulary.where(~is_function_word)))
         .groupBy("word")
         .agg(F.max_by(F.struct("*"), preference).alias("best"))
         .select("best.*")
     )
     is_rare = (F.col("uses") < _USES_WITHOUT_PARTICLE) & ~stem.rlike(r"[A-Za-z]\z")
-    nouns = best.where(is_noun & (F.col("has_particle") | is_rare) & ~stem.isin(FUNCTION_WORDS))
-    return nouns.select("word", stem.alias("noun"))
+    noun = F.when(is_noun & (F.col("has_particle") | is_rare) & ~stem.isin(FUNCTION_WORDS), stem)
+    words = best.select("word", noun.alias("noun"), has_evidence.alias("is_known")).union(
+        vocabulary.where(is_function_word).select("word", F.lit(None), F.lit(True))
+    )
+    return _with_pairs_parted(materialize(words)).where(F.col("noun") != "")
 
 
 def extract_nouns(
@@ -105,7 +116,34 @@ def extract_nouns(
     lexicon = broadcast_if_small(learn_nouns(df, text) if lexicon is None else lexicon)
     nouns = in_text_order(F.col("noun")).alias("nouns")
     rows = summarize_tokens(df, text, korean_words, lexicon, nouns, keep_text=keep_text)
-    return rows.withColumn("nouns", empty_unless_null(F.col("nouns"), F.col(text)))
+    parted = F.flatten(F.transform("nouns", lambda noun: F.split(noun, " ")))
+    return rows.withColumn("nouns", empty_unless_null(parted, F.col(text)))
+
+
+def _with_pairs_parted(words: DataFrame) -> DataFrame:
+    """``word`` and ``noun``, where a word of unknown stem is read as two known ones if it can be.
+
+    The first of them is as long as possible. A bare noun before another noun is a compound, and
+    stays whole. An ending that is also a word, such as 다, is taken for the ending.
+    """
+    word, cut, first_noun, second_noun = map(F.col, ("word", "cut", "first_noun", "second_noun"))
+    pairs = (
+        words.where(~F.col("is_known") & F.length(word).between(2, _LONGEST_PAIR))
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(word) - 1)))
+        .select(word, F.left(word, cut).alias("first"), F.substr(word, cut + 1).alias("second"))
+    )
+    known = words.where("is_known").select("word", "noun")
+    for part in ("first", "second"):
+        pairs = look_up(pairs, known.toDF(part, f"{part}_noun"), [part])
+    is_compound = first_noun.eqNullSafe(F.col("first")) & second_noun.isNotNull()
+    endings = (*CASE_PARTICLES, *PREDICATE_ENDINGS)
+    parted = (
+        pairs.where(~is_compound & ~F.col("second").isin(*endings))
+        .groupBy("word")
+        .agg(F.max_by(F.concat_ws(" ", first_noun, second_noun), "first").alias("nouns"))
+    )
+    both = words.join(parted, "word", "left")
+    return both.select("word", F.coalesce("nouns", "noun").alias("noun"))
 
 
 def _readings(vocabulary: DataFrame) -> DataFrame:
