@@ -20,9 +20,8 @@ _BUCKET_BITS = 22
 _STEM_BYTES = 5
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _NON_ASCII_SEPARATOR = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
-# Keeps the starting weights finite where the strengths alone part the labels perfectly.
-_START_PENALTY = 0.1
-_NEWTON_STEPS = 25
+# A term's weight starts at this many times its strength.
+_START_WEIGHT = 5
 
 
 @dataclass(frozen=True)
@@ -112,7 +111,7 @@ def fit(examples: Examples, settings: Settings) -> ToxicityModel:
     random = np.random.default_rng(settings.seed)
     vocabulary = _choose_terms(examples, settings.terms)
     size = len(vocabulary.buckets)
-    bias, weights = np.zeros(1, np.float32), np.zeros(size, np.float32)
+    bias, weights = np.zeros(1, np.float32), _START_WEIGHT * vocabulary.strengths
     factors = random.normal(0, 0.05, (size, settings.factors)).astype(np.float32)
     model = ToxicityModel(vocabulary, bias, weights, factors)
     count = len(examples.labels)
@@ -121,8 +120,6 @@ def fit(examples: Examples, settings: Settings) -> ToxicityModel:
     inputs = np.empty((count, size), np.float32)
     for rows in slices(examples.texts):
         inputs[rows] = vocabulary.inputs(examples.texts[rows])
-    bias[0], scale = _fit_line(inputs @ vocabulary.strengths, examples.labels)
-    weights += scale * vocabulary.strengths
     labels = examples.labels.astype(np.float32)
     squared = [np.full_like(values, 1e-4) for values in (bias, weights, factors)]
     for rows in examples.balanced_draws(random, (settings.steps, settings.batch_rows)):
@@ -141,23 +138,6 @@ def fit(examples: Examples, settings: Settings) -> ToxicityModel:
     return model
 
 
-def _fit_line(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Intercept and slope of a logistic regression on one value, with both labels weighing alike.
-
-    A rare term comes up in too few batches to earn its weight by itself. So all weights start at
-    the one multiple of their strengths that fits the whole sample best.
-    """
-    design = np.column_stack([np.ones(len(values)), values])
-    importance = len(labels) / 2 / np.bincount(labels)[labels]
-    line = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        scores = sigmoid(design @ line)
-        slope = design.T @ (importance * (scores - labels)) + _START_PENALTY * line
-        curvature = (design.T * importance * scores * (1 - scores)) @ design
-        line -= np.linalg.solve(curvature + _START_PENALTY * np.eye(2), slope)
-    return line
-
-
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of each text's distinct terms: its lower-cased words and their stems."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")

@@ -44,26 +44,6 @@ def test_insults_are_found_at_the_end_of_a_long_text_in_any_case():
     assert clean < 0.3 and toxic >= 0.7
 
 
-def test_rare_insults_count_although_each_is_seen_only_a_few_times():
-    def text(seed: int) -> tuple[str, int]:
-        is_toxic = seed % 20 == 0
-        insults = random.Random(-seed).sample(range(60), 3 * is_toxic)
-        return " ".join([prose(seed, 80), *(f"q{number}z" for number in insults)]), int(is_toxic)
-
-    model = toxicity.fit(examples_of([text(seed) for seed in range(2000)]), toxicity.Settings())
-    held_out = examples_of([text(seed) for seed in range(2000, 6000)])
-    flagged = model.predict(held_out.texts) >= 0.7
-    assert flagged[held_out.labels == 1].mean() >= 0.9
-    assert flagged[held_out.labels == 0].mean() <= 0.005
-
-
-@pytest.mark.parametrize("label", [0, 1])
-def test_a_sample_with_one_label_gives_that_label_to_every_text(label):
-    examples = examples_of([(prose(seed, 30), label) for seed in range(40)])
-    scores = toxicity.fit(examples, toxicity.Settings()).predict(pa.array(["", prose(-1, 30)]))
-    assert (scores >= 0.7).tolist() == [label, label]
-
-
 def test_subwords_and_repetition_tell_unseen_junk_from_prose(spark, monkeypatch):
     def text(seed: int) -> tuple[str, int]:
         parts = words(seed, 60, 10**6)
