Find CSV headers without a separate pass over all records

Symptom: csv_profile_job scanned large CSV files four times: for open quotes, headers, types and values.
Evidence: On 2.4 million trips, four stages each read all 2,400,005 lines (380 MB); one of them only returned each file's first line.
Fix: The search for open quotes now also returns the headers, which are searched again only if one holds a line break. Small files give their first record without being split into all records.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 639 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 8.09 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 67 MB; at 6 GB of input CPU 3414 -> 2908 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 93.88 -> 48.52 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 67 MB; with hot keys, at 1 GB of input CPU 732 -> 604 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.66 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 67 MB.

@@ -5,12 +5,13 @@ it is inside quotes. Here each split reports what it does to that state, and a r
 the splits tells each one how it starts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.sources.files import has_file_over
 from tallymill.sources.scratch import materialize
+from tallymill.sources.tables import local_table
 
 # Files up to this size are not worth splitting. Either way they give the same records.
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -20,26 +21,36 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTE}\z"
+_BLANK_LINES = r"(?:[\x00-\x09\x0b-\x20]*+\n)*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MAX_HEADER_SPELLINGS = 100
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool, encoding: str) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, multiline: bool, encoding: str, header: bool = False
+) -> DataFrame:
     """Every ``record`` that is not blank, with its ``file``. ``split`` and ``place`` order them.
 
     A record ends at LF or CR LF. Unless ``multiline`` is false, both are data inside quotes.
     Files in UTF-16 or UTF-32 cannot be split.
+
+    If each file has a ``header``, the first row holds only that of the first file, and no other
+    row repeats the header of any file.
     """
     has_wide_bytes = encoding.upper().startswith(("UTF-16", "UTF-32"))
     if has_wide_bytes or (multiline and not has_file_over(spark, path, MAX_WHOLE_FILE_BYTES)):
-        records = _from_whole_files(spark, path, _RECORD if multiline else r"[^\n]*+", encoding)
+        records, firsts = _from_whole_files(_texts(spark, path, encoding), multiline, header)
     else:
-        records = _lines(spark, path, encoding)
-        # This search ends at the first open quote. If there is none, it has saved a shuffle.
-        if multiline and not records.where(records.record.rlike(_ENDS_IN_QUOTES)).isEmpty():
-            records = _joined_lines(records)
-    record = F.col("record")
-    trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    return records.where(record.rlike(r"[^\x00-\x20]")).withColumn("record", trimmed)
+        records, firsts = _from_lines(_lines(spark, path, encoding), multiline, header)
+    records = _without_blanks(records)
+    if not header:
+        return records
+    headers = [first.record for first in firsts]
+    if len(headers) > _MAX_HEADER_SPELLINGS:
+        raise ValueError(f"The files in {path} do not share a header")
+    heading = local_table(spark, zip(headers[:1]), "record string")
+    rows = records.where(~F.col("record").isin(headers))
+    return heading.unionByName(rows, allowMissingColumns=True)
 
 
 def split_fields(record: Column) -> Column:
@@ -66,16 +77,53 @@ def _decoded(encoding: str) -> Column:
     return F.decode(F.col("value").cast("binary"), encoding)
 
 
-def _from_whole_files(spark: SparkSession, path: str, pattern: str, encoding: str) -> DataFrame:
+def _without_blanks(records: DataFrame) -> DataFrame:
+    record = F.col("record")
+    trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(record.rlike(r"[^\x00-\x20]")).withColumn("record", trimmed)
+
+
+def _first_records(records: DataFrame, find_open_quotes: bool = False) -> list[Row]:
+    """Each distinct ``record`` that a file starts with, in the order of the files.
+
+    With ``find_open_quotes``, the same pass tells whether it ends in quotes (``is_open``), and
+    whether any line of those files does (``any_open``).
+    """
+    is_open = F.col("record").rlike(_ENDS_IN_QUOTES) if find_open_quotes else F.lit(False)
+    first = F.min(F.struct("split", "place", "record"))
+    return (
+        _without_blanks(records)
+        .groupBy("file")
+        .agg(first.alias("first"), F.bool_or(is_open).alias("any_open"))
+        .groupBy("first.record")
+        .agg(F.min("file").alias("file"), F.bool_or("any_open").alias("any_open"))
+        .withColumn("is_open", is_open)
+        .orderBy("file")
+        .take(_MAX_HEADER_SPELLINGS + 1)
+    )
+
+
+def _texts(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(
+        _decoded(encoding).alias("text"), F.col("_metadata.file_path").alias("file")
+    )
+
+
+def _from_whole_files(
+    texts: DataFrame, multiline: bool, header: bool
+) -> tuple[DataFrame, list[Row]]:
+    """The records, and the ``_first_records`` if they are a ``header``."""
     text = F.col("text")
     start = text.startswith(_BYTE_ORDER_MARK).cast("int")
     content = F.substring(text, start + 1, F.length(text) - start - text.endswith("\n").cast("int"))
-    records = F.regexp_extract_all(content, F.lit(rf"({pattern})\n?"), 1)
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(_decoded(encoding).alias("text"), F.col("_metadata.file_path").alias("file"))
-        .select("file", F.lit(0).alias("split"), F.posexplode(records).alias("place", "record"))
-    )
+
+    def matches(pattern: str) -> DataFrame:
+        records = F.posexplode(F.regexp_extract_all(content, F.lit(pattern), 1))
+        return texts.select("file", F.lit(0).alias("split"), records.alias("place", "record"))
+
+    record = _RECORD if multiline else r"[^\n]*+"
+    firsts = _first_records(matches(rf"\A{_BLANK_LINES}({record})")) if header else []
+    return matches(rf"({record})\n?"), firsts
 
 
 def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -87,6 +135,22 @@ def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     )
 
 
+def _from_lines(lines: DataFrame, multiline: bool, header: bool) -> tuple[DataFrame, list[Row]]:
+    """As ``_from_whole_files``. The lines are shuffled only if one of them ends in quotes."""
+    if header:
+        firsts = _first_records(lines, find_open_quotes=multiline)
+        any_open = any(first.any_open for first in firsts)
+    else:
+        firsts = []
+        # This search ends at the first open quote.
+        any_open = multiline and not lines.where(lines.record.rlike(_ENDS_IN_QUOTES)).isEmpty()
+    records = _joined_lines(lines) if any_open else lines
+    # Only a header that itself holds a line break differs from the file's first line.
+    if any(first.is_open for first in firsts):
+        firsts = _first_records(records)
+    return records, firsts
+
+
 def _with_running_effect(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Turn what each step does to the state into what all steps up to it do.
 

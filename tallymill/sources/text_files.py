@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructType
 from tallymill.operators.partitioning import compute_once
 from tallymill.sources.csv_records import has_sound_quotes, read_records, split_fields, unquoted
 from tallymill.sources.files import writer_to
-from tallymill.sources.tables import local_table
 
 # RFC 4180: a quote inside a field is doubled, backslashes are ordinary, and spaces are data.
 _CSV_DIALECT = {
@@ -25,7 +24,6 @@ _UNNAMED_FIRST_COLUMN = "_c0"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_PARTITION = 2**33
-_MAX_HEADER_SPELLINGS = 100
 _COUNT_LINE = r"\A[^\t]*+\t *[+-]?[0-9]++ *\z"
 
 
@@ -37,14 +35,7 @@ def read_csv_inferred(
     Blank lines and repeats of the header are skipped. If no field holds a line break, a false
     ``multiline`` spares large files their shuffles.
     """
-    records = read_records(spark, path, multiline, "UTF-8")
-    firsts = records.groupBy("file").agg(F.min(F.struct("split", "place", "record")).alias("first"))
-    spellings = firsts.groupBy("first.record").agg(F.min("file").alias("file")).orderBy("file")
-    headers = [row.record for row in spellings.take(_MAX_HEADER_SPELLINGS + 1)]
-    if len(headers) > _MAX_HEADER_SPELLINGS:
-        raise ValueError(f"The files in {path} do not share a header")
-    rows = records.where(~F.col("record").isin(headers)).select("record")
-    texts = local_table(spark, zip(headers[:1]), "record string").union(rows)
+    texts = read_records(spark, path, multiline, "UTF-8", header=True).select("record")
     reader = spark.read.options(
         **_CSV_DIALECT, header=True, inferSchema=True, dateFormat="yyyy-MM-dd"
     )

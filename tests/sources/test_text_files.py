@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallymill.session import session_settings
 from tallymill.sources import csv_records, text_files
 from tallymill.sources.tables import local_table
-from tests.support import assert_rows
+from tests.support import assert_rows, bytes_read
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -70,6 +70,40 @@ def test_blank_lines_and_repeated_headers_change_no_type(spark, tmp_path, any_fi
     assert_rows(df, [(1, 2), (3, 4), (5, 6)])
 
 
+def test_one_pass_over_a_large_file_finds_its_header_and_open_quotes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
+    size = (tmp_path / "t.csv").write_text("a,b\n" + '1,"x"\n' * 50_000)
+    before = bytes_read(spark)
+    assert text_files.read_csv_inferred(spark, str(tmp_path)).count() == 50_000
+    # The other two passes infer the types and parse the rows.
+    assert round((bytes_read(spark) - before) / size) == 3
+
+
+def test_a_header_may_hold_a_line_break(spark, tmp_path, any_file_size):
+    (tmp_path / "one.csv").write_text('"a\nb",c\n1,2\n"a\nb",c\n3,4\n')
+    (tmp_path / "two.csv").write_text("ab,c\n5,6\n")
+    df = text_files.read_csv_inferred(spark, str(tmp_path))
+    assert df.dtypes == [("a\nb", "int"), ("c", "int")]
+    assert_rows(df, [(1, 2), (3, 4), (5, 6)])
+
+
+def test_headers_are_found_among_empty_files_and_blank_splits(spark, tmp_path, any_file_size):
+    late = " \t\r\n" * 10_000 + '"a",b\r\n2,"x\na,b\ny"\r\n'
+    for number, text in enumerate(["", "\n \n ", "a,b", "a,b\n1,\n1,\n,\n", late]):
+        (tmp_path / f"{number}.csv").write_text(text)
+    df = text_files.read_csv_inferred(spark, str(tmp_path))
+    assert df.dtypes == [("a", "int"), ("b", "string")]
+    assert_rows(df, [(1, None), (1, None), (None, None), (2, "x\na,b\ny")])
+    assert text_files.read_csv_inferred(spark, str(tmp_path / "1.csv")).columns == []
+
+
+def test_files_that_share_no_header_are_refused(spark, tmp_path, any_file_size):
+    for number in range(101):
+        (tmp_path / f"{number}.csv").write_text(f"{number},x\n")
+    with pytest.raises(ValueError, match="do not share a header"):
+        text_files.read_csv_inferred(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("row_end", ["\n", "\r\n"])
 def test_malformed_records_are_named_under_either_row_end(spark, tmp_path, any_file_size, row_end):
     # The damaged records are made up for the test.

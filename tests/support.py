@@ -66,6 +66,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """What a local session, with its tasks, has read from files so far."""
+    file_systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(statistics.getBytesRead() for statistics in file_systems)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
