Parse a CSV line for open quotes only if its last quote allows one

Symptom: csv_profile_job went through every field of every line once more, only to learn whether a quote stays open.
Evidence: On 2.4 million trips that stage took 11 JVM CPU seconds, as much as inferring the types (10).
Fix: A line can end in quotes only if its last quote opens a field or is doubled. Two string tests check that first, and the full pattern decides the lines that remain.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 639 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 8.09 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 67 MB; at 6 GB of input CPU 3414 -> 2908 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 93.88 -> 48.52 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 67 MB; with hot keys, at 1 GB of input CPU 732 -> 604 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.66 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 67 MB.

@@ -77,6 +77,16 @@ def _decoded(encoding: str) -> Column:
     return F.decode(F.col("value").cast("binary"), encoding)
 
 
+def _ends_in_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open.
+
+    Its last quote must then open a field or be a doubled one. Other lines need not be parsed.
+    """
+    around_last_quote = F.substring_index(line, '"', -2)
+    may_be_open = around_last_quote.startswith('"') | around_last_quote.contains(',"')
+    return may_be_open & line.rlike(_ENDS_IN_QUOTES)
+
+
 def _without_blanks(records: DataFrame) -> DataFrame:
     record = F.col("record")
     trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
@@ -89,7 +99,7 @@ def _first_records(records: DataFrame, find_open_quotes: bool = False) -> list[R
     With ``find_open_quotes``, the same pass tells whether it ends in quotes (``is_open``), and
     whether any line of those files does (``any_open``).
     """
-    is_open = F.col("record").rlike(_ENDS_IN_QUOTES) if find_open_quotes else F.lit(False)
+    is_open = _ends_in_quotes(F.col("record")) if find_open_quotes else F.lit(False)
     first = F.min(F.struct("split", "place", "record"))
     return (
         _without_blanks(records)
@@ -143,7 +153,7 @@ def _from_lines(lines: DataFrame, multiline: bool, header: bool) -> tuple[DataFr
     else:
         firsts = []
         # This search ends at the first open quote.
-        any_open = multiline and not lines.where(lines.record.rlike(_ENDS_IN_QUOTES)).isEmpty()
+        any_open = multiline and not lines.where(_ends_in_quotes(lines.record)).isEmpty()
     records = _joined_lines(lines) if any_open else lines
     # Only a header that itself holds a line break differs from the file's first line.
     if any(first.is_open for first in firsts):
@@ -172,8 +182,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy("file", "split").orderBy("place")
     in_file = Window.partitionBy("file").orderBy("split")
     effects = {
-        "from_outside": F.col("record").rlike(_ENDS_IN_QUOTES),
-        "from_inside": F.concat(F.lit('"'), "record").rlike(_ENDS_IN_QUOTES),
+        "from_outside": _ends_in_quotes(F.col("record")),
+        "from_inside": _ends_in_quotes(F.concat(F.lit('"'), "record")),
     }
     before = {
         "before_outside": F.lag("from_outside", 1, False).over(in_split),

@@ -1,5 +1,7 @@
 import csv
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.session import session_settings
 from tallymill.sources import csv_records, text_files
 from tallymill.sources.tables import local_table
-from tests.support import assert_rows, bytes_read
+from tests.support import assert_rows, bytes_read, evaluate
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -79,6 +81,20 @@ def test_one_pass_over_a_large_file_finds_its_header_and_open_quotes(spark, tmp_
     assert round((bytes_read(spark) - before) / size) == 3
 
 
+def test_every_short_line_ends_in_quotes_as_the_grammar_says(spark):
+    lines = ["".join(line) for size in range(8) for line in product('",é\r', repeat=size)]
+    grammar = re.compile(csv_records._ENDS_IN_QUOTES.replace(r"\z", r"\Z"))
+    expected = [bool(grammar.match(line)) for line in lines]
+    assert evaluate(spark, csv_records._ends_in_quotes, [*lines, None]) == [*expected, None]
+
+
+def test_a_line_is_parsed_for_open_quotes_only_if_its_last_quote_allows_one(spark, monkeypatch):
+    # This pattern matches every line that reaches it.
+    monkeypatch.setattr(csv_records, "_ENDS_IN_QUOTES", "")
+    is_parsed = {"1,2": False, '"a","b"': False, '"a",2': False, '1,"b': True, '1,""': True}
+    assert evaluate(spark, csv_records._ends_in_quotes, is_parsed) == list(is_parsed.values())
+
+
 def test_a_header_may_hold_a_line_break(spark, tmp_path, any_file_size):
     (tmp_path / "one.csv").write_text('"a\nb",c\n1,2\n"a\nb",c\n3,4\n')
     (tmp_path / "two.csv").write_text("ab,c\n5,6\n")
