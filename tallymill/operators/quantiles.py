Measure quantile bands in the pass that finds them

Symptom: csv_profile_job and profile_describe joined all value counts to the quartile bands twice.
Evidence: On 2.4 million trips, four stages of csv_profile_job repeated that scan and join only to learn whether a band is too large for one task.
Fix: exact_quantiles counts each band's rows while it finds the bands, and hands those sizes to running_total. Crowded bands are split by the same rule as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 639 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 8.09 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 67 MB; at 6 GB of input CPU 3414 -> 2908 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 93.88 -> 48.52 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 67 MB; with hot keys, at 1 GB of input CPU 732 -> 604 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.66 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 67 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small, look_up
 from tallymill.operators.ranking import MAX_GROUP_ROWS, running_total
+from tallymill.sources.scratch import materialize_with_totals
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -35,9 +36,15 @@ def exact_quantiles(
     positions = {name: (F.col("_size") - 1) * share for name, share in shares.items()}
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     banded, in_band = counts.withColumn("_band", band), [*group, "_band"]
-    wanted = broadcast_if_small(_bands_holding(banded, group, list(positions.values())))
-    candidates = look_up(banded, wanted, in_band)
-    placed = running_total(candidates, in_band, [value], F.col("count"), "_within", max_group_rows)
+    wanted, sizes = materialize_with_totals(
+        _bands_holding(banded, group, list(positions.values())),
+        largest=F.max("_rows"),
+        total=F.sum("_rows"),
+    )
+    candidates = look_up(banded, broadcast_if_small(wanted.drop("_rows")), in_band)
+    placed = running_total(
+        candidates, in_band, [value], F.col("count"), "_within", max_group_rows, sizes
+    )
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_start") + F.col("_within") > position, value))
@@ -52,12 +59,12 @@ def exact_quantiles(
 def _bands_holding(
     banded: DataFrame, group: Sequence[str], positions: Sequence[Column]
 ) -> DataFrame:
-    """The bands next to any of the positions, with their ``_start`` and the group's ``_size``."""
+    """The bands next to a position, with their ``_start``, ``_rows`` and the group's ``_size``."""
     whole_group = Window.partitionBy(*group)
     end = F.sum("_values").over(whole_group.orderBy("_band"))
     bands = (
         banded.groupBy(*group, "_band")
-        .agg(F.sum("count").alias("_values"))
+        .agg(F.sum("count").alias("_values"), F.count("*").alias("_rows"))
         .withColumns({"_end": end, "_size": F.sum("_values").over(whole_group)})
         .withColumn("_start", F.col("_end") - F.col("_values"))
     )

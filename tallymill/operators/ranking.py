@@ -1,6 +1,6 @@
 """Order-dependent operators that never bring a large group together in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,19 +79,23 @@ def running_total(
     amount: Column,
     name: str,
     max_group_rows: int = MAX_GROUP_ROWS,
+    sizes: Mapping[str, int | None] | None = None,
 ) -> DataFrame:
     """Add up a non-null ``amount`` over each group, to and including every row.
 
     The largest group is measured first, so ``df`` is read more than once. If it is small, one
     window does the work. Otherwise the rows are cut into ranges of even size, so that a large
     group spans many tasks, and each range starts from the total of those before it.
+
+    A caller that knows the ``sizes``, as the rows of the ``largest`` group and in ``total``,
+    saves the pass that measures them.
     """
 
     def total_within(*keys: str) -> Column:
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    if not _has_large_group(df, group, max_group_rows):
+    if not _has_large_group(sizes or _group_sizes(df, group), max_group_rows):
         return df.withColumn(name, total_within(*group))
 
     keys = {"_group": F.struct(*group), "_slice": F.spark_partition_id()}
@@ -171,7 +175,12 @@ def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return head.unionByName(tail).select("table_end", row_no.alias("row_no"), *df.columns)
 
 
-def _has_large_group(df: DataFrame, group: Sequence[str], max_group_rows: int) -> bool:
-    sizes = df.groupBy(*group).agg(F.count("*").alias("_rows"))
-    largest, total = (n or 0 for n in sizes.agg(F.max("_rows"), F.sum("_rows")).first())
+def _group_sizes(df: DataFrame, group: Sequence[str]) -> dict[str, int | None]:
+    groups = df.groupBy(*group).agg(F.count("*").alias("_rows"))
+    sizes = groups.agg(F.max("_rows").alias("largest"), F.sum("_rows").alias("total"))
+    return sizes.first().asDict()
+
+
+def _has_large_group(sizes: Mapping[str, int | None], max_group_rows: int) -> bool:
+    largest, total = sizes["largest"] or 0, sizes["total"] or 0
     return largest > min(max_group_rows, max(_STRAGGLER_SHARE * total, _STRAGGLER_MIN_ROWS))
