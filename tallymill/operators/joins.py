@@ -36,12 +36,12 @@ def look_up(df: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inn
     """Join rows to a table that has one row for each key. Null keys match each other.
 
     Adaptive execution splits a hot key only if it shuffles both sides itself. An aggregate comes
-    already partitioned by its key, which would leave all rows of a hot key to one task. Joining
-    on the key packed into a struct gives the smaller side a shuffle of its own.
+    already partitioned by its key, which would leave all rows of a hot key to one task. A
+    null-safe join partitions by other expressions, so the smaller side gets a shuffle of its own.
     """
-    packed = F.struct(*key).alias("_key")
-    entries = table.select(packed, *(name for name in table.columns if name not in key))
-    return df.select("*", packed).join(entries, "_key", how).drop("_key")
+    renamed = {name: f"_key_{place}" for place, name in enumerate(key)}
+    is_match = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return df.join(table.withColumnsRenamed(renamed), is_match, how).drop(*renamed.values())
 
 
 def with_group_stats(df: DataFrame, group: Sequence[str], **stats: Column) -> DataFrame:

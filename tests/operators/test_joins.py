@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import pytest
@@ -66,6 +68,34 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(skewed):
     assert max(tasks.values()) < 9000
 
 
+def test_a_hot_key_that_cannot_be_null_is_split_too(skewed):
+    never_null = skewed.withColumn("k", F.coalesce("k", F.lit(0)))
+    joined = joins.look_up(never_null, never_null.groupBy("k").count(), ["k"])
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_look_up_shuffles_no_copy_of_its_key(skewed, capsys):
+    joins.look_up(skewed, skewed.groupBy("k").count(), ["k"]).explain("formatted")
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)) == {"2"}
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle_merge"])
+def test_a_look_up_tells_null_from_zero_and_empty_text(spark, strategy):
+    entries = [(None, None, 1), (0.0, None, 2), (None, "", 3), (math.nan, "a", 4)]
+    table = local_table(spark, entries, "x double, s string, found int").hint(strategy)
+    matched, unmatched = [*entries, *entries, (-0.0, None, 2)], [(0.0, "", None)]
+    df = local_table(spark, matched + unmatched, "x double, s string, wanted int")
+    expected = {
+        "inner": [(*row, row[2]) for row in matched],
+        "left": [(*row, row[2]) for row in matched + unmatched],
+        "left_semi": matched,
+        "left_anti": unmatched,
+    }
+    for how, rows in expected.items():
+        assert_rows(joins.look_up(df, table, ["x", "s"], how), rows)
+
+
 @pytest.mark.parametrize("is_unique", [False, True])
 def test_null_matches_nothing_in_exists_and_not_exists(spark, is_unique):
     df = local_table(spark, [(1,), (2,), (None,)], "k int")
