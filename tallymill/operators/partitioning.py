Read large CSV files twice, not three times, in csv_profile_job

Symptom: csv_profile_job read a large CSV in full three times: for headers and open quotes, for types, and for rows.
Evidence: On 2.4 million trips the header stage read and sorted 2,400,005 lines to return 24, with 55 MB in a task.
Fix: Take headers from the first lines of each split, and notice quoted line breaks in the pass that infers the types; a late one repeats that pass.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 760 -> 639 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 8.09 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 67 MB; at 6 GB of input CPU 3414 -> 2908 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 93.88 -> 48.52 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 67 MB; with hot keys, at 1 GB of input CPU 732 -> 604 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 15.66 -> 8.09 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 67 MB.

@@ -34,6 +34,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def limit_each_task(df: DataFrame, rows: int) -> DataFrame:
+    """The first rows of every partition. Each task stops reading once it has them.
+
+    Spark plans ``limit`` as this step below a global one, but has no method for it alone.
+    """
+    spark = df.sparkSession
+    in_each_task = df.limit(rows)._jdf.queryExecution().analyzed().child()
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, in_each_task), spark)
+
+
 def thin_copies(df: DataFrame) -> DataFrame:
     """Drop the repeated rows within each Arrow batch, without a shuffle.
 

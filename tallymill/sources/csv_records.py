@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.partitioning import estimated_bytes, limit_each_task
+from tallymill.session import session_settings
 from tallymill.sources.files import has_file_over
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import local_table
@@ -25,9 +27,19 @@ _BLANK_LINES = r"(?:[\x00-\x09\x0b-\x20]*+\n)*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _MAX_HEADER_SPELLINGS = 100
 
+# The head of a split: enough lines to show quoted line breaks wherever they are common.
+_HEAD_LINES = 1000
+# Spark gives a task no second split if opening one costs this much.
+_ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": "16g"}
+
 
 def read_records(
-    spark: SparkSession, path: str, multiline: bool, encoding: str, header: bool = False
+    spark: SparkSession,
+    path: str,
+    multiline: bool,
+    encoding: str,
+    header: bool = False,
+    allow_cut: bool = False,
 ) -> DataFrame:
     """Every ``record`` that is not blank, with its ``file``. ``split`` and ``place`` order them.
 
@@ -35,13 +47,17 @@ def read_records(
     Files in UTF-16 or UTF-32 cannot be split.
 
     If each file has a ``header``, the first row holds only that of the first file, and no other
-    row repeats the header of any file.
+    row repeats the header of any file. The first row's ``file`` is then null.
+
+    ``allow_cut`` spares large files with a header the search for quoted line breaks. Their lines
+    may then be returned as they are, with a column ``is_cut``. If that is true for any line, the
+    caller must read again without ``allow_cut``.
     """
     has_wide_bytes = encoding.upper().startswith(("UTF-16", "UTF-32"))
     if has_wide_bytes or (multiline and not has_file_over(spark, path, MAX_WHOLE_FILE_BYTES)):
         records, firsts = _from_whole_files(_texts(spark, path, encoding), multiline, header)
     else:
-        records, firsts = _from_lines(_lines(spark, path, encoding), multiline, header)
+        records, firsts = _from_lines(_lines(spark, path, encoding), multiline, header, allow_cut)
     records = _without_blanks(records)
     if not header:
         return records
@@ -97,7 +113,8 @@ def _first_records(records: DataFrame, find_open_quotes: bool = False) -> list[R
     """Each distinct ``record`` that a file starts with, in the order of the files.
 
     With ``find_open_quotes``, the same pass tells whether it ends in quotes (``is_open``), and
-    whether any line of those files does (``any_open``).
+    whether any line of those files does (``any_open``). ``n_at_start`` counts the files that
+    have it in their first split.
     """
     is_open = _ends_in_quotes(F.col("record")) if find_open_quotes else F.lit(False)
     first = F.min(F.struct("split", "place", "record"))
@@ -106,7 +123,11 @@ def _first_records(records: DataFrame, find_open_quotes: bool = False) -> list[R
         .groupBy("file")
         .agg(first.alias("first"), F.bool_or(is_open).alias("any_open"))
         .groupBy("first.record")
-        .agg(F.min("file").alias("file"), F.bool_or("any_open").alias("any_open"))
+        .agg(
+            F.min("file").alias("file"),
+            F.bool_or("any_open").alias("any_open"),
+            F.count_if(F.col("first.split") == 0).alias("n_at_start"),
+        )
         .withColumn("is_open", is_open)
         .orderBy("file")
         .take(_MAX_HEADER_SPELLINGS + 1)
@@ -145,15 +166,31 @@ def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     )
 
 
-def _from_lines(lines: DataFrame, multiline: bool, header: bool) -> tuple[DataFrame, list[Row]]:
+def _first_lines(lines: DataFrame, find_open_quotes: bool) -> list[Row]:
+    """``_first_records`` of the heads of the splits, or of all lines if those miss a header."""
+    n_files = len(lines.inputFiles())
+    # Files that are mostly small are not worth a task each.
+    if estimated_bytes(lines) > n_files * MAX_WHOLE_FILE_BYTES / 4:
+        heads = limit_each_task(lines, _HEAD_LINES)
+        with session_settings(lines.sparkSession, _ONE_SPLIT_PER_TASK):
+            firsts = _first_records(heads, find_open_quotes)
+        if sum(first.n_at_start for first in firsts) == n_files:
+            return firsts
+    return _first_records(lines, find_open_quotes)
+
+
+def _from_lines(
+    lines: DataFrame, multiline: bool, header: bool, allow_cut: bool
+) -> tuple[DataFrame, list[Row]]:
     """As ``_from_whole_files``. The lines are shuffled only if one of them ends in quotes."""
-    if header:
-        firsts = _first_records(lines, find_open_quotes=multiline)
-        any_open = any(first.any_open for first in firsts)
-    else:
-        firsts = []
+    firsts = _first_lines(lines, find_open_quotes=multiline) if header else []
+    any_open = any(first.any_open for first in firsts)
+    if multiline and not any_open:
+        is_cut = _ends_in_quotes(lines.record)
+        if allow_cut and firsts:
+            return lines.withColumn("is_cut", is_cut), firsts
         # This search ends at the first open quote.
-        any_open = multiline and not lines.where(_ends_in_quotes(lines.record)).isEmpty()
+        any_open = not lines.where(is_cut).isEmpty()
     records = _joined_lines(lines) if any_open else lines
     # Only a header that itself holds a line break differs from the file's first line.
     if any(first.is_open for first in firsts):

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tallymill.operators.partitioning import compute_once
 from tallymill.sources.csv_records import has_sound_quotes, read_records, split_fields, unquoted
@@ -21,6 +21,8 @@ _CSV_DIALECT = {
 
 # The name that Spark gives a first column whose header cell is blank.
 _UNNAMED_FIRST_COLUMN = "_c0"
+# Spark's parser refuses a record with more fields.
+_MAX_FIELDS = 20480
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _IDS_PER_PARTITION = 2**33
@@ -35,13 +37,13 @@ def read_csv_inferred(
     Blank lines and repeats of the header are skipped. If no field holds a line break, a false
     ``multiline`` spares large files their shuffles.
     """
-    texts = read_records(spark, path, multiline, "UTF-8", header=True).select("record")
-    reader = spark.read.options(
-        **_CSV_DIALECT, header=True, inferSchema=True, dateFormat="yyyy-MM-dd"
-    )
-    # Only the JVM reader takes a frame of records; the Python one would pass them through workers.
-    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    df = DataFrame(reader._jreader.csv(strings), spark)
+    records = read_records(spark, path, multiline, "UTF-8", header=True, allow_cut=True)
+    if "is_cut" not in records.columns:
+        df = _parse(records)
+    elif schema := _schema_unless_cut(records):
+        df = _parse(records.where(F.isnotnull("file")), schema)
+    else:
+        df = _parse(read_records(spark, path, multiline, "UTF-8", header=True))
     return df.withColumnRenamed(_UNNAMED_FIRST_COLUMN, first_column) if first_column else df
 
 
@@ -125,3 +127,32 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
         F.substring_index("line", "\t", -1).try_cast("bigint").alias("n"),
     )
     return counts.where(F.isnotnull("n"))
+
+
+def _parse(records: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Parse records. Without a ``schema``, the first is the header and a pass infers the types."""
+    spark, texts = records.sparkSession, records.select("record")
+    reader = spark.read.options(**_CSV_DIALECT, dateFormat="yyyy-MM-dd")
+    reader = reader.schema(schema) if schema else reader.options(header=True, inferSchema=True)
+    # Only the JVM reader takes a frame of records; the Python one would pass them through workers.
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(reader._jreader.csv(strings), spark)
+
+
+def _schema_unless_cut(lines: DataFrame) -> StructType | None:
+    """The inferred schema, or None if a line may be only a part of a record.
+
+    One pass tells both. The lines get an extra first field that is empty except in such a line,
+    so it is inferred as boolean exactly if there is one.
+    """
+    record = F.col("record")
+    # A line from inside a quoted field may have more commas than the parser takes.
+    commas = F.when(F.octet_length(record) >= _MAX_FIELDS - 1, F.regexp_count(record, F.lit(",")))
+    is_doubtful = F.col("is_cut") | (commas >= _MAX_FIELDS - 1)
+    flagged = F.when(is_doubtful, "true").otherwise(F.concat(F.lit(","), record))
+    flag, *fields = _parse(lines.select(flagged.alias("record"))).schema
+    if flag.dataType == BooleanType():
+        return None
+    # Blank and repeated names are numbered by position, which the extra field would shift.
+    names = _parse(lines.where(F.isnull("file"))).columns
+    return StructType([StructField(n, f.dataType) for n, f in zip(names, fields, strict=True)])

@@ -72,13 +72,45 @@ def test_blank_lines_and_repeated_headers_change_no_type(spark, tmp_path, any_fi
     assert_rows(df, [(1, 2), (3, 4), (5, 6)])
 
 
-def test_one_pass_over_a_large_file_finds_its_header_and_open_quotes(spark, tmp_path, monkeypatch):
+def test_a_large_file_needs_no_pass_for_its_header_and_open_quotes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
     size = (tmp_path / "t.csv").write_text("a,b\n" + '1,"x"\n' * 50_000)
     before = bytes_read(spark)
     assert text_files.read_csv_inferred(spark, str(tmp_path)).count() == 50_000
-    # The other two passes infer the types and parse the rows.
-    assert round((bytes_read(spark) - before) / size) == 3
+    # The two passes infer the types and parse the rows.
+    assert round((bytes_read(spark) - before) / size) == 2
+
+
+@pytest.mark.parametrize("limit, passes", [("minPartitionNum", 2), ("maxPartitionNum", 3)])
+def test_files_that_share_a_task_all_lose_their_header(spark, tmp_path, monkeypatch, limit, passes):
+    monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
+    headers = enumerate(["a,b\n", '"a","b"\n', "\nA,B\n"])
+    size = sum((tmp_path / f"{n}.csv").write_text(h + "1,2\n" * 100_000) for n, h in headers)
+    before = bytes_read(spark)
+    with session_settings(spark, {f"spark.sql.files.{limit}": "1"}):
+        df = text_files.read_csv_inferred(spark, str(tmp_path))
+        assert_rows(df.groupBy("a", "b").count(), [(1, 2, 300_000)])
+    assert round((bytes_read(spark) - before) / size) == passes
+
+
+@pytest.mark.parametrize("commas", [1, 30_000])
+def test_a_late_line_break_is_found(spark, tmp_path, monkeypatch, commas):
+    monkeypatch.setattr(csv_records, "MAX_WHOLE_FILE_BYTES", 0)
+    text = f"x\na,b\n\n{',' * commas}\ny"
+    (tmp_path / "t.csv").write_text("a,b\n" + "1,2\n" * 2000 + f'3,"{text}"\n')
+    df = text_files.read_csv_inferred(spark, str(tmp_path))
+    assert df.dtypes == [("a", "int"), ("b", "string")]
+    assert_rows(df, [(1, "2")] * 2000 + [(3, text)])
+
+
+def test_odd_names_and_rows_are_read_alike_at_any_size(spark, tmp_path, any_file_size):
+    # The short, long and empty records are made up for the test.
+    lines = [",x,x,,on", *["1,2,3,,true"] * 2000, "#,2.5", ",,,,", '"",2,3000000000,,false,more']
+    (tmp_path / "t.csv").write_text("\n".join(lines))
+    df = text_files.read_csv_inferred(spark, str(tmp_path), first_column="id")
+    assert df.schema.simpleString() == "struct<id:string,x1:double,x2:bigint,_c3:string,on:boolean>"
+    odd = [("#", 2.5, None, None, None), (None,) * 5, (None, 2.0, 3_000_000_000, None, False)]
+    assert_rows(df, [("1", 2.0, 3, None, True)] * 2000 + odd)
 
 
 def test_every_short_line_ends_in_quotes_as_the_grammar_says(spark):
