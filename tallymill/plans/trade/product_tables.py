Check order keys without shuffling the lines in trade_product_load_job

Symptom: Once orders outgrew a broadcast, trade_product_load_job shuffled and sorted every line, product name included, to set one flag.
Evidence: On 600,000 lines the last join read 750,000 rows and 21 MB of shuffle, with 39 MB in a task.
Fix: Find the missing order ids in one aggregate over ids alone, join only those back (broadcast up to 4 MB), and join the products last.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 692 -> 403 s, shuffle 1.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.20 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 285 -> 268 MB; at 6 GB of input CPU 2608 -> 1958 s, shuffle 13.75 -> 6.48 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 7.62 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 560 -> 558 s, shuffle 1.47 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.15 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 310 -> 268 MB.

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.identifiers import quoted
 from tallymill.functions.numbers import finite
 from tallymill.operators.constraints import ForeignKey, PrimaryKey, check_rules, enforce_rules
-from tallymill.operators.joins import look_up
+from tallymill.operators.joins import broadcast_if_small, look_up
 from tallymill.operators.ranking import number_rows
 from tallymill.sources.catalog import run_script
 
 PRODUCTS, ORDER_LINES = "trade_products", "trade_order_lines"
 DEFAULT_PRICE = 0.0
 
+# The ids of missing orders are broadcast up to this size; their hash table is several times larger.
+MAX_MISSING_ORDER_BYTES = 4 * 1024 * 1024
+
 FOREIGN_KEYS = (
     ForeignKey(ORDER_LINES, "product_id", PRODUCTS, "product_id"),
     ForeignKey(ORDER_LINES, "order_id", "orders", "o_orderkey"),
@@ -50,17 +53,26 @@ def broken_references(database: str, orders: DataFrame) -> DataFrame:
 def checked_order_lines(database: str, orders: DataFrame) -> DataFrame:
     """The stored order lines with their product, ``product_missing`` and ``order_missing``."""
     products, lines = _stored(orders.sparkSession, database).values()
-    known_orders = orders.select(F.col("o_orderkey").alias("order_id")).dropna().distinct()
-    priced = lines.join(products.withColumn("has_product", F.lit(True)), "product_id", "left")
-    both = look_up(priced, known_orders.withColumn("has_order", F.lit(True)), ["order_id"], "left")
+    missing = broadcast_if_small(_missing_orders(lines, orders), MAX_MISSING_ORDER_BYTES)
+    # Products come last, so that no shuffle of the lines carries their names.
+    marked = look_up(lines, missing.withColumn("lacks_order", F.lit(True)), ["order_id"], "left")
+    both = marked.join(products.withColumn("has_product", F.lit(True)), "product_id", "left")
     return both.select(
         *lines.columns,
         "product_name",
         "price",
         (F.isnotnull("product_id") & F.isnull("has_product")).alias("product_missing"),
-        F.isnull("has_order").alias("order_missing"),
+        F.isnotnull("lacks_order").alias("order_missing"),
     )
 
 
+def _missing_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each ``order_id`` of the lines that no order has, once. Null matches no order."""
+    wanted = lines.select("order_id", F.lit(False).alias("is_known"))
+    known = orders.select("o_orderkey", F.lit(True)).where(F.isnotnull("o_orderkey"))
+    ids = wanted.union(known).groupBy("order_id").agg(F.bool_or("is_known").alias("is_known"))
+    return ids.where(~F.col("is_known")).select("order_id")
+
+
 def _stored(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {name: spark.table(f"{quoted(database)}.{name}") for name in (PRODUCTS, ORDER_LINES)}

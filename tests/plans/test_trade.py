@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 from tallymill.operators.constraints import ConstraintError
 from tallymill.operators.mutations import Delete, Insert, Update
 from tallymill.plans.trade import customers, database, orders, product_tables, products
+from tallymill.session import session_settings
 from tallymill.sources.catalog import scratch_database
 from tallymill.sources.tables import local_table
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, plan_of, table_of
 
 
 def customers_in(spark, *cities):
@@ -97,3 +98,32 @@ def test_a_product_load_can_be_repeated_and_refuses_repeated_keys(spark):
     expected = [("product_id", 2, 1), ("order_id", 2, 2)]
     assert_rows(broken.select("column_name", "n_rows", "n_broken"), expected)
     assert spark.table(f"{name}.other").count() == 3
+
+
+@pytest.fixture(scope="module")
+def product_database(spark):
+    name = scratch_database(spark, "trade")
+    parts = table_of(spark, "part", [{"p_partkey": 1, "p_name": "Nut"}])
+    keys = [(7, 1), (7, 1), (8, 1), (8, 2), (None, 1), (None, None)]
+    lines = table_of(spark, "lineitem", [{"l_orderkey": o, "l_partkey": p} for o, p in keys])
+    product_tables.load_products(name, parts, lines)
+    return name
+
+
+def test_order_lines_are_shuffled_only_to_meet_their_products(spark, product_database):
+    known = spark.range(100).toDF("o_orderkey")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(product_tables.checked_order_lines(product_database, known))
+    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin [product_id") == 1
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1024])
+@pytest.mark.parametrize("ids", [[], [7, 7, None, 9]])
+def test_null_and_unknown_orders_are_missing(spark, product_database, monkeypatch, ids, max_bytes):
+    monkeypatch.setattr(product_tables, "MAX_MISSING_ORDER_BYTES", max_bytes)
+    known = table_of(spark, "orders", [{"o_orderkey": key} for key in ids])
+    lines = product_tables.checked_order_lines(product_database, known)
+    expected = [(7, "Nut", False, not ids)] * 2 + [(8, "Nut", False, True), (8, None, True, True)]
+    expected += [(None, "Nut", False, True), (None, None, False, True)]
+    columns = ["order_id", "product_name", "product_missing", "order_missing"]
+    assert_rows(lines.select(*columns), expected)
